@@ -132,9 +132,10 @@ class LogFolder(LogStore):
         """Ask the listing that Spark already holds, so that most folders are not listed a second time."""
         if self.streaming:
             return True
-        java_util = self.spark._jvm.java.util
-        is_framed = java_util.regex.Pattern.compile(paths.suffix_pattern(*_FRAMED_SUFFIXES)).asPredicate()
-        return java_util.Arrays.stream(scan._jdf.inputFiles()).anyMatch(is_framed)
+        jvm = self.spark._jvm
+        is_framed = jvm.java.util.regex.Pattern.compile(paths.suffix_pattern(*_FRAMED_SUFFIXES)).asPredicate()
+        files = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+        return jvm.scala.jdk.javaapi.StreamConverters.asJavaSeqStream(files).anyMatch(is_framed)
 
     def _root(self, options: Options) -> FileSystem:
         return FileSystem(self.spark, self.location, options.hadoop_options)
