@@ -47,7 +47,7 @@ def application_summary(spark: SparkSession, location: str, scope: Scope = ALL_F
         F.max("end_ms").alias("end_ms"),
         (F.max("end_ms") - F.min("start_ms")).alias("duration_ms"),
         F.count("job_id").alias("jobs"),
-        F.count_if("job_failed").alias("failed_jobs"),
+        F.count(F.when(F.col("job_failed"), F.col("job_id"))).alias("failed_jobs"),
         F.count_if("is_task").alias("tasks"),
         F.count_if("task_failed").alias("failed_tasks"),
     )

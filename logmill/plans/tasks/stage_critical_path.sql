@@ -1,10 +1,13 @@
 WITH RECURSIVE completions AS (
     SELECT
         app_id,
-        try_cast(doc -> '/Stage Info/Stage ID' AS INT) AS stage_id,
-        try_cast(doc -> '/Stage Info/Parent IDs' AS INT[]) AS parents,
-        try_cast(doc -> '/Stage Info/Completion Time' AS BIGINT)
-            - try_cast(doc -> '/Stage Info/Submission Time' AS BIGINT) AS took_ms
+        list_transform(
+            json_extract(doc -> '/Stage Info', ['/Stage ID', '/Submission Time', '/Completion Time']),
+            lambda number: try_cast(regexp_extract(number::VARCHAR, '^-?[0-9]+$') AS BIGINT)
+        ) AS numbers,
+        try_cast(numbers[1] AS INT) AS stage_id,
+        numbers[3] - numbers[2] AS took_ms,
+        try_cast(doc -> '/Stage Info/Parent IDs' AS INT[]) AS parents
     FROM spark_events
     WHERE event_kind = 'StageCompleted'
 ), stages AS (
