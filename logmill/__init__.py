@@ -2,7 +2,8 @@
 
 from logmill.session import build_session
 from logmill.sources.scope import Scope
+from logmill.sources.sql import run_sql
 from logmill.sources.table import LogTable
 from logmill.storage.tables import StoredTable
 
-__all__ = ["LogTable", "Scope", "StoredTable", "build_session"]
+__all__ = ["LogTable", "Scope", "StoredTable", "build_session", "run_sql"]

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.catalog import JOBS
 from logmill.session import build_session
+from logmill.sources.options import DEFAULT_TABLE_NAME
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.sql import run_sql
 from logmill.sources.table import LogTable
 
 _SCOPE_FLAGS = {
@@ -44,14 +46,19 @@ _FLAG_TYPES = {
 def sql(
     spark: SparkSession,
     location: str,
-    query: str = "SELECT * FROM spark_log_file",
+    statements: Sequence[str] = (f"SELECT * FROM {DEFAULT_TABLE_NAME}",),
     options: Sequence[str] = (),
+    catalog: str = "logs",
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """Run SQL over a log folder, whose table is set up by options of the form name=value."""
+    """Run SQL statements over a log folder, one after another, and give the result of the last.
+
+    The folder's table is set up by options of the form name=value.
+    """
     if unnamed := [option for option in options if "=" not in option]:
         raise ValueError(f"Options have the form name=value, unlike: {', '.join(unnamed)}")
-    return LogTable(spark, dict(option.split("=", 1) for option in options), logDir=location).sql(query, scope)
+    table = LogTable(spark, dict(option.split("=", 1) for option in options), catalog=catalog, logDir=location)
+    return [run_sql(table, statement, scope) for statement in statements][-1]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

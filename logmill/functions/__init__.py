@@ -1 +1 @@
-"""Column expressions over paths, instants and log text. All of them run inside the JVM."""
+"""Column expressions over paths, instants, numbers and log text. All of them run inside the JVM."""

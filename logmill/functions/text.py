@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logmill.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+
 LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 FRAME_PREFIX = "\tat "
 CAUSE_PREFIX = "Caused by: "
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The time in front of a head line, ``yy/MM/dd HH:mm:ss``, and its width with the space that follows it.
-_CLOCK_PATTERN = r"[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
-_CLOCK_WIDTH = 18
+# The time in front of a head line: ``yy/MM/dd HH:mm:ss``.
+_CLOCK_PATTERN = "[0-9]{2}/[0-9]{2}/[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def has_content(text: Column, blanks: str = " \t") -> Column:
@@ -47,6 +48,12 @@ def split_lines(text: Column, separator: str | None = None) -> Column:
     return F.transform(F.array(F.split(text, re.escape(separator))), without_empty_last)[0]
 
 
+def runs_of_lines(text: Column, lines_per_run: int, separator: str | None = None) -> Column:
+    """The text as an array of shorter texts, of which all but the last have exactly so many lines."""
+    line = r"[^\r\n]*+(?:\r\n?|\n|\z)" if separator is None else rf"(?s:.*?)(?:{re.escape(separator)}|\z)"
+    return F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:{line}){{1,{lines_per_run}}}+"), 0)
+
+
 def first_line(text: Column) -> Column:
     """The text up to, not including, its first line feed."""
     return F.substring_index(text, "\n", 1)
@@ -63,9 +70,10 @@ def head_time_ms(line: Column, levels: Sequence[str] = LEVELS) -> Column:
     It is null for every other line, including those of other levels and those with an impossible time, so
     it also serves as the test for a head line.
     """
-    year, *rest = (F.substring(line, start, 2).cast("int") for start in range(1, _CLOCK_WIDTH, 3))
-    instant = F.try_make_timestamp(year + 2000, *rest, F.lit("UTC"))
-    return F.when(line.rlike(f"^{_CLOCK_PATTERN} (?:{'|'.join(levels)}) [^ :]+: "), F.unix_millis(instant))
+    day = F.concat(F.lit("20"), F.replace(F.substring(line, 1, 8), F.lit("/"), F.lit("-"))).try_cast("date")
+    hour, minute, second = (F.substring(line, start, 2).try_cast("int") for start in (10, 13, 16))
+    instant = F.unix_date(day).cast("bigint") * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + second * SECOND_MS
+    return F.when(line.rlike(f"^{_CLOCK_PATTERN} (?:{'|'.join(levels)}) [^ :]+: "), instant)
 
 
 def head_level(line: Column) -> Column:

@@ -13,11 +13,6 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
-def floor_to(number: Column, step: int) -> Column:
-    """The greatest multiple of ``step`` that does not exceed the whole number."""
-    return number - F.pmod(number, F.lit(step))
-
-
 def utc_date(epoch_ms: Column) -> Column:
     """The UTC date of an instant in epoch milliseconds."""
     return F.date_from_unix_date(F.floor(epoch_ms / DAY_MS).try_cast("int"))

@@ -12,17 +12,17 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.functions.times import floor_to
+from logmill.functions.numbers import floor_to
 from logmill.operators.joins import lookup
 from logmill.storage.scratch import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NODES_PER_BLOCK = 16_384
+NODES_PER_BLOCK = 131_072
 
 _RESULT = "graph STRING, node BIGINT, weight BIGINT, length BIGINT, depth BIGINT, best_parent BIGINT"
 _ROWS_PER_BATCH = 10_000
@@ -41,12 +41,13 @@ def longest_paths(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NOD
     links = lookup(links, nodes.select("graph", F.col("node").alias("parent")), ["graph", "parent"], "left_semi")
     waiting = nodes.join(links, ["graph", "node"], "left")
     unknown = F.lit(None).cast("bigint")
-    informed = waiting.withColumns({"parent_length": unknown, "parent_depth": unknown})
+    block = floor_to(F.col("node"), nodes_per_block)
+    blocks = waiting.withColumns({"block": block, "parent_length": unknown, "parent_depth": unknown})
 
     passes = []
     while True:
-        blocks = informed.withColumn("block", floor_to(F.col("node"), nodes_per_block)).repartition("graph", "block")
-        walked = materialize(blocks.sortWithinPartitions("graph", "node").mapInArrow(_walk_batches, _RESULT))
+        in_order = blocks.repartition("graph", "block").sortWithinPartitions("graph", "node")
+        walked = materialize(in_order.mapInArrow(_walk_batches, _RESULT))
         passes.append(walked.where(F.col("length").isNotNull()))
         settled = reduce(DataFrame.union, passes)
         unsettled = walked.where(F.col("length").isNull())
@@ -54,7 +55,15 @@ def longest_paths(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NOD
             return settled
         waiting = materialize(waiting.join(unsettled, ["graph", "node"], "left_semi"))
         parents = settled.selectExpr("graph", "node AS parent", "length AS parent_length", "depth AS parent_depth")
-        informed = lookup(waiting, parents, ["graph", "parent"], "left")
+        blocks = lookup(_in_full_blocks(waiting, unsettled, nodes_per_block), parents, ["graph", "parent"], "left")
+
+
+def _in_full_blocks(links: DataFrame, nodes: DataFrame, nodes_per_block: int) -> DataFrame:
+    """Merge thinly filled ranges of numbers, so that the passes depend on a graph's size and not on its numbering."""
+    number_range = floor_to(F.col("node"), nodes_per_block).alias("range")
+    nodes_before = F.sum("count").over(Window.partitionBy("graph").orderBy("range")) - F.col("count")
+    ranges = nodes.groupBy("graph", number_range).count().withColumn("block", floor_to(nodes_before, nodes_per_block))
+    return lookup(links.select("*", number_range), ranges, ["graph", "range"]).drop("range", "count")
 
 
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logmill.functions.times import floor_to
+from logmill.functions.numbers import floor_to
 from logmill.operators.joins import lookup
+from logmill.storage.scratch import materialize
 
 
 def running(
@@ -74,14 +75,15 @@ def as_of_join(
     """Give each row the columns of its key's latest history row at or before its time, or else nulls.
 
     Ties go to the history row with the greatest other columns. A null key or time matches nothing. Both sides
-    are first reduced to one row per key and instant, so a block has at most ``block_width`` rows.
+    are first reduced to one row per key and instant, so a block has at most ``block_width`` rows. The history is
+    read once and the rows twice.
     """
     carried = [history_time, *(name for name in history.columns if name not in (*keys, history_time))]
     known = history.dropna(subset=[*keys, history_time]).select(
         *keys, F.col(history_time).alias(row_time), F.struct(*carried).alias("_known")
     )
     asked = rows.dropna(subset=[*keys, row_time]).select(*keys, row_time, F.lit(True).alias("_asked"))
-    instants = (
+    instants = materialize(
         known.unionByName(asked, allowMissingColumns=True)
         .groupBy(row_time, *keys)
         .agg(F.max("_known").alias("_known"), F.max("_asked").alias("_asked"))

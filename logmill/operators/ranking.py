@@ -1,11 +1,15 @@
 """Top rows and exact percentiles of groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import percentile_of_sorted
 from logmill.operators.joins import lookup
+from logmill.storage.scratch import materialize
+
+SMALL_GROUP_ROWS = 100_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None, per: Sequence[str] = ()) -> DataFrame:
@@ -22,48 +26,50 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None,
 
 
 def exact_percentile(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fraction: float,
-    choose: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    rows: DataFrame, keys: Sequence[str], value: str, fraction: float, small_group_rows: int = SMALL_GROUP_ROWS
 ) -> DataFrame:
     """Per group, the ``count``, ``maximum`` and interpolated ``percentile`` of a column of whole numbers.
 
-    Spark's own exact percentile gathers a group's values in one task's memory. Here they are counted in
-    bands, the counts tell which one or two bands hold the wanted rank, and only those are then ranked. A
-    value's band is its square root, so neither step sees more rows of a group than a few times the root of
-    its largest value: thousands for run times, a few million for terabytes.
-
-    ``choose`` may drop groups by their ``count`` and ``maximum`` before the second step. Nulls are skipped.
+    Spark's own exact percentile gathers a group's values in one task's memory. Here that happens only to the
+    groups that were counted and found small. Nulls are skipped. The rows are read more than once, so they
+    should be materialized.
     """
-    number = F.col(value)
-    band = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double"))))
-    copies = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    banded = copies.withColumn("_band", band)
+    values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
+    large = values.groupBy(*keys).count().where(F.col("count") > small_group_rows)
+    if large.isEmpty():
+        return _by_sorting(values, keys, fraction)
+    large = materialize(large)
+    of_small_groups = _by_sorting(lookup(values, large, keys, "left_anti"), keys, fraction)
+    return of_small_groups.unionByName(_by_bands(lookup(values, large, keys), keys, fraction))
 
-    group = Window.partitionBy(*keys)
-    position = (F.col("count") - 1) * fraction
-    bands = banded.groupBy(*keys, "_band").agg(F.sum("_copies").alias("_size"), F.max(value).alias("_top"))
-    placed = bands.withColumns(
-        {
-            "count": F.sum("_size").over(group),
-            "maximum": F.max("_top").over(group),
-            "_before": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
-        }
-    )
-    holds_rank = (F.col("_before") <= F.ceil(position)) & (F.floor(position) < F.col("_before") + F.col("_size"))
-    groups = (
-        placed.where(holds_rank)
-        .groupBy(*keys, "count", "maximum")
-        .agg(F.min("_before").alias("_before"), F.collect_list("_band").alias("_band"))
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_values"))
+    return groups.select(
+        *keys,
+        F.size("_values").cast("bigint").alias("count"),
+        F.element_at("_values", -1).alias("maximum"),
+        percentile_of_sorted(F.col("_values"), fraction).alias("percentile"),
     )
-    wanted_bands = choose(groups).withColumn("_band", F.explode("_band"))
 
-    ranked = lookup(banded, wanted_bands, [*keys, "_band"]).withColumn(
-        "_through", F.col("_before") + F.sum("_copies").over(group.orderBy(value))
+
+def _by_bands(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Count the values in bands to find the one or two that hold the wanted rank, and clamp all values to these.
+
+    Clamping leaves the percentile as it is, but few distinct values to gather. A value's band is its square
+    root, so neither step sees more of a group than a few times the root of its largest value: thousands of
+    rows for run times, a few million for terabytes.
+    """
+    value = F.col("_value")
+    band = F.floor(F.signum(value) * F.sqrt(F.abs(value.cast("double"))))
+    bands = values.groupBy(*keys, "count", band).agg(
+        F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
     )
-    lower = F.min(F.when(F.col("_through") > F.floor(position), number)).cast("double")
-    upper = F.min(F.when(F.col("_through") > F.ceil(position), number)).cast("double")
-    percentile = lower + (upper - lower) * (position - F.floor(position))
-    return ranked.groupBy(*keys, "count", "maximum").agg(percentile.alias("percentile"))
+    placed = bands.withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_low")))
+    position = (F.col("count") - 1) * fraction
+    holds_rank = (F.col("_through") - F.col("_size") <= F.ceil(position)) & (F.floor(position) < F.col("_through"))
+    ranges = placed.where(holds_rank).groupBy(*keys).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+
+    clamped = F.least(F.greatest(value, "_low"), "_high")
+    groups = lookup(values, materialize(ranges), keys).groupBy(*keys, "count")
+    return groups.agg(F.max(value).alias("maximum"), F.percentile(clamped, fraction).alias("percentile"))

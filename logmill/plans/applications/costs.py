@@ -21,6 +21,7 @@ from logmill.sources.events import (
     distinct_tasks,
     field_of,
     only,
+    parse_events_once,
     read_events,
 )
 from logmill.sources.scope import ALL_FILES, Scope
@@ -37,8 +38,9 @@ def sql_execution_costs(spark: SparkSession, location: str, scope: Scope = ALL_F
     task_fields = ["stage_id", "run_ms", "input_bytes"]
     fields = ["execution_id", "execution_ms", "description", "job_id", "job_stage_ids", "job_execution_id"]
     kinds = [SQL_START, SQL_END, JOB_START, TASK_END]
-    events = materialize(read_events(spark, location, kinds, [*fields, "task_id", "launch_ms", *task_fields], scope))
+    events = parse_events_once(spark, location, kinds, [*fields, "task_id", "launch_ms", *task_fields], scope)
 
+    duration_ms = F.max(field_of(SQL_END, "execution_ms")) - F.min(field_of(SQL_START, "execution_ms"))
     executions = (
         only(events, SQL_START, SQL_END)
         .dropna(subset="execution_id")
@@ -46,7 +48,7 @@ def sql_execution_costs(spark: SparkSession, location: str, scope: Scope = ALL_F
         .agg(
             F.bool_or(F.col("event") == SQL_START).alias("started"),
             F.min(field_of(SQL_START, "description")).alias("description"),
-            (F.max(field_of(SQL_END, "execution_ms")) - F.min(field_of(SQL_START, "execution_ms"))).alias("duration_ms"),
+            duration_ms.alias("duration_ms"),
         )
         .where("started")
         .drop("started")
@@ -76,7 +78,7 @@ def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_
     task_fields = ["executor_id", "finish_ms"]
     fields = ["timestamp_ms", "executor", "executor_host", "executor_cores", "task_id", "launch_ms", *task_fields]
     kinds = [EXECUTOR_ADDED, EXECUTOR_REMOVED, APPLICATION_END, TASK_END]
-    events = materialize(read_events(spark, location, kinds, fields, scope))
+    events = parse_events_once(spark, location, kinds, fields, scope)
 
     executors = (
         only(events, EXECUTOR_ADDED, EXECUTOR_REMOVED)

@@ -3,15 +3,23 @@
 One name may cover much of a cluster, so its runs are put in order hour by hour and not in one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.times import HOUR_MS, floor_to
+from logmill.functions.numbers import floor_to, percentile_of_sorted
+from logmill.functions.times import HOUR_MS
 from logmill.operators.joins import lookup
 from logmill.operators.ordered import preceding
-from logmill.sources.events import APPLICATION_END, APPLICATION_START, ENVIRONMENT_UPDATE, field_of, only, read_events
+from logmill.sources.events import (
+    APPLICATION_END,
+    APPLICATION_START,
+    ENVIRONMENT_UPDATE,
+    field_of,
+    only,
+    parse_events_once,
+    read_events,
+)
 from logmill.sources.scope import ALL_FILES, Scope
-from logmill.storage.scratch import materialize
 
 RUN_FIELDS = ("app_name", "timestamp_ms")
 
@@ -33,7 +41,7 @@ def run_time_regressions(
     """Compare each finished run's duration with the median of the runs of the same name just before it."""
     events = read_events(spark, location, [APPLICATION_START, APPLICATION_END], RUN_FIELDS, scope)
     runs = _with_earlier(named_runs(events).where(F.col("duration_ms") >= 0), recent_runs, "duration_ms")
-    baseline = _median(F.col("earlier"))
+    baseline = percentile_of_sorted(F.sort_array("earlier"), 0.5)
     return runs.select(
         "app_id",
         "app_name",
@@ -49,7 +57,7 @@ def property_changes_between_runs(spark: SparkSession, location: str, scope: Sco
     If a run had several values for a property, its setting is all of them, sorted and joined with ``|``.
     """
     kinds, fields = [APPLICATION_START, ENVIRONMENT_UPDATE], [*RUN_FIELDS, "spark_properties"]
-    events = materialize(read_events(spark, location, kinds, fields, scope))
+    events = parse_events_once(spark, location, kinds, fields, scope)
     setting = F.array_join(F.sort_array(F.collect_set("value")), "|")
     settings = _property_values(events).groupBy("app_id", "property").agg(setting.alias("setting"))
     runs = named_runs(events).join(_property_values(events).select("app_id").distinct(), "app_id")
@@ -90,8 +98,3 @@ def _property_values(events: DataFrame) -> DataFrame:
 def _with_earlier(runs: DataFrame, count: int, column: str) -> DataFrame:
     hour = floor_to(F.col("start_ms"), HOUR_MS)
     return preceding(runs, count, column, "earlier", keys=["app_name"], order=["start_ms", "app_id"], block=hour)
-
-
-def _median(numbers: Column) -> Column:
-    ordered, middle = F.sort_array(numbers), (F.size(numbers) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2

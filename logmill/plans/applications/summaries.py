@@ -21,12 +21,13 @@ from logmill.sources.scope import ALL_FILES, Scope
 def application_summary(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Summarize every application: name, user, duration, and how many of its jobs and tasks ran and failed.
 
-    One aggregation reduces the events to a row per job, per task and per application, which removes the
-    copies and spreads a huge application over all tasks. A second one counts those rows.
+    A first aggregation reduces the events to a row per job, per task and per application, which removes the
+    copies and spreads a huge application over all tasks. Names stay grouping keys until the rows are counted,
+    because Spark sorts all input of an aggregation that takes the minimum of a string.
     """
     fields = ["app_name", "user_name", "timestamp_ms", "job_id", "job_result", "task_id", "launch_ms", "failed"]
     events = read_events(spark, location, None, fields, scope).dropna(subset="event")
-    things = events.groupBy(
+    jobs_and_tasks = events.groupBy(
         field_of(TASK_END, "launch_ms"),
         field_of(TASK_END, "task_id"),
         F.when(F.col("event").isin(JOB_START, JOB_END), F.col("job_id")).alias("job_id"),
@@ -40,17 +41,21 @@ def application_summary(spark: SparkSession, location: str, scope: Scope = ALL_F
         F.bool_or(_job_ended_as(JOB_FAILED)).alias("job_failed"),
         F.bool_and(field_of(TASK_END, "failed")).alias("task_failed"),
     )
-    return things.groupBy("app_id").agg(
-        F.min("app_name").alias("app_name"),
-        F.min("user_name").alias("user_name"),
-        F.min("start_ms").alias("start_ms"),
-        F.max("end_ms").alias("end_ms"),
-        (F.max("end_ms") - F.min("start_ms")).alias("duration_ms"),
+    lifetime = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
+    counted = jobs_and_tasks.groupBy("app_id", "app_name", "user_name").agg(
+        *lifetime,
         F.count("job_id").alias("jobs"),
         F.count(F.when(F.col("job_failed"), F.col("job_id"))).alias("failed_jobs"),
         F.count_if("is_task").alias("tasks"),
         F.count_if("task_failed").alias("failed_tasks"),
     )
+    return counted.groupBy("app_id").agg(
+        F.min("app_name").alias("app_name"),
+        F.min("user_name").alias("user_name"),
+        *lifetime,
+        (F.max("end_ms") - F.min("start_ms")).alias("duration_ms"),
+        *(F.sum(name).alias(name) for name in ("jobs", "failed_jobs", "tasks", "failed_tasks")),
+    )
 
 
 def job_durations(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:

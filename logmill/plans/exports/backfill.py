@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.text import has_content
 from logmill.plans.reports.standard import REPORTS, TAG_PROPERTY, Report
 from logmill.sources.events import read_events
 from logmill.sources.home import EVENT_LOGS, open_logs
@@ -49,8 +50,9 @@ def backfill_daily_reports(
 def _store_reports(spark: SparkSession, location: str, output: str, days: Sequence[str]) -> DataFrame:
     """Parse the days' files once, write all reports from that side by side, and count what was stored."""
     fields = sorted({field for report in REPORTS for field in report.fields})
+    kinds = sorted({kind for report in REPORTS for kind in report.kinds})
     only_the_tags = F.map_filter("spark_properties", lambda key, _: key == TAG_PROPERTY)
-    records = read_events(spark, location, None, fields, Scope(dt=days))
+    records = read_events(spark, location, kinds, fields, Scope(dt=days)).drop("hour")
     events = materialize(records.withColumn("spark_properties", only_the_tags))
 
     def store(report: Report) -> DataFrame:
@@ -61,6 +63,16 @@ def _store_reports(spark: SparkSession, location: str, output: str, days: Sequen
     with ThreadPoolExecutor(len(REPORTS)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(store), report) for report in REPORTS]
     names = F.explode(F.lit([report.name for report in REPORTS])).alias("report")
-    no_rows = events.select("dt").distinct().select("dt", names, F.lit(0).alias("rows"))
+    no_rows = _days_with_records(spark, location, days, events).select("dt", names, F.lit(0).alias("rows"))
     stored = reduce(DataFrame.union, (write.result() for write in writes), no_rows)
     return stored.groupBy("dt", "report").agg(F.sum("rows").alias("row_count"))
+
+
+def _days_with_records(spark: SparkSession, location: str, days: Sequence[str], events: DataFrame) -> DataFrame:
+    """Only the files of a day that gave the reports nothing are read again, to see if they hold anything else."""
+    reported = events.select("dt").distinct()
+    quiet_days = sorted(set(days) - {dt for (dt,) in reported.collect()})
+    if not quiet_days:
+        return reported
+    lines = open_logs(spark, location, EVENT_LOGS).lines(Scope(dt=quiet_days))
+    return reported.union(lines.where(has_content(F.col("line"))).select("dt").distinct())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import floor_to
 from logmill.functions.paths import COMPACTED_SUFFIX, segment_number
-from logmill.functions.times import floor_to
 from logmill.operators.joins import lookup
 from logmill.operators.ordered import preceding
 from logmill.sources.home import EVENT_LOGS, open_logs

@@ -18,9 +18,9 @@ SPECS = {
 }
 
 
-def show_partitions(spark: SparkSession, location: str) -> DataFrame:
+def show_partitions(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """List the partitions in order, from file metadata alone."""
-    return open_logs(spark, location, EVENT_LOGS).partitions()
+    return open_logs(spark, location, EVENT_LOGS).partitions(scope)
 
 
 def show_partitions_matching(
@@ -28,7 +28,8 @@ def show_partitions_matching(
 ) -> DataFrame:
     """List the partitions that match each named partial specification, such as one hour of every day."""
     logs = open_logs(spark, location, EVENT_LOGS)
-    return _labelled("spec", {name: logs.partitions(spec, ordered=False) for name, spec in specs.items()})
+    matches = {name: logs.partitions(Scope.of_spec(spec), ordered=False) for name, spec in specs.items()}
+    return _labelled("spec", matches)
 
 
 def partition_sizes(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.times import HOUR_MS, floor_to
+from logmill.functions.numbers import floor_to
+from logmill.functions.times import HOUR_MS
 from logmill.operators.ordered import as_of_join
 from logmill.sources.events import read_distinct_tasks
 from logmill.sources.home import METRIC_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.storage.scratch import materialize
 
 
 def executor_metrics_hourly(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
@@ -30,7 +32,7 @@ def heap_before_task_failure(
     ``metric_logs`` names the samples' folder if it lies elsewhere.
     """
     tasks = read_distinct_tasks(spark, location, ["executor_id", "finish_ms", "failed"], scope).where("failed")
-    failures = tasks.select("app_id", "task_id", "launch_ms", "executor_id", "finish_ms")
+    failures = materialize(tasks.select("app_id", "task_id", "launch_ms", "executor_id", "finish_ms"))
     samples = open_logs(spark, metric_logs or location, METRIC_LOGS).load(scope.applications())
     heaps = samples.select("app_id", "executor_id", "sampled_ms", "heap_mb").dropna(subset="heap_mb")
     return as_of_join(failures, heaps, ["app_id", "executor_id"], "finish_ms", "sampled_ms", block_width=HOUR_MS)

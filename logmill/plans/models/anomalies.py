@@ -1,13 +1,15 @@
 """Runs that depart from what is normal for their recurring application."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import MIB
 from logmill.functions.times import SECOND_MS
 from logmill.operators.joins import lookup
 from logmill.plans.applications.runs import RUN_FIELDS, named_runs
-from logmill.plans.reports.standard import MIB
-from logmill.sources.events import APPLICATION_END, APPLICATION_START, TASK_END, distinct_tasks, read_events
+from logmill.sources.events import APPLICATION_END, APPLICATION_START, TASK_END, distinct_tasks, parse_events_once
 from logmill.sources.home import METRIC_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.textlogs import read_head_lines
@@ -17,6 +19,8 @@ from logmill.storage.scratch import materialize
 _NORMAL_QUARTILE_RANGE = 1.349
 # The least spread that is assumed on the log scale, so that a signal which never moved tolerates small changes.
 _LEAST_SPREAD = 0.5
+# Spark orders infinity and NaN above this, and neither is a measurement.
+_LARGEST = sys.float_info.max
 
 
 def detect_anomalous_runs(
@@ -35,7 +39,7 @@ def detect_anomalous_runs(
     """
     task_fields = ["run_ms", "gc_ms", "input_bytes", "shuffle_write_bytes", "disk_spilled", "failed"]
     kinds, fields = [APPLICATION_START, APPLICATION_END, TASK_END], [*RUN_FIELDS, "task_id", "launch_ms", *task_fields]
-    events = materialize(read_events(spark, location, kinds, fields, scope))
+    events = parse_events_once(spark, location, kinds, fields, scope)
     samples = open_logs(spark, metric_logs or location, METRIC_LOGS).load(scope.applications())
     records = read_head_lines(spark, text_logs or location, scope=scope.applications())
 
@@ -76,8 +80,8 @@ def score_runs(runs: DataFrame, threshold: float = 4.0, least_runs: int = 5) ->
     it, and ``odd_signals`` counts all signals at or beyond the threshold.
     """
     observed = F.col("observed")
-    long = runs.unpivot(["app_id", "app_name"], None, "signal", "observed").withColumn("observed", observed.cast("double"))
-    values = long.where(observed.between(0, 1e300)).withColumn("level", F.log1p(observed))
+    signals = runs.unpivot(["app_id", "app_name"], None, "signal", "observed").where(observed.between(0, _LARGEST))
+    values = signals.withColumns({"observed": observed.cast("double"), "level": F.log1p(observed)})
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
     norms = values.groupBy("app_name", "signal").agg(
@@ -88,7 +92,9 @@ def score_runs(runs: DataFrame, threshold: float = 4.0, least_runs: int = 5) ->
     score = F.abs(F.col("level") - F.col("norm")) / F.col("spread")
     evidence = F.struct(score.alias("score"), "signal", "observed", F.expm1("norm").alias("typical"))
     scored = compared.groupBy("app_id", "app_name").agg(
-        F.max("runs").alias("runs"), F.count_if(score >= threshold).alias("odd_signals"), F.max(evidence).alias("oddest")
+        F.max("runs").alias("runs"),
+        F.count_if(score >= threshold).alias("odd_signals"),
+        F.max(evidence).alias("oddest"),
     )
     return scored.select(
         "app_id", "app_name", "runs", (F.col("odd_signals") > 0).alias("anomalous"), "odd_signals", "oddest.*"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.joins import lookup
-from logmill.sources.events import APPLICATION_START, TASK_END, distinct_tasks, only, read_events
+from logmill.sources.events import APPLICATION_START, TASK_END, distinct_tasks, only, parse_events_once
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def predict_task_failure(
 ) -> DataFrame:
     """Learn from the tasks launched before an instant, and give each later task its ``risk`` of failing."""
     fields = ["task_id", "launch_ms", *_FEATURES, "failed"]
-    events = materialize(read_events(spark, location, [TASK_END, APPLICATION_START], fields, scope))
+    events = parse_events_once(spark, location, [TASK_END, APPLICATION_START], fields, scope)
     apps = only(events, APPLICATION_START).groupBy("app_id").agg(*(F.min(name).alias(name) for name in APP_FEATURES))
     tasks = distinct_tasks(events, [*TASK_FEATURES, "failed"]).dropna(subset=["launch_ms", "failed"])
     tasks = lookup(tasks, apps, ["app_id"], "left")

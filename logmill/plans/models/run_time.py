@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.plans.reports.standard import MIB
+from logmill.functions.numbers import MIB
 from logmill.sources.events import TASK_SUCCESS, read_distinct_tasks
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize

@@ -17,7 +17,7 @@ from logmill.storage.scratch import materialize
 WILDCARD = "<*>"
 
 # A whole word that holds a digit, or the wildcard's own text, which could not be told from a variable otherwise.
-_VARIABLE_WORD = r"(?<![^ ])[^ ]*?(?:[0-9]|<\*>)[^ ]*"
+_VARIABLE_WORD = r"(?<![^ ])(?:[^ 0-9<]++|<(?!\*>))*+[0-9<][^ ]*+"
 
 
 def mine_log_templates(
@@ -60,7 +60,7 @@ def assign_templates(messages: DataFrame, least_variants: int = 4, passes: int =
     Putting the variables in place of the wildcards gives the message back exactly. Each pass can open further
     positions, because it compares the templates that the pass before has merged.
     """
-    shaped = messages.withColumn("shape", F.regexp_replace("message", _VARIABLE_WORD, WILDCARD))
+    shaped = materialize(messages.withColumn("shape", F.regexp_replace("message", _VARIABLE_WORD, WILDCARD)))
     templates = shaped.select("logger", "shape").distinct().withColumn("template", F.col("shape"))
     for _ in range(passes):
         templates = _open_varying_positions(materialize(templates), least_variants)
@@ -69,7 +69,8 @@ def assign_templates(messages: DataFrame, least_variants: int = 4, passes: int =
         _words("message"), _words("template"), lambda word, pattern: F.when(pattern == WILDCARD, word)
     )
     known = materialize(templates.select("logger", "shape", _template_id(), "template"))
-    return lookup(shaped, known, ["logger", "shape"]).withColumn("variables", F.array_compact(at_wildcards)).drop("shape")
+    assigned = lookup(shaped, known, ["logger", "shape"]).drop("shape")
+    return assigned.withColumn("variables", F.array_compact(at_wildcards))
 
 
 def _open_varying_positions(shapes: DataFrame, least_variants: int) -> DataFrame:
@@ -89,9 +90,10 @@ def _open_varying_positions(shapes: DataFrame, least_variants: int) -> DataFrame
         .agg(F.collect_list("position").alias("positions"))
     )
 
-    widened = F.transform(
-        _words("template"), lambda word, position: F.when(F.array_contains("positions", position), WILDCARD).otherwise(word)
-    )
+    def wildcard_if_opened(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("positions", position), WILDCARD).otherwise(word)
+
+    widened = F.transform(_words("template"), wildcard_if_opened)
     keeps_wording = F.exists(widened, lambda word: (word != WILDCARD) & (word != ""))
     template = F.when(keeps_wording, F.array_join(widened, " ")).otherwise(F.col("template"))
     joined = lookup(shapes.select("*", _template_id()), opened, ["template_id"], "left")

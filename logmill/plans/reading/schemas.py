@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,6 +28,8 @@ _SAMPLE_COLUMNS = {
     3: StructField("heap_mb", IntegerType()),
     4: StructField("cpu_load", DoubleType()),
 }
+# JSON's kinds of value by the type of their variant. All other types are numbers.
+_JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
 
 
 def read_json_inferred(
@@ -59,7 +62,7 @@ def read_csv_inferred(spark: SparkSession, location: str, scope: Scope = ALL_FIL
 def infer_event_log_schema(spark: SparkSession, location: str) -> DataFrame:
     """Discover the top-level fields of the event logs, and the broad type of each, from a sample of the files."""
     schema = open_logs(spark, location, EVENT_LOGS, inferSchema=True, mode="DROPMALFORMED").data_schema()
-    fields = [(field.name, _broad_type(field.dataType)) for field in schema]
+    fields = pa.table({"field": schema.names, "data_type": [_broad_type(field.dataType) for field in schema]})
     return spark.createDataFrame(fields, "field STRING, data_type STRING")
 
 
@@ -86,12 +89,11 @@ def switch_schema_at_run_time(
 def json_field_drift(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Count which fields and JSON kinds the logs hold each day. Unlike inference, this looks at every file."""
     lines = open_logs(spark, location, SERVICE_LOGS).lines(scope)
-    records = lines.select("dt", "app_id", F.try_parse_json("line").alias("record"))
-    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("record").outer())).where(F.col("key").isNotNull())
+    record = F.try_parse_json("line").try_cast("MAP<STRING, VARIANT>")
+    fields = lines.select("dt", "app_id", F.explode(record).alias("field", "value"))
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
-    kinds = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
-    kind = F.coalesce(F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))[variant_type], F.lit("number"))
-    return fields.groupBy("dt", F.col("key").alias("field"), kind.alias("kind")).agg(
+    kinds = F.map_from_arrays(F.lit(list(_JSON_KINDS)), F.lit(list(_JSON_KINDS.values())))
+    return fields.groupBy("dt", "field", F.coalesce(kinds[variant_type], F.lit("number")).alias("kind")).agg(
         F.count("*").alias("records"), F.count_distinct("app_id").alias("apps")
     )
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.plans.reports import standard
 from logmill.plans.reports.standard import LARGE_STAGE_MIB, STAGE_LIMIT, TAG_PATTERN, TAG_PROPERTY, TASK_LIMIT, Report
-from logmill.sources.events import event_schema, flatten_events, read_events
+from logmill.sources.events import TASK_END, event_schema, flatten_events, parse_events_once, read_events
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.sql import run_sql
 from logmill.storage.scratch import materialize
 
 
@@ -19,7 +20,8 @@ def failed_jobs(spark: SparkSession, location: str, limit: int | None = None, sc
 
 def skewed_stages(spark: SparkSession, location: str, limit: int = STAGE_LIMIT, scope: Scope = ALL_FILES) -> DataFrame:
     """Find the stages with the slowest single task. A 75th percentile far below it means skew."""
-    return standard.skewed_stages(_events(spark, location, standard.SKEWED_STAGES, scope), limit)
+    report = standard.SKEWED_STAGES
+    return standard.skewed_stages(parse_events_once(spark, location, report.kinds, report.fields, scope), limit)
 
 
 def slow_task_deserialization(
@@ -51,7 +53,8 @@ def skewed_stages_of_tagged_apps(
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
     """Find the stages with the slowest single task among the applications that carry a tag."""
-    events = materialize(_events(spark, location, standard.SKEWED_STAGES_OF_TAGGED_APPS, scope))
+    report = standard.SKEWED_STAGES_OF_TAGGED_APPS
+    events = parse_events_once(spark, location, report.kinds, report.fields, scope)
     return standard.skewed_stages_of_tagged_apps(events, key, pattern, limit)
 
 
@@ -74,9 +77,9 @@ def skewed_stages_of_hour(
     table = open_logs(spark, location, EVENT_LOGS, catalog=name, tableName=name)
     fields = standard.SKEWED_STAGES.fields
     with table.session_schema(event_schema(fields)):
-        rows = table.sql(f"SELECT * FROM {name}", Scope(dt=dt, hour=hour))
+        rows = run_sql(table, f"SELECT * FROM {name} WHERE Event = '{TASK_END}'", Scope(dt=dt, hour=hour))
     spark.catalog.dropTempView(name)
-    return standard.skewed_stages(flatten_events(rows, fields), limit)
+    return standard.skewed_stages(materialize(flatten_events(rows, fields)), limit)
 
 
 def _events(spark: SparkSession, location: str, report: Report, scope: Scope) -> DataFrame:

@@ -1,7 +1,8 @@
 """The standard reports as functions of events, so that one parse can feed all six.
 
 Each takes the flat events of :mod:`logmill.sources.events`. With ``per``, a report is made separately for each
-value of those columns, as a daily backfill needs.
+value of those columns, as a daily backfill needs. The reports on skewed stages go over the events more than
+once, so theirs should be materialized.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import MIB
 from logmill.functions.text import first_line
 from logmill.operators.joins import lookup
 from logmill.operators.ranking import exact_percentile, top_rows
 from logmill.sources.events import ENVIRONMENT_UPDATE, JOB_END, JOB_FAILED, TASK_END, TASK_SUCCESS, only
 
-MIB = 1024 * 1024
 TAG_PROPERTY = "spark.yarn.tags"
 TAG_PATTERN = "%KYUUBI%"
 LARGE_STAGE_MIB = 10 * 1024
@@ -30,19 +31,12 @@ def failed_jobs(events: DataFrame, limit: int | None = None, per: Sequence[str]
     return top_rows(rows, ["app_id", "job_id", "error_message"], limit, per)
 
 
-def skewed_stages(
-    events: DataFrame, limit: int | None = STAGE_LIMIT, per: Sequence[str] = (), apps: DataFrame | None = None
-) -> DataFrame:
+def skewed_stages(events: DataFrame, limit: int | None = STAGE_LIMIT, per: Sequence[str] = ()) -> DataFrame:
     """The stages with the slowest single task, beside their exact 75th-percentile run time."""
-
-    def slowest(stages: DataFrame) -> DataFrame:
-        eligible = stages if apps is None else lookup(stages, apps, [*per, "app_id"], "left_semi")
-        return top_rows(eligible, [F.desc("maximum"), "app_id", "stage_id"], limit, per)
-
     keys = [*per, "app_id", "stage_id"]
-    stages = exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75, choose=slowest)
+    stages = exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75)
     named = stages.select(*keys, F.col("percentile").alias("p75"), F.col("maximum").alias("max_runtime"))
-    return named if per else top_rows(named, [F.desc("max_runtime"), "app_id", "stage_id"], limit)
+    return top_rows(named, [F.desc("max_runtime"), "app_id", "stage_id"], limit, per)
 
 
 def slow_task_deserialization(events: DataFrame, limit: int | None = TASK_LIMIT, per: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +66,8 @@ def skewed_stages_of_tagged_apps(
     per: Sequence[str] = (),
 ) -> DataFrame:
     """The :func:`skewed_stages` among the :func:`tagged_apps`."""
-    return skewed_stages(events, limit, per, apps=tagged_apps(events, key, pattern, per=per))
+    apps = tagged_apps(events, key, pattern, per=per)
+    return skewed_stages(lookup(events, apps, [*per, "app_id"], "left_semi"), limit, per)
 
 
 def stage_throughput(

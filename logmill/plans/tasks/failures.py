@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmill.functions.times import HOUR_MS, floor_to
+from logmill.functions.numbers import floor_to
+from logmill.functions.times import HOUR_MS
 from logmill.operators.components import connected_components
 from logmill.operators.joins import lookup
 from logmill.sources.events import (

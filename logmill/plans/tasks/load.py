@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from logmill.functions.numbers import floor_to
+from logmill.functions.times import HOUR_MS, MINUTE_MS
 from logmill.operators.longest_paths import longest_paths
 from logmill.operators.ordered import running
 from logmill.sources.events import STAGE_COMPLETED, TASK_END, read_distinct_tasks, read_events

@@ -7,6 +7,7 @@ from logmill.operators.joins import lookup
 from logmill.operators.ranking import exact_percentile
 from logmill.sources.events import TASK_SUCCESS, read_distinct_tasks
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.storage.scratch import materialize
 
 _STAGE = ("app_id", "stage_id")
 
@@ -14,7 +15,7 @@ _STAGE = ("app_id", "stage_id")
 def straggler_tasks(spark: SparkSession, location: str, factor: float = 2.0, scope: Scope = ALL_FILES) -> DataFrame:
     """Name the successful tasks, with their hosts, that ran over ``factor`` times their stage's 75th percentile."""
     tasks = read_distinct_tasks(spark, location, ["stage_id", "host", "run_ms", "reason"], scope)
-    tasks = tasks.where(F.col("reason") == TASK_SUCCESS).dropna(subset=["stage_id", "run_ms"])
+    tasks = materialize(tasks.where(F.col("reason") == TASK_SUCCESS).drop("reason").dropna(subset="stage_id"))
     stages = exact_percentile(tasks, _STAGE, "run_ms", 0.75).withColumnRenamed("percentile", "p75")
     skewed = stages.where(F.col("maximum") > factor * F.col("p75"))
     stragglers = lookup(tasks, skewed, _STAGE).where(F.col("run_ms") > factor * F.col("p75"))
@@ -25,8 +26,8 @@ def shuffle_read_skew(spark: SparkSession, location: str, scope: Scope = ALL_FIL
     """Compare each stage's largest shuffle read with its median, which tells skewed data from slow machines."""
     fields = ["stage_id", "remote_read_bytes", "local_read_bytes", "reason"]
     tasks = read_distinct_tasks(spark, location, fields, scope).where(F.col("reason") == TASK_SUCCESS)
-    reads = tasks.withColumn("bytes", F.col("remote_read_bytes") + F.col("local_read_bytes"))
-    stages = exact_percentile(reads, _STAGE, "bytes", 0.5, choose=lambda groups: groups.where(F.col("maximum") > 0))
+    reads = tasks.select(*_STAGE, (F.col("remote_read_bytes") + F.col("local_read_bytes")).alias("bytes"))
+    stages = exact_percentile(materialize(reads), _STAGE, "bytes", 0.5).where(F.col("maximum") > 0)
     return stages.select(
         *_STAGE,
         F.col("count").alias("tasks"),

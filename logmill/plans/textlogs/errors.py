@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions import text
-from logmill.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from logmill.functions.numbers import floor_to
+from logmill.functions.times import MINUTE_MS, SECOND_MS
 from logmill.operators.joins import lookup
 from logmill.operators.ordered import running
 from logmill.sources.events import JOB_END, JOB_FAILED, read_events

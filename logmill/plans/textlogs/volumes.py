@@ -1,12 +1,11 @@
 """How much the applications log, and what dominates it."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import floor_to
 from logmill.functions.text import FRAME_PREFIX, after_prefix, mask_digits
-from logmill.functions.times import HOUR_MS, floor_to
+from logmill.functions.times import HOUR_MS
 from logmill.sources.home import CONTAINER_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.textlogs import read_head_lines
@@ -46,17 +45,12 @@ def approx_distinct_messages(spark: SparkSession, location: str, scope: Scope =
 def frequent_stack_frames(
     spark: SparkSession, location: str, least_share: float = 0.01, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Find, exactly, the code locations that make up at least a given share of all stack frames.
-
-    No more than ``1 / least_share`` frames can do so, so only that many of the most frequent are compared with
-    the total, which the rollup supplies as the row without a frame.
-    """
+    """Find, exactly, the code locations that make up at least a given share of all stack frames."""
     lines = open_logs(spark, location, CONTAINER_LOGS).lines(scope)
     frames = lines.select(after_prefix(F.col("line"), FRAME_PREFIX).alias("frame")).dropna()
-    counts = frames.rollup("frame").agg(F.count("*").alias("occurrences"))
-    leaders = counts.orderBy(F.desc("occurrences"), "frame").limit(math.ceil(1 / least_share) + 1)
-    share = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy())
-    return leaders.withColumn("share", share).where(F.col("share") >= least_share).drop("share").dropna()
+    counts = frames.groupBy("frame").agg(F.count("*").alias("occurrences"))
+    all_frames = counts.agg(F.sum("occurrences")).scalar()
+    return counts.where(F.col("occurrences") / all_frames >= least_share)
 
 
 def _estimate_distinct(column: str) -> Column:

@@ -19,16 +19,16 @@ _SNAPPY_MAGIC = b"\x82SNAPPY\x00"
 _SNAPPY_HEADER_BYTES = 16
 
 
-def decompress(name: str, data: memoryview) -> Iterator[bytes]:
+def decompress(name: str, file: pa.NativeFile) -> Iterator[bytes]:
     """The content of a file in chunks, decoded as its name says. Damage raises ``OSError``."""
     suffix = name[name.rfind(".") :]
-    if suffix == ".lz4":
-        return _lz4_blocks(data)
-    if suffix == ".snappy":
-        return _snappy_blocks(data)
     if suffix == ".lzf":
         raise OSError("the lzf codec is not supported; use zstd, lz4, snappy, gzip or bzip2")
-    stream = pa.input_stream(data, compression=_STANDARD_CODECS.get(suffix))
+    stream = pa.input_stream(file, _STANDARD_CODECS.get(suffix), buffer_size=min(file.size(), _CHUNK_BYTES))
+    if suffix == ".lz4":
+        return _lz4_blocks(stream)
+    if suffix == ".snappy":
+        return _snappy_blocks(stream)
     return iter(lambda: stream.read(_CHUNK_BYTES), b"")
 
 
@@ -54,31 +54,31 @@ def _whole_lines(text: bytes, separator: bytes | None) -> tuple[list[bytes], byt
     return text[:end].splitlines(), text[end:]
 
 
-def _lz4_blocks(data: memoryview) -> Iterator[bytes]:
-    codec = pa.Codec("lz4_raw")
-    while data:
-        header, data = _take(data, struct.calcsize(_LZ4_HEADER))
-        magic, token, stored_size, size, _ = struct.unpack(_LZ4_HEADER, header)
-        if magic != _LZ4_MAGIC or size > _LZ4_LARGEST_BLOCK:
+def _lz4_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
+    codec, header_bytes = pa.Codec("lz4_raw"), struct.calcsize(_LZ4_HEADER)
+    while first := stream.read(1):
+        magic, token, stored_size, size, _ = struct.unpack(_LZ4_HEADER, first + _take(stream, header_bytes - 1))
+        if magic != _LZ4_MAGIC or max(size, stored_size) > _LZ4_LARGEST_BLOCK:
             raise OSError("not an LZ4 block stream")
-        block, data = _take(data, stored_size)
-        yield bytes(block) if token & 0xF0 == _LZ4_STORED else codec.decompress(block, size, asbytes=True)
+        block = _take(stream, stored_size)
+        yield block if token & 0xF0 == _LZ4_STORED else codec.decompress(block, size, asbytes=True)
 
 
-def _snappy_blocks(data: memoryview) -> Iterator[bytes]:
-    if data[: len(_SNAPPY_MAGIC)] != _SNAPPY_MAGIC:
+def _snappy_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
+    if not _take(stream, _SNAPPY_HEADER_BYTES).startswith(_SNAPPY_MAGIC):
         raise OSError("not a Snappy stream")
     codec = pa.Codec("snappy")
-    while data:
-        if data[: len(_SNAPPY_MAGIC)] == _SNAPPY_MAGIC:
-            _, data = _take(data, _SNAPPY_HEADER_BYTES)
+    while first := stream.read(1):
+        length = first + _take(stream, 3)
+        # Where streams were concatenated, another header stands in place of a block's length.
+        if _SNAPPY_MAGIC.startswith(length):
+            _take(stream, _SNAPPY_HEADER_BYTES - len(length))
             continue
-        length, data = _take(data, 4)
-        block, data = _take(data, int.from_bytes(length, "big"))
+        block = _take(stream, int.from_bytes(length, "big"))
         yield codec.decompress(block, _snappy_size(block), asbytes=True)
 
 
-def _snappy_size(block: memoryview) -> int:
+def _snappy_size(block: bytes) -> int:
     """A Snappy block starts with its original size, seven bits to the byte."""
     size = 0
     for index, byte in enumerate(block[:5]):
@@ -88,7 +88,8 @@ def _snappy_size(block: memoryview) -> int:
     raise OSError("damaged Snappy block")
 
 
-def _take(data: memoryview, count: int) -> tuple[memoryview, memoryview]:
-    if count > len(data):
+def _take(stream: pa.NativeFile, count: int) -> bytes:
+    data = stream.read(count)
+    if len(data) < count:
         raise OSError("the file is cut off")
-    return data[:count], data[count:]
+    return data

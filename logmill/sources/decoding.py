@@ -1,10 +1,11 @@
 """Decodes the files that Spark has no reader for, inside tasks and a batch at a time."""
 
 import sys
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,25 @@ for _module in (codecs, tfile, sys.modules[__name__]):
 
 _BATCH_BYTES = 16 * 1024 * 1024
 
-LineReader = Callable[[str, memoryview], Iterator[list[bytes]]]
 
-
-def decode_lines(files: DataFrame, options: Options) -> DataFrame:
+def decode_lines(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
     """Replace each file's binary ``content`` by one row per ``line``, numbered by ``line_no``.
 
     A line here is what a record is made from: a line of text, a TFile entry or, on request, the whole text.
-    A task holds one batch of stored files and a few MiB of their text, however far they expand.
+    A task holds one batch of stored files and a few MiB of their text, however far they expand. A file whose
+    content is null is streamed from its ``path`` below the Arrow URI ``root``, so it may have any size.
     """
-    if options.file_format == "tfile":
-        read = _tfile_entries
-    elif options.reads_whole_files:
-        read = _whole_text
-    else:
-        read = partial(_text_lines, separator=options["lineSep"].encode() if "lineSep" in options else None)
-
+    decoder = _Decoder(
+        root,
+        is_tfile=options.file_format == "tfile",
+        whole_text=options.reads_whole_files,
+        separator=options["lineSep"].encode() if "lineSep" in options else None,
+        skip_corrupt=options.is_on("ignoreCorruptFiles"),
+        skip_missing=options.is_on("ignoreMissingFiles"),
+    )
     kept = [field for field in files.schema.fields if field.name != "content"]
     added = [StructField("lines_before", LongType()), StructField("lines", ArrayType(BinaryType()))]
-    decode = partial(_decode_batches, read=read, skip_corrupt=options.is_on("ignoreCorruptFiles"))
-    runs = files.mapInArrow(decode, StructType(kept + added))
+    runs = files.mapInArrow(decoder.decode, StructType(kept + added))
     lines = F.col("lines").cast("array<string>")
     return explode_lines(runs, lines, F.col("lines_before"), options).drop("lines", "lines_before")
 
@@ -53,44 +53,58 @@ def explode_lines(runs: DataFrame, lines: Column, lines_before: Column, options:
     return exploded.withColumn("line_no", lines_before.cast("bigint") + F.col("line_no") + 1)
 
 
-def _tfile_entries(_: str, data: memoryview) -> Iterator[list[bytes]]:
-    return tfile.read_values(data)
-
-
-def _whole_text(name: str, data: memoryview) -> Iterator[list[bytes]]:
-    if text := b"".join(codecs.decompress(name, data)):
-        yield [text]
-
-
-def _text_lines(name: str, data: memoryview, separator: bytes | None) -> Iterator[list[bytes]]:
-    return codecs.split_chunks(codecs.decompress(name, data), separator)
-
-
-def _decode_batches(
-    batches: Iterator[pa.RecordBatch], read: LineReader, skip_corrupt: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs, size = [], 0
-        for row, (path, content) in enumerate(zip(batch["path"].to_pylist(), batch["content"])):
-            lines_before = 0
-            for lines in _read_file(path, memoryview(content.as_buffer()).cast("B"), read, skip_corrupt):
-                runs.append((row, lines_before, lines))
-                lines_before += len(lines)
-                size += len(lines) + sum(map(len, lines))
-                if size >= _BATCH_BYTES:
-                    yield _as_batch(batch, runs)
-                    runs, size = [], 0
-        if runs:
-            yield _as_batch(batch, runs)
-
-
-def _read_file(path: str, data: memoryview, read: LineReader, skip_corrupt: bool) -> Iterator[list[bytes]]:
-    try:
-        if data:
-            yield from read(path, data)
-    except (OSError, pa.ArrowInvalid) as error:
-        if not skip_corrupt:
-            raise OSError(f"Cannot read log file {path}: {error}. Set ignoreCorruptFiles to skip it") from error
+@dataclass(frozen=True)
+class _Decoder:
+    root: str | None
+    is_tfile: bool
+    whole_text: bool
+    separator: bytes | None
+    skip_corrupt: bool
+    skip_missing: bool
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, size = [], 0
+            for row, file in enumerate(batch.select(["path", "block_start", "block_length"]).to_pylist()):
+                lines_before = 0
+                for lines in self._readable_lines(batch["content"][row].as_buffer(), **file):
+                    runs.append((row, lines_before, lines))
+                    lines_before += len(lines)
+                    size += len(lines) + sum(map(len, lines))
+                    if size >= _BATCH_BYTES:
+                        yield _as_batch(batch, runs)
+                        runs, size = [], 0
+            if runs:
+                yield _as_batch(batch, runs)
+
+    def _readable_lines(
+        self, content: pa.Buffer | None, path: str, block_start: int, block_length: int
+    ) -> Iterator[list[bytes]]:
+        # Opening stays outside the tolerance for corrupt files, so that a refused access is never passed over.
+        with self._open(path) if content is None else pa.BufferReader(content) as file:
+            try:
+                if file.size():
+                    yield from self._lines(path, file, range(block_start, block_start + block_length))
+            except (OSError, pa.ArrowInvalid) as error:
+                if not self.skip_corrupt:
+                    raise OSError(f"Cannot read log file {path}: {error}. Set ignoreCorruptFiles to skip it") from error
+
+    def _open(self, path: str) -> pa.NativeFile:
+        system, folder = fs.FileSystem.from_uri(self.root)
+        try:
+            return system.open_input_file(f"{folder.rstrip('/')}/{path}")
+        except FileNotFoundError:
+            if self.skip_missing:
+                return pa.BufferReader(b"")
+            raise
+
+    def _lines(self, path: str, file: pa.NativeFile, offsets: range) -> Iterator[list[bytes]]:
+        if self.is_tfile:
+            yield from tfile.read_values(file, offsets)
+        elif not self.whole_text:
+            yield from codecs.split_chunks(codecs.decompress(path, file), self.separator)
+        elif text := b"".join(codecs.decompress(path, file)):
+            yield [text]
 
 
 def _as_batch(files: pa.RecordBatch, runs: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
+from logmill.storage.scratch import materialize
 
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
@@ -127,6 +128,13 @@ def read_events(
     return events if kinds is None else only(events, *kinds)
 
 
+def parse_events_once(
+    spark: SparkSession, location: str, kinds: Sequence[str], fields: Sequence[str], scope: Scope = ALL_FILES
+) -> DataFrame:
+    """The events' ``app_id``, ``event`` and fields in a scratch table, for a job that goes over them repeatedly."""
+    return materialize(read_events(spark, location, kinds, fields, scope).drop("dt", "hour"))
+
+
 def only(events: DataFrame, *kinds: str) -> DataFrame:
     """The events of the given kinds."""
     return events.where(F.col("event").isin(*kinds))
@@ -154,7 +162,13 @@ def read_distinct_tasks(
 
 
 def _may_be_one_of(kinds: Sequence[str]) -> Column:
-    """False only for a line that plainly opens with the name of another event, as Spark writes them."""
-    line = F.col("line")
-    name = F.substring_index(F.substring_index(line, '"', 4), '"', -1)
-    return ~line.startswith('{"Event":"') | name.isin(*kinds) | name.contains("\\")
+    """False only for a line that plainly opens with the name of another event, as Spark writes them.
+
+    Most lines are tasks' starts and ends, which a look at their first bytes settles.
+    """
+    line, opening = F.col("line"), '{"Event":"'
+    verdict = F.when(~line.startswith(opening), True)
+    for kind in dict.fromkeys((TASK_END, TASK_START, *kinds)):
+        verdict = verdict.when(line.startswith(f'{opening}{kind}"'), kind in kinds)
+    name_has_escapes = F.substring_index(line, '"', 4).contains("\\")
+    return verdict.otherwise(name_has_escapes)

@@ -15,16 +15,18 @@ from pyspark.sql.types import StructType
 from logmill.functions import paths
 from logmill.operators.joins import lookup
 from logmill.sources.decoding import decode_lines
+from logmill.sources.direct import arrow_uri
 from logmill.sources.options import STRUCTURED_FORMATS, Options
 from logmill.sources.parsing import clean_record, with_raw_text
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.store import LogStore
-from logmill.sources.walk import ARROW_SCHEMES, walk
+from logmill.sources.walk import walk
 from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.scratch import materialize
 
 # Spark writes event logs with these suffixes in a framing that Hadoop's codecs of the same name misread.
 _FRAMED_SUFFIXES = (".lz4", ".snappy", ".lzf")
+_UNSPLITTABLE_SUFFIXES = (".zstd", ".gz")
 
 _TEXT = "value STRING"
 _BINARY = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -39,23 +41,18 @@ class LogFolder(LogStore):
     """A folder of log files on any file system that Spark can read. A missing folder is an empty one."""
 
     def listing(self, options: Options, scope: Scope) -> DataFrame:
-        uri = self._root(options).uri
-        if self.streaming or uri.partition(":")[0] not in ARROW_SCHEMES:
+        root = arrow_uri(self._root(options).uri, options)
+        if self.streaming or root is None:
             warnings.warn(f"This listing of {self.location} leaves out empty and hidden files", stacklevel=2)
             return self._scan("binaryFile", _BINARY, options, scope).select("path", "size_bytes", "modified_at")
         # The slash keeps a folder from losing a codec suffix, as it would if it were a flat file.
         app_id = paths.app_id(F.concat("path", F.when(F.col("is_folder"), "/").otherwise("")))
-        return walk(self.spark, uri, options.hadoop_options, scope.includes_app(app_id))
+        return walk(self.spark, root, scope.includes_app(app_id))
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
-        as_text = Options(options, {"wholetext": options.reads_whole_files})
         if options.file_format == "tfile":
             return self._decode(options, scope)
-        text = self._log_rows("text", _TEXT, as_text, scope.narrowed(~_is_framed()))
-        lines = text.withColumn("line", F.col("record.value")).drop("record")
-        if not self._may_hold_framed_files(text):
-            return lines
-        return lines.unionByName(self._decode(options, scope.narrowed(_is_framed())).drop("line_no"))
+        return self._with_framed_lines(self._native_lines(options, scope), options, scope)
 
     def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
         """Number the lines of each byte range on its own, then shift them by the ranges before it."""
@@ -67,10 +64,13 @@ class LogFolder(LogStore):
         return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).drop("shift")
 
     def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
-        if line_filter is not None or options.file_format not in STRUCTURED_FORMATS:
+        if options.file_format not in STRUCTURED_FORMATS:
             return super().records(options, scope, schema, line_filter)
+        if line_filter is not None:
+            lines = self._with_framed_lines(self._shared_out(self._native_lines(options, scope)), options, scope)
+            return self._parse(lines, options, schema, line_filter)
         records = self._native_records(options, scope.narrowed(~_is_framed()), schema)
-        if not self._may_hold_framed_files(records):
+        if not self._may_hold(records, _FRAMED_SUFFIXES):
             return records
         decoded = self._decode(options, scope.narrowed(_is_framed()))
         return records.unionByName(self._parse(decoded, options, schema, None))
@@ -80,6 +80,23 @@ class LogFolder(LogStore):
         files = self._log_rows("binaryFile", _BINARY, options, scope)
         return files.withColumn("content", F.col("record.content")).drop("record")
 
+    def _native_lines(self, options: Options, scope: Scope) -> DataFrame:
+        as_text = Options(options, {"wholetext": options.reads_whole_files})
+        text = self._log_rows("text", _TEXT, as_text, scope.narrowed(~_is_framed()))
+        return text.withColumn("line", F.col("record.value")).drop("record")
+
+    def _with_framed_lines(self, native: DataFrame, options: Options, scope: Scope) -> DataFrame:
+        if not self._may_hold(native, _FRAMED_SUFFIXES):
+            return native
+        return native.unionByName(self._decode(options, scope.narrowed(_is_framed())).drop("line_no"))
+
+    def _shared_out(self, lines: DataFrame) -> DataFrame:
+        """One task has to decompress all of a huge file, but the parsing, which costs more, can go to many."""
+        if self.streaming or not self._may_hold(lines, _UNSPLITTABLE_SUFFIXES):
+            return lines
+        is_huge = self._exceeds_a_split() & paths.has_suffix(F.col("path"), *_UNSPLITTABLE_SUFFIXES)
+        return lines.where(~is_huge).unionByName(lines.where(is_huge).hint("rebalance", "line"))
+
     def _native_records(self, options: Options, scope: Scope, schema: StructType) -> DataFrame:
         record = F.col("record")
         if options.file_format == "json":
@@ -93,7 +110,18 @@ class LogFolder(LogStore):
         return rows.where(F.size(F.array(*(record[name].isNull() for name in schema.names))) >= 0)
 
     def _decode(self, options: Options, scope: Scope) -> DataFrame:
-        return decode_lines(self.contents(options, scope), options)
+        """Spark loads ordinary files. Those beyond a split are streamed, and TFiles by a task per byte range."""
+        files, root = self.contents(options, scope), arrow_uri(self._root(options).uri, options)
+        if root is None:
+            return decode_lines(files, options)
+        huge = files.where(self._exceeds_a_split()).withColumn("content", F.lit(None).cast("binary"))
+        if options.file_format == "tfile":
+            huge = _in_byte_ranges(huge, self._split_bytes())
+        dealt_out = huge.repartition(self.spark.sparkContext.defaultParallelism, "path", "block_start")
+        return decode_lines(files.where(~self._exceeds_a_split()).unionByName(dealt_out), options, root)
+
+    def _exceeds_a_split(self) -> Column:
+        return F.col("size_bytes") > self._split_bytes()
 
     def _sample_candidates(self, options: Options) -> DataFrame:
         return self._log_rows("binaryFile", _BINARY, options, ALL_FILES)
@@ -128,14 +156,14 @@ class LogFolder(LogStore):
             metadata["file_block_length"].alias("block_length"),
         )
 
-    def _may_hold_framed_files(self, scan: DataFrame) -> bool:
-        """Ask the listing that Spark already holds, so that most folders are not listed a second time."""
+    def _may_hold(self, scan: DataFrame, suffixes: tuple[str, ...]) -> bool:
+        """Ask the listing that Spark already holds, so that most folders are spared a second kind of read."""
         if self.streaming:
             return True
         jvm = self.spark._jvm
-        is_framed = jvm.java.util.regex.Pattern.compile(paths.suffix_pattern(*_FRAMED_SUFFIXES)).asPredicate()
+        has_suffix = jvm.java.util.regex.Pattern.compile(paths.suffix_pattern(*suffixes)).asPredicate()
         files = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-        return jvm.scala.jdk.javaapi.StreamConverters.asJavaSeqStream(files).anyMatch(is_framed)
+        return jvm.scala.jdk.javaapi.StreamConverters.asJavaSeqStream(files).anyMatch(has_suffix)
 
     def _root(self, options: Options) -> FileSystem:
         return FileSystem(self.spark, self.location, options.hadoop_options)
@@ -145,6 +173,12 @@ def _is_framed() -> Column:
     return paths.has_suffix(F.col("path"), *_FRAMED_SUFFIXES)
 
 
+def _in_byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    size, step = F.col("size_bytes"), F.lit(range_bytes)
+    started = files.withColumn("block_start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+    return started.withColumn("block_length", F.least(step, size - F.col("block_start")))
+
+
 def _relative_path(file_uri: Column, root: str) -> Column:
     """The path below the root, out of an escaped URI in which a plus sign stands for itself."""
     escaped = F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?", "")

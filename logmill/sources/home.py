@@ -34,9 +34,12 @@ METRIC_SCHEMA = (
     "sampled_ms BIGINT, executor_id STRING, host STRING, heap_mb INT, cpu_load DOUBLE, active_tasks INT, note STRING"
 )
 
-EVENT_LOGS = LogKind("event_logs", "event_log_lines.parquet", {}, listing="event_log_files.parquet")
+# A logged query plan can be longer than the JSON parser lets a string be by default.
+_ANY_LENGTH = {"maxStringLen": 2**31 - 1}
+
+EVENT_LOGS = LogKind("event_logs", "event_log_lines.parquet", _ANY_LENGTH, listing="event_log_files.parquet")
 PACKED_EVENT_LOGS = LogKind(
-    "packed_event_logs", "packed_event_logs.parquet", {"ignoreCorruptFiles": True}, binary=True
+    "packed_event_logs", "packed_event_logs.parquet", {**_ANY_LENGTH, "ignoreCorruptFiles": True}, binary=True
 )
 CONTAINER_LOGS = LogKind("container_logs", "container_logs.parquet", {"fileFormat": "text"})
 AGGREGATED_LOGS = LogKind(

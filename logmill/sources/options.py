@@ -15,7 +15,7 @@ STRUCTURED_FORMATS = ("json", "csv")
 DEFAULT_TABLE_NAME = "spark_log_file"
 
 _HADOOP_PREFIX = "hadoop."
-_TABLE_OPTIONS = {"logdir", "fileformat", "tablename", "schema", "inferschema", "partitiontimezone"}
+_TABLE_OPTIONS = {"logdir", "fileformat", "tablename", "schema", "inferschema", "partitiontimezone", "directaccess"}
 
 
 class Options(Mapping[str, str]):
@@ -38,9 +38,9 @@ class Options(Mapping[str, str]):
     def __len__(self) -> int:
         return len(self._entries)
 
-    def is_on(self, name: str) -> bool:
+    def is_on(self, name: str, default: bool = False) -> bool:
         """Whether a switch is set to true."""
-        return self.get(name, "").lower() == "true"
+        return self.get(name, str(default)).lower() == "true"
 
     @property
     def log_dir(self) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmill.functions.text import split_lines, without_byte_order_mark
+from logmill.functions.text import runs_of_lines, split_lines, without_byte_order_mark
 from logmill.operators.joins import lookup
 from logmill.sources.decoding import decode_lines, explode_lines
 from logmill.sources.options import Options
@@ -25,6 +25,11 @@ from logmill.storage.filesystem import FileSystem, escape_glob
 BROADCAST_LISTING_BYTES = 4 * 1024 * 1024
 BROADCAST_LISTING_FILES = 250_000
 
+# A snapshot that cannot fill the cluster is dealt out to one task per so many stored bytes, long texts in runs.
+BYTES_PER_TASK = 512 * 1024
+LONG_TEXT_BYTES = 1024 * 1024
+LINES_PER_RUN = 2048
+
 # Parquet tests each alternative of a filter on its own, so long lists of applications are not pushed down.
 _PUSHED_STEMS = 200
 
@@ -64,14 +69,29 @@ class FileSnapshot(_Snapshot):
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "csv" and options.reads_whole_files:
             raise ValueError("A snapshot cannot be read as multi-line CSV")
-        files, content = self._present_files(options, scope), F.col("content")
+        files, content, separator = self._present_files(options, scope), F.col("content"), options.get("lineSep")
+        tasks = self._tasks_to_share_among(options)
         if self.binary:
-            return decode_lines(files, options)
+            return decode_lines(files.repartition(tasks, "path") if tasks > 1 else files, options)
         if options.reads_whole_files:
-            lines = F.array_remove(F.array(content), "")
-        else:
-            lines = split_lines(without_byte_order_mark(content), options.get("lineSep"))
-        return explode_lines(files, lines, F.lit(0), options).drop("content")
+            return explode_lines(files, F.array_remove(F.array(content), ""), F.lit(0), options).drop("content")
+
+        texts, lines_before = files.withColumn("content", without_byte_order_mark(content)), F.lit(0)
+        if tasks > 1:
+            cut = F.when(F.col("size_bytes") > LONG_TEXT_BYTES, runs_of_lines(content, LINES_PER_RUN, separator))
+            runs = F.posexplode(cut.otherwise(F.array(content))).alias("run", "content")
+            texts = texts.select(*texts.drop("content").columns, runs).repartition(tasks, "path", "run")
+            lines_before = F.col("run") * LINES_PER_RUN
+        return explode_lines(texts, split_lines(content, separator), lines_before, options).drop("run", "content")
+
+    def _tasks_to_share_among(self, options: Options) -> int:
+        """Tens of thousands of files fit into one row group, which one task would parse all alone.
+
+        A snapshot with a split for every core is not shuffled.
+        """
+        stored_bytes = FileSystem(self.spark, self.location, options.hadoop_options).size()
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(cores, stored_bytes // BYTES_PER_TASK) if stored_bytes < cores * self._split_bytes() else 0
 
     def _rows(self, options: Options, scope: Scope) -> DataFrame:
         schema = f"path STRING, modified_at TIMESTAMP, content {'BINARY' if self.binary else 'STRING'}"
@@ -118,7 +138,9 @@ class LineSnapshot(_Snapshot):
         at_rest = LineSnapshot(self.spark, self.location, self.listing_location)
         files = self._in_one_block(at_rest.files(options, scope))
         if self._is_small(files, options):
-            return parse(lines.join(F.broadcast(files), "path"))
+            # From a plain equality, Spark would infer the listing's filters for the lines and test each again.
+            listed = F.broadcast(files.withColumnRenamed("path", "listed_path"))
+            return parse(lines.join(listed, F.col("path").eqNullSafe(F.col("listed_path"))).drop("listed_path"))
         return lookup(parse(lines), files, ["path"])
 
     def _is_small(self, files: DataFrame, options: Options) -> bool:

@@ -1,0 +1,53 @@
+"""SQL over a log table as if it stood in a catalog of its own.
+
+Spark resolves qualified names, ``SHOW TABLES IN`` and ``SHOW PARTITIONS`` only for catalogs that are JVM plug-ins.
+These three are recognized here. Everything else in a statement is left to Spark, which sees a temporary view.
+"""
+
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.table import LogTable
+
+DEFAULT_NAMESPACE = "default"
+
+_LITERAL_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
+_FLAGS = re.IGNORECASE | re.DOTALL
+
+
+def run_sql(table: LogTable, statement: str, scope: Scope = ALL_FILES) -> DataFrame:
+    """Run one statement against the files and the schema that the table has now.
+
+    The table goes by its name and, if it has a catalog, by ``<catalog>.<name>`` and ``<catalog>.default.<name>``.
+    """
+    name = _identifier(table.name)
+    if table.catalog is not None:
+        namespace = rf"{_identifier(table.catalog)}(?:\.(?P<namespace>{_identifier(DEFAULT_NAMESPACE)}))?"
+        if shown := _match_whole(rf"SHOW\s+TABLES\s+(?:IN|FROM)\s+{namespace}", statement):
+            return _table_list(table, DEFAULT_NAMESPACE if shown["namespace"] else "")
+        qualified = rf"{_LITERAL_OR_COMMENT}|(?<![\w.]){namespace}\.(?P<name>{name})(?!\w)"
+        statement = re.sub(qualified, lambda found: found["name"] or found[0], statement, flags=_FLAGS)
+
+    if shown := _match_whole(rf"SHOW\s+PARTITIONS\s+{name}(?:\s+PARTITION\s*\((?P<spec>.*)\))?", statement):
+        comparisons = F.expr(f"array({shown['spec'] or 'true'})")
+        return table.partitions(scope).where(F.forall(comparisons, lambda holds: holds)).select("partition")
+    if re.search(rf"(?<![\w.]){name}(?!\w)", statement, _FLAGS):
+        table.register(scope)
+    return table.spark.sql(statement)
+
+
+def _table_list(table: LogTable, namespace: str) -> DataFrame:
+    row = {"namespace": namespace, "tableName": table.name, "isTemporary": False}
+    return table.spark.createDataFrame(pa.Table.from_pylist([row]))
+
+
+def _identifier(name: str) -> str:
+    return f"(?:`{re.escape(name.replace('`', '``'))}`|{re.escape(name)})"
+
+
+def _match_whole(pattern: str, statement: str) -> re.Match | None:
+    return re.fullmatch(rf"\s*{pattern}[\s;]*", statement, _FLAGS)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from logmill.functions import paths, times
 from logmill.sources.options import Options
 from logmill.sources.parsing import infer_from_lines, parse_lines
-from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 
 INFERENCE_FILES = 100
 
@@ -71,16 +72,27 @@ class LogStore(ABC):
 
     def _select_log_files(self, rows: DataFrame, options: Options, scope: Scope) -> DataFrame:
         """Derive the partition columns from ``path`` and ``modified_at``, and keep the scope's log files."""
-        path, modified_at, zone = F.col("path"), F.col("modified_at"), options.time_zone(self.spark)
-        partition = {
-            "dt": times.local_day(modified_at, zone),
-            "hour": times.local_hour(modified_at, zone),
-            "app_id": paths.app_id(path),
-        }
-        never_null = {name: F.coalesce(value, F.lit("")) for name, value in partition.items()}
-        return rows.withColumns(never_null).where(paths.skip_reason(path).isNull() & scope.condition())
+        partitioned = rows.select("*", *_partition_columns(options.time_zone(self.spark)))
+        return partitioned.where(_is_log_file() & scope.condition())
+
+    def _split_bytes(self) -> int:
+        """The most stored bytes that the session gives to one task of a scan."""
+        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
     @staticmethod
     def _parse(lines: DataFrame, options: Options, schema: StructType, line_filter: Column | None) -> DataFrame:
         wanted = lines if line_filter is None else lines.where(line_filter)
         return parse_lines(wanted.drop("line_no"), options, schema)
+
+
+# Every read needs these expressions, and building them takes hundreds of calls into the JVM.
+@cache
+def _partition_columns(zone: str) -> tuple[Column, ...]:
+    modified_at = F.col("modified_at")
+    values = (times.local_day(modified_at, zone), times.local_hour(modified_at, zone), paths.app_id(F.col("path")))
+    return tuple(F.coalesce(value, F.lit("")).alias(name) for name, value in zip(PARTITION_COLUMNS, values))
+
+
+@cache
+def _is_log_file() -> Column:
+    return paths.skip_reason(F.col("path")).isNull()

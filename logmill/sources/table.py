@@ -39,6 +39,9 @@ class LogTable:
         The name in SQL.
     ``hadoop.<key>``
         A file-system setting for this table alone.
+    ``directAccess``
+        Whether tasks may list the folder, and stream very large files, through Arrow's file systems (default).
+        Switch it off where only Hadoop has the credentials.
 
     All other options go to Spark's reader. Every method that reads takes options for that one read too.
 
@@ -117,11 +120,9 @@ class LogTable:
         reasons = listing.select("path", skip_reason(F.col("path")).alias("reason"), "size_bytes", "modified_at")
         return reasons.where(F.col("reason").isNotNull())
 
-    def partitions(
-        self, spec: Mapping[str, str | None] | None = None, ordered: bool = True, **read_options: Any
-    ) -> DataFrame:
-        """The partitions that have files; with a partial ``spec``, only those that match it."""
-        values = self.files(Scope.of_spec(spec or {}), **read_options).select(*PARTITION_COLUMNS).distinct()
+    def partitions(self, scope: Scope = ALL_FILES, ordered: bool = True, **read_options: Any) -> DataFrame:
+        """The partitions that have files, empty ones included. See :meth:`Scope.of_spec` for a partial match."""
+        values = self.files(scope, **read_options).select(*PARTITION_COLUMNS).distinct()
         name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in PARTITION_COLUMNS))
         partitions = values.select(name.alias("partition"), *PARTITION_COLUMNS)
         return partitions.orderBy(*PARTITION_COLUMNS) if ordered else partitions
@@ -131,11 +132,6 @@ class LogTable:
         self.load(scope, **read_options).createOrReplaceTempView(_quoted(self.name))
         return self.spark.table(_quoted(self.name))
 
-    def sql(self, query: str, scope: Scope = ALL_FILES) -> DataFrame:
-        """Run SQL against the table's current files and current schema."""
-        self.register(scope)
-        return self.spark.sql(query)
-
     def output_path(self, output: str | None, purpose: str) -> str:
         """Where a job on this table may write: ``output``, if that lies outside the logs, or scratch space."""
         if output is None:

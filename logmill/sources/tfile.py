@@ -7,6 +7,8 @@ reading starts from the trailer, a file that was cut off is refused before it gi
 import zlib
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 # Constants of Hadoop's block-compressed file format.
 _MAGIC = bytes.fromhex("d111d36891b5d7b639df414092bae150")
 _TRAILER_BYTES = 8 + 4 + len(_MAGIC)
@@ -16,13 +18,13 @@ _DATA_INDEX = b"data:BCFile.index"
 class _Cursor:
     """Reads the format's primitives from a buffer, front to back."""
 
-    def __init__(self, data: bytes | memoryview, start: int = 0):
-        self._data, self._at = data, start
+    def __init__(self, data: bytes):
+        self._data, self._at = data, 0
 
     def at_end(self) -> bool:
         return self._at >= len(self._data)
 
-    def take(self, count: int) -> bytes | memoryview:
+    def take(self, count: int) -> bytes:
         start, self._at = self._at, self._at + count
         if not 0 <= start <= self._at <= len(self._data):
             raise OSError("damaged TFile: a length points outside its block")
@@ -39,7 +41,7 @@ class _Cursor:
         return int.from_bytes(self.take(lead + 129), "big", signed=True)
 
     def string(self) -> bytes:
-        return bytes(self.take(self.number()))
+        return self.take(self.number())
 
     def region(self) -> tuple[int, int]:
         """The offset and stored size of a block. Its original size, which follows, is not needed."""
@@ -54,32 +56,43 @@ class _Cursor:
         return b"".join([*chunks, self.take(length)])
 
 
-def read_values(data: memoryview) -> Iterator[list[bytes]]:
-    """The values of the file's entries, one list per block. Damage raises ``OSError``."""
-    if len(data) < _TRAILER_BYTES or data[-len(_MAGIC) :] != _MAGIC:
-        raise OSError("not a TFile, or cut off")
-    index = _data_index(data)
+def read_values(file: pa.NativeFile, offsets: range) -> Iterator[list[bytes]]:
+    """The entries' values in each block that starts at one of the byte offsets. Damage raises ``OSError``.
+
+    Blocks are compressed one by one, so several tasks can share a file.
+    """
+    index = _data_index(file)
     codec = index.string()
     for _ in range(index.number()):
-        block = _open_block(data, codec, *index.region())
-        values = []
-        while not block.at_end():
-            block.string()
-            values.append(block.value())
-        yield values
+        offset, stored_size = index.region()
+        if offset in offsets:
+            yield list(_values(_open_block(file, codec, offset, stored_size)))
 
 
-def _data_index(data: memoryview) -> _Cursor:
-    indexes = _Cursor(data, int.from_bytes(data[-_TRAILER_BYTES:][:8], "big"))
+def _values(block: _Cursor) -> Iterator[bytes]:
+    while not block.at_end():
+        block.string()
+        yield block.value()
+
+
+def _data_index(file: pa.NativeFile) -> _Cursor:
+    end = file.size() - _TRAILER_BYTES
+    trailer = file.read_at(_TRAILER_BYTES, end) if end >= 0 else b""
+    if not trailer.endswith(_MAGIC):
+        raise OSError("not a TFile, or cut off")
+    start = int.from_bytes(trailer[:8], "big")
+    indexes = _open_block(file, b"none", start, end - start)
     for _ in range(indexes.number()):
         name, codec, region = indexes.string(), indexes.string(), indexes.region()
         if name == _DATA_INDEX:
-            return _open_block(data, codec, *region)
+            return _open_block(file, codec, *region)
     raise OSError("damaged TFile: it has no index of its data blocks")
 
 
-def _open_block(data: memoryview, codec: bytes, offset: int, stored_size: int) -> _Cursor:
-    stored = _Cursor(data, offset).take(stored_size)
+def _open_block(file: pa.NativeFile, codec: bytes, offset: int, stored_size: int) -> _Cursor:
+    if not 0 <= offset <= offset + stored_size <= file.size():
+        raise OSError("damaged TFile: a block lies outside the file")
+    stored = file.read_at(stored_size, offset)
     if codec == b"none":
         return _Cursor(stored)
     if codec != b"gz":

@@ -5,9 +5,8 @@ whole listing in one process. This walk shuffles the folders between levels, so
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
-from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,30 +17,14 @@ from pyspark.sql import functions as F
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Hadoop's URI schemes that Arrow can list, with Arrow's names for them.
-ARROW_SCHEMES = {
-    "file": "file",
-    "hdfs": "hdfs",
-    "viewfs": "viewfs",
-    "s3": "s3",
-    "s3a": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-}
-
 _ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_ms BIGINT"
 
 
-def walk(spark: SparkSession, uri: str, hadoop_options: Mapping[str, str], wanted_entry: Column) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of every file below a folder, which may be missing.
+def walk(spark: SparkSession, root: str, wanted_entry: Column) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` of every file below an Arrow URI, which may be missing.
 
     Only the first-level entries whose ``path`` and ``is_folder`` meet ``wanted_entry`` are kept and entered.
     """
-    scheme, _, rest = uri.partition(":")
-    root = f"{ARROW_SCHEMES[scheme]}:{rest}"
-    if hadoop_options and scheme in ("hdfs", "viewfs"):
-        root += f"?{urlencode(hadoop_options)}"
 
     def descend(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
         return entries.mapInArrow(partial(_open_folders, root=root, recursive=to_the_bottom), _ENTRIES)

@@ -11,9 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import floor_to
 from logmill.functions.paths import app_bucket
 from logmill.functions.text import first_line
-from logmill.functions.times import MINUTE_MS, floor_to, utc_date
+from logmill.functions.times import MINUTE_MS, utc_date
 from logmill.sources.events import JOB_END, JOB_FAILED, JOB_START, TASK_END, field_of, read_events
 from logmill.sources.home import CONTAINER_LOGS, EVENT_LOGS, open_logs
 from logmill.sources.scope import PARTITION_COLUMNS

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from logmill import build_session
+from logmill import LogTable, build_session
+from tests.support.files import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,16 @@ def medium_home(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture
+def table_of(spark, tmp_path):
+    """Write files into the test's log folder, ``tmp_path / "logs"``, and open that with the given options."""
+
+    def open_table(files, **options):
+        return LogTable(spark, logDir=write_folder(tmp_path / "logs", files), **options)
+
+    return open_table
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

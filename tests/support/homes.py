@@ -22,7 +22,8 @@ def write_part(table, rows, schema):
 
 def write_file_snapshot(table, files, binary=False):
     """Add ``{path: content}`` or ``{path: (content, modified_at)}`` to a snapshot with one row per file."""
-    schema = pa.schema({"path": pa.string(), "content": pa.binary() if binary else pa.string(), "modified_at": _INSTANT})
+    content_type = pa.binary() if binary else pa.string()
+    schema = pa.schema({"path": pa.string(), "content": content_type, "modified_at": _INSTANT})
     write_part(table, [(path, *_timed(content)) for path, content in files.items()], schema)
     return str(table)
 
