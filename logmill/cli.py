@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.catalog import JOBS
 from logmill.session import build_session
+from logmill.sources.archive import archive_logs
 from logmill.sources.options import DEFAULT_TABLE_NAME
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.sql import run_sql
@@ -20,6 +21,7 @@ _SCOPE_FLAGS = {
     "hour": {"nargs": "+", "help": "hours of the day, as HH"},
     "app_id": {"nargs": "+", "help": "applications, named literally"},
     "app_prefix": {"help": "the beginning of the application ids"},
+    "path": {"nargs": "+", "help": "files, by their paths below the folder"},
     "where": {"help": "a SQL condition on dt, hour, app_id, path, size_bytes and modified_at"},
 }
 
@@ -77,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logmill", description="Analyze log folders with Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"sql": sql, **JOBS}.items():
+    for name, job in {"sql": sql, "archive_logs": archive_logs, **JOBS}.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -95,5 +97,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
         if name == "scope":
             for flag, settings in _SCOPE_FLAGS.items():
                 add_flag(flag, **settings)
+        elif parameter.default is parameter.empty and parameter.kind is not parameter.VAR_KEYWORD:
+            command.add_argument(name)
         elif parameter.annotation in _FLAG_TYPES:
             add_flag(name, default=parameter.default, help="default: %(default)s", **_FLAG_TYPES[parameter.annotation])

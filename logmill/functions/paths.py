@@ -12,8 +12,6 @@ SEGMENT_PREFIX = "events_"
 COMPACTED_SUFFIX = ".compact"
 IN_PROGRESS_SUFFIX = ".inprogress"
 
-APP_BUCKETS = 16
-
 
 def suffix_pattern(*suffixes: str) -> str:
     """A Java regular expression for any one of the suffixes at the very end of a name."""
@@ -59,13 +57,3 @@ def segment_number(path: Column) -> Column:
     """The sequence number of a rolling log's segment, or null for any other file."""
     digits = F.regexp_extract(file_name(path), rf"^{SEGMENT_PREFIX}([0-9]{{1,18}})(?![0-9])", 1)
     return F.when(in_rolling_folder(path), digits.try_cast("bigint"))
-
-
-def app_bucket(app_id: Column) -> Column:
-    """The partition of a stored table that keeps an application's rows.
-
-    Cluster managers number their applications, so ids that differ only in their last three characters share a
-    bucket. The applications that are active at one time then touch few partitions.
-    """
-    series = F.left(app_id, F.length(app_id) - 3)
-    return F.pmod(F.xxhash64(series), F.lit(APP_BUCKETS)).cast("int")

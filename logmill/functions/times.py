@@ -7,6 +7,8 @@ changes. Everything here therefore works on epoch numbers.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import floor_to
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -29,5 +31,13 @@ def local_hour(instant: Column, zone: str) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def window_starts(epoch_ms: Column, length_ms: int, slide_ms: int) -> Column:
+    """The starts of the sliding windows that hold an instant, even one too far off to be a timestamp."""
+    if not 0 < slide_ms <= length_ms:
+        raise ValueError(f"Windows of {length_ms} ms cannot start every {slide_ms} ms without losing rows")
+    first, last = floor_to(epoch_ms - length_ms, slide_ms) + slide_ms, floor_to(epoch_ms, slide_ms)
+    return F.sequence(first, last, F.lit(slide_ms))
+
+
 def _wall_clock_ms(instant: Column, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(instant, zone))

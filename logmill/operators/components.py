@@ -4,20 +4,18 @@ The number of passes grows with the logarithm of a component's size, however lon
 shuffle, every task also collapses the links that it happens to hold, the way a combiner does for a sum.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators.joins import lookup
+from logmill.session import ship_with_tasks
 from logmill.storage.scratch import materialize
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 LINKS_PER_CHUNK = 500_000
 

@@ -5,22 +5,20 @@ blocks of consecutive node numbers, and a task walks a block in order, which set
 waits for another pass only if a parent in an earlier block is not settled yet.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.numbers import floor_to
 from logmill.operators.joins import lookup
+from logmill.session import ship_with_tasks
 from logmill.storage.scratch import materialize
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 NODES_PER_BLOCK = 131_072
 

@@ -64,6 +64,20 @@ def preceding(
     return _scan(blocked, seeds, into, gathered(_seeded_block(keys, order))).drop("_values")
 
 
+def sweep(spans: DataFrame, start: str, end: str, keys: Sequence[str], block_width: int) -> DataFrame:
+    """Each instant ``at`` which spans of a key start or end: how many ``started``, the ``change``, and those ``open``.
+
+    A span includes its start but not its end, and one without a positive length is ignored. Starts and ends are
+    netted per instant first, so a block has at most ``block_width`` rows. The spans are read once.
+    """
+    ends = spans.where(F.col(end) > F.col(start)).selectExpr(*keys, f"stack(2, {start}, 1, {end}, -1) AS (at, change)")
+    instants = ends.groupBy("at", *keys).agg(
+        F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change")
+    )
+    block = floor_to(F.col("at"), block_width)
+    return running(materialize(instants), F.sum, "change", "open", keys=keys, order=["at"], block=block)
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,

@@ -1,6 +1,6 @@
 """Top rows and exact percentiles of groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,16 +26,28 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None,
 
 
 def exact_percentile(
-    rows: DataFrame, keys: Sequence[str], value: str, fraction: float, small_group_rows: int = SMALL_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fraction: float,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Per group, the ``count``, ``maximum`` and interpolated ``percentile`` of a column of whole numbers.
 
     Spark's own exact percentile gathers a group's values in one task's memory. Here that happens only to the
     groups that were counted and found small. Nulls are skipped. The rows are read more than once, so they
     should be materialized.
+
+    ``choose`` picks the wanted groups by their keys, ``count`` and ``maximum``. The values of the others are
+    then never shuffled.
     """
     values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
-    large = values.groupBy(*keys).count().where(F.col("count") > small_group_rows)
+    groups = values.groupBy(*keys).agg(F.count("*").alias("count"), F.max("_value").alias("maximum"))
+    if choose is not None:
+        groups = materialize(choose(groups))
+        values = lookup(values, groups, keys, "left_semi")
+    large = groups.where(F.col("count") > small_group_rows).drop("maximum")
     if large.isEmpty():
         return _by_sorting(values, keys, fraction)
     large = materialize(large)

@@ -6,8 +6,9 @@ Tasks are always summed up before they are joined to anything, so no join carrie
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.times import utc_date
+from logmill.functions.times import MINUTE_MS, utc_date
 from logmill.operators.joins import lookup
+from logmill.operators.ordered import sweep
 from logmill.sources.events import (
     APPLICATION_END,
     APPLICATION_START,
@@ -23,6 +24,7 @@ from logmill.sources.events import (
     only,
     parse_events_once,
     read_events,
+    task_wall_ms,
 )
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
@@ -94,8 +96,8 @@ def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_
         .where("added")
     )
     app_ends = only(events, APPLICATION_END).groupBy("app_id").agg(F.max("timestamp_ms").alias("app_end_ms"))
-    wall_ms = F.greatest(F.col("finish_ms") - F.col("launch_ms"), F.lit(0))
-    busy = distinct_tasks(events, task_fields).groupBy("app_id", "executor_id").agg(F.sum(wall_ms).alias("busy_ms"))
+    tasks = distinct_tasks(events, task_fields)
+    busy = tasks.groupBy("app_id", "executor_id").agg(F.sum(task_wall_ms()).alias("busy_ms"))
 
     joined = lookup(executors.join(busy, ["app_id", "executor_id"], "left"), app_ends, ["app_id"], "left")
     ended_ms, busy_ms = F.coalesce("removed_ms", "app_end_ms"), F.coalesce("busy_ms", F.lit(0))
@@ -112,6 +114,35 @@ def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_
     )
 
 
+def application_idle_time(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
+    """Measure how long each finished application ran no task at all, a time that more executors cannot shorten.
+
+    It is busy from each instant at which a first task starts until none is left. Adding up the ends of these
+    spells and subtracting their beginnings gives the busy time without pairing them.
+    """
+    kinds, fields = [APPLICATION_START, APPLICATION_END, TASK_END], ["timestamp_ms", "launch_ms", "finish_ms"]
+    events = parse_events_once(spark, location, kinds, fields, scope)
+    start_ms = F.min(field_of(APPLICATION_START, "timestamp_ms"))
+    end_ms = F.max(field_of(APPLICATION_END, "timestamp_ms"))
+    lifetimes = (
+        only(events, APPLICATION_START, APPLICATION_END)
+        .groupBy("app_id")
+        .agg(start_ms.alias("start_ms"), (end_ms - start_ms).alias("duration_ms"))
+        .where(F.col("duration_ms") > 0)
+    )
+
+    instants = sweep(only(events, TASK_END), "launch_ms", "finish_ms", ["app_id"], block_width=MINUTE_MS)
+    sign = F.when(F.col("open") == 0, 1).when(F.col("open") == F.col("change"), -1)
+    edges = lookup(instants.withColumn("sign", sign).dropna(subset="sign"), lifetimes, ["app_id"])
+    since_start = F.least(F.greatest(F.col("at") - F.col("start_ms"), F.lit(0)), "duration_ms")
+    busy = edges.groupBy("app_id").agg(F.sum(F.col("sign") * since_start).alias("busy_ms"))
+
+    idle_ms = F.col("duration_ms") - F.coalesce("busy_ms", F.lit(0))
+    return lifetimes.join(busy, "app_id", "left").select(
+        "app_id", "duration_ms", idle_ms.alias("idle_ms"), (idle_ms / F.col("duration_ms")).alias("idle_share")
+    )
+
+
 def daily_usage_by_user(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Charge executor time and input bytes to users and queues, by the UTC day on which each task finished."""
     task_fields = ["finish_ms", "run_ms", "cpu_ns", "input_bytes"]

@@ -21,6 +21,7 @@ FROM (
         doc ->> '/Task End Reason/Block Manager Address/Host' AS blamed_host,
         doc ->> '/Task Info/Executor ID' AS executor_id,
         CASE (doc -> '/Task Info/Failed')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS failed,
+        (doc -> '/Task Info/Speculative')::VARCHAR = 'true' AS speculative,
         list_transform(
             json_extract(doc -> '/Task Metrics', [
                 '/Executor Deserialize Time', '/Executor Run Time', '/Executor CPU Time', '/JVM GC Time',

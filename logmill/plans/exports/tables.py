@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.paths import app_bucket
 from logmill.functions.text import has_content
 from logmill.sources.events import TASK_END, distinct_tasks, read_events
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
+from logmill.storage.partitioning import APP_BUCKETS, by_application
 from logmill.storage.tables import StoredTable
 
 TASK_COLUMNS = (
@@ -53,13 +53,14 @@ def refresh_app_totals(
     location: str,
     output: str | None = None,
     first_load_until: datetime = datetime(2022, 11, 6, 10, tzinfo=UTC),
+    buckets: int = APP_BUCKETS,
 ) -> DataFrame:
     """Keep task totals per application current: load the history once, then merge in only the newer files."""
     path = open_logs(spark, location, EVENT_LOGS).output_path(output, "app_totals")
-    table = StoredTable(spark, path, partition_by="bucket")
+    table = StoredTable(spark, path, by_application(buckets))
     merge_new_files(spark, location, table, first_load_until)
     merge_new_files(spark, location, table)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def merge_new_files(spark: SparkSession, location: str, table: StoredTable, until: datetime | None = None) -> None:
@@ -92,7 +93,6 @@ def merge_new_files(spark: SparkSession, location: str, table: StoredTable, unti
 
 def _sum_per_app(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("tasks", "failed_tasks", "run_ms"))
-    merged = totals.groupBy("app_id").agg(
+    return totals.groupBy("app_id").agg(
         *sums, F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
     )
-    return merged.withColumn("bucket", app_bucket(F.col("app_id")))

@@ -1 +1 @@
-"""What a log folder holds, from its listing."""
+"""What the log folders hold, and what they lack."""

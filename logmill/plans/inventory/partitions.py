@@ -1,12 +1,12 @@
 """The logical partitions of an event-log folder: its distinct days, hours and applications."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import has_content
+from logmill.operators.unions import labelled_union
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 
@@ -29,7 +29,7 @@ def show_partitions_matching(
     """List the partitions that match each named partial specification, such as one hour of every day."""
     logs = open_logs(spark, location, EVENT_LOGS)
     matches = {name: logs.partitions(Scope.of_spec(spec), ordered=False) for name, spec in specs.items()}
-    return _labelled("spec", matches)
+    return labelled_union("spec", matches)
 
 
 def partition_sizes(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
@@ -43,7 +43,7 @@ def partitions_by_time_zone(
 ) -> DataFrame:
     """Count files per partition as each time zone sees them. A scope's days and hours are that zone's too."""
     logs = open_logs(spark, location, EVENT_LOGS)
-    files = _labelled("zone", {zone: logs.files(scope, partitionTimeZone=zone) for zone in zones})
+    files = labelled_union("zone", {zone: logs.files(scope, partitionTimeZone=zone) for zone in zones})
     return files.groupBy("zone", *PARTITION_COLUMNS).agg(F.count("*").alias("files"))
 
 
@@ -51,7 +51,3 @@ def partitions_with_rows(spark: SparkSession, location: str, scope: Scope = ALL_
     """List the partitions that hold records, not just files. Any non-blank line is one, so none is parsed."""
     lines = open_logs(spark, location, EVENT_LOGS).lines(scope)
     return lines.where(has_content(F.col("line"))).select(*PARTITION_COLUMNS).distinct()
-
-
-def _labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions import text
 from logmill.operators.joins import lookup
+from logmill.operators.unions import labelled_union
 from logmill.sources.home import AGGREGATED_LOGS, CONTAINER_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
@@ -36,12 +37,14 @@ def mine_log_templates(
     """
     plain = open_logs(spark, location, CONTAINER_LOGS).lines(scope, numbered=True)
     entries = open_logs(spark, aggregated_logs or location, AGGREGATED_LOGS).lines(scope, numbered=True)
-    packed = entries.select(
-        "path", "app_id", F.col("line_no").alias("entry_no"), F.posexplode(text.split_lines(F.col("line")))
-    )
-    lines = plain.selectExpr(
-        f"'{CONTAINER_LOGS.folder}' AS source", "path", "app_id", "bigint(NULL) AS entry_no", "line_no", "line"
-    ).union(packed.selectExpr(f"'{AGGREGATED_LOGS.folder}'", "path", "app_id", "entry_no", "pos + 1", "col"))
+    packed = entries.select("path", "app_id", "line_no", F.posexplode(text.split_lines(F.col("line"))))
+    sources = {
+        CONTAINER_LOGS.folder: plain.selectExpr("path", "app_id", "bigint(NULL) AS entry_no", "line_no", "line"),
+        AGGREGATED_LOGS.folder: packed.selectExpr(
+            "path", "app_id", "line_no AS entry_no", "pos + 1 AS line_no", "col AS line"
+        ),
+    }
+    lines = labelled_union("source", sources)
 
     line, is_head = F.col("line"), F.col("is_head")
     messages = lines.withColumn("is_head", text.head_time_ms(line).isNotNull()).withColumns(

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from logmill.operators.unions import labelled_union
 from logmill.sources.home import EVENT_LOGS, METRIC_LOGS, SERVICE_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 
@@ -83,7 +83,7 @@ def switch_schema_at_run_time(
     with table.session_schema("  "):
         loads["cleared"] = table.load()
     loads["restored"] = table.load()
-    return reduce(DataFrame.union, (_column_profile(name, rows) for name, rows in loads.items()))
+    return labelled_union("load_name", {name: _column_profile(rows) for name, rows in loads.items()})
 
 
 def json_field_drift(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
@@ -104,10 +104,9 @@ def _broad_type(data_type: DataType) -> str:
     return data_type.simpleString().partition("<")[0]
 
 
-def _column_profile(load_name: str, rows: DataFrame) -> DataFrame:
+def _column_profile(rows: DataFrame) -> DataFrame:
     columns = (
         F.struct(
-            F.lit(load_name).alias("load_name"),
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),

@@ -7,6 +7,7 @@ once, so theirs should be materialized.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ def failed_jobs(events: DataFrame, limit: int | None = None, per: Sequence[str]
 def skewed_stages(events: DataFrame, limit: int | None = STAGE_LIMIT, per: Sequence[str] = ()) -> DataFrame:
     """The stages with the slowest single task, beside their exact 75th-percentile run time."""
     keys = [*per, "app_id", "stage_id"]
-    stages = exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75)
-    named = stages.select(*keys, F.col("percentile").alias("p75"), F.col("maximum").alias("max_runtime"))
-    return top_rows(named, [F.desc("max_runtime"), "app_id", "stage_id"], limit, per)
+    slowest = partial(top_rows, order=[F.desc("maximum"), "app_id", "stage_id"], limit=limit, per=per)
+    stages = exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75, choose=slowest)
+    return slowest(stages).select(*keys, F.col("percentile").alias("p75"), F.col("maximum").alias("max_runtime"))
 
 
 def slow_task_deserialization(events: DataFrame, limit: int | None = TASK_LIMIT, per: Sequence[str] = ()) -> DataFrame:

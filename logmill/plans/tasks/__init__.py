@@ -1 +1 @@
-"""Tasks: skew, memory, failures and cluster load."""
+"""Tasks: skew, memory, failures, retries and cluster load."""

@@ -15,6 +15,7 @@ from logmill.sources.events import (
     TASK_SUCCESS,
     read_distinct_tasks,
     read_events,
+    task_wall_ms,
 )
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
@@ -40,8 +41,7 @@ def host_failure_rates(spark: SparkSession, location: str, scope: Scope = ALL_FI
 
 def wasted_task_time(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Measure the wall time that each application lost to tasks that did not succeed, by the reason they ended."""
-    wall_ms = F.greatest(F.col("finish_ms") - F.col("launch_ms"), F.lit(0))
-    tasks = read_distinct_tasks(spark, location, ["finish_ms", "reason"], scope)
+    tasks, wall_ms = read_distinct_tasks(spark, location, ["finish_ms", "reason"], scope), task_wall_ms()
     reasons = tasks.groupBy("app_id", "reason").agg(F.count("*").alias("tasks"), F.sum(wall_ms).alias("wasted_ms"))
     # The window sees one row per reason, of which Spark knows about a dozen.
     all_ms = F.sum("wasted_ms").over(Window.partitionBy("app_id"))

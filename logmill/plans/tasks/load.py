@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmill.functions.numbers import floor_to
 from logmill.functions.times import HOUR_MS, MINUTE_MS
 from logmill.operators.longest_paths import longest_paths
-from logmill.operators.ordered import running
+from logmill.operators.ordered import sweep
 from logmill.sources.events import STAGE_COMPLETED, TASK_END, read_distinct_tasks, read_events
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
@@ -18,20 +18,12 @@ def peak_concurrent_tasks(spark: SparkSession, location: str, scope: Scope = ALL
     Launches and finishes are netted per millisecond and summed up minute by minute in parallel. A minute thus
     has at most 60,000 rows, and only the minutes' totals are ever put in one order.
     """
-    tasks = read_distinct_tasks(spark, location, ["finish_ms"], scope).where(F.col("finish_ms") > F.col("launch_ms"))
-    changes = tasks.selectExpr("stack(2, launch_ms, 1, finish_ms, -1) AS (at_ms, change)")
-    instants = changes.groupBy("at_ms").agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("launched")
-    )
-    at_ms = F.col("at_ms")
-    levels = running(
-        materialize(instants), F.sum, "change", "tasks", keys=[], order=["at_ms"], block=floor_to(at_ms, MINUTE_MS)
-    )
-    hours = levels.where(F.col("launched") > 0).groupBy(floor_to(at_ms, HOUR_MS).alias("hour_start_ms"))
-    return hours.agg(
-        F.sum("launched").alias("launched"),
-        F.max("tasks").alias("peak_tasks"),
-        F.max_by(at_ms, F.struct("tasks", -at_ms)).alias("peak_ms"),
+    tasks, at = read_distinct_tasks(spark, location, ["finish_ms"], scope), F.col("at")
+    launches = sweep(tasks, "launch_ms", "finish_ms", keys=[], block_width=MINUTE_MS).where(F.col("started") > 0)
+    return launches.groupBy(floor_to(at, HOUR_MS).alias("hour_start_ms")).agg(
+        F.sum("started").alias("launched"),
+        F.max("open").alias("peak_tasks"),
+        F.max_by(at, F.struct("open", -at)).alias("peak_ms"),
     )
 
 

@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit log analysis. The library also works in any other session."""
+"""Spark sessions and their settings. The library works in any session; :func:`build_session` makes a fitting one."""
 
+import re
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+OPEN_COST = "spark.sql.files.openCostInBytes"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,9 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Logs compress more than tenfold, so a task is worth starting for far fewer stored bytes than usual.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    OPEN_COST: "512k",
     # A nested JSON value that is read as a string looks the same whichever reader produced it.
     "spark.sql.json.enableExactStringParsing": "false",
+    # Noting the Python line behind every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,3 +33,26 @@ def build_session(
     """Get or create a session with :data:`SETTINGS`, overridden by the given settings."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session that differs only in the given settings, or the session itself if there are none."""
+    if not settings:
+        return spark
+    sibling = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes of a session setting that may carry a unit, such as ``128m``."""
+    amount, unit = re.fullmatch(r"\s*(\d+)([kmgtp]?)b?\s*", spark.conf.get(key).lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def ship_with_tasks(*module_names: str) -> None:
+    """Let the task code of these modules travel with each job, so that executors need not have this package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

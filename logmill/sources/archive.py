@@ -1,24 +1,35 @@
 """Takes snapshots of live log folders."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.sources.folder import LogFolder
-from logmill.sources.home import LogKind, open_logs
+from logmill.sources.home import EVENT_LOGS, LogKind, kind_named, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.table import LogTable
 
 
-def archive_logs(spark: SparkSession, location: str, kind: LogKind, home: str, scope: Scope = ALL_FILES) -> None:
-    """Write the log files of one kind as a snapshot into a log home that has none of that kind yet."""
-    logs = open_logs(spark, location, kind)
+def archive_logs(
+    spark: SparkSession, location: str, home: str, kind: str = EVENT_LOGS.folder, scope: Scope = ALL_FILES
+) -> DataFrame:
+    """Write one kind of log as a Parquet snapshot into a log home that has none yet, and list what it holds."""
+    log_kind = kind_named(kind)
+    logs = open_logs(spark, location, log_kind)
     if not isinstance(logs.store, LogFolder):
         raise ValueError(f"{logs.store.location} is a snapshot already")
     home = logs.output_path(home, "archive")
+    for name, rows in _snapshot_tables(logs, log_kind, scope).items():
+        rows.write.parquet(f"{home}/{name}")
+    return open_logs(spark, home, log_kind).files()
+
+
+def _snapshot_tables(logs: LogTable, kind: LogKind, scope: Scope) -> dict[str, DataFrame]:
     if kind.listing:
-        logs.files(scope).select("path", "modified_at", "size_bytes").write.parquet(f"{home}/{kind.listing}")
-        logs.lines(scope, numbered=True).select("path", "line_no", "line").write.parquet(f"{home}/{kind.snapshot}")
-        return
+        return {
+            kind.listing: logs.files(scope).select("path", "modified_at", "size_bytes"),
+            kind.snapshot: logs.lines(scope, numbered=True).select("path", "line_no", "line"),
+        }
     filled = logs.store.contents(logs.options, scope).select("path", "modified_at", "content")
     empty = logs.files(scope).where(F.col("size_bytes") == 0).select("path", "modified_at", F.lit(b""))
-    files = filled.union(empty).withColumn("content", F.col("content").cast("binary" if kind.binary else "string"))
-    files.write.parquet(f"{home}/{kind.snapshot}")
+    content = F.col("content").cast("binary" if kind.binary else "string")
+    return {kind.snapshot: filled.union(empty).withColumn("content", content)}

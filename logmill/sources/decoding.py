@@ -1,56 +1,78 @@
-"""Decodes the files that Spark has no reader for, inside tasks and a batch at a time."""
+"""Decodes the files that Spark has no reader for, inside tasks and a batch at a time.
 
-import sys
-from collections.abc import Iterator
+Each function takes rows with a file's ``path``, its binary ``content`` and the byte range to read, ``block_start``
+and ``block_length``. A file whose content is null is opened at its path below the Arrow URI ``root``, so it may
+have any size. A *line* here is what a record is made from: a line of text, a TFile entry or, on request, the
+whole text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from logmill.session import ship_with_tasks
 from logmill.sources import codecs, tfile
 from logmill.sources.options import Options
-from logmill.sources.parsing import is_csv_row
+from logmill.sources.parsing import explode_lines
 
-# The task code travels with the job, so executors need not have this package installed.
-for _module in (codecs, tfile, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(__name__, codecs.__name__, tfile.__name__)
 
 _BATCH_BYTES = 16 * 1024 * 1024
+_DAMAGE = (OSError, pa.ArrowInvalid)
+_LINES = pa.list_(pa.binary())
 
 
-def decode_lines(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
-    """Replace each file's binary ``content`` by one row per ``line``, numbered by ``line_no``.
+def decode_files(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
+    """Replace ``content`` by one row per ``line`` and its ``line_no``. The text of a byte range must fit into a row.
 
-    A line here is what a record is made from: a line of text, a TFile entry or, on request, the whole text.
-    A task holds one batch of stored files and a few MiB of their text, however far they expand. A file whose
-    content is null is streamed from its ``path`` below the Arrow URI ``root``, so it may have any size.
+    Later filters on the files' columns take effect before the decoding, and so before the files are opened.
+    """
+    lines = _per_file(_Decoder.of(options, root).lines_per_file, "ARRAY<BINARY>")
+    return explode_lines(files, lines.cast("array<string>"), F.lit(0), options).drop("content")
+
+
+def stream_files(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
+    """Like :func:`decode_files`, but a task holds only a few MiB of text, however far a file expands.
+
+    In return, Spark cannot move later filters in front of the decoding.
     """
-    decoder = _Decoder(
-        root,
-        is_tfile=options.file_format == "tfile",
-        whole_text=options.reads_whole_files,
-        separator=options["lineSep"].encode() if "lineSep" in options else None,
-        skip_corrupt=options.is_on("ignoreCorruptFiles"),
-        skip_missing=options.is_on("ignoreMissingFiles"),
-    )
     kept = [field for field in files.schema.fields if field.name != "content"]
     added = [StructField("lines_before", LongType()), StructField("lines", ArrayType(BinaryType()))]
-    runs = files.mapInArrow(decoder.decode, StructType(kept + added))
+    runs = files.mapInArrow(_Decoder.of(options, root).runs_of_lines, StructType(kept + added))
     lines = F.col("lines").cast("array<string>")
     return explode_lines(runs, lines, F.col("lines_before"), options).drop("lines", "lines_before")
 
 
-def explode_lines(runs: DataFrame, lines: Column, lines_before: Column, options: Options) -> DataFrame:
-    """One row with ``line_no`` and ``line`` per element of a run of a file's lines, without a CSV header."""
-    if options.file_format == "csv" and options.is_on("header"):
-        rows = F.filter(lines, lambda line: is_csv_row(line, options))
-        lines = F.when(lines_before == 0, F.filter(rows, lambda _, index: index > 0)).otherwise(rows)
-    exploded = runs.select("*", F.posexplode(lines).alias("line_no", "line"))
-    return exploded.withColumn("line_no", lines_before.cast("bigint") + F.col("line_no") + 1)
+def damage(options: Options) -> Column:
+    """Why a file cannot be decoded to its end, or null if it can."""
+    return _per_file(_Decoder.of(options, None).damage_per_file, "STRING")
+
+
+def _per_file(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
+    return F.arrow_udf(function, result_type)(F.struct(*_File._fields))
+
+
+class _File(NamedTuple):
+    content: pa.Buffer | None
+    path: str
+    block_start: int
+    block_length: int
+
+
+class _Run(NamedTuple):
+    """Consecutive lines of the file in one row of a batch."""
+
+    row: int
+    lines_before: int
+    lines: list[bytes]
 
 
 @dataclass(frozen=True)
@@ -62,56 +84,97 @@ class _Decoder:
     skip_corrupt: bool
     skip_missing: bool
 
-    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @classmethod
+    def of(cls, options: Options, root: str | None) -> _Decoder:
+        return cls(
+            root,
+            is_tfile=options.file_format == "tfile",
+            whole_text=options.reads_whole_files,
+            separator=options["lineSep"].encode() if "lineSep" in options else None,
+            skip_corrupt=options.is_on("ignoreCorruptFiles"),
+            skip_missing=options.is_on("ignoreMissingFiles"),
+        )
+
+    def lines_per_file(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files = (file for batch in batches for file in _files_in(pa.RecordBatch.from_struct_array(batch)))
+        whole = (_Run(0, 0, [line for lines in self._readable_lines(file) for line in lines]) for file in files)
+        for runs in _in_batches(whole):
+            yield pa.array([run.lines for run in runs], _LINES)
+
+    def runs_of_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for runs in _in_batches(self._runs(batch)):
+                rows, lines_before, lines = zip(*runs)
+                yield (
+                    batch.drop_columns("content")
+                    .take(pa.array(rows))
+                    .append_column("lines_before", pa.array(lines_before, pa.int64()))
+                    .append_column("lines", pa.array(lines, _LINES))
+                )
+
+    def damage_per_file(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            runs, size = [], 0
-            for row, file in enumerate(batch.select(["path", "block_start", "block_length"]).to_pylist()):
-                lines_before = 0
-                for lines in self._readable_lines(batch["content"][row].as_buffer(), **file):
-                    runs.append((row, lines_before, lines))
-                    lines_before += len(lines)
-                    size += len(lines) + sum(map(len, lines))
-                    if size >= _BATCH_BYTES:
-                        yield _as_batch(batch, runs)
-                        runs, size = [], 0
-            if runs:
-                yield _as_batch(batch, runs)
-
-    def _readable_lines(
-        self, content: pa.Buffer | None, path: str, block_start: int, block_length: int
-    ) -> Iterator[list[bytes]]:
+            yield pa.array(map(self._damage, _files_in(pa.RecordBatch.from_struct_array(batch))), pa.string())
+
+    def _damage(self, file: _File) -> str | None:
+        try:
+            for _ in self._lines(file, self._open(file)):
+                pass
+        except _DAMAGE as error:
+            return str(error)
+        return None
+
+    def _runs(self, batch: pa.RecordBatch) -> Iterator[_Run]:
+        for row, file in enumerate(_files_in(batch)):
+            lines_before = 0
+            for lines in self._readable_lines(file):
+                yield _Run(row, lines_before, lines)
+                lines_before += len(lines)
+
+    def _readable_lines(self, file: _File) -> Iterator[list[bytes]]:
         # Opening stays outside the tolerance for corrupt files, so that a refused access is never passed over.
-        with self._open(path) if content is None else pa.BufferReader(content) as file:
+        with self._open(file) as stored:
             try:
-                if file.size():
-                    yield from self._lines(path, file, range(block_start, block_start + block_length))
-            except (OSError, pa.ArrowInvalid) as error:
+                yield from self._lines(file, stored)
+            except _DAMAGE as error:
                 if not self.skip_corrupt:
-                    raise OSError(f"Cannot read log file {path}: {error}. Set ignoreCorruptFiles to skip it") from error
+                    advice = "Set ignoreCorruptFiles to skip it"
+                    raise OSError(f"Cannot read log file {file.path}: {error}. {advice}") from error
 
-    def _open(self, path: str) -> pa.NativeFile:
+    def _open(self, file: _File) -> pa.NativeFile:
+        if file.content is not None:
+            return pa.BufferReader(file.content)
         system, folder = fs.FileSystem.from_uri(self.root)
         try:
-            return system.open_input_file(f"{folder.rstrip('/')}/{path}")
+            return system.open_input_file(f"{folder.rstrip('/')}/{file.path}")
         except FileNotFoundError:
             if self.skip_missing:
                 return pa.BufferReader(b"")
             raise
 
-    def _lines(self, path: str, file: pa.NativeFile, offsets: range) -> Iterator[list[bytes]]:
+    def _lines(self, file: _File, stored: pa.NativeFile) -> Iterator[list[bytes]]:
+        if not stored.size():
+            return
         if self.is_tfile:
-            yield from tfile.read_values(file, offsets)
+            yield from tfile.read_values(stored, range(file.block_start, file.block_start + file.block_length))
         elif not self.whole_text:
-            yield from codecs.split_chunks(codecs.decompress(path, file), self.separator)
-        elif text := b"".join(codecs.decompress(path, file)):
+            yield from codecs.split_chunks(codecs.decompress(file.path, stored), self.separator)
+        elif text := b"".join(codecs.decompress(file.path, stored)):
             yield [text]
 
 
-def _as_batch(files: pa.RecordBatch, runs: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
-    rows, lines_before, lines = zip(*runs)
-    return (
-        files.drop_columns("content")
-        .take(pa.array(rows))
-        .append_column("lines_before", pa.array(lines_before, pa.int64()))
-        .append_column("lines", pa.array(lines, pa.list_(pa.binary())))
-    )
+def _files_in(batch: pa.RecordBatch) -> Iterator[_File]:
+    contents = (content.as_buffer() for content in batch["content"])
+    return map(_File, contents, *(batch[name].to_pylist() for name in _File._fields[1:]))
+
+
+def _in_batches(runs: Iterable[_Run]) -> Iterator[list[_Run]]:
+    batch, size = [], 0
+    for run in runs:
+        batch.append(run)
+        size += 1 + len(run.lines) + sum(map(len, run.lines))
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch

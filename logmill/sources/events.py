@@ -145,6 +145,11 @@ def field_of(kind: str, field: str) -> Column:
     return F.when(F.col("event") == kind, F.col(field))
 
 
+def task_wall_ms() -> Column:
+    """How long a task held its core. A time that is unknown, or negative because a clock jumped, counts as 0."""
+    return F.greatest(F.col("finish_ms") - F.col("launch_ms"), F.lit(0))
+
+
 def distinct_tasks(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ended task once, although logs get copied and events repeated.
 

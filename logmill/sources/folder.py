@@ -1,39 +1,34 @@
-"""A live log folder, read with Spark's file sources.
-
-The partition columns are expressions over the sources' ``_metadata`` column. Spark evaluates any filter on
-them against its file listing, so files outside a filter are never opened, whatever shape the filter has.
-"""
+"""A live log folder. Each file goes to Spark's own reader if that can decode it, and otherwise to a decoder."""
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions import paths
 from logmill.operators.joins import lookup
-from logmill.sources.decoding import decode_lines
+from logmill.session import OPEN_COST, SPLIT_SIZE, size_setting
+from logmill.sources.decoding import decode_files, stream_files
 from logmill.sources.direct import arrow_uri
 from logmill.sources.options import STRUCTURED_FORMATS, Options
-from logmill.sources.parsing import clean_record, with_raw_text
+from logmill.sources.parsing import clean_record, quoted, with_raw_text
+from logmill.sources.scan import BINARY_FILES, TEXT_FILES, FileSource, may_list
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.store import LogStore
 from logmill.sources.walk import walk
 from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.scratch import materialize
 
+# The text of this many stored bytes is certain to fit into one row.
+PIECE_BYTES = 4 * 1024 * 1024
+
 # Spark writes event logs with these suffixes in a framing that Hadoop's codecs of the same name misread.
 _FRAMED_SUFFIXES = (".lz4", ".snappy", ".lzf")
-_UNSPLITTABLE_SUFFIXES = (".zstd", ".gz")
-
-_TEXT = "value STRING"
-_BINARY = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_METADATA = (
-    "STRUCT<file_path: STRING, file_size: BIGINT, file_modification_time: TIMESTAMP,"
-    " file_block_start: BIGINT, file_block_length: BIGINT>"
-)
+# Spark decodes files with this suffix, but it also tries to split them, which fails.
+_ZSTD_SUFFIX = ".zstd"
+_UNSPLITTABLE_SUFFIXES = (_ZSTD_SUFFIX, ".gz")
 
 
 @dataclass(frozen=True)
@@ -41,18 +36,23 @@ class LogFolder(LogStore):
     """A folder of log files on any file system that Spark can read. A missing folder is an empty one."""
 
     def listing(self, options: Options, scope: Scope) -> DataFrame:
-        root = arrow_uri(self._root(options).uri, options)
+        root = self._direct_root(options)
         if self.streaming or root is None:
             warnings.warn(f"This listing of {self.location} leaves out empty and hidden files", stacklevel=2)
-            return self._scan("binaryFile", _BINARY, options, scope).select("path", "size_bytes", "modified_at")
+            files = BINARY_FILES.scan(self.spark, options, scope.entry_glob(), self.streaming)
+            return files.select("path", "size_bytes", "modified_at")
         # The slash keeps a folder from losing a codec suffix, as it would if it were a flat file.
         app_id = paths.app_id(F.concat("path", F.when(F.col("is_folder"), "/").otherwise("")))
         return walk(self.spark, root, scope.includes_app(app_id))
 
+    def contents(self, options: Options, scope: Scope) -> DataFrame:
+        files = self._log_rows(BINARY_FILES, options, scope)
+        return files.withColumn("content", F.col("record.content")).drop("record")
+
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "tfile":
-            return self._decode(options, scope)
-        return self._with_framed_lines(self._native_lines(options, scope), options, scope)
+            return self._decoded_lines(options, scope)
+        return self._with_decoded_lines(self._native_lines(options, scope), options, scope)
 
     def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
         """Number the lines of each byte range on its own, then shift them by the ranges before it."""
@@ -67,120 +67,100 @@ class LogFolder(LogStore):
         if options.file_format not in STRUCTURED_FORMATS:
             return super().records(options, scope, schema, line_filter)
         if line_filter is not None:
-            lines = self._with_framed_lines(self._shared_out(self._native_lines(options, scope)), options, scope)
+            lines = self._with_decoded_lines(self._shared_out(self._native_lines(options, scope)), options, scope)
             return self._parse(lines, options, schema, line_filter)
-        records = self._native_records(options, scope.narrowed(~_is_framed()), schema)
-        if not self._may_hold(records, _FRAMED_SUFFIXES):
+        records = self._native_records(options, scope, schema)
+        if not may_list(records, *_FRAMED_SUFFIXES):
             return records
-        decoded = self._decode(options, scope.narrowed(_is_framed()))
+        decoded = self._decoded_lines(options, scope.narrowed(self._needs_decoder()))
         return records.unionByName(self._parse(decoded, options, schema, None))
 
-    def contents(self, options: Options, scope: Scope) -> DataFrame:
-        """The scope's non-empty log files with their stored bytes in ``content``."""
-        files = self._log_rows("binaryFile", _BINARY, options, scope)
-        return files.withColumn("content", F.col("record.content")).drop("record")
+    def _native_rows(self, source: FileSource, options: Options, scope: Scope) -> DataFrame:
+        """Small files share tasks and large ones are split, except that a large Zstandard file gets one task."""
+        scope = scope.narrowed(~self._needs_decoder())
+        rows = self._log_rows(source, options, scope.narrowed(~self._breaks_if_split()))
+        if self.streaming or not may_list(rows, _ZSTD_SUFFIX):
+            return rows
+        unsplit = replace(source, splits_files=False)
+        return rows.union(self._log_rows(unsplit, options, scope.narrowed(self._breaks_if_split())))
 
     def _native_lines(self, options: Options, scope: Scope) -> DataFrame:
-        as_text = Options(options, {"wholetext": options.reads_whole_files})
-        text = self._log_rows("text", _TEXT, as_text, scope.narrowed(~_is_framed()))
+        text = self._native_rows(TEXT_FILES, Options(options, {"wholetext": options.reads_whole_files}), scope)
         return text.withColumn("line", F.col("record.value")).drop("record")
 
-    def _with_framed_lines(self, native: DataFrame, options: Options, scope: Scope) -> DataFrame:
-        if not self._may_hold(native, _FRAMED_SUFFIXES):
-            return native
-        return native.unionByName(self._decode(options, scope.narrowed(_is_framed())).drop("line_no"))
+    def _native_records(self, options: Options, scope: Scope, schema: StructType) -> DataFrame:
+        source = FileSource(options.file_format, schema)
+        if options.file_format == "json" and not options.is_on("keepTornFields"):
+            record = clean_record(lambda name: F.col(quoted(name)), options, schema)
+            source = FileSource("json", with_raw_text(schema, options), record)
+        rows = self._native_rows(source, options, scope)
+        if options.mode == "PERMISSIVE":
+            return rows
+        # Spark only finds faults in the columns that a query uses. This filter is always true but uses all.
+        return rows.where(F.size(F.array(*(F.col("record")[name].isNull() for name in schema.names))) >= 0)
 
     def _shared_out(self, lines: DataFrame) -> DataFrame:
         """One task has to decompress all of a huge file, but the parsing, which costs more, can go to many."""
-        if self.streaming or not self._may_hold(lines, _UNSPLITTABLE_SUFFIXES):
+        if self.streaming or not may_list(lines, *_UNSPLITTABLE_SUFFIXES):
             return lines
-        is_huge = self._exceeds_a_split() & paths.has_suffix(F.col("path"), *_UNSPLITTABLE_SUFFIXES)
+        is_huge = _has_suffix(*_UNSPLITTABLE_SUFFIXES) & (F.col("size_bytes") > size_setting(self.spark, SPLIT_SIZE))
         return lines.where(~is_huge).unionByName(lines.where(is_huge).hint("rebalance", "line"))
 
-    def _native_records(self, options: Options, scope: Scope, schema: StructType) -> DataFrame:
-        record = F.col("record")
-        if options.file_format == "json":
-            rows = self._log_rows("json", with_raw_text(schema, options), options, scope)
-            rows = rows.withColumn("record", clean_record(record, options, schema))
-        else:
-            rows = self._log_rows("csv", schema, options, scope)
-        if options.get("mode", "PERMISSIVE").upper() == "PERMISSIVE":
-            return rows
-        # Spark only finds faults in the columns that a query uses. This filter is always true but uses all.
-        return rows.where(F.size(F.array(*(record[name].isNull() for name in schema.names))) >= 0)
-
-    def _decode(self, options: Options, scope: Scope) -> DataFrame:
-        """Spark loads ordinary files. Those beyond a split are streamed, and TFiles by a task per byte range."""
-        files, root = self.contents(options, scope), arrow_uri(self._root(options).uri, options)
-        if root is None:
-            return decode_lines(files, options)
-        huge = files.where(self._exceeds_a_split()).withColumn("content", F.lit(None).cast("binary"))
-        if options.file_format == "tfile":
-            huge = _in_byte_ranges(huge, self._split_bytes())
-        dealt_out = huge.repartition(self.spark.sparkContext.defaultParallelism, "path", "block_start")
-        return decode_lines(files.where(~self._exceeds_a_split()).unionByName(dealt_out), options, root)
-
-    def _exceeds_a_split(self) -> Column:
-        return F.col("size_bytes") > self._split_bytes()
+    def _with_decoded_lines(self, native: DataFrame, options: Options, scope: Scope) -> DataFrame:
+        if not may_list(native, *_FRAMED_SUFFIXES):
+            return native
+        return native.unionByName(self._decoded_lines(options, scope.narrowed(self._needs_decoder())).drop("line_no"))
+
+    def _decoded_lines(self, options: Options, scope: Scope) -> DataFrame:
+        """Spark loads the small files. Tasks stream the large ones themselves, and share a TFile by byte ranges."""
+        files, root = self.contents(options, scope), self._direct_root(options)
+        piece_bytes = min(PIECE_BYTES, size_setting(self.spark, SPLIT_SIZE))
+        is_small = F.col("size_bytes") <= piece_bytes
+        small, large = files.where(is_small), files.where(~is_small)
+        if root is not None:
+            large = large.withColumn("content", F.lit(None).cast("binary"))
+        if root is not None and options.file_format == "tfile":
+            tasks = self.spark.sparkContext.defaultParallelism
+            ranges = _in_byte_ranges(large, piece_bytes).repartition(tasks, "path", "block_start")
+            return decode_files(small.unionByName(ranges), options, root)
+        return decode_files(small, options).unionByName(stream_files(large, options, root))
+
+    def _needs_decoder(self) -> Column:
+        is_framed = _has_suffix(*_FRAMED_SUFFIXES)
+        return is_framed | self._breaks_if_split() if self.streaming else is_framed
+
+    def _breaks_if_split(self) -> Column:
+        smallest_split = min(size_setting(self.spark, SPLIT_SIZE), size_setting(self.spark, OPEN_COST))
+        return _has_suffix(_ZSTD_SUFFIX) & (F.col("size_bytes") > smallest_split)
 
     def _sample_candidates(self, options: Options) -> DataFrame:
-        return self._log_rows("binaryFile", _BINARY, options, ALL_FILES)
+        return self._log_rows(BINARY_FILES, options, ALL_FILES)
 
     def _infer_from(self, sample: list[str], options: Options) -> StructType:
-        if any(path.endswith(_FRAMED_SUFFIXES) for path in sample):
+        """Only Spark's own reader finds the records in other encodings and in CSV with line breaks in its cells."""
+        is_multi_line_csv = options.file_format == "csv" and options.reads_whole_files
+        if not (is_multi_line_csv or "encoding" in options):
             return super()._infer_from(sample, options)
         root = self._root(options).qualified
-        reader = self._reader(options).format(options.file_format).option("inferSchema", True)
+        reader = options.reader(self.spark).format(options.file_format).option("inferSchema", True)
         return reader.load([escape_glob(f"{root}/{path}") for path in sample]).schema
 
-    def _log_rows(self, source: str, schema: StructType | str, options: Options, scope: Scope) -> DataFrame:
-        return self._select_log_files(self._scan(source, schema, options, scope), options, scope)
-
-    def _scan(self, source: str, schema: StructType | str, options: Options, scope: Scope) -> DataFrame:
-        """What a file source reads, as ``record``, beside the file's own facts."""
-        root = self._root(options)
-        pattern = "/".join(filter(None, [escape_glob(root.qualified), scope.entry_glob()]))
-        reader = self._reader(options).format(source).schema(schema).option("recursiveFileLookup", True)
-        try:
-            rows, metadata = reader.load(pattern), F.col("_metadata")
-        except AnalysisException as error:
-            if self.streaming or error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows, metadata = self.spark.createDataFrame([], schema).limit(0), F.lit(None).cast(_METADATA)
-        return rows.select(
-            F.struct("*").alias("record"),
-            _relative_path(metadata["file_path"], root.bare).alias("path"),
-            metadata["file_size"].alias("size_bytes"),
-            metadata["file_modification_time"].alias("modified_at"),
-            metadata["file_block_start"].alias("block_start"),
-            metadata["file_block_length"].alias("block_length"),
-        )
-
-    def _may_hold(self, scan: DataFrame, suffixes: tuple[str, ...]) -> bool:
-        """Ask the listing that Spark already holds, so that most folders are spared a second kind of read."""
-        if self.streaming:
-            return True
-        jvm = self.spark._jvm
-        has_suffix = jvm.java.util.regex.Pattern.compile(paths.suffix_pattern(*suffixes)).asPredicate()
-        files = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-        return jvm.scala.jdk.javaapi.StreamConverters.asJavaSeqStream(files).anyMatch(has_suffix)
+    def _log_rows(self, source: FileSource, options: Options, scope: Scope) -> DataFrame:
+        rows = source.scan(self.spark, options, scope.entry_glob(), self.streaming)
+        return self._select_log_files(rows, options, scope)
 
     def _root(self, options: Options) -> FileSystem:
         return FileSystem(self.spark, self.location, options.hadoop_options)
 
+    def _direct_root(self, options: Options) -> str | None:
+        return arrow_uri(self._root(options).uri, options)
+
 
-def _is_framed() -> Column:
-    return paths.has_suffix(F.col("path"), *_FRAMED_SUFFIXES)
+def _has_suffix(*suffixes: str) -> Column:
+    return paths.has_suffix(F.col("path"), *suffixes)
 
 
 def _in_byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     size, step = F.col("size_bytes"), F.lit(range_bytes)
     started = files.withColumn("block_start", F.explode(F.sequence(F.lit(0), size - 1, step)))
     return started.withColumn("block_length", F.least(step, size - F.col("block_start")))
-
-
-def _relative_path(file_uri: Column, root: str) -> Column:
-    """The path below the root, out of an escaped URI in which a plus sign stands for itself."""
-    escaped = F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))

@@ -57,6 +57,14 @@ LOG_KINDS = (EVENT_LOGS, PACKED_EVENT_LOGS, CONTAINER_LOGS, AGGREGATED_LOGS, MET
 _JOB_OPTIONS = {"partitionTimeZone": "UTC", "ignoreMissingFiles": True}
 
 
+def kind_named(folder: str) -> LogKind:
+    """The kind of log whose live folder has this name."""
+    kinds = {kind.folder: kind for kind in LOG_KINDS}
+    if folder not in kinds:
+        raise ValueError(f"Unknown kind of log '{folder}'. Known kinds: {', '.join(kinds)}")
+    return kinds[folder]
+
+
 def open_logs(
     spark: SparkSession,
     location: str,

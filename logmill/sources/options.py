@@ -6,16 +6,30 @@ from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.errors import DateTimeException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 FILE_FORMATS = ("csv", "json", "text", "tfile")
 STRUCTURED_FORMATS = ("json", "csv")
+MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 DEFAULT_TABLE_NAME = "spark_log_file"
 
 _HADOOP_PREFIX = "hadoop."
-_TABLE_OPTIONS = {"logdir", "fileformat", "tablename", "schema", "inferschema", "partitiontimezone", "directaccess"}
+_TABLE_OPTIONS = {
+    "logdir",
+    "fileformat",
+    "tablename",
+    "schema",
+    "inferschema",
+    "partitiontimezone",
+    "directaccess",
+    "keeptornfields",
+}
+
+# Spark's file streams ignore files that look a week older than the newest one. Logs do land that late.
+_ANY_FILE_AGE = "36500d"
 
 
 class Options(Mapping[str, str]):
@@ -57,6 +71,14 @@ class Options(Mapping[str, str]):
             raise ValueError(f"Unsupported fileFormat '{name}'. Supported formats: {', '.join(FILE_FORMATS)}")
         return name.lower()
 
+    @property
+    def mode(self) -> str:
+        """What becomes of malformed records: one of :data:`MODES`."""
+        name = self.get("mode", "PERMISSIVE")
+        if name.upper() not in MODES:
+            raise ValueError(f"Unsupported mode '{name}'. Supported modes: {', '.join(MODES)}")
+        return name.upper()
+
     @property
     def declared_schema(self) -> StructType | None:
         """The ``schema`` option, parsed. A blank one counts as absent."""
@@ -83,10 +105,10 @@ class Options(Mapping[str, str]):
             if key not in _TABLE_OPTIONS and not key.startswith(_HADOOP_PREFIX)
         }
 
-    @property
-    def reader_options(self) -> dict[str, str]:
-        """The options for a Spark file source, which also hands them to the file system for that one read."""
-        return self.parser_options | self.hadoop_options
+    def reader(self, spark: SparkSession, streaming: bool = False) -> DataFrameReader | DataStreamReader:
+        """A Spark reader with these options, which it also hands to the file system for that one read."""
+        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if streaming else spark.read
+        return reader.options(**self.parser_options | self.hadoop_options)
 
     def time_zone(self, spark: SparkSession) -> str:
         """The zone of ``dt`` and ``hour``: ``partitionTimeZone``, or else the session's."""

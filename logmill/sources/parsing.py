@@ -1,5 +1,7 @@
 """Turns a ``line`` column into a typed ``record`` column with Spark's JSON and CSV expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -7,7 +9,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logmill.functions.text import has_content, without_byte_order_mark
 from logmill.sources.options import Options
 
-_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
+
+def explode_lines(runs: DataFrame, lines: Column, lines_before: Column, options: Options) -> DataFrame:
+    """One row with ``line_no`` and ``line`` per element of a run of a file's lines, without a CSV header."""
+    if options.file_format == "csv" and options.is_on("header"):
+        rows = F.filter(lines, lambda line: is_csv_row(line, options))
+        lines = F.filter(rows, lambda _, index: lines_before + index > 0)
+    exploded = runs.select("*", F.posexplode(lines).alias("line_no", "line"))
+    return exploded.withColumn("line_no", lines_before.cast("bigint") + F.col("line_no") + 1)
 
 
 def parse_lines(lines: DataFrame, options: Options, schema: StructType) -> DataFrame:
@@ -29,7 +38,7 @@ def parse_lines(lines: DataFrame, options: Options, schema: StructType) -> DataF
 
     # Behind a generator, the parser is not copied into each filter that looks at one of its fields.
     records = _apply_mode(candidates.withColumn("record", F.explode(parsed)).drop("line"), options)
-    return records.withColumn("record", clean_record(F.col("record"), options, schema))
+    return records.withColumn("record", clean_record(F.col("record").getField, options, schema))
 
 
 def is_csv_row(line: Column, options: Options) -> Column:
@@ -44,21 +53,26 @@ def with_raw_text(schema: StructType, options: Options) -> StructType:
     return schema if name in schema.names else StructType([*schema.fields, StructField(name, StringType())])
 
 
-def clean_record(parsed: Column, options: Options, schema: StructType) -> Column:
+def clean_record(parsed: Callable[[str], Column], options: Options, schema: StructType) -> Column:
     """The schema's fields of a record that was parsed with :func:`with_raw_text`.
 
     Depending on where a JSON line was cut off, Spark keeps the fields before the cut, and half an event
     would pass for a whole one. Such a record is emptied. One that merely has a mistyped field is not.
     """
     raw_name = _raw_field(options)
-    fields = {name: parsed[name] for name in schema.names}
-    if options.file_format == "json":
-        raw = parsed[raw_name]
+    fields = {name: parsed(name) for name in schema.names}
+    if options.file_format == "json" and not options.is_on("keepTornFields"):
+        raw = parsed(raw_name)
         whole = raw.isNull() | F.json_object_keys(raw).isNotNull() | F.json_array_length(raw).isNotNull()
         fields = {name: field if name == raw_name else F.when(whole, field) for name, field in fields.items()}
     return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def infer_from_lines(lines: DataFrame, options: Options) -> StructType:
     """The schema that Spark's JSON or CSV reader infers from the ``line`` column."""
     spark = lines.sparkSession
@@ -78,13 +92,10 @@ def _json_records(text: Column, options: Options, schema: StructType) -> Column:
 
 
 def _apply_mode(records: DataFrame, options: Options) -> DataFrame:
-    mode = options.get("mode", "PERMISSIVE").upper()
-    if mode not in _MODES:
-        raise ValueError(f"Unsupported mode '{options['mode']}'. Supported modes: {', '.join(_MODES)}")
-    if mode == "PERMISSIVE":
+    if options.mode == "PERMISSIVE":
         return records
     raw = F.col("record")[_raw_field(options)]
-    if mode == "DROPMALFORMED":
+    if options.mode == "DROPMALFORMED":
         return records.where(raw.isNull())
     complaint = F.format_string("Malformed record in %s: %s", "path", raw)
     return records.where(F.assert_true(raw.isNull(), complaint).isNull())

@@ -23,13 +23,14 @@ class Scope:
     """A selection of log files. A file must meet every part that is given; the others stay unopened.
 
     An ordinary filter on the partition columns also keeps Spark from opening files. A scope does more:
-    with ``app_id`` or ``app_prefix``, the folders of other applications are not even listed.
+    with ``app_id``, ``app_prefix`` or ``path``, the folders of other applications are not even listed.
 
     Attributes:
         dt: One day, or several, as ``yyyy-MM-dd``.
         hour: One hour of the day, or several, as ``HH``.
         app_id: One application, or several. Names are literal, never patterns.
         app_prefix: The literal beginning of the application ids.
+        path: One file, or several, by the path below the folder.
         where: Any condition on ``dt``, ``hour``, ``app_id``, ``path``, ``size_bytes`` and ``modified_at``,
             as a column or as SQL.
     """
@@ -38,6 +39,7 @@ class Scope:
     hour: Values = None
     app_id: Values = None
     app_prefix: str | None = None
+    path: Values = None
     where: Column | str | None = None
 
     @classmethod
@@ -66,26 +68,31 @@ class Scope:
         parts = [F.col(name).isin(values) for name, values in wanted.items() if values is not None]
         if self.where is not None:
             parts.append(self._where())
-        return reduce(and_, parts, self.includes_app(F.col("app_id")))
+        return reduce(and_, parts, self.includes_app(F.col("app_id")) & self.includes_path(F.col("path")))
 
     def includes_app(self, app_id: Column) -> Column:
         """The part of the selection that an application's id alone decides."""
         listed = F.lit(True) if self.app_id is None else app_id.isin(_as_list(self.app_id))
         return listed & app_id.startswith(self.app_prefix) if self.app_prefix else listed
 
+    def includes_path(self, path: Column) -> Column:
+        """The part of the selection that names files."""
+        return F.lit(True) if self.path is None else path.isin(_as_list(self.path))
+
     def entry_stems(self) -> list[str] | None:
         """How the first-level files and folders of the selected applications begin; ``None`` if in any way."""
         names = _as_list(self.app_id) if self.app_id is not None else _as_list(self.app_prefix or None)
         return None if names is None else sorted({lead + name for name in names for lead in ("", ROLLING_PREFIX)})
 
     def entry_glob(self) -> str | None:
-        """A pattern for those first-level entries; ``None`` if all of them may matter."""
+        """A pattern for the first-level entries that may hold selected files; ``None`` if all of them may."""
+        if self.path is not None:
+            return _any_of(sorted({escape_glob(path.partition("/")[0]) for path in _as_list(self.path)}))
         stems = self.entry_stems()
         if stems is None:
             return None
         endings = ("*",) if self.app_id is None else ("", *CODEC_SUFFIXES)
-        names = ",".join(escape_glob(stem) for stem in stems if "/" not in stem)
-        return f"{{{names}}}{{{','.join(endings)}}}"
+        return _any_of(escape_glob(stem) for stem in stems if "/" not in stem) + _any_of(endings)
 
     def _where(self) -> Column:
         return F.expr(self.where) if isinstance(self.where, str) else self.where
@@ -94,6 +101,10 @@ class Scope:
 ALL_FILES = Scope()
 
 
+def _any_of(patterns: Iterable[str]) -> str:
+    return "{" + ",".join(patterns) + "}"
+
+
 def _as_list(values: Values) -> list[str] | None:
     if values is None:
         return None

@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from logmill.functions.text import runs_of_lines, split_lines, without_byte_order_mark
 from logmill.operators.joins import lookup
-from logmill.sources.decoding import decode_lines, explode_lines
+from logmill.session import SPLIT_SIZE, size_setting
+from logmill.sources.decoding import stream_files
 from logmill.sources.options import Options
+from logmill.sources.parsing import explode_lines
 from logmill.sources.scope import Scope
 from logmill.sources.store import LogStore
 from logmill.storage.filesystem import FileSystem, escape_glob
@@ -37,12 +39,13 @@ _PUSHED_STEMS = 200
 @dataclass(frozen=True)
 class _Snapshot(LogStore):
     def _table(self, path: str, schema: str, options: Options, scope: Scope) -> DataFrame:
-        """One Parquet table, without the row groups that hold only other applications."""
+        """One Parquet table, without the row groups that hold only other applications or other files."""
         folder, name = os.path.split(path.rstrip("/"))
         # A stream accepts a single file only as a pattern. The switches are about log files, not the archive.
         pattern = os.path.join(escape_glob(folder), f"{{{escape_glob(name)}}}" if self.streaming else escape_glob(name))
         strict = Options(options, {"ignoreCorruptFiles": False, "ignoreMissingFiles": False})
-        rows = self._reader(strict).schema(schema).parquet(pattern)
+        rows = strict.reader(self.spark, self.streaming).schema(schema).parquet(pattern)
+        rows = rows.where(scope.includes_path(F.col("path")))
         stems = scope.entry_stems()
         if not stems or len(stems) > _PUSHED_STEMS:
             return rows
@@ -66,13 +69,20 @@ class FileSnapshot(_Snapshot):
     def listing(self, options: Options, scope: Scope) -> DataFrame:
         return self._rows(options, scope).drop("content")
 
+    def contents(self, options: Options, scope: Scope) -> DataFrame:
+        files = self._in_one_block(self._select_log_files(self._rows(options, scope), options, scope))
+        if options.is_on("ignoreMissingFiles"):
+            return files.where(F.col("content").isNotNull())
+        complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
+        return files.withColumn("content", F.coalesce("content", F.raise_error(complaint)))
+
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "csv" and options.reads_whole_files:
             raise ValueError("A snapshot cannot be read as multi-line CSV")
-        files, content, separator = self._present_files(options, scope), F.col("content"), options.get("lineSep")
+        files, content, separator = self.contents(options, scope), F.col("content"), options.get("lineSep")
         tasks = self._tasks_to_share_among(options)
         if self.binary:
-            return decode_lines(files.repartition(tasks, "path") if tasks > 1 else files, options)
+            return stream_files(files.repartition(tasks, "path") if tasks > 1 else files, options)
         if options.reads_whole_files:
             return explode_lines(files, F.array_remove(F.array(content), ""), F.lit(0), options).drop("content")
 
@@ -91,20 +101,14 @@ class FileSnapshot(_Snapshot):
         """
         stored_bytes = FileSystem(self.spark, self.location, options.hadoop_options).size()
         cores = self.spark.sparkContext.defaultParallelism
-        return min(cores, stored_bytes // BYTES_PER_TASK) if stored_bytes < cores * self._split_bytes() else 0
+        fills_the_cluster = stored_bytes >= cores * size_setting(self.spark, SPLIT_SIZE)
+        return 0 if fills_the_cluster else min(cores, stored_bytes // BYTES_PER_TASK)
 
     def _rows(self, options: Options, scope: Scope) -> DataFrame:
         schema = f"path STRING, modified_at TIMESTAMP, content {'BINARY' if self.binary else 'STRING'}"
         rows = self._table(self.location, schema, options, scope)
         return rows.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint"))
 
-    def _present_files(self, options: Options, scope: Scope) -> DataFrame:
-        files = self._in_one_block(self._select_log_files(self._rows(options, scope), options, scope))
-        if options.is_on("ignoreMissingFiles"):
-            return files.where(F.col("content").isNotNull())
-        complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
-        return files.withColumn("content", F.coalesce("content", F.raise_error(complaint)))
-
 
 @dataclass(frozen=True)
 class LineSnapshot(_Snapshot):
@@ -120,6 +124,9 @@ class LineSnapshot(_Snapshot):
         schema = "path STRING, modified_at TIMESTAMP, size_bytes BIGINT"
         return self._table(self.listing_location, schema, options, scope)
 
+    def contents(self, options: Options, scope: Scope) -> DataFrame:
+        raise ValueError("A snapshot of lines does not keep its files as they were stored")
+
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         return self._joined(options, scope, lambda lines: lines)
 

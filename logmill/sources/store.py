@@ -4,9 +4,8 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logmill.functions import paths, times
@@ -16,9 +15,6 @@ from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 
 INFERENCE_FILES = 100
 
-# Spark's file streams ignore files that look a week older than the newest one. Logs do land that late.
-_ANY_FILE_AGE = "36500d"
-
 
 @dataclass(frozen=True)
 class LogStore(ABC):
@@ -37,6 +33,10 @@ class LogStore(ABC):
     def listing(self, options: Options, scope: Scope) -> DataFrame:
         """``path``, ``size_bytes`` and ``modified_at`` of at least the scope's files, log files or not."""
 
+    @abstractmethod
+    def contents(self, options: Options, scope: Scope) -> DataFrame:
+        """The scope's log files with their ``content`` as it is stored. Empty ones may be left out."""
+
     @abstractmethod
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         """One row per ``line`` of the scope's log files, or per TFile entry or whole text."""
@@ -64,21 +64,13 @@ class LogStore(ABC):
 
     def _infer_from(self, sample: list[str], options: Options) -> StructType:
         with_headers = Options(options, {"header": False})
-        return infer_from_lines(self.lines(with_headers, Scope(where=F.col("path").isin(sample))), options)
-
-    def _reader(self, options: Options) -> DataFrameReader | DataStreamReader:
-        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if self.streaming else self.spark.read
-        return reader.options(**options.reader_options)
+        return infer_from_lines(self.lines(with_headers, Scope(path=sample)), options)
 
     def _select_log_files(self, rows: DataFrame, options: Options, scope: Scope) -> DataFrame:
         """Derive the partition columns from ``path`` and ``modified_at``, and keep the scope's log files."""
         partitioned = rows.select("*", *_partition_columns(options.time_zone(self.spark)))
         return partitioned.where(_is_log_file() & scope.condition())
 
-    def _split_bytes(self) -> int:
-        """The most stored bytes that the session gives to one task of a scan."""
-        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
     @staticmethod
     def _parse(lines: DataFrame, options: Options, schema: StructType, line_filter: Column | None) -> DataFrame:
         wanted = lines if line_filter is None else lines.where(line_filter)

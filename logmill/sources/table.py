@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logmill.functions.paths import skip_reason
+from logmill.sources.decoding import damage
 from logmill.sources.folder import LogFolder
 from logmill.sources.options import DEFAULT_TABLE_NAME, STRUCTURED_FORMATS, Options
+from logmill.sources.parsing import quoted
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 from logmill.sources.store import LogStore
 from logmill.storage.filesystem import FileSystem
@@ -42,6 +44,9 @@ class LogTable:
     ``directAccess``
         Whether tasks may list the folder, and stream very large files, through Arrow's file systems (default).
         Switch it off where only Hadoop has the credentials.
+    ``keepTornFields``
+        Whether a JSON line that was cut off keeps what Spark's parser could make of it, which now and then is
+        some of its fields. Filters on data columns then reach the parser. By default all its fields are null.
 
     All other options go to Spark's reader. Every method that reads takes options for that one read too.
 
@@ -120,6 +125,13 @@ class LogTable:
         reasons = listing.select("path", skip_reason(F.col("path")).alias("reason"), "size_bytes", "modified_at")
         return reasons.where(F.col("reason").isNotNull())
 
+    def damaged_files(self, scope: Scope = ALL_FILES) -> DataFrame:
+        """The log files that cannot be decoded to their end, each with the ``reason``."""
+        files = self.store.contents(self.options, scope).withColumn("content", F.col("content").cast("binary"))
+        # Behind a generator, a file is not decoded once for the filter and again for the reason.
+        checked = files.withColumn("reason", F.explode(F.array(damage(self.options))))
+        return checked.select("path", *PARTITION_COLUMNS, "size_bytes", "reason").dropna(subset="reason")
+
     def partitions(self, scope: Scope = ALL_FILES, ordered: bool = True, **read_options: Any) -> DataFrame:
         """The partitions that have files, empty ones included. See :meth:`Scope.of_spec` for a partial match."""
         values = self.files(scope, **read_options).select(*PARTITION_COLUMNS).distinct()
@@ -129,8 +141,8 @@ class LogTable:
 
     def register(self, scope: Scope = ALL_FILES, **read_options: Any) -> DataFrame:
         """Make the table a SQL view under its name, with the files and the schema it has now, and return that."""
-        self.load(scope, **read_options).createOrReplaceTempView(_quoted(self.name))
-        return self.spark.table(_quoted(self.name))
+        self.load(scope, **read_options).createOrReplaceTempView(quoted(self.name))
+        return self.spark.table(quoted(self.name))
 
     def output_path(self, output: str | None, purpose: str) -> str:
         """Where a job on this table may write: ``output``, if that lies outside the logs, or scratch space."""
@@ -173,7 +185,3 @@ def _settings_prefix(catalog: str) -> str:
 def _catalog_settings(spark: SparkSession, catalog: str) -> dict[str, str]:
     prefix = _settings_prefix(catalog)
     return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"

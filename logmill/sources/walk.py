@@ -4,18 +4,17 @@ Spark's own file index leaves out empty and hidden files, which an inventory has
 whole listing in one process. This walk shuffles the folders between levels, so no task lists much.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from logmill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_ms BIGINT"
 

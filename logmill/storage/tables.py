@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logmill.storage.filesystem import FileSystem, escape_glob
+from logmill.storage.partitioning import BY_DAY, Partitioning
 from logmill.storage.scratch import materialize
 
 
 class StoredTable:
-    """A Parquet table partitioned by one column of few, plain values, such as days or bucket numbers."""
+    """A partitioned Parquet table. Only writers need to name the partitioning, and all must name the same."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "dt"):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = BY_DAY):
         self._spark = spark
+        self._partitioning = partitioning
         self._files = FileSystem(spark, path)
         self._version = self._latest_version()
-        self._manifest = {"partition_by": partition_by, "partitions": {}, "progress": {}}
+        self._manifest = {"partition_by": partitioning.column, "partitions": {}, "progress": {}}
         if self._version:
             self._manifest = json.loads(self._files.read_text(_manifest_name(self._version)))
 
@@ -79,9 +81,12 @@ class StoredTable:
     ) -> None:
         """Make the rows the content of the given partitions, or of the whole table, and note the progress."""
         column = self._manifest["partition_by"]
+        if column != self._partitioning.column:
+            raise ValueError(f"{self._files.qualified} is partitioned by {column}, not {self._partitioning.column}")
         write = f"data/write=w{uuid.uuid4().hex}"
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self._files.qualified}/{write}")
+        balanced = self._partitioning.assign(rows).hint("rebalance", column)
+        balanced.write.partitionBy(column).parquet(f"{self._files.qualified}/{write}")
 
         current = self._manifest["partitions"]
         replaced = current if partitions is None else set(map(str, partitions))
@@ -111,11 +116,11 @@ class StoredTable:
             self.replace(changes, progress=progress)
             return
         changes = materialize(changes)
-        touched = [value for (value,) in changes.select(self._manifest["partition_by"]).distinct().collect()]
+        touched = self._partitioning.values_in(changes)
         self.replace(combine(self.read(touched).unionByName(changes)), touched, progress)
 
     def derive_from(self, source: StoredTable, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Recompute the partitions that have changed in a source table with the same partition column."""
+        """Recompute the partitions that have changed in a source table with the same partitioning."""
         seen, current = self.progress.get("source", {}), source._manifest["partitions"]
         changed = {value for value, _ in seen.items() ^ current.items()}
         if changed or not self.exists:

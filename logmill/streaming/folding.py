@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from logmill.storage.partitioning import Partitioning
 from logmill.storage.tables import StoredTable
 
 
@@ -19,7 +20,7 @@ def catch_up(writer: DataStreamWriter, output: str) -> None:
 
 
 def fold_into_table(
-    changes: DataFrame, combine: Callable[[DataFrame], DataFrame], output: str, partition_by: str
+    changes: DataFrame, combine: Callable[[DataFrame], DataFrame], output: str, partitioning: Partitioning
 ) -> StoredTable:
     """Merge what has arrived into the table ``<output>/table``; see :meth:`StoredTable.merge` for ``combine``.
 
@@ -28,12 +29,12 @@ def fold_into_table(
     spark, path = changes.sparkSession, f"{output}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, path, partition_by)
+        table = StoredTable(batch.sparkSession, path, partitioning)
         if batch_id > table.progress.get("batch_id", -1):
             table.merge(batch, combine, {"batch_id": batch_id})
 
     catch_up(changes.writeStream.foreachBatch(merge), output)
-    table = StoredTable(spark, path, partition_by)
+    table = StoredTable(spark, path, partitioning)
     if not table.exists:
         table.merge(spark.createDataFrame([], changes.schema), combine)
     return table

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.numbers import floor_to
-from logmill.functions.paths import app_bucket
 from logmill.functions.text import first_line
-from logmill.functions.times import MINUTE_MS, utc_date
+from logmill.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_starts
 from logmill.sources.events import JOB_END, JOB_FAILED, JOB_START, TASK_END, field_of, read_events
 from logmill.sources.home import CONTAINER_LOGS, EVENT_LOGS, open_logs
 from logmill.sources.scope import PARTITION_COLUMNS
 from logmill.sources.textlogs import read_head_lines
+from logmill.storage.filesystem import escape_glob
+from logmill.storage.partitioning import APP_BUCKETS, BY_DAY, Partitioning, by_application
 from logmill.storage.tables import StoredTable
 from logmill.streaming.folding import catch_up, fold_into_table
 
@@ -38,31 +39,34 @@ def stream_failed_jobs(spark: SparkSession, location: str, output: str | None =
         .dropDuplicates()
     )
     catch_up(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output)
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+    return spark.read.schema(alerts.schema).parquet(escape_glob(f"{output}/alerts"))
 
 
 def stream_task_windows(
     spark: SparkSession,
     location: str,
     output: str | None = None,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    length_ms: int = HOUR_MS,
+    slide_ms: int = 15 * MINUTE_MS,
     **options: Any,
 ) -> DataFrame:
     """Keep the cluster's task volume, failures and run time current in sliding windows of finish time."""
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "task_windows")
     tasks = read_events(spark, location, [TASK_END], ["finish_ms", "failed", "run_ms"], streaming=True, **options)
-    windowed = tasks.withColumn("window", F.window(F.timestamp_millis("finish_ms"), length, slide)).select(
-        F.unix_millis("window.start").alias("window_start_ms"),
+    windowed = tasks.select(
+        F.explode(window_starts(F.col("finish_ms"), length_ms, slide_ms)).alias("window_start_ms"),
         F.lit(1).alias("tasks"),
         F.when(F.col("failed"), 1).otherwise(0).alias("failed_tasks"),
         "run_ms",
         F.col("run_ms").alias("max_runtime"),
     )
-    return fold_into_table(windowed, _sum_windows, output, "dt").read().drop("dt")
+    by_day = Partitioning("day_start_ms", floor_to(F.col("window_start_ms"), DAY_MS))
+    return fold_into_table(windowed, _sum_windows, output, by_day).read()
 
 
-def stream_job_status(spark: SparkSession, location: str, output: str | None = None, **options: Any) -> DataFrame:
+def stream_job_status(
+    spark: SparkSession, location: str, output: str | None = None, buckets: int = APP_BUCKETS, **options: Any
+) -> DataFrame:
     """Keep each application's open, ended and failed jobs current in ``<output>/status``.
 
     What is known of a job only ever grows, so its starts and ends may arrive in any order and more than once.
@@ -77,13 +81,18 @@ def stream_job_status(spark: SparkSession, location: str, output: str | None = N
         (F.col("event") == JOB_END).alias("ended"),
         field_of(JOB_END, "job_result").eqNullSafe(JOB_FAILED).alias("failed"),
     )
-    status = StoredTable(spark, f"{output}/status", "bucket")
-    status.derive_from(fold_into_table(news, _merge_jobs, output, "bucket"), _count_jobs)
-    return status.read().drop("bucket")
+    status = StoredTable(spark, f"{output}/status", by_application(buckets))
+    status.derive_from(fold_into_table(news, _merge_jobs, output, by_application(buckets)), _count_jobs)
+    return status.read()
 
 
 def stream_error_bursts(
-    spark: SparkSession, location: str, output: str | None = None, gap_ms: int = MINUTE_MS, **options: Any
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    gap_ms: int = MINUTE_MS,
+    buckets: int = APP_BUCKETS,
+    **options: Any,
 ) -> DataFrame:
     """Group each application's errors into bursts that pauses of more than ``gap_ms`` separate.
 
@@ -92,7 +101,7 @@ def stream_error_bursts(
     output = open_logs(spark, location, CONTAINER_LOGS).output_path(output, "error_bursts")
     errors = read_head_lines(spark, location, ["ERROR"], streaming=True, **options)
     spans = errors.selectExpr("app_id", "logged_ms AS first_ms", "logged_ms AS last_ms", "1 AS error_lines")
-    return fold_into_table(spans, partial(_merge_bursts, gap_ms=gap_ms), output, "bucket").read().drop("bucket")
+    return fold_into_table(spans, partial(_merge_bursts, gap_ms=gap_ms), output, by_application(buckets)).read()
 
 
 def stream_partition_inventory(
@@ -103,27 +112,25 @@ def stream_partition_inventory(
     files = logs.files().selectExpr(
         *PARTITION_COLUMNS, "1 AS files", "size_bytes AS bytes", "modified_at AS last_modified"
     )
-    return fold_into_table(files, _sum_partitions, logs.output_path(output, "partition_inventory"), "dt").read()
+    return fold_into_table(files, _sum_partitions, logs.output_path(output, "partition_inventory"), BY_DAY).read()
 
 
 def _sum_windows(windows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("tasks", "failed_tasks", "run_ms"))
-    merged = windows.groupBy("window_start_ms").agg(*sums, F.max("max_runtime").alias("max_runtime"))
-    return merged.withColumn("dt", utc_date(F.col("window_start_ms")).cast("string"))
+    return windows.groupBy("window_start_ms").agg(*sums, F.max("max_runtime").alias("max_runtime"))
 
 
 def _merge_jobs(jobs: DataFrame) -> DataFrame:
-    merged = jobs.groupBy("app_id", "job_id").agg(
+    return jobs.groupBy("app_id", "job_id").agg(
         F.min("submitted_ms").alias("submitted_ms"),
         F.bool_or("ended").alias("ended"),
         F.bool_or("failed").alias("failed"),
     )
-    return merged.withColumn("bucket", app_bucket(F.col("app_id")))
 
 
 def _count_jobs(jobs: DataFrame) -> DataFrame:
     is_open = ~F.col("ended")
-    return jobs.groupBy("bucket", "app_id").agg(
+    return jobs.groupBy("app_id").agg(
         F.count_if(is_open).alias("open_jobs"),
         F.count_if("ended").alias("ended_jobs"),
         F.count_if("failed").alias("failed_jobs"),
@@ -145,8 +152,7 @@ def _merge_bursts(spans: DataFrame, gap_ms: int) -> DataFrame:
     in_order = Window.partitionBy("app_id").orderBy("first_ms")
     pause = F.col("first_ms") - F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = slots.withColumn("starts", pause > gap_ms).withColumn("burst", F.count_if("starts").over(in_order))
-    bursts = numbered.groupBy("app_id", "burst").agg(*extent).drop("burst")
-    return bursts.withColumn("bucket", app_bucket(F.col("app_id")))
+    return numbered.groupBy("app_id", "burst").agg(*extent).drop("burst")
 
 
 def _sum_partitions(partitions: DataFrame) -> DataFrame:

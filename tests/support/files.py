@@ -38,7 +38,7 @@ def write_folder(root, files):
 
 def compress(spark, name, *flushes):
     """The pieces of text as a file of that name would store them, with a flush after each."""
-    suffix, pieces = Path(name).suffix[1:], [piece.encode() for piece in flushes]
+    suffix, pieces = Path(name).suffix[1:].lower(), [piece.encode() for piece in flushes]
     if suffix == "gz":
         return b"".join(map(gzip.compress, pieces))
     if suffix == "bz2":

@@ -62,6 +62,7 @@ def write_odd_home(root, seed=0):
             count = 300 if app == HOT_APP else 100 // len(paths)
             event_logs[path] = ([_as_line(rng, _any_event(rng, tasks)) for _ in range(count)], next(times))
     event_logs |= {"empty": [], "blank": ["", " \t"], "junk": ["not json", "5", '"text"', "null", "{}"]}
+    event_logs |= {f"trial8{suffix}": event_logs["trial8"] for suffix in (".bz2", ".gz")} | {"blank.gz": [""]}
 
     def folder(name, make):
         files = {f"{app}/{index}/{name}": (make(rng), next(times)) for app in APP_FILES for index in range(2)}
@@ -110,6 +111,7 @@ def _any_event(rng, tasks):
             blamed_host=maybe("h1", "only-blamed"),
             executor_id=maybe("1", "2", "01", 1),
             task_type=maybe("ResultTask", "ShuffleMapTask"),
+            speculative=maybe(False, False, True, 1),
         )
         return tasks.setdefault(tuple(ids.values()), made)
 
