@@ -61,7 +61,7 @@ def read_csv_inferred(spark: SparkSession, location: str, scope: Scope = ALL_FIL
 
 def infer_event_log_schema(spark: SparkSession, location: str) -> DataFrame:
     """Discover the top-level fields of the event logs, and the broad type of each, from a sample of the files."""
-    schema = open_logs(spark, location, EVENT_LOGS, inferSchema=True, mode="DROPMALFORMED").data_schema()
+    schema = open_logs(spark, location, EVENT_LOGS, mode="DROPMALFORMED").inferred_schema() or StructType()
     fields = pa.table({"field": schema.names, "data_type": [_broad_type(field.dataType) for field in schema]})
     return spark.createDataFrame(fields, "field STRING, data_type STRING")
 

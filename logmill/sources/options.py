@@ -90,6 +90,11 @@ class Options(Mapping[str, str]):
         """Whether a file is one piece of text and not a sequence of lines."""
         return self.is_on("wholetext" if self.file_format == "text" else "multiLine")
 
+    @property
+    def has_header(self) -> bool:
+        """Whether each file starts with a CSV header."""
+        return self.file_format == "csv" and self.is_on("header")
+
     @property
     def hadoop_options(self) -> dict[str, str]:
         """The ``hadoop.<key>`` options under their ``<key>``, whose case is kept."""

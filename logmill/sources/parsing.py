@@ -1,5 +1,6 @@
 """Turns a ``line`` column into a typed ``record`` column with Spark's JSON and CSV expressions."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from logmill.sources.options import Options
 
 def explode_lines(runs: DataFrame, lines: Column, lines_before: Column, options: Options) -> DataFrame:
     """One row with ``line_no`` and ``line`` per element of a run of a file's lines, without a CSV header."""
-    if options.file_format == "csv" and options.is_on("header"):
+    if options.has_header:
         rows = F.filter(lines, lambda line: is_csv_row(line, options))
         lines = F.filter(rows, lambda _, index: lines_before + index > 0)
     exploded = runs.select("*", F.posexplode(lines).alias("line_no", "line"))
@@ -47,6 +48,12 @@ def is_csv_row(line: Column, options: Options) -> Column:
     return has_content(line) & ~line.startswith(comment) if comment else has_content(line)
 
 
+def from_first_csv_row(text: Column, options: Options) -> Column:
+    """The text of a CSV file without the blank lines and comments that it starts with."""
+    comment = rf"|{re.escape(options['comment'])}[^\r\n]*+" if options.get("comment") else ""
+    return F.regexp_replace(text, rf"\A(?:(?:[ \t]*+{comment})[\r\n])++", "")
+
+
 def with_raw_text(schema: StructType, options: Options) -> StructType:
     """The schema with the field in which Spark's parsers leave the text of a record that has a fault."""
     name = _raw_field(options)

@@ -18,7 +18,7 @@ from logmill.operators.joins import lookup
 from logmill.session import SPLIT_SIZE, size_setting
 from logmill.sources.decoding import stream_files
 from logmill.sources.options import Options
-from logmill.sources.parsing import explode_lines
+from logmill.sources.parsing import explode_lines, from_first_csv_row
 from logmill.sources.scope import Scope
 from logmill.sources.store import LogStore
 from logmill.storage.filesystem import FileSystem, escape_glob
@@ -79,20 +79,18 @@ class FileSnapshot(_Snapshot):
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "csv" and options.reads_whole_files:
             raise ValueError("A snapshot cannot be read as multi-line CSV")
-        files, content, separator = self.contents(options, scope), F.col("content"), options.get("lineSep")
-        tasks = self._tasks_to_share_among(options)
+        files, content, tasks = self.contents(options, scope), F.col("content"), self._tasks_to_share_among(options)
         if self.binary:
             return stream_files(files.repartition(tasks, "path") if tasks > 1 else files, options)
         if options.reads_whole_files:
             return explode_lines(files, F.array_remove(F.array(content), ""), F.lit(0), options).drop("content")
 
-        texts, lines_before = files.withColumn("content", without_byte_order_mark(content)), F.lit(0)
-        if tasks > 1:
-            cut = F.when(F.col("size_bytes") > LONG_TEXT_BYTES, runs_of_lines(content, LINES_PER_RUN, separator))
-            runs = F.posexplode(cut.otherwise(F.array(content))).alias("run", "content")
-            texts = texts.select(*texts.drop("content").columns, runs).repartition(tasks, "path", "run")
-            lines_before = F.col("run") * LINES_PER_RUN
-        return explode_lines(texts, split_lines(content, separator), lines_before, options).drop("run", "content")
+        texts = files.withColumn("content", without_byte_order_mark(content))
+        lines = split_lines(content, options.get("lineSep"))
+        if tasks <= 1:
+            return explode_lines(texts, lines, F.lit(0), options).drop("content")
+        runs = _in_runs(texts, options).repartition(tasks, "path", "run")
+        return explode_lines(runs, lines, F.col("run") * LINES_PER_RUN, options).drop("run", "content")
 
     def _tasks_to_share_among(self, options: Options) -> int:
         """Tens of thousands of files fit into one row group, which one task would parse all alone.
@@ -110,6 +108,15 @@ class FileSnapshot(_Snapshot):
         return rows.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint"))
 
 
+def _in_runs(texts: DataFrame, options: Options) -> DataFrame:
+    """Cut each long ``content`` into numbered runs of lines, of which the first holds the header, if any."""
+    content = F.col("content")
+    text = from_first_csv_row(content, options) if options.has_header else content
+    cut = F.when(F.col("size_bytes") > LONG_TEXT_BYTES, runs_of_lines(text, LINES_PER_RUN, options.get("lineSep")))
+    runs = F.posexplode(cut.otherwise(F.array(content))).alias("run", "content")
+    return texts.select(*texts.drop("content").columns, runs)
+
+
 @dataclass(frozen=True)
 class LineSnapshot(_Snapshot):
     """A table with one row per decompressed line, for folders whose files are too large for one row.

@@ -95,6 +95,11 @@ class LogTable:
         """The data columns that a load would have now."""
         return self._resolve_schema(self._current_options())
 
+    def inferred_schema(self) -> StructType | None:
+        """The data columns of a sample of the files, whatever is declared; ``None`` if there are no files."""
+        schema = self.store.infer_schema(self.options)
+        return None if schema is None else _checked(schema)
+
     def load(self, scope: Scope = ALL_FILES, **read_options: Any) -> DataFrame:
         """The table's rows: the data columns, then ``dt``, ``hour`` and ``app_id``."""
         return self.records(scope, **read_options).select("record.*", *PARTITION_COLUMNS)
@@ -165,17 +170,20 @@ class LogTable:
 
     def _resolve_schema(self, options: Options) -> StructType:
         structured = self.file_format in STRUCTURED_FORMATS
-        schema = options.declared_schema
-        if schema is not None and not structured:
+        declared = options.declared_schema
+        if declared is not None and not structured:
             raise ValueError(f"A declared schema is only supported for json and csv, not for {self.file_format}")
-        if schema is None and structured and options.is_on("inferSchema"):
-            schema = self.store.infer_schema(options)
-        if schema is None:
-            return DEFAULT_SCHEMA
-        reserved = sorted({name for name in schema.names if name.lower() in PARTITION_COLUMNS})
-        if reserved:
-            raise ValueError(f"The data schema uses reserved partition columns: {', '.join(reserved)}")
-        return schema
+        if declared is not None:
+            return _checked(declared)
+        inferred = self.inferred_schema() if structured and options.is_on("inferSchema") else None
+        return DEFAULT_SCHEMA if inferred is None else inferred
+
+
+def _checked(schema: StructType) -> StructType:
+    reserved = sorted({name for name in schema.names if name.lower() in PARTITION_COLUMNS})
+    if reserved:
+        raise ValueError(f"The data schema uses reserved partition columns: {', '.join(reserved)}")
+    return schema
 
 
 def _settings_prefix(catalog: str) -> str:

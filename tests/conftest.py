@@ -1,18 +1,20 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logmill import LogTable, build_session
 from tests.support.files import write_folder
+from tests.support.odd_logs import write_odd_home
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many tiny queries, for which the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -37,6 +39,22 @@ def medium_home(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_home(tmp_path_factory):
+    return write_odd_home(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def frame(spark):
+    """Make a DataFrame of tuples. Going through Arrow spares every action a Python worker."""
+
+    def make(rows, ddl):
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+    return make
+
+
 @pytest.fixture
 def table_of(spark, tmp_path):
     """Write files into the test's log folder, ``tmp_path / "logs"``, and open that with the given options."""

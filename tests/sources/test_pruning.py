@@ -7,7 +7,7 @@ from logmill.catalog import JOBS
 from logmill.sources.events import JOB_END
 from tests.support.events import event
 from tests.support.files import compress, json_lines, utc, write_folder
-from tests.support.results import column_of, files_opened
+from tests.support.results import column_of, file_scans, files_opened
 
 FILES = {
     "app_early": (json_lines({"value": "early"}), utc("2025-01-02 03:00")),
@@ -47,6 +47,19 @@ def test_a_condition_that_needs_the_data_loses_no_row(table_of):
     assert column_of(rows, "value") == ["late", "one"]
 
 
+def test_a_filter_on_the_data_reaches_the_parser_if_torn_lines_may_keep_fields(table_of):
+    rows = table_of(FILES, keepTornFields=True).load().where("value = 'one'")
+    assert "EqualTo(value,one)" in file_scans(rows)[0].metadata().apply("PushedFilters")
+    assert column_of(rows, "app_id") == ["job_1"]
+
+
+def test_large_zstandard_files_are_pruned_like_any_other(spark, table_of, configure):
+    content = compress(spark, "log.zstd", json_lines(*({"value": number} for number in range(500))))
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    rows = table_of({"a.zstd": content, "b.zstd": content}, ignoreCorruptFiles=True).load().where("app_id = 'a'")
+    assert (files_opened(rows), rows.count()) == (1, 500)
+
+
 @pytest.mark.parametrize(("file_format", "name"), [("tfile", "broken"), ("json", "broken.lz4"), ("text", "broken.gz")])
 def test_a_broken_file_outside_the_selection_is_never_decoded(table_of, file_format, name):
     # The content is made up and corrupt on purpose: opening it would fail the read.
@@ -68,6 +81,7 @@ def applications(spark, table_of):
         (Scope(app_id=["t[1]", "x,y", "s*", "absent"]), ["s*", "t[1]/log", "x,y"]),
         (Scope(app_prefix="a"), ["a", "a.gz", "ab/log", "eventlog_v2_a/events_1"]),
         (Scope(app_prefix="t["), ["t[1]/log"]),
+        (Scope(path=["t[1]/log", "a.gz", "absent"]), ["a.gz", "t[1]/log"]),
         (Scope(app_id=["ab/log", "", "..", "no:such"]), []),
         (Scope(app_id=[]), []),
     ],

@@ -52,7 +52,7 @@ def snapshot_rows(home, table):
 
 
 def restore_home(spark, home, root):
-    """Lay a home's snapshots out as the live folders that they stand for."""
+    """Lay a home's snapshots out as the live folders that they stand for. A deleted file is listed, but empty."""
     lines = defaultdict(list)
     for row in sorted(snapshot_rows(home, EVENT_LOGS.snapshot), key=lambda row: row["line_no"]):
         lines[row["path"]].append(row["line"] + "\n")
@@ -62,8 +62,7 @@ def restore_home(spark, home, root):
         write_file(Path(root, EVENT_LOGS.folder), row["path"], content, row["modified_at"])
     for kind in LOG_KINDS:
         for row in [] if kind is EVENT_LOGS else snapshot_rows(home, kind.snapshot):
-            if row["content"] is not None:
-                write_file(Path(root, kind.folder), row["path"], row["content"], row["modified_at"])
+            write_file(Path(root, kind.folder), row["path"], row["content"] or b"", row["modified_at"])
     return str(root)
 
 

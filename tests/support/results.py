@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from logmill.plans.statements import with_definitions
 
@@ -23,6 +24,11 @@ def column_of(frame, name):
     return sorted((row[name] for row in frame.collect()), key=lambda value: (value is not None, value))
 
 
+def rows_per_task(frame):
+    """How many rows each task of the query's last stage gives."""
+    return list(Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
 def connect(home):
     """An in-process DuckDB with a view for each snapshot table of a log home."""
     connection = duckdb.connect()
@@ -62,6 +68,10 @@ def executed_nodes(frame):
     return nodes
 
 
+def node_names(frame):
+    return {node.nodeName() for node in executed_nodes(frame)}
+
+
 def file_scans(frame):
     return [node for node in executed_nodes(frame) if node.getClass().getSimpleName() == "FileSourceScanExec"]
 

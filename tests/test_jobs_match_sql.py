@@ -1,11 +1,16 @@
-"""Every job that has SQL beside it returns what that SQL returns."""
+"""Every job that has SQL beside it returns what that SQL returns, and every job copes with having no logs.
+
+Small jobs leave most cores idle, so the selected cases of each test run side by side as soon as the first is due.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from logmill.catalog import JOBS
 from logmill.plans.statements import statements
-from tests.support.homes import restore_home
-from tests.support.odd_logs import write_odd_home
+from logmill.session import session_with
+from tests.support.homes import restore_home, write_home
 from tests.support.results import assert_matches_sql
 
 STATEMENTS = statements()
@@ -23,10 +28,22 @@ READ_LIVE_FOLDERS = [
     "stream_error_bursts",
 ]
 
+_outcomes = {}
 
-@pytest.fixture(scope="module")
-def odd_home(tmp_path_factory):
-    return write_odd_home(tmp_path_factory.mktemp("odd"))
+
+@pytest.fixture
+def check(request, name):
+    """Apply a check of a job's name to all selected cases of the test at once, and report this case's outcome."""
+
+    def run(assertion):
+        test = request.function
+        if test not in _outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(6) as pool:
+                _outcomes[test] = {each: pool.submit(assertion, each) for each in names}
+        _outcomes[test][name].result()
+
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -34,18 +51,40 @@ def odd_folders(spark, odd_home, tmp_path_factory):
     return restore_home(spark, odd_home, tmp_path_factory.mktemp("live") / "home [1] 50%")
 
 
+@pytest.fixture(scope="module")
+def empty_home(tmp_path_factory):
+    return write_home(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def pacific(spark):
+    return session_with(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_cluster_logs(spark, small_home, name):
-    assert_matches_sql(JOBS[name](spark, small_home), small_home, STATEMENTS[name])
+def test_on_cluster_logs(spark, small_home, check):
+    check(lambda name: assert_matches_sql(JOBS[name](spark, small_home), small_home, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_logs_in_a_session_with_daylight_saving(spark, configure, odd_home, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(JOBS[name](spark, odd_home), odd_home, STATEMENTS[name])
+def test_on_odd_logs_in_a_session_with_daylight_saving(pacific, odd_home, check):
+    check(lambda name: assert_matches_sql(JOBS[name](pacific, odd_home), odd_home, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", READ_LIVE_FOLDERS)
-def test_on_live_folders(spark, odd_home, odd_folders, name):
+def test_on_live_folders(spark, odd_home, odd_folders, check):
     # Restoring a folder compresses its event logs anew, which changes their sizes.
-    assert_matches_sql(JOBS[name](spark, odd_folders), odd_home, STATEMENTS[name], ignore=("size_bytes", "bytes"))
+    sizes = ("size_bytes", "bytes")
+    check(lambda name: assert_matches_sql(JOBS[name](spark, odd_folders), odd_home, STATEMENTS[name], ignore=sizes))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_without_any_logs(spark, empty_home, check):
+    def gives_nothing(name):
+        result = JOBS[name](spark, empty_home)
+        if name in STATEMENTS:
+            assert_matches_sql(result, empty_home, STATEMENTS[name])
+        else:
+            assert result.collect() == []
+
+    check(gives_nothing)
