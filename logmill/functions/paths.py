@@ -13,14 +13,9 @@ COMPACTED_SUFFIX = ".compact"
 IN_PROGRESS_SUFFIX = ".inprogress"
 
 
-def suffix_pattern(*suffixes: str) -> str:
-    """A Java regular expression for any one of the suffixes at the very end of a name."""
-    return rf"(?:{'|'.join(map(re.escape, suffixes))})\z"
-
-
 def has_suffix(path: Column, *suffixes: str) -> Column:
-    """Whether the path ends with one of the suffixes. Case matters."""
-    return path.rlike(suffix_pattern(*suffixes))
+    """Whether the path ends with one of the suffixes, each a dot and an extension. Case matters."""
+    return F.substring_index(path, ".", -1).isin([suffix[1:] for suffix in suffixes]) & path.contains(".")
 
 
 def file_name(path: Column) -> Column:
@@ -46,11 +41,11 @@ def skip_reason(path: Column) -> Column:
 def app_id(path: Column) -> Column:
     """The application that owns the file: its first path component without decoration.
 
-    The codec suffix comes off the end of the whole path, so a flat file loses it while a folder that
-    happens to be called ``x.gz`` keeps its name.
+    A flat file loses one codec suffix, while a folder that happens to be called ``x.gz`` keeps its name.
     """
-    entry = F.substring_index(F.regexp_replace(path, suffix_pattern(*CODEC_SUFFIXES), ""), "/", 1)
-    return F.regexp_replace(entry, f"^{ROLLING_PREFIX}", "")
+    folder = "[^/]*+(?=/)"
+    compressed_file = rf".*(?=(?:{'|'.join(map(re.escape, CODEC_SUFFIXES))})\z)"
+    return F.regexp_extract(path, f"(?s)^(?:{ROLLING_PREFIX})?({folder}|{compressed_file}|.*)", 1)
 
 
 def segment_number(path: Column) -> Column:

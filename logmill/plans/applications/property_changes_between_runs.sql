@@ -1,5 +1,7 @@
 WITH settings AS (
-    SELECT app_id, property, string_agg(DISTINCT value, '|' ORDER BY value) AS setting FROM spark_properties GROUP BY ALL
+    SELECT app_id, property, string_agg(DISTINCT value, '|' ORDER BY value) AS setting
+    FROM spark_properties
+    GROUP BY ALL
 ), runs AS (
     SELECT app_id, app_name, lag(app_id) OVER (PARTITION BY app_name ORDER BY start_ms, app_id) AS previous_app_id
     FROM app_lifetimes

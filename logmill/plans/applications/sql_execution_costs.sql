@@ -13,7 +13,8 @@ WITH executions AS (
 ), owned_jobs AS (
     SELECT
         app_id, job_id,
-        min(try_cast(regexp_extract(doc ->> '/Properties/spark.sql.execution.id', '^-?[0-9]+$') AS BIGINT)) AS execution_id
+        min(try_cast(regexp_extract(doc ->> '/Properties/spark.sql.execution.id', '^-?[0-9]+$') AS BIGINT))
+            AS execution_id
     FROM job_starts
     GROUP BY ALL
 ), owned_stages AS (

@@ -1,7 +1,7 @@
 -- The records as typed columns. event_kind is the event's name without its package and prefix.
 SELECT
     * EXCLUDE (numbers),
-    regexp_extract(event, '^(?:SparkListener|org\.apache\.spark\.sql\.execution\.ui\.SparkListener)(.*)', 1) AS event_kind,
+    regexp_extract(event, '^(?:org\.apache\.spark\.sql\.execution\.ui\.)?SparkListener(.*)', 1) AS event_kind,
     numbers[1] AS timestamp_ms,
     numbers[2]::INT AS executor_cores,
     numbers[3] AS execution_id,

@@ -51,6 +51,7 @@ def detect_anomalous_runs(
             F.count("*").alias("tasks"),
             F.avg(F.col("failed").cast("int") * 100).alias("failed_task_percent"),
             (F.sum("run_ms") / SECOND_MS).alias("task_seconds"),
+            (F.avg("run_ms") / SECOND_MS).alias("seconds_per_task"),
             F.try_divide(F.sum("gc_ms") * 100, F.sum("run_ms")).alias("gc_percent"),
             (F.sum("input_bytes") / MIB).alias("input_mib"),
             (F.sum("shuffle_write_bytes") / MIB).alias("shuffle_mib"),

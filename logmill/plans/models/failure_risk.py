@@ -54,6 +54,6 @@ def _with_risk(past: DataFrame, scored: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         numFeatures=_HASHED_WEIGHTS, inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features"
     )
-    learner = LogisticRegression(weightCol="weight", regParam=1 / tasks, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(weightCol="weight", regParam=1 / tasks, standardization=False, maxIter=20, tol=1e-4)
     model = learner.fit(hasher.transform(cases.withColumn("label", F.col("failed").cast("double"))))
     return model.transform(hasher.transform(scored)).withColumn("risk", vector_to_array(F.col("probability"))[1])

@@ -9,7 +9,8 @@ FROM (
         app_id, stage_id, stage_attempt_id,
         count(*) AS task_count,
         sum(run_ms) AS ms,
-        sum(input_bytes) + sum(remote_read_bytes + local_read_bytes) + sum(shuffle_write_bytes) + sum(output_bytes) AS bytes
+        sum(input_bytes) + sum(remote_read_bytes + local_read_bytes)
+            + sum(shuffle_write_bytes) + sum(output_bytes) AS bytes
     FROM task_ends
     WHERE reason = 'Success' AND run_ms IS NOT NULL
     GROUP BY ALL

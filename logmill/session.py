@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 OPEN_COST = "spark.sql.files.openCostInBytes"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +33,16 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session with :data:`SETTINGS`, overridden by the given settings."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark lists with a task per folder. One machine takes far longer to start those tasks than to list.
+    if is_local(spark) and spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

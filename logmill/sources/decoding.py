@@ -39,14 +39,17 @@ def decode_files(files: DataFrame, options: Options, root: str | None = None) ->
     return explode_lines(files, lines.cast("array<string>"), F.lit(0), options).drop("content")
 
 
-def stream_files(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
+def stream_files(files: DataFrame, options: Options, root: str | None = None, share_out: bool = False) -> DataFrame:
     """Like :func:`decode_files`, but a task holds only a few MiB of text, however far a file expands.
 
-    In return, Spark cannot move later filters in front of the decoding.
+    In return, Spark cannot move later filters in front of the decoding. One task decodes each file; with
+    ``share_out``, its text is then shuffled, so that many tasks do the costlier work on its lines.
     """
     kept = [field for field in files.schema.fields if field.name != "content"]
     added = [StructField("lines_before", LongType()), StructField("lines", ArrayType(BinaryType()))]
     runs = files.mapInArrow(_Decoder.of(options, root).runs_of_lines, StructType(kept + added))
+    if share_out:
+        runs = runs.hint("rebalance", "path", "lines_before")
     lines = F.col("lines").cast("array<string>")
     return explode_lines(runs, lines, F.col("lines_before"), options).drop("lines", "lines_before")
 

@@ -1,4 +1,8 @@
-"""A live log folder. Each file goes to Spark's own reader if that can decode it, and otherwise to a decoder."""
+"""A live log folder. Each file goes to Spark's own reader if that can decode it, and otherwise to a decoder.
+
+Every further kind of read lists the folder again, and every filter on files is tested once more for each row.
+So a read is given only the branches and the filters that the files in its listing call for.
+"""
 
 import warnings
 from dataclasses import dataclass, replace
@@ -14,9 +18,9 @@ from logmill.sources.decoding import decode_files, stream_files
 from logmill.sources.direct import arrow_uri
 from logmill.sources.options import STRUCTURED_FORMATS, Options
 from logmill.sources.parsing import clean_record, quoted, with_raw_text
-from logmill.sources.scan import BINARY_FILES, TEXT_FILES, FileSource, may_list
+from logmill.sources.scan import BINARY_FILES, TEXT_FILES, FileSource, may_open
 from logmill.sources.scope import ALL_FILES, Scope
-from logmill.sources.store import LogStore
+from logmill.sources.store import LogStore, is_log_file
 from logmill.sources.walk import walk
 from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.scratch import materialize
@@ -46,13 +50,15 @@ class LogFolder(LogStore):
         return walk(self.spark, root, scope.includes_app(app_id))
 
     def contents(self, options: Options, scope: Scope) -> DataFrame:
-        files = self._log_rows(BINARY_FILES, options, scope)
-        return files.withColumn("content", F.col("record.content")).drop("record")
+        return self._log_rows(BINARY_FILES, options, scope)
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "tfile":
             return self._decoded_lines(options, scope)
-        return self._with_decoded_lines(self._native_lines(options, scope), options, scope)
+        lines, left_over = self._native_rows(TEXT_FILES, _as_text(options), scope)
+        if left_over is None:
+            return lines
+        return lines.unionByName(self._decoded_lines(options, left_over).drop("line_no"))
 
     def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
         """Number the lines of each byte range on its own, then shift them by the ranges before it."""
@@ -66,75 +72,51 @@ class LogFolder(LogStore):
     def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
         if options.file_format not in STRUCTURED_FORMATS:
             return super().records(options, scope, schema, line_filter)
-        if line_filter is not None:
-            lines = self._with_decoded_lines(self._shared_out(self._native_lines(options, scope)), options, scope)
-            return self._parse(lines, options, schema, line_filter)
-        records = self._native_records(options, scope, schema)
-        if not may_list(records, *_FRAMED_SUFFIXES):
-            return records
-        decoded = self._decoded_lines(options, scope.narrowed(self._needs_decoder()))
-        return records.unionByName(self._parse(decoded, options, schema, None))
-
-    def _native_rows(self, source: FileSource, options: Options, scope: Scope) -> DataFrame:
-        """Small files share tasks and large ones are split, except that a large Zstandard file gets one task."""
-        scope = scope.narrowed(~self._needs_decoder())
-        rows = self._log_rows(source, options, scope.narrowed(~self._breaks_if_split()))
-        if self.streaming or not may_list(rows, _ZSTD_SUFFIX):
+        if line_filter is None:
+            rows, left_over = self._native_rows(_parsing_source(options, schema), options, scope)
+        else:
+            lines, left_over = self._native_rows(replace(TEXT_FILES, row_filter=line_filter), _as_text(options), scope)
+            rows = self._parse(self._shared_out(lines, options), options, schema, None)
+        if left_over is None:
             return rows
-        unsplit = replace(source, splits_files=False)
-        return rows.union(self._log_rows(unsplit, options, scope.narrowed(self._breaks_if_split())))
-
-    def _native_lines(self, options: Options, scope: Scope) -> DataFrame:
-        text = self._native_rows(TEXT_FILES, Options(options, {"wholetext": options.reads_whole_files}), scope)
-        return text.withColumn("line", F.col("record.value")).drop("record")
-
-    def _native_records(self, options: Options, scope: Scope, schema: StructType) -> DataFrame:
-        source = FileSource(options.file_format, schema)
-        if options.file_format == "json" and not options.is_on("keepTornFields"):
-            record = clean_record(lambda name: F.col(quoted(name)), options, schema)
-            source = FileSource("json", with_raw_text(schema, options), record)
-        rows = self._native_rows(source, options, scope)
-        if options.mode == "PERMISSIVE":
-            return rows
-        # Spark only finds faults in the columns that a query uses. This filter is always true but uses all.
-        return rows.where(F.size(F.array(*(F.col("record")[name].isNull() for name in schema.names))) >= 0)
+        decoded = self._decoded_lines(options, left_over, share_out=True)
+        return rows.unionByName(self._parse(decoded, options, schema, line_filter))
 
-    def _shared_out(self, lines: DataFrame) -> DataFrame:
+    def _native_rows(self, source: FileSource, options: Options, scope: Scope) -> tuple[DataFrame, Scope | None]:
+        """The rows of the files that Spark can decode, and the scope of the others if there are any."""
+        rows, left_over = self._log_rows(source, options, scope), None
+        smallest_split = min(size_setting(self.spark, SPLIT_SIZE), size_setting(self.spark, OPEN_COST))
+        breaks_if_split = _is_larger_than(smallest_split) & _has_suffix(_ZSTD_SUFFIX)
+        needs_decoder = _has_suffix(*_FRAMED_SUFFIXES) | (breaks_if_split if self.streaming else False)
+        if may_open(rows, needs_decoder, options):
+            rows, left_over = rows.where(~needs_decoder), scope.narrowed(needs_decoder)
+        if not self.streaming and may_open(rows, breaks_if_split, options):
+            unsplit = self._log_rows(replace(source, splits_files=False), options, scope.narrowed(breaks_if_split))
+            rows = rows.where(~breaks_if_split).union(unsplit)
+        return rows, left_over
+
+    def _shared_out(self, lines: DataFrame, options: Options) -> DataFrame:
         """One task has to decompress all of a huge file, but the parsing, which costs more, can go to many."""
-        if self.streaming or not may_list(lines, *_UNSPLITTABLE_SUFFIXES):
+        is_huge = _is_larger_than(size_setting(self.spark, SPLIT_SIZE)) & _has_suffix(*_UNSPLITTABLE_SUFFIXES)
+        if self.streaming or not may_open(lines, is_huge, options):
             return lines
-        is_huge = _has_suffix(*_UNSPLITTABLE_SUFFIXES) & (F.col("size_bytes") > size_setting(self.spark, SPLIT_SIZE))
         return lines.where(~is_huge).unionByName(lines.where(is_huge).hint("rebalance", "line"))
 
-    def _with_decoded_lines(self, native: DataFrame, options: Options, scope: Scope) -> DataFrame:
-        if not may_list(native, *_FRAMED_SUFFIXES):
-            return native
-        return native.unionByName(self._decoded_lines(options, scope.narrowed(self._needs_decoder())).drop("line_no"))
-
-    def _decoded_lines(self, options: Options, scope: Scope) -> DataFrame:
+    def _decoded_lines(self, options: Options, scope: Scope, share_out: bool = False) -> DataFrame:
         """Spark loads the small files. Tasks stream the large ones themselves, and share a TFile by byte ranges."""
         files, root = self.contents(options, scope), self._direct_root(options)
         piece_bytes = min(PIECE_BYTES, size_setting(self.spark, SPLIT_SIZE))
-        is_small = F.col("size_bytes") <= piece_bytes
-        small, large = files.where(is_small), files.where(~is_small)
+        small, large = files.where(~_is_larger_than(piece_bytes)), files.where(_is_larger_than(piece_bytes))
         if root is not None:
             large = large.withColumn("content", F.lit(None).cast("binary"))
         if root is not None and options.file_format == "tfile":
             tasks = self.spark.sparkContext.defaultParallelism
             ranges = _in_byte_ranges(large, piece_bytes).repartition(tasks, "path", "block_start")
             return decode_files(small.unionByName(ranges), options, root)
-        return decode_files(small, options).unionByName(stream_files(large, options, root))
-
-    def _needs_decoder(self) -> Column:
-        is_framed = _has_suffix(*_FRAMED_SUFFIXES)
-        return is_framed | self._breaks_if_split() if self.streaming else is_framed
-
-    def _breaks_if_split(self) -> Column:
-        smallest_split = min(size_setting(self.spark, SPLIT_SIZE), size_setting(self.spark, OPEN_COST))
-        return _has_suffix(_ZSTD_SUFFIX) & (F.col("size_bytes") > smallest_split)
+        return decode_files(small, options).unionByName(stream_files(large, options, root, share_out))
 
     def _sample_candidates(self, options: Options) -> DataFrame:
-        return self._log_rows(BINARY_FILES, options, ALL_FILES)
+        return self.contents(options, ALL_FILES)
 
     def _infer_from(self, sample: list[str], options: Options) -> StructType:
         """Only Spark's own reader finds the records in other encodings and in CSV with line breaks in its cells."""
@@ -146,8 +128,8 @@ class LogFolder(LogStore):
         return reader.load([escape_glob(f"{root}/{path}") for path in sample]).schema
 
     def _log_rows(self, source: FileSource, options: Options, scope: Scope) -> DataFrame:
-        rows = source.scan(self.spark, options, scope.entry_glob(), self.streaming)
-        return self._select_log_files(rows, options, scope)
+        rows = self._in_scope(source.scan(self.spark, options, scope.entry_glob(), self.streaming), options, scope)
+        return rows.where(is_log_file()) if may_open(rows, ~is_log_file(), options) else rows
 
     def _root(self, options: Options) -> FileSystem:
         return FileSystem(self.spark, self.location, options.hadoop_options)
@@ -156,6 +138,26 @@ class LogFolder(LogStore):
         return arrow_uri(self._root(options).uri, options)
 
 
+def _parsing_source(options: Options, schema: StructType) -> FileSource:
+    """Spark's JSON or CSV source, giving each ``record``."""
+    source = FileSource(options.file_format, schema, "struct(*) AS record")
+    if options.file_format == "json" and not options.is_on("keepTornFields"):
+        record = clean_record(lambda name: F.col(quoted(name)), options, schema)
+        source = FileSource("json", with_raw_text(schema, options), record.alias("record"))
+    if options.mode == "PERMISSIVE":
+        return source
+    # Spark only finds faults in the columns that a query uses. This filter is always true but uses all.
+    return replace(source, row_filter=F.size(F.array(*(F.col("record")[name].isNull() for name in schema.names))) >= 0)
+
+
+def _as_text(options: Options) -> Options:
+    return Options(options, {"wholetext": options.reads_whole_files})
+
+
+def _is_larger_than(size_bytes: int) -> Column:
+    return F.col("size_bytes") > size_bytes
+
+
 def _has_suffix(*suffixes: str) -> Column:
     return paths.has_suffix(F.col("path"), *suffixes)
 

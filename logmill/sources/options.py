@@ -26,6 +26,7 @@ _TABLE_OPTIONS = {
     "partitiontimezone",
     "directaccess",
     "keeptornfields",
+    "refreshable",
 }
 
 # Spark's file streams ignore files that look a week older than the newest one. Logs do land that late.

@@ -1,7 +1,8 @@
 """One scan of a live folder by one of Spark's file sources.
 
 A row's path and time are expressions over the source's ``_metadata`` column. Spark evaluates any filter on them
-against its file listing, so files outside a filter are never opened, whatever shape the filter has.
+against its file listing, so files outside a filter are never opened, whatever shape the filter has. But it also
+evaluates them again for every row, so they have to be cheap.
 """
 
 from collections.abc import Mapping
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmill.functions.paths import suffix_pattern
 from logmill.session import OPEN_COST, SPLIT_SIZE, session_with
 from logmill.sources.options import Options
 from logmill.storage.filesystem import FileSystem, escape_glob
@@ -31,17 +31,19 @@ class FileSource:
     Attributes:
         name: The source's format name.
         schema: The columns that it reads.
-        record: The struct that is made of those columns; all of them by default.
+        output: The one column that is made of them, also as SQL.
+        row_filter: A condition on that column, which is tested before any on the row's file.
         splits_files: Whether several tasks may share a large file. Streams always let them.
     """
 
     name: str
     schema: StructType | str
-    record: Column | None = None
+    output: Column | str
+    row_filter: Column | None = None
     splits_files: bool = True
 
     def scan(self, spark: SparkSession, options: Options, entries: str | None, streaming: bool) -> DataFrame:
-        """Each ``record`` in the first-level entries that match a pattern, or in all, beside its file's facts."""
+        """The output for the first-level entries that match a pattern, or for all, beside the facts of each file."""
         root = FileSystem(spark, options.log_dir, options.hadoop_options)
         pattern = "/".join(filter(None, [escape_glob(root.qualified), entries]))
         session = spark if streaming else session_with(spark, self._settings(options))
@@ -53,8 +55,10 @@ class FileSource:
                 raise
             return self._no_rows(spark, root)
         found = self._with_file_facts(rows, rows.metadataColumn("_metadata"), root)
-        # A union belongs to the session of its first part, while each scan keeps the settings of its own.
-        return found if session is spark else self._no_rows(spark, root).union(found)
+        if session is not spark:
+            # A union belongs to the session of its first part, while each scan keeps the settings of its own.
+            found = self._no_rows(spark, root).union(found)
+        return found if self.row_filter is None else found.where(self.row_filter)
 
     def _settings(self, options: Options) -> Mapping[str, str]:
         """Splitting is no option of a read, and only session settings reach the tasks with their case kept."""
@@ -65,8 +69,8 @@ class FileSource:
 
     def _with_file_facts(self, rows: DataFrame, metadata: Column, root: FileSystem) -> DataFrame:
         return rows.select(
-            (F.struct("*") if self.record is None else self.record).alias("record"),
-            _relative_path(metadata["file_path"], root.bare).alias("path"),
+            F.expr(self.output) if isinstance(self.output, str) else self.output,
+            _relative_path(metadata["file_path"], root.listed_uri).alias("path"),
             metadata["file_size"].alias("size_bytes"),
             metadata["file_modification_time"].alias("modified_at"),
             metadata["file_block_start"].alias("block_start"),
@@ -74,23 +78,20 @@ class FileSource:
         )
 
 
-TEXT_FILES = FileSource("text", "value STRING")
-BINARY_FILES = FileSource("binaryFile", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+TEXT_FILES = FileSource("text", "value STRING", "value AS line")
+BINARY_FILES = FileSource(
+    "binaryFile", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY", "content"
+)
 
 
-def may_list(scan: DataFrame, *suffixes: str) -> bool:
-    """Whether a scan has listed a file with one of the suffixes or, being a stream, may do so later."""
-    if scan.isStreaming:
+def may_open(scan: DataFrame, condition: Column, options: Options) -> bool:
+    """Whether the scan has listed a file that meets the condition, or might list one later. No job is run."""
+    if scan.isStreaming or options.is_on("refreshable"):
         return True
-    # The search runs in the JVM because DataFrame.inputFiles would fetch millions of names one by one.
-    jvm = scan.sparkSession._jvm
-    has_suffix = jvm.java.util.regex.Pattern.compile(suffix_pattern(*suffixes)).asPredicate()
-    files = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    return jvm.scala.jdk.javaapi.StreamConverters.asJavaSeqStream(files).anyMatch(has_suffix)
+    return scan.where(condition).select().rdd.getNumPartitions() > 0
 
 
-def _relative_path(file_uri: Column, root: str) -> Column:
+def _relative_path(file_uri: Column, root_uri: str) -> Column:
     """The path below the root, out of an escaped URI in which a plus sign stands for itself."""
-    escaped = F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))
+    escaped = F.substr(file_uri, F.lit(len(root_uri.rstrip("/")) + 2))
+    return F.when(file_uri.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)

@@ -54,6 +54,11 @@ class Scope:
             chosen[name.lower()] = [] if value is None else [value]
         return cls(**chosen)
 
+    @property
+    def is_everything(self) -> bool:
+        """Whether no part is given."""
+        return all(part is None for part in vars(self).values())
+
     def narrowed(self, condition: Column) -> Scope:
         """The files of this scope that also meet the condition."""
         return replace(self, where=condition if self.where is None else self._where() & condition)

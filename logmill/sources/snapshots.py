@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions.text import runs_of_lines, split_lines, without_byte_order_mark
-from logmill.operators.joins import lookup
+from logmill.operators.joins import BLOOM_FILTER_KEYS, lookup, probably_among
 from logmill.session import SPLIT_SIZE, size_setting
-from logmill.sources.decoding import stream_files
+from logmill.sources.decoding import decode_files, stream_files
 from logmill.sources.options import Options
 from logmill.sources.parsing import explode_lines, from_first_csv_row
 from logmill.sources.scope import Scope
-from logmill.sources.store import LogStore
+from logmill.sources.store import LogStore, is_log_file
 from logmill.storage.filesystem import FileSystem, escape_glob
 
 # A listing is broadcast if it takes this few bytes on disk, or if this few of its files are in scope.
@@ -70,7 +70,7 @@ class FileSnapshot(_Snapshot):
         return self._rows(options, scope).drop("content")
 
     def contents(self, options: Options, scope: Scope) -> DataFrame:
-        files = self._in_one_block(self._select_log_files(self._rows(options, scope), options, scope))
+        files = self._in_one_block(self._in_scope(self._rows(options, scope).where(is_log_file()), options, scope))
         if options.is_on("ignoreMissingFiles"):
             return files.where(F.col("content").isNotNull())
         complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
@@ -81,7 +81,7 @@ class FileSnapshot(_Snapshot):
             raise ValueError("A snapshot cannot be read as multi-line CSV")
         files, content, tasks = self.contents(options, scope), F.col("content"), self._tasks_to_share_among(options)
         if self.binary:
-            return stream_files(files.repartition(tasks, "path") if tasks > 1 else files, options)
+            return _decode_among(tasks, files, options) if tasks > 1 else stream_files(files, options)
         if options.reads_whole_files:
             return explode_lines(files, F.array_remove(F.array(content), ""), F.lit(0), options).drop("content")
 
@@ -108,6 +108,12 @@ class FileSnapshot(_Snapshot):
         return rows.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint"))
 
 
+def _decode_among(tasks: int, files: DataFrame, options: Options) -> DataFrame:
+    is_long = F.col("size_bytes") > LONG_TEXT_BYTES
+    short = decode_files(files.where(~is_long).repartition(tasks, "path"), options)
+    return short.unionByName(stream_files(files.where(is_long), options, share_out=True))
+
+
 def _in_runs(texts: DataFrame, options: Options) -> DataFrame:
     """Cut each long ``content`` into numbered runs of lines, of which the first holds the header, if any."""
     content = F.col("content")
@@ -144,19 +150,19 @@ class LineSnapshot(_Snapshot):
         """Parsed lines with the columns of their files.
 
         A small listing is broadcast first, so that lines out of scope are not parsed. A large one is joined
-        last, so that only the parsed fields are shuffled and never the raw text.
+        last, so that only the parsed fields are shuffled and never the raw text; a Bloom filter of the scope's
+        files then spares the parser most other lines.
         """
         if options.file_format not in ("json", "text") or options.reads_whole_files or "lineSep" in options:
             raise ValueError("A snapshot of lines can only be read line by line, as json or text")
         lines = self._table(self.location, "path STRING, line_no BIGINT, line STRING", options, scope)
         at_rest = LineSnapshot(self.spark, self.location, self.listing_location)
         files = self._in_one_block(at_rest.files(options, scope))
-        if self._is_small(files, options):
+        listing_bytes = FileSystem(self.spark, self.listing_location, options.hadoop_options).size()
+        if listing_bytes <= BROADCAST_LISTING_BYTES or (file_count := files.count()) <= BROADCAST_LISTING_FILES:
             # From a plain equality, Spark would infer the listing's filters for the lines and test each again.
             listed = F.broadcast(files.withColumnRenamed("path", "listed_path"))
             return parse(lines.join(listed, F.col("path").eqNullSafe(F.col("listed_path"))).drop("listed_path"))
+        if not scope.is_everything and file_count <= BLOOM_FILTER_KEYS:
+            lines = probably_among(lines, files, "path", file_count)
         return lookup(parse(lines), files, ["path"])
-
-    def _is_small(self, files: DataFrame, options: Options) -> bool:
-        stored_bytes = FileSystem(self.spark, self.listing_location, options.hadoop_options).size()
-        return stored_bytes <= BROADCAST_LISTING_BYTES or files.count() <= BROADCAST_LISTING_FILES

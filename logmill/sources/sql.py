@@ -36,7 +36,7 @@ def run_sql(table: LogTable, statement: str, scope: Scope = ALL_FILES) -> DataFr
         comparisons = F.expr(f"array({shown['spec'] or 'true'})")
         return table.partitions(scope).where(F.forall(comparisons, lambda holds: holds)).select("partition")
     if re.search(rf"(?<![\w.]){name}(?!\w)", statement, _FLAGS):
-        table.register(scope)
+        table.register(scope, refreshable=False)
     return table.spark.sql(statement)
 
 

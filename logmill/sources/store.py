@@ -47,7 +47,7 @@ class LogStore(ABC):
 
     def files(self, options: Options, scope: Scope) -> DataFrame:
         """The scope's log files with their partition columns."""
-        return self._select_log_files(self.listing(options, scope), options, scope)
+        return self._in_scope(self.listing(options, scope).where(is_log_file()), options, scope)
 
     def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
         """One row per ``record`` of the scope's log files. Lines that fail the filter are not parsed."""
@@ -66,10 +66,9 @@ class LogStore(ABC):
         with_headers = Options(options, {"header": False})
         return infer_from_lines(self.lines(with_headers, Scope(path=sample)), options)
 
-    def _select_log_files(self, rows: DataFrame, options: Options, scope: Scope) -> DataFrame:
-        """Derive the partition columns from ``path`` and ``modified_at``, and keep the scope's log files."""
-        partitioned = rows.select("*", *_partition_columns(options.time_zone(self.spark)))
-        return partitioned.where(_is_log_file() & scope.condition())
+    def _in_scope(self, rows: DataFrame, options: Options, scope: Scope) -> DataFrame:
+        """Derive the partition columns from ``path`` and ``modified_at``, and keep the rows of the scope's files."""
+        return rows.select("*", *_partition_columns(options.time_zone(self.spark))).where(scope.condition())
 
     @staticmethod
     def _parse(lines: DataFrame, options: Options, schema: StructType, line_filter: Column | None) -> DataFrame:
@@ -86,5 +85,6 @@ def _partition_columns(zone: str) -> tuple[Column, ...]:
 
 
 @cache
-def _is_log_file() -> Column:
+def is_log_file() -> Column:
+    """Whether a row's ``path`` is that of a completed log file."""
     return paths.skip_reason(F.col("path")).isNull()

@@ -47,6 +47,9 @@ class LogTable:
     ``keepTornFields``
         Whether a JSON line that was cut off keeps what Spark's parser could make of it, which now and then is
         some of its fields. Filters on data columns then reach the parser. By default all its fields are null.
+    ``refreshable``
+        Whether a read is prepared for any kind of file that ``REFRESH TABLE`` may bring in later, which costs
+        time. Only :meth:`register` does that by default.
 
     All other options go to Spark's reader. Every method that reads takes options for that one read too.
 
@@ -144,9 +147,9 @@ class LogTable:
         partitions = values.select(name.alias("partition"), *PARTITION_COLUMNS)
         return partitions.orderBy(*PARTITION_COLUMNS) if ordered else partitions
 
-    def register(self, scope: Scope = ALL_FILES, **read_options: Any) -> DataFrame:
+    def register(self, scope: Scope = ALL_FILES, refreshable: bool = True, **read_options: Any) -> DataFrame:
         """Make the table a SQL view under its name, with the files and the schema it has now, and return that."""
-        self.load(scope, **read_options).createOrReplaceTempView(quoted(self.name))
+        self.load(scope, refreshable=refreshable, **read_options).createOrReplaceTempView(quoted(self.name))
         return self.spark.table(quoted(self.name))
 
     def output_path(self, output: str | None, purpose: str) -> str:

@@ -6,6 +6,7 @@ whole listing in one process. This walk shuffles the folders between levels, so
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,7 @@ from logmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_ms BIGINT"
+_ROWS_PER_BATCH = 10_000
 
 
 def walk(spark: SparkSession, root: str, wanted_entry: Column) -> DataFrame:
@@ -40,21 +42,22 @@ def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
     """Pass files through and replace each folder by what it holds."""
     system, base = fs.FileSystem.from_uri(root)
     base = base.rstrip("/") + "/"
-    for batch in batches:
-        entries = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                entries.append(entry)
-                continue
-            inside = fs.FileSelector(base + entry["path"], allow_not_found=True, recursive=recursive)
-            entries += (
-                {
+
+    def opened(entry: dict) -> Iterator[dict]:
+        if not entry["is_folder"]:
+            yield entry
+            return
+        inside = fs.FileSelector(base + entry["path"], allow_not_found=True, recursive=recursive)
+        for info in system.get_file_info(inside):
+            if info.type in (fs.FileType.File, fs.FileType.Directory):
+                yield {
                     "path": info.path[len(base) :],
                     "is_folder": not info.is_file,
                     "size_bytes": info.size or 0,
                     "modified_ms": (info.mtime_ns or 0) // 1_000_000,
                 }
-                for info in system.get_file_info(inside)
-                if info.type in (fs.FileType.File, fs.FileType.Directory)
-            )
-        yield pa.RecordBatch.from_pylist(entries, schema=batch.schema)
+
+    for batch in batches:
+        entries = chain.from_iterable(map(opened, batch.to_pylist()))
+        while rows := list(islice(entries, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)

@@ -31,13 +31,13 @@ class FileSystem:
         return self._folder.toString()
 
     @property
-    def bare(self) -> str:
-        """The folder's absolute path without scheme and authority, not escaped."""
-        return self._folder.toUri().getPath()
+    def listed_uri(self) -> str:
+        """The folder as Spark spells it at the start of its files' ``_metadata.file_path``."""
+        return self._new_path(self.qualified).toUri().toString()
 
     @property
     def uri(self) -> str:
-        """The folder as an escaped URI."""
+        """The folder as a fully escaped URI."""
         return self._folder.toUri().toASCIIString()
 
     def exists(self, name: str = ".") -> bool:

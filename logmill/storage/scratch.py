@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from logmill.session import is_local
 from logmill.storage.filesystem import FileSystem, escape_glob
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# The folder that this process has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logmill-"))
     return context.getCheckpointDir()
@@ -26,10 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application exits."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = FileSystem(spark, shared_folder(spark)).make_temporary_folder("logmill")
-    return f"{_application_folders[context]}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = FileSystem(spark, shared).make_temporary_folder("logmill")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

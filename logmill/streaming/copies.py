@@ -1,0 +1,24 @@
+"""Removes the copies from a stream, however many there are of one row."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from logmill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once. Spark's state store remembers all of them for good.
+
+    Unlike a batch, a stream shuffles every copy of a row to the one task that holds its state. So each task first
+    drops the copies that it can see by itself.
+    """
+    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates()
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -21,23 +21,20 @@ from logmill.sources.textlogs import read_head_lines
 from logmill.storage.filesystem import escape_glob
 from logmill.storage.partitioning import APP_BUCKETS, BY_DAY, Partitioning, by_application
 from logmill.storage.tables import StoredTable
+from logmill.streaming.copies import first_sightings
 from logmill.streaming.folding import catch_up, fold_into_table
 
 
 def stream_failed_jobs(spark: SparkSession, location: str, output: str | None = None, **options: Any) -> DataFrame:
     """Append one alert per failed job to ``<output>/alerts``, however late a copy of its log is delivered.
 
-    Spark's state store remembers each alert for good. That is one small row per failure, spread over all
-    partitions by the whole row.
+    The stream's state is one small row per failure, spread over all partitions by the whole row.
     """
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "failed_jobs")
     fields = ["job_id", "completed_ms", "job_result", "job_error"]
     ends = read_events(spark, location, [JOB_END], fields, streaming=True, **options)
-    alerts = (
-        ends.where(F.col("job_result") == JOB_FAILED)
-        .select("app_id", "job_id", "completed_ms", first_line(F.col("job_error")).alias("error_message"))
-        .dropDuplicates()
-    )
+    failures = ends.where(F.col("job_result") == JOB_FAILED).withColumn("error_message", first_line(F.col("job_error")))
+    alerts = first_sightings(failures.select("app_id", "job_id", "completed_ms", "error_message"))
     catch_up(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output)
     return spark.read.schema(alerts.schema).parquet(escape_glob(f"{output}/alerts"))
 

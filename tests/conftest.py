@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("logmill-tests", "local[*]", settings)
+    session = build_session("logmill-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

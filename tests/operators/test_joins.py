@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.operators.joins import fan_out, lookup
+from logmill.operators.joins import fan_out, lookup, probably_among
 from tests.support.results import rows_of, rows_per_task
 from tests.support.settings import NO_BROADCAST, TINY_SHUFFLES
 
@@ -35,6 +35,13 @@ def test_a_hot_key_is_split_although_the_table_was_aggregated_by_that_key(spark,
     assert max(sizes) < 10_000
 
 
+def test_a_bloom_filter_keeps_every_known_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("id", "concat('file', id) AS key")
+    kept = probably_among(rows, rows.where("id < 5000"), "key", 5000).collect()
+    assert {row.id for row in kept} >= set(range(5000))
+    assert len(kept) < 5000 + 0.06 * 45_000
+
+
 def test_fanning_out_gives_all_pairs_of_a_hub_in_many_tasks(spark, configure):
     configure(NO_BROADCAST)
     left = spark.range(300).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("key"), "id")

@@ -18,7 +18,7 @@ ODD_TEXT = [
     "\N{ZERO WIDTH NO-BREAK SPACE}" + json_lines({"Event": "naïve \N{GRINNING FACE}"}) + ' \r\n{"Event":"spans flu',
     'shes","Job ID":7}\r{"Event":"mistyped","Job ID":"8"}\n{"Event":"torn\n' + json_lines({"Job ID": 1}) * 2,
 ]
-ODD_ENTRIES = ["", " ", "TIMED OUT", "a\r\n\ntimed out, timed out\rb\n", "timed\nout", "tımed out", *["x\nTimed out"] * 2]
+ODD_ENTRIES = ["", " ", "TIMED OUT", "a\r\n\ntimed out, timed out\rb\n", "timed\nout", "tımed out", "x\nTimed out"] * 2
 
 
 @pytest.fixture(scope="module", params=["cluster", "odd"])
@@ -107,7 +107,7 @@ def test_a_search_shows_each_hit_between_the_lines_of_its_own_entry(spark, home,
     for path, (_, _, app_id), values in tfiles:
         for lines in map(lines_of, values or []):
             in_context = enumerate(zip([None, *lines], lines, [*lines[1:], None]), start=1)
-            expected += [(app_id, path, at, *three) for at, three in in_context if re.search("(?ai)timed out", three[1])]
+            expected += [(app_id, path, at, *trio) for at, trio in in_context if re.search("(?ai)timed out", trio[1])]
     assert expected and rows_of(JOBS["search_aggregated_logs"](spark, home)) == multiset(expected)
 
 

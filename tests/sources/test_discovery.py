@@ -14,6 +14,7 @@ APP_OF_PATH = {
     "packed.gz": "packed",
     "twice.gz.zstd": "twice.gz",
     "upper.GZ": "upper.GZ",
+    "lz4": "lz4",
     "eventlog_v2_lonely.lz4": "lonely",
     "folder.gz/deep/er/log": "folder.gz",
     "plain/k=v/eventlog_v2_inner/appstatus": "plain",
@@ -62,7 +63,9 @@ def test_partition_columns_follow_the_data_and_are_never_null(table_of):
     assert schema.toDDL() == "value STRING,dt STRING NOT NULL,hour STRING NOT NULL,app_id STRING NOT NULL"
 
 
-@pytest.mark.parametrize("name", ["logs[1]", "a*", "{a,b}", "50% + more", "_logs", ".logs", "x.inprogress"])
+@pytest.mark.parametrize(
+    "name", ["logs[1]", "a*", "{a,b}", "50% + more", "日志\N{GRINNING FACE}", "_logs", ".logs", "x.inprogress"]
+)
 def test_the_name_of_the_folder_itself_means_nothing(spark, tmp_path, name):
     write_folder(tmp_path, {f"{name}/app": "wanted", "logs1/other": "no", "a/other": "no"})
     table = LogTable(spark, logDir=f"{tmp_path}/{name}/", fileFormat="text")

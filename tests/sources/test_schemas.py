@@ -95,7 +95,8 @@ def test_a_read_cannot_turn_the_table_into_another(table_of, change):
 
 def test_a_read_may_repeat_what_defines_the_table(table_of):
     table = table_of(RECORDS, schema="n BIGINT")
-    assert table.load(logdir=table.options.log_dir, fileFormat="JSON", inferSchema=False, schema=" `n` long").count() == 2
+    rows = table.load(logdir=table.options.log_dir, fileFormat="JSON", inferSchema=False, schema=" `n` long")
+    assert rows.count() == 2
 
 
 def test_the_session_changes_the_schema_of_later_loads_only(spark, tmp_path, configure):

@@ -44,10 +44,24 @@ def test_an_archive_never_lands_in_the_logs_or_on_another_archive(spark, tmp_pat
         archive_logs(spark, folder, home, "diaries")
 
 
-def test_a_large_listing_is_not_broadcast_and_raw_lines_are_not_shuffled(spark, tmp_path, configure, monkeypatch):
+@pytest.fixture
+def large_listing(configure, monkeypatch):
     configure(NO_BROADCAST)
     monkeypatch.setattr(snapshots, "BROADCAST_LISTING_BYTES", 0)
     monkeypatch.setattr(snapshots, "BROADCAST_LISTING_FILES", 0)
+
+
+def test_a_bloom_filter_stands_in_for_a_large_listing_and_spares_the_parser(spark, tmp_path, large_listing):
+    tasks = read_events(spark, write_home(tmp_path, EVENTS), [TASK_END], ["task_id"], Scope(dt="2025-01-03"))
+    assert column_of(tasks, "task_id") == [2, 2]
+    nodes = executed_nodes(tasks)
+    broadcasts = [list(node.schema().fieldNames()) for node in nodes if node.nodeName() == "BroadcastExchange"]
+    parsed = [node.metrics().apply("numOutputRows").value() for node in nodes if node.nodeName() == "Generate"]
+    assert (broadcasts, parsed) == ([["_word", "_bits"]], [2])
+
+
+def test_a_huge_listing_is_not_broadcast_and_raw_lines_are_not_shuffled(spark, tmp_path, large_listing, monkeypatch):
+    monkeypatch.setattr(snapshots, "BLOOM_FILTER_KEYS", 0)
     tasks = read_events(spark, write_home(tmp_path, EVENTS), [TASK_END], ["task_id"], Scope(dt="2025-01-03"))
     assert column_of(tasks, "task_id") == [2, 2]
     assert "BroadcastExchange" not in node_names(tasks)
@@ -56,7 +70,8 @@ def test_a_large_listing_is_not_broadcast_and_raw_lines_are_not_shuffled(spark,
 
 
 @pytest.mark.parametrize(
-    ("scope", "pushed"), [(Scope(app_id="early"), "StringStartsWith(path,early)"), (Scope(path="early"), "(path,early)")]
+    ("scope", "pushed"),
+    [(Scope(app_id="early"), "StringStartsWith(path,early)"), (Scope(path="early"), "(path,early)")],
 )
 def test_named_applications_and_files_are_looked_up_in_parquets_statistics(spark, tmp_path, scope, pushed):
     lines = open_logs(spark, write_home(tmp_path, EVENTS), EVENT_LOGS).lines(scope)
@@ -76,7 +91,16 @@ def test_a_long_text_is_dealt_out_and_keeps_its_line_numbers(spark, tmp_path, ti
     home = write_home(tmp_path, container_logs={"app": "\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join(lines)})
     numbered = open_logs(spark, home, CONTAINER_LOGS).lines(numbered=True).select("line_no", "line")
     assert sorted(numbered.collect()) == list(enumerate(lines, start=1))
-    assert max(rows_per_task(numbered)) < len(lines) or spark.sparkContext.defaultParallelism == 1
+    assert max(rows_per_task(numbered)) < len(lines)
+
+
+def test_the_text_of_one_large_compressed_file_is_dealt_out(spark, tmp_path, configure, tiny_runs):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = "".join(f"{number:>1000}\n" for number in range(1, 30_001))
+    files = {"large.gz": compress(spark, "large.gz", text), "small": b"1"}
+    lines = open_logs(spark, write_home(tmp_path, packed_event_logs=files), PACKED_EVENT_LOGS).lines(numbered=True)
+    sizes = rows_per_task(lines.where("line_no = bigint(line)").select("path"))
+    assert sum(sizes) == 30_001 and max(sizes) < 20_000
 
 
 @pytest.mark.parametrize("blank_lines", [0, 20])

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from logmill import run_sql
 from logmill.sources.events import JOB_END
 from tests.support.events import event, task
-from tests.support.files import json_lines, utc, write_file
+from tests.support.files import compress, json_lines, utc, write_file
 from tests.support.results import column_of, files_opened
 
 FAILURE = event(JOB_END, job_id=3, job_result="JobFailed", job_error="out of paper\n\tat Printer.run")
@@ -20,7 +20,8 @@ def table(table_of, configure):
 
 
 @pytest.mark.parametrize(
-    "name", ["SPARK_LOG_FILE", "logs.spark_log_file", "logs.Default.Spark_Log_File", "`logs`.`default`.`spark_log_file`"]
+    "name",
+    ["SPARK_LOG_FILE", "logs.spark_log_file", "logs.Default.Spark_Log_File", "`logs`.`default`.`spark_log_file`"],
 )
 def test_the_table_goes_by_plain_and_qualified_names(table, name):
     assert column_of(run_sql(table, f"SELECT app_id FROM {name};"), "app_id") == ["a", "b,c"]
@@ -59,6 +60,14 @@ def test_each_statement_sees_the_files_that_have_landed_since(table, tmp_path):
     assert run_sql(table, "SELECT * FROM spark_log_file").count() == 3
 
 
+def test_a_refreshed_view_applies_all_rules_to_the_files_that_have_landed_since(spark, table, tmp_path):
+    table.register()
+    for name in ("framed.lz4", "running.inprogress"):
+        write_file(tmp_path / "logs", name, compress(spark, name, "{}"))
+    spark.sql("REFRESH TABLE spark_log_file")
+    assert column_of(spark.table("spark_log_file"), "app_id") == ["a", "b,c", "framed"]
+
+
 @pytest.mark.parametrize(
     ("spec", "partitions"),
     [

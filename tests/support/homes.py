@@ -51,15 +51,21 @@ def snapshot_rows(home, table):
     return pq.read_table(Path(home, table)).to_pylist()
 
 
-def restore_home(spark, home, root):
-    """Lay a home's snapshots out as the live folders that they stand for. A deleted file is listed, but empty."""
+def restore_event_logs(spark, home, folder):
+    """Lay a home's event logs out as a live folder, each compressed as its name says."""
     lines = defaultdict(list)
     for row in sorted(snapshot_rows(home, EVENT_LOGS.snapshot), key=lambda row: row["line_no"]):
         lines[row["path"]].append(row["line"] + "\n")
     for row in snapshot_rows(home, EVENT_LOGS.listing):
         text = "".join(lines[row["path"]])
         content = compress(spark, row["path"], text) if text else b""
-        write_file(Path(root, EVENT_LOGS.folder), row["path"], content, row["modified_at"])
+        write_file(folder, row["path"], content, row["modified_at"])
+    return str(folder)
+
+
+def restore_home(spark, home, root):
+    """Lay a home's snapshots out as the live folders that they stand for. A deleted file is listed, but empty."""
+    restore_event_logs(spark, home, Path(root, EVENT_LOGS.folder))
     for kind in LOG_KINDS:
         for row in [] if kind is EVENT_LOGS else snapshot_rows(home, kind.snapshot):
             write_file(Path(root, kind.folder), row["path"], row["content"] or b"", row["modified_at"])

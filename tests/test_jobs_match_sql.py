@@ -28,6 +28,9 @@ READ_LIVE_FOLDERS = [
     "stream_error_bursts",
 ]
 
+# Spark's operators for all pairs of rows, and for Python called row by row.
+DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 _outcomes = {}
 
 
@@ -63,7 +66,13 @@ def pacific(spark):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_cluster_logs(spark, small_home, check):
-    check(lambda name: assert_matches_sql(JOBS[name](spark, small_home), small_home, STATEMENTS[name]))
+    def is_right_and_well_planned(name):
+        result = JOBS[name](spark, small_home)
+        assert_matches_sql(result, small_home, STATEMENTS[name])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [operator for operator in DO_NOT_SCALE if operator in plan] == []
+
+    check(is_right_and_well_planned)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
