@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
@@ -9,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.catalog import JOBS
-from logmill.session import build_session
+from logmill.session import build_session, session_with, settings_under
 from logmill.sources.archive import archive_logs
+from logmill.sources.home import OPTIONS_PREFIX
 from logmill.sources.options import DEFAULT_TABLE_NAME
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.sql import run_sql
@@ -32,6 +34,13 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form name=value")
+    return name, value
+
+
 # How a job's parameter becomes a flag, by its type. Parameters of other types keep their defaults.
 _FLAG_TYPES = {
     str: {},
@@ -49,27 +58,24 @@ def sql(
     spark: SparkSession,
     location: str,
     statements: Sequence[str] = (f"SELECT * FROM {DEFAULT_TABLE_NAME}",),
-    options: Sequence[str] = (),
     catalog: str = "logs",
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """Run SQL statements over a log folder, one after another, and give the result of the last.
-
-    The folder's table is set up by options of the form name=value.
-    """
-    if unnamed := [option for option in options if "=" not in option]:
-        raise ValueError(f"Options have the form name=value, unlike: {', '.join(unnamed)}")
-    table = LogTable(spark, dict(option.split("=", 1) for option in options), catalog=catalog, logDir=location)
+    """Run SQL statements over a log folder, one after another, and give the result of the last."""
+    table = LogTable(spark, settings_under(spark, OPTIONS_PREFIX), catalog=catalog, logDir=location)
     return [run_sql(table, statement, scope) for statement in statements][-1]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments describe."""
     chosen = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logmill").setLevel(logging.INFO)
     job, rows, save = chosen.pop("job"), chosen.pop("show"), chosen.pop("save")
+    options = {OPTIONS_PREFIX + name: value for name, value in chosen.pop("options")}
     if "scope" in inspect.signature(job).parameters:
         chosen["scope"] = Scope(**{name: chosen.pop(name) for name in _SCOPE_FLAGS})
-    result = job(build_session(f"logmill {job.__name__}"), **chosen)
+    result = job(session_with(build_session(f"logmill {job.__name__}"), options), **chosen)
     if save:
         result.write.parquet(save)
     else:
@@ -93,6 +99,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
     command.add_argument("location", help="a log folder, or a log home that holds several")
     add_flag("show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: %(default)s)")
     add_flag("save", metavar="FOLDER", help="write the whole result as Parquet to this new folder instead")
+    add_flag("options", type=_option, nargs="+", default=(), metavar="NAME=VALUE", help="options for reading the logs")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "scope":
             for flag, settings in _SCOPE_FLAGS.items():

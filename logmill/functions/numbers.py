@@ -11,6 +11,11 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
+def whole_number(text: Column) -> Column:
+    """The text as a number if it is nothing but one. A cast would also accept spaces and control characters."""
+    return F.regexp_extract(text, r"^-?[0-9]+\z", 0).try_cast("bigint")
+
+
 def percentile_of_sorted(numbers: Column, fraction: float) -> Column:
     """The linearly interpolated percentile of an ascending array, or null if that is empty."""
     position = (F.size(numbers) - 1) * fraction

@@ -44,13 +44,13 @@ def exact_percentile(
     """
     values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
     groups = values.groupBy(*keys).agg(F.count("*").alias("count"), F.max("_value").alias("maximum"))
+    is_large = F.col("count") > small_group_rows
+    groups = materialize(groups.where(is_large) if choose is None else choose(groups))
     if choose is not None:
-        groups = materialize(choose(groups))
         values = lookup(values, groups, keys, "left_semi")
-    large = groups.where(F.col("count") > small_group_rows).drop("maximum")
+    large = groups.where(is_large).drop("maximum")
     if large.isEmpty():
         return _by_sorting(values, keys, fraction)
-    large = materialize(large)
     of_small_groups = _by_sorting(lookup(values, large, keys, "left_anti"), keys, fraction)
     return of_small_groups.unionByName(_by_bands(lookup(values, large, keys), keys, fraction))
 

@@ -6,6 +6,7 @@ Tasks are always summed up before they are joined to anything, so no join carrie
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import whole_number
 from logmill.functions.times import MINUTE_MS, utc_date
 from logmill.operators.joins import lookup
 from logmill.operators.ordered import sweep
@@ -56,9 +57,7 @@ def sql_execution_costs(spark: SparkSession, location: str, scope: Scope = ALL_F
         .drop("started")
     )
     starts = only(events, JOB_START).dropna(subset="job_id")
-    jobs = starts.groupBy("app_id", "job_id").agg(
-        F.min(F.col("job_execution_id").try_cast("bigint")).alias("execution_id")
-    )
+    jobs = starts.groupBy("app_id", "job_id").agg(F.min(whole_number(F.col("job_execution_id"))).alias("execution_id"))
     listed_stages = starts.select("app_id", F.explode("job_stage_ids").alias("stage_id"), "job_id")
     tasks = distinct_tasks(events, task_fields).select("app_id", *task_fields, F.lit(1).alias("tasks"))
 

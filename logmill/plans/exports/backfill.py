@@ -1,5 +1,6 @@
 """The six standard reports for every day, stored as one table per report and partitioned by day."""
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -18,6 +19,8 @@ from logmill.storage.tables import StoredTable
 
 ROW_COUNTS_TABLE = "row_counts"
 
+_log = logging.getLogger(__name__)
+
 
 def backfill_daily_reports(
     spark: SparkSession,
@@ -39,6 +42,7 @@ def backfill_daily_reports(
     fingerprint = F.bit_xor(F.xxhash64("path", "modified_at", "size_bytes"))
     fingerprints = dict(logs.files().groupBy("dt").agg(fingerprint).collect())
     due = sorted(dt for dt, files in fingerprints.items() if dt in rerun_days or row_counts.progress.get(dt) != files)
+    _log.info("%d of %d days need their reports", len(due), len(fingerprints))
     for start in range(0, len(due), days_per_step):
         days = due[start : start + days_per_step]
         row_counts.replace(_store_reports(spark, location, output, days), days, {dt: fingerprints[dt] for dt in days})

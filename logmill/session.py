@@ -56,6 +56,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose keys start with the prefix, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """The bytes of a session setting that may carry a unit, such as ``128m``."""
     amount, unit = re.fullmatch(r"\s*(\d+)([kmgtp]?)b?\s*", spark.conf.get(key).lower()).groups()

@@ -22,10 +22,10 @@ from logmill.sources.scan import BINARY_FILES, TEXT_FILES, FileSource, may_open
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.store import LogStore, is_log_file
 from logmill.sources.walk import walk
-from logmill.storage.filesystem import FileSystem, escape_glob
+from logmill.storage.filesystem import escape_glob
 from logmill.storage.scratch import materialize
 
-# The text of this many stored bytes is certain to fit into one row.
+# The text of this many stored bytes fits into one row, even if it expands a hundredfold.
 PIECE_BYTES = 4 * 1024 * 1024
 
 # Spark writes event logs with these suffixes in a framing that Hadoop's codecs of the same name misread.
@@ -131,9 +131,6 @@ class LogFolder(LogStore):
         rows = self._in_scope(source.scan(self.spark, options, scope.entry_glob(), self.streaming), options, scope)
         return rows.where(is_log_file()) if may_open(rows, ~is_log_file(), options) else rows
 
-    def _root(self, options: Options) -> FileSystem:
-        return FileSystem(self.spark, self.location, options.hadoop_options)
-
     def _direct_root(self, options: Options) -> str | None:
         return arrow_uri(self._root(options).uri, options)
 

@@ -3,6 +3,9 @@
 Every job takes a *location*. That is either the one log folder that the job reads, or a *log home*: a folder
 that holds each kind of log under its usual name, as a live folder (``container_logs/``) or as a snapshot
 (``container_logs.parquet``).
+
+The session settings ``spark.logmill.<option>`` give options to all logs that jobs read, and
+``spark.logmill.<kind>.<option>`` to those of one kind, such as ``event_logs``.
 """
 
 from collections.abc import Mapping
@@ -11,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from logmill.session import settings_under
 from logmill.sources.folder import LogFolder
 from logmill.sources.options import Options
 from logmill.sources.snapshots import FileSnapshot, LineSnapshot
@@ -18,6 +22,8 @@ from logmill.sources.store import LogStore
 from logmill.sources.table import LogTable
 from logmill.storage.filesystem import FileSystem
 
+OPTIONS_PREFIX = "spark.logmill."
+
 
 @dataclass(frozen=True)
 class LogKind:
@@ -74,11 +80,22 @@ def open_logs(
     catalog: str | None = None,
     **options: Any,
 ) -> LogTable:
-    """The table of one kind of log at a location, with the kind's usual options overridden by the given."""
-    merged = Options(_JOB_OPTIONS, kind.options, options, {"logDir": location})
+    """The table of one kind of log at a location, with its usual options, then the session's, then the given."""
+    merged = Options(_JOB_OPTIONS, kind.options, _session_options(spark, kind), options, {"logDir": location})
     return LogTable(spark, merged, store=_find_store(spark, merged, kind, streaming), catalog=catalog)
 
 
+def _session_options(spark: SparkSession, kind: LogKind) -> Options:
+    for_all, for_kind = {}, {other.folder: {} for other in LOG_KINDS}
+    for name, value in settings_under(spark, OPTIONS_PREFIX).items():
+        folder, _, option = name.partition(".")
+        if folder in for_kind:
+            for_kind[folder][option] = value
+        else:
+            for_all[name] = value
+    return Options(for_all, for_kind[kind.folder])
+
+
 def _find_store(spark: SparkSession, options: Options, kind: LogKind, streaming: bool) -> LogStore:
     location = options.log_dir
     home = FileSystem(spark, location, options.hadoop_options)

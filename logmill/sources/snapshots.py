@@ -1,11 +1,13 @@
 """Log folders that are archived as Parquet tables, which spares a file system millions of small files.
 
-A snapshot answers the same reads as the folder that it was taken from.
+A snapshot answers the same reads as the folder that it was taken from. Logs compress so well that a small snapshot
+can hold minutes of parsing in one row group. Such a snapshot is dealt out to more tasks first; one that is large
+enough to fill the cluster by itself never is.
 """
 
 import os.path
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -27,10 +29,12 @@ from logmill.storage.filesystem import FileSystem, escape_glob
 BROADCAST_LISTING_BYTES = 4 * 1024 * 1024
 BROADCAST_LISTING_FILES = 250_000
 
-# A snapshot that cannot fill the cluster is dealt out to one task per so many stored bytes, long texts in runs.
+# A small snapshot is dealt out to one task per so many stored bytes, long texts in runs of lines.
 BYTES_PER_TASK = 512 * 1024
 LONG_TEXT_BYTES = 1024 * 1024
 LINES_PER_RUN = 2048
+# Shuffling single lines costs more than shuffling texts. It pays only if so many times more tasks then share the work.
+_LEAST_GAIN = 4
 
 # Parquet tests each alternative of a filter on its own, so long lists of applications are not pushed down.
 _PUSHED_STEMS = 200
@@ -45,15 +49,18 @@ class _Snapshot(LogStore):
         pattern = os.path.join(escape_glob(folder), f"{{{escape_glob(name)}}}" if self.streaming else escape_glob(name))
         strict = Options(options, {"ignoreCorruptFiles": False, "ignoreMissingFiles": False})
         rows = strict.reader(self.spark, self.streaming).schema(schema).parquet(pattern)
-        rows = rows.where(scope.includes_path(F.col("path")))
+        if scope.path is not None:
+            return rows.where(scope.includes_path(F.col("path")))
         stems = scope.entry_stems()
         if not stems or len(stems) > _PUSHED_STEMS:
             return rows
         return rows.where(reduce(or_, (F.col("path").startswith(stem) for stem in stems)))
 
-    @staticmethod
-    def _in_one_block(files: DataFrame) -> DataFrame:
-        return files.withColumns({"block_start": F.lit(0).cast("bigint"), "block_length": F.col("size_bytes")})
+    def _tasks_to_share_among(self, options: Options) -> int:
+        """How many tasks the snapshot is worth if it is a small one, and otherwise 0."""
+        stored_bytes, cores = self._root(options).size(), self.spark.sparkContext.defaultParallelism
+        fills_the_cluster = stored_bytes >= cores * size_setting(self.spark, SPLIT_SIZE)
+        return 0 if fills_the_cluster else min(cores, stored_bytes // BYTES_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -70,37 +77,45 @@ class FileSnapshot(_Snapshot):
         return self._rows(options, scope).drop("content")
 
     def contents(self, options: Options, scope: Scope) -> DataFrame:
-        files = self._in_one_block(self._in_scope(self._rows(options, scope).where(is_log_file()), options, scope))
-        if options.is_on("ignoreMissingFiles"):
-            return files.where(F.col("content").isNotNull())
-        complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
-        return files.withColumn("content", F.coalesce("content", F.raise_error(complaint)))
+        files, tasks = self._present_files(options, scope), self._tasks_to_share_among(options)
+        return files.repartition(tasks, "path") if tasks > 1 else files
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "csv" and options.reads_whole_files:
             raise ValueError("A snapshot cannot be read as multi-line CSV")
-        files, content, tasks = self.contents(options, scope), F.col("content"), self._tasks_to_share_among(options)
         if self.binary:
-            return _decode_among(tasks, files, options) if tasks > 1 else stream_files(files, options)
+            return self._decoded_lines(options, scope)
         if options.reads_whole_files:
-            return explode_lines(files, F.array_remove(F.array(content), ""), F.lit(0), options).drop("content")
+            return self._whole_texts(options, scope)
+        return self._split_texts(options, scope)
 
-        texts = files.withColumn("content", without_byte_order_mark(content))
+    def _decoded_lines(self, options: Options, scope: Scope) -> DataFrame:
+        files, tasks = self._present_files(options, scope), self._tasks_to_share_among(options)
+        if tasks <= 1:
+            return stream_files(files, options)
+        short = decode_files(files.where(~_is_long()).repartition(tasks, "path"), options)
+        return short.unionByName(stream_files(files.where(_is_long()), options, share_out=True))
+
+    def _whole_texts(self, options: Options, scope: Scope) -> DataFrame:
+        is_parsed = options.file_format == "json"
+        files = self.contents(options, scope) if is_parsed else self._present_files(options, scope)
+        return explode_lines(files, F.array_remove(F.array("content"), ""), F.lit(0), options).drop("content")
+
+    def _split_texts(self, options: Options, scope: Scope) -> DataFrame:
+        content, tasks = F.col("content"), self._tasks_to_share_among(options)
+        texts = self._present_files(options, scope).withColumn("content", without_byte_order_mark(content))
         lines = split_lines(content, options.get("lineSep"))
         if tasks <= 1:
             return explode_lines(texts, lines, F.lit(0), options).drop("content")
         runs = _in_runs(texts, options).repartition(tasks, "path", "run")
         return explode_lines(runs, lines, F.col("run") * LINES_PER_RUN, options).drop("run", "content")
 
-    def _tasks_to_share_among(self, options: Options) -> int:
-        """Tens of thousands of files fit into one row group, which one task would parse all alone.
-
-        A snapshot with a split for every core is not shuffled.
-        """
-        stored_bytes = FileSystem(self.spark, self.location, options.hadoop_options).size()
-        cores = self.spark.sparkContext.defaultParallelism
-        fills_the_cluster = stored_bytes >= cores * size_setting(self.spark, SPLIT_SIZE)
-        return 0 if fills_the_cluster else min(cores, stored_bytes // BYTES_PER_TASK)
+    def _present_files(self, options: Options, scope: Scope) -> DataFrame:
+        files = _in_one_block(self._in_scope(self._rows(options, scope).where(is_log_file()), options, scope))
+        if options.is_on("ignoreMissingFiles"):
+            return files.where(F.col("content").isNotNull())
+        complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
+        return files.withColumn("content", F.coalesce("content", F.raise_error(complaint)))
 
     def _rows(self, options: Options, scope: Scope) -> DataFrame:
         schema = f"path STRING, modified_at TIMESTAMP, content {'BINARY' if self.binary else 'STRING'}"
@@ -108,21 +123,6 @@ class FileSnapshot(_Snapshot):
         return rows.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint"))
 
 
-def _decode_among(tasks: int, files: DataFrame, options: Options) -> DataFrame:
-    is_long = F.col("size_bytes") > LONG_TEXT_BYTES
-    short = decode_files(files.where(~is_long).repartition(tasks, "path"), options)
-    return short.unionByName(stream_files(files.where(is_long), options, share_out=True))
-
-
-def _in_runs(texts: DataFrame, options: Options) -> DataFrame:
-    """Cut each long ``content`` into numbered runs of lines, of which the first holds the header, if any."""
-    content = F.col("content")
-    text = from_first_csv_row(content, options) if options.has_header else content
-    cut = F.when(F.col("size_bytes") > LONG_TEXT_BYTES, runs_of_lines(text, LINES_PER_RUN, options.get("lineSep")))
-    runs = F.posexplode(cut.otherwise(F.array(content))).alias("run", "content")
-    return texts.select(*texts.drop("content").columns, runs)
-
-
 @dataclass(frozen=True)
 class LineSnapshot(_Snapshot):
     """A table with one row per decompressed line, for folders whose files are too large for one row.
@@ -144,7 +144,10 @@ class LineSnapshot(_Snapshot):
         return self._joined(options, scope, lambda lines: lines)
 
     def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
-        return self._joined(options, scope, lambda lines: self._parse(lines, options, schema, line_filter))
+        def parse(lines: DataFrame) -> DataFrame:
+            return self._parse(self._dealt_out(lines, options), options, schema, line_filter)
+
+        return self._joined(options, scope, parse)
 
     def _joined(self, options: Options, scope: Scope, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Parsed lines with the columns of their files.
@@ -156,8 +159,7 @@ class LineSnapshot(_Snapshot):
         if options.file_format not in ("json", "text") or options.reads_whole_files or "lineSep" in options:
             raise ValueError("A snapshot of lines can only be read line by line, as json or text")
         lines = self._table(self.location, "path STRING, line_no BIGINT, line STRING", options, scope)
-        at_rest = LineSnapshot(self.spark, self.location, self.listing_location)
-        files = self._in_one_block(at_rest.files(options, scope))
+        files = _in_one_block(replace(self, streaming=False).files(options, scope))
         listing_bytes = FileSystem(self.spark, self.listing_location, options.hadoop_options).size()
         if listing_bytes <= BROADCAST_LISTING_BYTES or (file_count := files.count()) <= BROADCAST_LISTING_FILES:
             # From a plain equality, Spark would infer the listing's filters for the lines and test each again.
@@ -166,3 +168,24 @@ class LineSnapshot(_Snapshot):
         if not scope.is_everything and file_count <= BLOOM_FILTER_KEYS:
             lines = probably_among(lines, files, "path", file_count)
         return lookup(parse(lines), files, ["path"])
+
+    def _dealt_out(self, lines: DataFrame, options: Options) -> DataFrame:
+        tasks = self._tasks_to_share_among(options)
+        few = tasks // _LEAST_GAIN
+        return lines.repartition(tasks) if few and self._root(options).row_groups(up_to=few + 1) <= few else lines
+
+
+def _in_one_block(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0L AS block_start", "size_bytes AS block_length")
+
+
+def _is_long() -> Column:
+    return F.col("size_bytes") > LONG_TEXT_BYTES
+
+
+def _in_runs(texts: DataFrame, options: Options) -> DataFrame:
+    """Cut each long ``content`` into numbered runs of lines, of which the first holds the header, if any."""
+    content = F.col("content")
+    text = from_first_csv_row(content, options) if options.has_header else content
+    cut = F.when(_is_long(), runs_of_lines(text, LINES_PER_RUN, options.get("lineSep"))).otherwise(F.array(content))
+    return texts.select(*texts.drop("content").columns, F.posexplode(cut).alias("run", "content"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logmill.functions.paths import skip_reason
+from logmill.session import settings_under
 from logmill.sources.decoding import damage
 from logmill.sources.folder import LogFolder
 from logmill.sources.options import DEFAULT_TABLE_NAME, STRUCTURED_FORMATS, Options
@@ -76,7 +77,7 @@ class LogTable:
     @classmethod
     def from_session(cls, spark: SparkSession, catalog: str) -> LogTable:
         """The table whose options are the session settings ``spark.sql.catalog.<catalog>.<option>``."""
-        return cls(spark, _catalog_settings(spark, catalog), catalog=catalog)
+        return cls(spark, settings_under(spark, _settings_prefix(catalog)), catalog=catalog)
 
     @contextmanager
     def session_schema(self, schema: str) -> Iterator[None]:
@@ -165,7 +166,7 @@ class LogTable:
         """The options with the schema that the session has set since the table was defined, if any."""
         if self.catalog is None:
             return self.options
-        changed = _catalog_settings(self.spark, self.catalog).items() - set(self.options.items())
+        changed = settings_under(self.spark, _settings_prefix(self.catalog)).items() - set(self.options.items())
         schemas = {value for name, value in changed if name.lower() == "schema"}
         if len(schemas) > 1:
             raise ValueError(f"Conflicting run-time schemas for catalog '{self.catalog}': {sorted(schemas)}")
@@ -191,8 +192,3 @@ def _checked(schema: StructType) -> StructType:
 
 def _settings_prefix(catalog: str) -> str:
     return f"spark.sql.catalog.{catalog}."
-
-
-def _catalog_settings(spark: SparkSession, catalog: str) -> dict[str, str]:
-    prefix = _settings_prefix(catalog)
-    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+
 
 def escape_glob(name: str) -> str:
     """Make Spark's readers take a path literally, although they expand patterns."""
@@ -21,7 +23,8 @@ class FileSystem:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         for key, value in (hadoop_options or {}).items():
             settings.set(key, value)
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._settings = spark._jvm, settings
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(folder).getFileSystem(settings)
         self._folder = self._fs.makeQualified(self._new_path(folder))
 
@@ -48,6 +51,16 @@ class FileSystem:
         """The stored bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
+    def row_groups(self, up_to: int) -> int:
+        """Count the row groups of a Parquet file, or of a folder of them, and stop at the given number."""
+        files, count = self._fs.listFiles(self._folder, True), 0
+        while count < up_to and files.hasNext():
+            file = files.next().getPath()
+            if file.getName().endswith(".parquet"):
+                footer = getattr(self._jvm, _PARQUET_READER).readFooter(self._settings, file)
+                count += footer.getBlocks().size()
+        return min(count, up_to)
+
     def children(self, name: str) -> list[str]:
         """The names directly inside a folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(name))]

@@ -14,6 +14,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
@@ -26,6 +27,8 @@ from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.partitioning import BY_DAY, Partitioning
 from logmill.storage.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A partitioned Parquet table. Only writers need to name the partitioning, and all must name the same."""
@@ -99,6 +102,8 @@ class StoredTable:
         }
         self._files.publish_text(_manifest_name(self._version + 1), json.dumps(manifest))
         self._version, self._manifest = self._version + 1, manifest
+        written = len(manifest["partitions"]) - len(kept)
+        _log.info("Committed version %d of %s: %d partitions written", self._version, self._files.qualified, written)
 
     def merge(
         self,

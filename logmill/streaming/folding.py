@@ -5,6 +5,7 @@ table is the state instead: each micro-batch is reduced and merged into the part
 executors hold nothing from one batch to the next.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from logmill.storage.partitioning import Partitioning
 from logmill.storage.tables import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 def catch_up(writer: DataStreamWriter, output: str) -> None:
     """Process all that has arrived since the stream under ``output`` last ran, then stop."""
@@ -32,6 +35,8 @@ def fold_into_table(
         table = StoredTable(batch.sparkSession, path, partitioning)
         if batch_id > table.progress.get("batch_id", -1):
             table.merge(batch, combine, {"batch_id": batch_id})
+        else:
+            _log.info("Skipping batch %d, which %s already holds", batch_id, path)
 
     catch_up(changes.writeStream.foreachBatch(merge), output)
     table = StoredTable(spark, path, partitioning)

@@ -103,6 +103,14 @@ def test_the_text_of_one_large_compressed_file_is_dealt_out(spark, tmp_path, con
     assert sum(sizes) == 30_001 and max(sizes) < 20_000
 
 
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (3, False)])
+def test_lines_are_dealt_out_only_if_they_lie_in_very_few_row_groups(spark, tmp_path, tiny_runs, row_groups, shuffled):
+    for part in range(row_groups):
+        write_home(tmp_path, {f"app{part}": [task(1)] * 20})
+    tasks = read_events(spark, str(tmp_path), [TASK_END], ["task_id"])
+    assert (tasks.count(), "Exchange" in node_names(tasks)) == (20 * row_groups, shuffled)
+
+
 @pytest.mark.parametrize("blank_lines", [0, 20])
 def test_a_long_csv_loses_its_header_and_nothing_else(spark, tmp_path, tiny_runs, blank_lines):
     content = "\n".join([*[" "] * blank_lines, "sampled_ms,executor_id", *(f"{number},1" for number in range(100))])

@@ -132,7 +132,7 @@ def _any_event(rng, tasks):
         event(kinds.SQL_START, execution_id=execution, description=maybe("b", "a", "")),
         event(kinds.SQL_END, execution_id=number(0, 1, 9), execution_ms=moment),
         event(kinds.JOB_START, job_id=job, submitted_ms=moment, job_stage_ids=maybe(some(4))),
-        event(kinds.JOB_START, job_id=job, job_execution_id=maybe("0", "1", "2", "10", "1.5", "none")),
+        event(kinds.JOB_START, job_id=job, job_execution_id=maybe("0", "1", "2", "10", "1.5", "none", "0\t")),
         event(
             kinds.JOB_END,
             job_id=job,

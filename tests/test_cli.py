@@ -20,8 +20,13 @@ def test_a_job_takes_its_parameters_and_its_scope_from_flags(spark, folder, tmp_
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [("old", 1, "lost")]
 
 
-def test_sql_statements_run_in_turn_and_the_last_is_shown(folder, configure, capsys):
-    configure({"spark.sql.catalog.logs.schema": ""})
+def test_options_reach_any_job_and_those_for_its_kind_of_log_win(spark, folder, tmp_path):
+    zones = ["event_logs.partitionTimeZone=-01:00", "partitionTimeZone=UTC", "metric_logs.partitionTimeZone=nowhere"]
+    main(["job_durations", folder, "--dt", "2024-12-31", "--save", str(tmp_path / "out"), "--options", *zones])
+    assert {row.app_id for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"old"}
+
+
+def test_sql_statements_run_in_turn_and_the_last_is_shown(folder, capsys):
     statements = ["SET spark.sql.catalog.logs.schema=`Job ID` INT", "SELECT sum(`Job ID`) * 111 FROM logs.history"]
     main(["sql", folder, "--options", "tableName=history", "--statements", *statements])
     assert "666" in capsys.readouterr().out
