@@ -75,7 +75,11 @@ def sql_execution_costs(spark: SparkSession, location: str, scope: Scope = ALL_F
 
 
 def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Compare each executor's busy time with the core time it held until it, or else its application, ended."""
+    """Compare each executor's busy time with the core time it held until it, or else its application, ended.
+
+    A low ``utilization`` means that cores were reserved but not used. It is null while the executor's end is
+    unknown, and it can exceed 1 where clocks disagree or several attempts of an application share executor ids.
+    """
     task_fields = ["executor_id", "finish_ms"]
     fields = ["timestamp_ms", "executor", "executor_host", "executor_cores", "task_id", "launch_ms", *task_fields]
     kinds = [EXECUTOR_ADDED, EXECUTOR_REMOVED, APPLICATION_END, TASK_END]
@@ -143,7 +147,11 @@ def application_idle_time(spark: SparkSession, location: str, scope: Scope = ALL
 
 
 def daily_usage_by_user(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Charge executor time and input bytes to users and queues, by the UTC day on which each task finished."""
+    """Charge executor time and input bytes to users and queues, by the UTC day on which each task finished.
+
+    Every task is charged once, also a failed one. Tasks whose day, user or queue is unknown are charged to null, so
+    the rows add up to the whole cluster.
+    """
     task_fields = ["finish_ms", "run_ms", "cpu_ns", "input_bytes"]
     fields = ["user_name", "spark_properties", "task_id", "launch_ms", *task_fields]
     events = read_events(spark, location, [APPLICATION_START, ENVIRONMENT_UPDATE, TASK_END], fields, scope)

@@ -38,7 +38,11 @@ def named_runs(events: DataFrame) -> DataFrame:
 def run_time_regressions(
     spark: SparkSession, location: str, recent_runs: int = 5, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Compare each finished run's duration with the median of the runs of the same name just before it."""
+    """Compare each finished run's duration with the median of the runs of the same name just before it.
+
+    ``baseline_ms`` is the median of up to ``recent_runs`` earlier runs, and a ``slowdown`` of 2 means twice as long
+    as that. The first run of a name has neither.
+    """
     events = read_events(spark, location, [APPLICATION_START, APPLICATION_END], RUN_FIELDS, scope)
     runs = _with_earlier(named_runs(events).where(F.col("duration_ms") >= 0), recent_runs, "duration_ms")
     baseline = percentile_of_sorted(F.sort_array("earlier"), 0.5)
@@ -79,7 +83,11 @@ def property_changes_between_runs(spark: SparkSession, location: str, scope: Sco
 
 
 def spark_property_usage(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Show the values of each Spark property, with their share of the applications that set it at all."""
+    """Show the values of each Spark property, with their share of the applications that set it at all.
+
+    Values are compared as text, which also reveals different spellings such as ``8g`` and ``8G``. An application
+    that changed a property while it ran counts under each value.
+    """
     events = read_events(spark, location, [ENVIRONMENT_UPDATE], ["spark_properties"], scope)
     entries = _property_values(events).distinct()
     per_value = entries.groupBy("property", "value").agg(F.count("*").alias("apps"))

@@ -59,7 +59,11 @@ def application_summary(spark: SparkSession, location: str, scope: Scope = ALL_F
 
 
 def job_durations(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Pair each job's start and end, across files, to give its duration and its outcome."""
+    """Pair each job's start and end, across files, to give its duration and its outcome.
+
+    ``status`` is ``failed`` if any of the job's ends says so, then ``succeeded``, and otherwise ``unfinished``. A
+    job whose start or end was lost keeps its row, with a null duration.
+    """
     fields = ["job_id", "submitted_ms", "completed_ms", "job_result"]
     events = read_events(spark, location, [JOB_START, JOB_END], fields, scope).dropna(subset="job_id")
     submitted, completed = F.min(field_of(JOB_START, "submitted_ms")), F.max(field_of(JOB_END, "completed_ms"))
@@ -77,7 +81,11 @@ def job_durations(spark: SparkSession, location: str, scope: Scope = ALL_FILES)
 
 
 def job_failure_causes(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Group failed jobs by the shape of their error's first line, to show which causes hurt most."""
+    """Group failed jobs by the shape of their error's first line, to show which causes hurt most.
+
+    Numbers in that line become ``#``, so that errors which differ only in ids fall together. Each ``cause`` comes
+    with the different jobs and applications that it hit, and when it first and last did.
+    """
     ends = read_events(spark, location, [JOB_END], ["job_id", "job_result", "job_error", "completed_ms"], scope)
     failures = ends.where(_job_ended_as(JOB_FAILED)).dropna(subset="job_id")
     cause = mask_digits(F.substring_index(first_line(F.col("job_error")), "\r", 1))

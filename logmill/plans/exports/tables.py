@@ -29,7 +29,10 @@ TASK_COLUMNS = (
 
 
 def quarantine_malformed_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Store the event-log lines that are no whole JSON object, which every report passes over in silence."""
+    """Store the event-log lines that are no whole JSON object, which every report passes over in silence.
+
+    Lines are kept in full, with their file and partition. Each run replaces the whole table.
+    """
     logs, line = open_logs(spark, location, EVENT_LOGS), F.col("line")
     table = StoredTable(spark, logs.output_path(output, "quarantine"))
     malformed = logs.lines().where(has_content(line) & F.json_object_keys(line).isNull())
@@ -40,7 +43,10 @@ def quarantine_malformed_lines(spark: SparkSession, location: str, output: str |
 def export_task_table(
     spark: SparkSession, location: str, output: str | None = None, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Store each task once, typed and under the day of its earliest copy, so that analyses need not parse JSON."""
+    """Store each task once, typed and under the day of its earliest copy, so that analyses need not parse JSON.
+
+    The table is partitioned by ``dt``, and each run replaces all of it.
+    """
     table = StoredTable(spark, open_logs(spark, location, EVENT_LOGS).output_path(output, "tasks"))
     events = read_events(spark, location, [TASK_END], ["task_id", "launch_ms", *TASK_COLUMNS], scope)
     tasks = distinct_tasks(events, ["dt", *TASK_COLUMNS])
@@ -55,7 +61,12 @@ def refresh_app_totals(
     first_load_until: datetime = datetime(2022, 11, 6, 10, tzinfo=UTC),
     buckets: int = APP_BUCKETS,
 ) -> DataFrame:
-    """Keep task totals per application current: load the history once, then merge in only the newer files."""
+    """Keep task totals per application current: load the history once, then merge in only the newer files.
+
+    The first run reads the files modified before ``first_load_until``; a second one follows at once, and one more
+    with each later call that finds newer files. ``first_run`` and ``last_run`` number the runs that brought an
+    application tasks. Repeated events count again.
+    """
     path = open_logs(spark, location, EVENT_LOGS).output_path(output, "app_totals")
     table = StoredTable(spark, path, by_application(buckets))
     merge_new_files(spark, location, table, first_load_until)

@@ -14,12 +14,19 @@ _SEGMENTS_PER_BLOCK = 65_536
 
 
 def list_log_files(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """List the completed log files, at any depth, with their partition, size and modification time."""
+    """List the completed log files, at any depth, with their partition, size and modification time.
+
+    These are exactly the files that the other jobs read, and the empty ones. A ``path`` is relative to the folder.
+    """
     return open_logs(spark, location, EVENT_LOGS).files(scope)
 
 
 def skipped_files_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Show the files that no job reads, and why: ``hidden``, ``in_progress`` or ``not_a_segment``."""
+    """Show the files that no job reads, and why: ``hidden``, ``in_progress`` or ``not_a_segment``.
+
+    It is the first place to look when an application is missing from a report. A file with several reasons shows
+    the first of these three.
+    """
     return open_logs(spark, location, EVENT_LOGS).skipped_files()
 
 

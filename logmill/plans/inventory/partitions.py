@@ -19,14 +19,22 @@ SPECS = {
 
 
 def show_partitions(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """List the partitions in order, from file metadata alone."""
+    """List the partitions in order, from file metadata alone.
+
+    An application has a partition for every hour in which one of its files was last modified, even if that file is
+    empty.
+    """
     return open_logs(spark, location, EVENT_LOGS).partitions(scope)
 
 
 def show_partitions_matching(
     spark: SparkSession, location: str, specs: Mapping[str, Mapping[str, str | None]] = SPECS
 ) -> DataFrame:
-    """List the partitions that match each named partial specification, such as one hour of every day."""
+    """List the partitions that match each named partial specification, such as one hour of every day.
+
+    A specification gives exact values for some of ``dt``, ``hour`` and ``app_id``. A partition that matches several
+    appears once under each ``spec``.
+    """
     logs = open_logs(spark, location, EVENT_LOGS)
     matches = {name: logs.partitions(Scope.of_spec(spec), ordered=False) for name, spec in specs.items()}
     return labelled_union("spec", matches)
@@ -41,7 +49,11 @@ def partition_sizes(spark: SparkSession, location: str, scope: Scope = ALL_FILES
 def partitions_by_time_zone(
     spark: SparkSession, location: str, zones: Sequence[str] = ZONES, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Count files per partition as each time zone sees them. A scope's days and hours are that zone's too."""
+    """Count files per partition as each time zone sees them. A scope's days and hours are that zone's too.
+
+    This shows which partitions a team in another zone has to ask for. The hour that repeats when clocks go back is
+    one partition.
+    """
     logs = open_logs(spark, location, EVENT_LOGS)
     files = labelled_union("zone", {zone: logs.files(scope, partitionTimeZone=zone) for zone in zones})
     return files.groupBy("zone", *PARTITION_COLUMNS).agg(F.count("*").alias("files"))

@@ -13,7 +13,11 @@ WRITE_MARKER = "Insert into "
 
 
 def table_usage(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Count the SQL executions that read and that write each table, to find the busy and the forgotten ones."""
+    """Count the SQL executions that read and that write each table, to find the busy and the forgotten ones.
+
+    Names are put in lower case. An execution counts once as a reader and once as a writer of a table, however often
+    its plan names it.
+    """
     starts = read_events(spark, location, [SQL_START], ["execution_id", "execution_ms", "physical_plan"], scope)
     by_access = F.create_map(F.lit("read"), _tables_after(READ_MARKER), F.lit("write"), _tables_after(WRITE_MARKER))
     uses = (
@@ -35,7 +39,11 @@ def table_usage(spark: SparkSession, location: str, scope: Scope = ALL_FILES) ->
 
 
 def table_lineage_reach(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Find every table that depends on each table, directly or through others, to see what a change affects."""
+    """Find every table that depends on each table, directly or through others, to see what a change affects.
+
+    A query makes each table that it writes depend on each that it reads. ``hops`` is the fewest queries that lead
+    from ``upstream`` to ``downstream``. Cycles do no harm, and no table is listed as its own dependent.
+    """
     starts = read_events(spark, location, [SQL_START], ["physical_plan"], scope)
     written = starts.select(
         _tables_after(READ_MARKER).alias("inputs"), F.explode(_tables_after(WRITE_MARKER)).alias("downstream")

@@ -13,7 +13,11 @@ from logmill.storage.scratch import materialize
 
 
 def executor_metrics_hourly(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Roll the samples up to heap, CPU and idleness per application and UTC hour."""
+    """Roll the samples up to heap, CPU and idleness per application and UTC hour.
+
+    The hour is that of the sample, not of its file. A sample with some unreadable cells still counts with its
+    others; only one without a time is left out.
+    """
     samples = open_logs(spark, location, METRIC_LOGS).load(scope).dropna(subset="sampled_ms")
     return samples.groupBy("app_id", floor_to(F.col("sampled_ms"), HOUR_MS).alias("hour_start_ms")).agg(
         F.count("*").alias("samples"),

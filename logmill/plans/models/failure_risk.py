@@ -26,7 +26,11 @@ def predict_task_failure(
     train_before: datetime = datetime(2022, 11, 7, tzinfo=UTC),
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """Learn from the tasks launched before an instant, and give each later task its ``risk`` of failing."""
+    """Learn from the tasks launched before an instant, and give each later task its ``risk`` of failing.
+
+    The model sees only where and how a task was launched, and its application's name and user. The true outcome is
+    returned beside the probability, as ``failed``, so that the model can be scored.
+    """
     fields = ["task_id", "launch_ms", *_FEATURES, "failed"]
     events = parse_events_once(spark, location, [TASK_END, APPLICATION_START], fields, scope)
     apps = only(events, APPLICATION_START).groupBy("app_id").agg(*(F.min(name).alias(name) for name in APP_FEATURES))

@@ -21,7 +21,11 @@ def read_csv_drop_malformed(
 def read_skipping_corrupt_files(
     spark: SparkSession, location: str, skip_corrupt: bool = True, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Count the lines and characters of each readable file in a folder of mixed codecs."""
+    """Count the lines and characters of each readable file in a folder of mixed codecs.
+
+    A file that cannot be decoded gives no row, or fails the job without ``skip_corrupt``. ``damaged_files_audit``
+    names such files.
+    """
     logs = open_logs(spark, location, PACKED_EVENT_LOGS, fileFormat="text")
     files = logs.lines(scope, ignoreCorruptFiles=skip_corrupt).groupBy("path", *PARTITION_COLUMNS)
     return files.agg(F.count("*").alias("line_count"), F.sum(F.length("line")).alias("char_count"))
@@ -30,7 +34,11 @@ def read_skipping_corrupt_files(
 def read_skipping_missing_files(
     spark: SparkSession, location: str, skip_missing: bool = True, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Count files and lines per partition while a cleaner deletes files that were already listed."""
+    """Count files and lines per partition while a cleaner deletes files that were already listed.
+
+    ``files_read`` counts the files that gave at least one line. Without ``skip_missing``, a file that has vanished
+    fails the job.
+    """
     lines = open_logs(spark, location, CONTAINER_LOGS).lines(scope, ignoreMissingFiles=skip_missing)
     return lines.groupBy(*PARTITION_COLUMNS).agg(
         F.count_distinct("path").alias("files_read"), F.count("*").alias("line_count")
@@ -40,7 +48,11 @@ def read_skipping_missing_files(
 def error_line_provenance(
     spark: SparkSession, location: str, marker: str = "ERROR", scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Trace each text-log line that holds the marker to its file and to the byte range it was read from."""
+    """Trace each text-log line that holds the marker to its file and to the byte range it was read from.
+
+    ``block_start`` and ``block_length`` are the part of the file that one task read, which is all of it unless the
+    file was split.
+    """
     lines = open_logs(spark, location, CONTAINER_LOGS).lines(scope).where(F.col("line").contains(marker))
     return lines.selectExpr(
         "app_id", "path", "size_bytes AS file_bytes", "block_start", "block_length", "line AS value"

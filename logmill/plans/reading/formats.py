@@ -29,7 +29,11 @@ _JOB_EVENT_COLUMNS = ("event", "job_id", *PARTITION_COLUMNS)
 def event_log_table(
     spark: SparkSession, location: str, name: str = DEFAULT_TABLE_NAME, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Register the event logs as a read-only SQL table with ``Event`` and ``Job ID``, and select all of it."""
+    """Register the event logs as a read-only SQL table with ``Event`` and ``Job ID``, and select all of it.
+
+    Every line that is not blank is a row. A line that is no whole JSON object has nulls in both columns, so counts
+    do not hide damage.
+    """
     table = open_logs(spark, location, EVENT_LOGS, schema=_JOB_EVENT_SCHEMA, tableName=name)
     return table.register(scope).toDF(*_JOB_EVENT_COLUMNS)
 
@@ -76,7 +80,11 @@ def read_with_reader_options(
 def read_tfile_logs(
     spark: SparkSession, location: str, skip_corrupt: bool = True, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Read aggregated logs, which are Hadoop TFiles, as one row per entry."""
+    """Read aggregated logs, which are Hadoop TFiles, as one row per entry.
+
+    An entry's ``value`` is usually a container's whole log, line breaks included. Keys are not returned. A file
+    that was cut off has lost its index and gives no entries at all.
+    """
     entries = open_logs(spark, location, AGGREGATED_LOGS).records(scope, ignoreCorruptFiles=skip_corrupt)
     return entries.select("record.value", "path", *PARTITION_COLUMNS)
 

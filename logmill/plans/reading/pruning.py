@@ -25,7 +25,10 @@ def read_one_partition(
     hour: str = "06",
     app_id: str = "application_1646092800000_0001",
 ) -> DataFrame:
-    """Read one application's records for one day and hour."""
+    """Read one application's records for one day and hour.
+
+    No other application's folder is listed, and no file of another hour is opened.
+    """
     records = read_events(spark, location, None, ["job_id", "stage_id"], Scope(dt=dt, hour=hour, app_id=app_id))
     return records.select("event", "job_id", "stage_id", *PARTITION_COLUMNS)
 
@@ -36,7 +39,10 @@ def read_listed_apps(spark: SparkSession, location: str, app_ids: Sequence[str]
 
 
 def read_cluster_apps(spark: SparkSession, location: str, prefix: str = "application_1646179200000_") -> DataFrame:
-    """Count the kinds of event per application of one cluster start, which YARN puts in front of their ids."""
+    """Count the kinds of event per application of one cluster start, which YARN puts in front of their ids.
+
+    The prefix is literal text. Records that are malformed or name no event are counted under a null ``event``.
+    """
     records = read_events(spark, location, None, [], Scope(app_prefix=prefix))
     return records.groupBy("app_id", "event").agg(F.count("*").alias("records"))
 
@@ -49,7 +55,11 @@ def read_time_range(
     after_hour: str = "07",
     through_hour: str = "18",
 ) -> DataFrame:
-    """Count the kinds of event in the files of some hours of some days."""
+    """Count the kinds of event in the files of some hours of some days.
+
+    The range of hours applies to each day, as office hours do. Files are picked by their modification time, so a
+    rolling log may be read in part.
+    """
     dt, hour = F.col("dt"), F.col("hour")
     in_range = (dt >= from_dt) & (dt < before_dt) & (hour > after_hour) & (hour <= through_hour)
     records = read_events(spark, location, None, [], Scope(where=in_range))

@@ -60,7 +60,11 @@ def read_csv_inferred(spark: SparkSession, location: str, scope: Scope = ALL_FIL
 
 
 def infer_event_log_schema(spark: SparkSession, location: str) -> DataFrame:
-    """Discover the top-level fields of the event logs, and the broad type of each, from a sample of the files."""
+    """Discover the top-level fields of the event logs, and the broad type of each, from a sample of the files.
+
+    The types are ``bigint``, ``double``, ``boolean``, ``struct`` and ``array``, and ``string`` for all else, mixed
+    values included. A field that few files hold may be missed.
+    """
     schema = open_logs(spark, location, EVENT_LOGS, mode="DROPMALFORMED").inferred_schema() or StructType()
     fields = pa.table({"field": schema.names, "data_type": [_broad_type(field.dataType) for field in schema]})
     return spark.createDataFrame(fields, "field STRING, data_type STRING")
@@ -87,7 +91,11 @@ def switch_schema_at_run_time(
 
 
 def json_field_drift(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Count which fields and JSON kinds the logs hold each day. Unlike inference, this looks at every file."""
+    """Count which fields and JSON kinds the logs hold each day. Unlike inference, this looks at every file.
+
+    A top-level ``field`` that appears, vanishes or changes its ``kind`` from one day to the next shows that an
+    application's logging has changed, and that a declared schema may need to follow.
+    """
     lines = open_logs(spark, location, SERVICE_LOGS).lines(scope)
     record = F.try_parse_json("line").try_cast("MAP<STRING, VARIANT>")
     fields = lines.select("dt", "app_id", F.explode(record).alias("field", "value"))

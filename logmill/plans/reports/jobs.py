@@ -14,12 +14,20 @@ from logmill.storage.scratch import materialize
 
 
 def failed_jobs(spark: SparkSession, location: str, limit: int | None = None, scope: Scope = ALL_FILES) -> DataFrame:
-    """List every failed Spark job with the first line of its error."""
+    """List every failed Spark job with the first line of its error.
+
+    Each logged failure is a row, so a log that lies in the folder twice lists its jobs twice. With a ``limit``, the
+    first rows by application and job are kept.
+    """
     return standard.failed_jobs(_events(spark, location, standard.FAILED_JOBS, scope), limit)
 
 
 def skewed_stages(spark: SparkSession, location: str, limit: int = STAGE_LIMIT, scope: Scope = ALL_FILES) -> DataFrame:
-    """Find the stages with the slowest single task. A 75th percentile far below it means skew."""
+    """Find the stages with the slowest single task. A 75th percentile far below it means skew.
+
+    A stage's attempts are taken together, and so are its successful and failed tasks. ``p75`` is exact; it and
+    ``max_runtime`` are executor run times in milliseconds.
+    """
     report = standard.SKEWED_STAGES
     return standard.skewed_stages(parse_events_once(spark, location, report.kinds, report.fields, scope), limit)
 
@@ -27,7 +35,11 @@ def skewed_stages(spark: SparkSession, location: str, limit: int = STAGE_LIMIT,
 def slow_task_deserialization(
     spark: SparkSession, location: str, limit: int = TASK_LIMIT, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Find the tasks that took longest to deserialize."""
+    """Find the tasks that took longest to deserialize.
+
+    A long ``deserialize_time``, in milliseconds, points at an oversized closure or at slow class loading. Tasks
+    that report none come last.
+    """
     events = _events(spark, location, standard.SLOW_TASK_DESERIALIZATION, scope)
     return standard.slow_task_deserialization(events, limit)
 
@@ -40,7 +52,11 @@ def tagged_apps(
     limit: int | None = None,
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """List the applications whose Spark property ``key`` matches a ``LIKE`` pattern."""
+    """List the applications whose Spark property ``key`` matches a ``LIKE`` pattern.
+
+    By default this finds the engines that the Kyuubi SQL gateway started. One matching update of the environment is
+    enough, and case matters.
+    """
     return standard.tagged_apps(_events(spark, location, standard.TAGGED_APPS, scope), key, pattern, limit)
 
 
@@ -52,7 +68,11 @@ def skewed_stages_of_tagged_apps(
     limit: int = STAGE_LIMIT,
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """Find the stages with the slowest single task among the applications that carry a tag."""
+    """Find the stages with the slowest single task among the applications that carry a tag.
+
+    This is ``skewed_stages`` for the ``tagged_apps``. The limit counts only their stages. A tag is seen only if its
+    own file lies in the scope.
+    """
     report = standard.SKEWED_STAGES_OF_TAGGED_APPS
     events = parse_events_once(spark, location, report.kinds, report.fields, scope)
     return standard.skewed_stages_of_tagged_apps(events, key, pattern, limit)
@@ -65,7 +85,11 @@ def stage_throughput(
     limit: int = STAGE_LIMIT,
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
-    """Find the large stage attempts that processed the fewest MiB per executor second."""
+    """Find the large stage attempts that processed the fewest MiB per executor second.
+
+    An attempt's volume is all that its successful tasks read and wrote, shuffles included. Attempts below
+    ``least_mib`` are left out, since start-up costs would dominate their rate.
+    """
     return standard.stage_throughput(_events(spark, location, standard.STAGE_THROUGHPUT, scope), least_mib, limit)
 
 

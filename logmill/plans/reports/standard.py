@@ -7,7 +7,6 @@ once, so theirs should be materialized.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +33,7 @@ def failed_jobs(events: DataFrame, limit: int | None = None, per: Sequence[str]
 
 def skewed_stages(events: DataFrame, limit: int | None = STAGE_LIMIT, per: Sequence[str] = ()) -> DataFrame:
     """The stages with the slowest single task, beside their exact 75th-percentile run time."""
-    keys = [*per, "app_id", "stage_id"]
-    slowest = partial(top_rows, order=[F.desc("maximum"), "app_id", "stage_id"], limit=limit, per=per)
-    stages = exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75, choose=slowest)
-    return slowest(stages).select(*keys, F.col("percentile").alias("p75"), F.col("maximum").alias("max_runtime"))
+    return _slowest_stages(events, None, limit, per)
 
 
 def slow_task_deserialization(events: DataFrame, limit: int | None = TASK_LIMIT, per: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +63,7 @@ def skewed_stages_of_tagged_apps(
     per: Sequence[str] = (),
 ) -> DataFrame:
     """The :func:`skewed_stages` among the :func:`tagged_apps`."""
-    apps = tagged_apps(events, key, pattern, per=per)
-    return skewed_stages(lookup(events, apps, [*per, "app_id"], "left_semi"), limit, per)
+    return _slowest_stages(events, tagged_apps(events, key, pattern, per=per), limit, per)
 
 
 def stage_throughput(
@@ -98,6 +93,18 @@ def stage_throughput(
     return top_rows(large, ["processed_mib_per_sec", *ids], limit, per)
 
 
+def _slowest_stages(events: DataFrame, apps: DataFrame | None, limit: int | None, per: Sequence[str]) -> DataFrame:
+    """The stages are picked from one row each, and only the tasks of the picked ones are looked at again."""
+    keys, order = [*per, "app_id", "stage_id"], [F.desc("maximum"), "app_id", "stage_id"]
+
+    def pick(stages: DataFrame) -> DataFrame:
+        candidates = stages if apps is None else lookup(stages, apps, [*per, "app_id"], "left_semi")
+        return top_rows(candidates, order, limit, per)
+
+    picked = top_rows(exact_percentile(only(events, TASK_END), keys, "run_ms", 0.75, pick), order, limit, per)
+    return picked.select(*keys, F.col("percentile").alias("p75"), F.col("maximum").alias("max_runtime"))
+
+
 @dataclass(frozen=True)
 class Report:
     """A report with the events and fields that it needs."""

@@ -22,7 +22,11 @@ from logmill.storage.scratch import materialize
 
 
 def host_failure_rates(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Find bad machines from the tasks that failed on them and the fetch failures that other tasks blame on them."""
+    """Find bad machines from the tasks that failed on them and the fetch failures that other tasks blame on them.
+
+    A high ``failure_rate`` across many ``apps_hit`` points at the machine, while one application alone points at
+    its code. A host that was blamed but ran nothing has a row too.
+    """
     tasks = read_distinct_tasks(spark, location, ["host", "failed", "reason", "blamed_host"], scope)
     blamed = F.when(F.col("reason") == FETCH_FAILED, F.col("blamed_host"))
     roles = F.array(
@@ -40,7 +44,11 @@ def host_failure_rates(spark: SparkSession, location: str, scope: Scope = ALL_FI
 
 
 def wasted_task_time(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Measure the wall time that each application lost to tasks that did not succeed, by the reason they ended."""
+    """Measure the wall time that each application lost to tasks that did not succeed, by the reason they ended.
+
+    Time is taken from launch to finish, since failed tasks often report no metrics. ``share`` is its part of the
+    time of all the application's tasks.
+    """
     tasks, wall_ms = read_distinct_tasks(spark, location, ["finish_ms", "reason"], scope), task_wall_ms()
     reasons = tasks.groupBy("app_id", "reason").agg(F.count("*").alias("tasks"), F.sum(wall_ms).alias("wasted_ms"))
     # The window sees one row per reason, of which Spark knows about a dozen.
@@ -49,7 +57,11 @@ def wasted_task_time(spark: SparkSession, location: str, scope: Scope = ALL_FILE
 
 
 def unfinished_tasks(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Find the tasks that started but never logged an end, a sign of hangs or of lost events."""
+    """Find the tasks that started but never logged an end, a sign of hangs or of lost events.
+
+    An end in any of the application's files settles a task, so a scope should cover whole applications. Starts and
+    ends meet in one aggregation, which reads the logs once.
+    """
     events = read_events(spark, location, [TASK_START, TASK_END], ["task_id", "launch_ms", "stage_id", "host"], scope)
     tasks = (
         events.dropna(subset=TASK_KEY)

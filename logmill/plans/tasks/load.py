@@ -30,7 +30,11 @@ def peak_concurrent_tasks(spark: SparkSession, location: str, scope: Scope = ALL
 def approx_run_time_percentiles(
     spark: SparkSession, location: str, rank_error: float = 0.001, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Estimate the daily run-time percentiles per task type, with sketches of fixed size that tasks merge."""
+    """Estimate the daily run-time percentiles per task type, with sketches of fixed size that tasks merge.
+
+    Each estimate is a run time that occurred, and its rank is off by at most ``rank_error`` of the tasks. The count
+    and the maximum are exact.
+    """
     tasks = read_events(spark, location, [TASK_END], ["task_type", "run_ms"], scope).dropna(subset="run_ms")
     percents = (50, 75, 99)
     estimates = F.percentile_approx("run_ms", [percent / 100 for percent in percents], round(1 / rank_error))
@@ -42,7 +46,12 @@ def approx_run_time_percentiles(
 
 
 def stage_critical_path(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Find the longest chain of dependent stages that leads to each stage; no number of executors shortens it."""
+    """Find the longest chain of dependent stages that leads to each stage; no number of executors shortens it.
+
+    ``path_ms`` is that chain's duration, the stage's own included, and following ``critical_parent`` walks back
+    along it. ``depth`` counts the stages of the chain that has the most. A retried stage counts with its longest
+    attempt, and parents that never completed are ignored.
+    """
     fields = ["stage", "stage_parents", "stage_submitted_ms", "stage_completed_ms"]
     events = materialize(read_events(spark, location, [STAGE_COMPLETED], fields, scope).dropna(subset="stage"))
     duration_ms = F.greatest(F.col("stage_completed_ms") - F.col("stage_submitted_ms"), F.lit(0))

@@ -8,7 +8,11 @@ from logmill.sources.scope import ALL_FILES, Scope
 
 
 def stage_retries(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Show the stages that needed more than one attempt, their fetch failures and the task time of the retries."""
+    """Show the stages that needed more than one attempt, their fetch failures and the task time of the retries.
+
+    ``retries`` is the highest attempt number among the stage's tasks. ``retry_ms`` is the wall time of the tasks of
+    all attempts but the first, and ``share`` its part of the stage's whole.
+    """
     fields = ["stage_id", "stage_attempt_id", "finish_ms", "reason"]
     tasks = read_distinct_tasks(spark, location, fields, scope).dropna(subset="stage_id")
     is_retry = F.col("stage_attempt_id") > 0
@@ -24,7 +28,11 @@ def stage_retries(spark: SparkSession, location: str, scope: Scope = ALL_FILES)
 
 
 def speculation_outcomes(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Tell whether speculation pays for an application: how many of its extra copies won, and what all of them cost."""
+    """Tell whether speculation pays for an application: how many of its extra copies won, and what all of them cost.
+
+    A copy won if it ended in success. ``copy_ms`` is the wall time of all copies, and ``share`` its part of the
+    application's task time. Applications without copies are left out.
+    """
     tasks = read_distinct_tasks(spark, location, ["speculative", "finish_ms", "reason"], scope)
     is_copy = F.col("speculative")
     copy_ms = F.sum(F.when(is_copy, task_wall_ms()))

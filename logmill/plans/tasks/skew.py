@@ -13,7 +13,11 @@ _STAGE = ("app_id", "stage_id")
 
 
 def straggler_tasks(spark: SparkSession, location: str, factor: float = 2.0, scope: Scope = ALL_FILES) -> DataFrame:
-    """Name the successful tasks, with their hosts, that ran over ``factor`` times their stage's 75th percentile."""
+    """Name the successful tasks, with their hosts, that ran over ``factor`` times their stage's 75th percentile.
+
+    If the same hosts keep coming up, the machines are slow; if not, the data is skewed. Only stages whose slowest
+    task passes the bar are joined back to their tasks.
+    """
     tasks = read_distinct_tasks(spark, location, ["stage_id", "host", "run_ms", "reason"], scope)
     tasks = materialize(tasks.where(F.col("reason") == TASK_SUCCESS).drop("reason").dropna(subset="stage_id"))
     stages = exact_percentile(tasks, _STAGE, "run_ms", 0.75).withColumnRenamed("percentile", "p75")
@@ -23,7 +27,11 @@ def straggler_tasks(spark: SparkSession, location: str, factor: float = 2.0, sco
 
 
 def shuffle_read_skew(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Compare each stage's largest shuffle read with its median, which tells skewed data from slow machines."""
+    """Compare each stage's largest shuffle read with its median, which tells skewed data from slow machines.
+
+    ``skew`` is the ratio of the two among the successful tasks, and null if the median is 0. Stages that read no
+    shuffle are left out.
+    """
     fields = ["stage_id", "remote_read_bytes", "local_read_bytes", "reason"]
     tasks = read_distinct_tasks(spark, location, fields, scope).where(F.col("reason") == TASK_SUCCESS)
     reads = tasks.select(*_STAGE, (F.col("remote_read_bytes") + F.col("local_read_bytes")).alias("bytes"))
@@ -38,7 +46,11 @@ def shuffle_read_skew(spark: SparkSession, location: str, scope: Scope = ALL_FIL
 
 
 def stage_memory_pressure(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Report spill, peak memory and the share of run time lost to garbage collection for each stage attempt."""
+    """Report spill, peak memory and the share of run time lost to garbage collection for each stage attempt.
+
+    Spill is summed over the tasks in bytes, while ``peak_memory`` is that of the hungriest one. ``gc_share`` uses
+    only tasks that report both times.
+    """
     fields = ["stage_id", "stage_attempt_id", "memory_spilled", "disk_spilled", "peak_memory", "gc_ms", "run_ms"]
     gc_ms, run_ms = F.col("gc_ms"), F.col("run_ms")
     timed = gc_ms.isNotNull() & run_ms.isNotNull()

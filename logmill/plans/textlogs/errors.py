@@ -61,7 +61,11 @@ def assemble_error_records(
 def search_aggregated_logs(
     spark: SparkSession, location: str, phrase: str = "timed out", scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Search the aggregated logs for a phrase, in any ASCII case, and show each hit between its neighbours."""
+    """Search the aggregated logs for a phrase, in any ASCII case, and show each hit between its neighbours.
+
+    ``line_no`` and the neighbours refer to the TFile entry, which is one container's log. Only entries that hold
+    the phrase are split into lines.
+    """
 
     def has_phrase(value: Column) -> Column:
         return value.rlike(f"(?i){re.escape(phrase)}")

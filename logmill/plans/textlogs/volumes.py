@@ -15,14 +15,22 @@ _SKETCH_BITS = 14
 
 
 def log_level_counts(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Count log records, and the files that hold them, by application, level and the hour written in them."""
+    """Count log records, and the files that hold them, by application, level and the hour written in them.
+
+    Only the first line of a record counts, so stack traces and progress bars do not. Neither does a line whose time
+    is impossible.
+    """
     hour = floor_to(F.col("logged_ms"), HOUR_MS).alias("hour_start_ms")
     groups = read_head_lines(spark, location, scope=scope).groupBy("app_id", hour, "level")
     return groups.agg(F.count("*").alias("line_count"), F.count_distinct("path").alias("files"))
 
 
 def error_signatures(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Group warnings and errors by the shape of their message, with their reach and when they were seen."""
+    """Group warnings and errors by the shape of their message, with their reach and when they were seen.
+
+    A ``signature`` is the message with ``#`` for each number. One with a recent ``first_ms`` and many ``apps`` is a
+    new problem of the whole cluster.
+    """
     lines = read_head_lines(spark, location, ["WARN", "ERROR", "FATAL"], scope)
     return lines.groupBy("level", "logger", mask_digits(F.col("message")).alias("signature")).agg(
         F.count("*").alias("line_count"),
@@ -33,7 +41,11 @@ def error_signatures(spark: SparkSession, location: str, scope: Scope = ALL_FILE
 
 
 def approx_distinct_messages(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Estimate how many different messages and applications lie behind each day's records of each level."""
+    """Estimate how many different messages and applications lie behind each day's records of each level.
+
+    Many lines of few messages mean that something is stuck in a loop. ``line_count`` is exact; the other two come
+    from sketches of fixed size, with a standard error below one percent.
+    """
     groups = read_head_lines(spark, location, scope=scope).groupBy("dt", "level")
     return groups.agg(
         F.count("*").alias("line_count"),
@@ -45,7 +57,11 @@ def approx_distinct_messages(spark: SparkSession, location: str, scope: Scope =
 def frequent_stack_frames(
     spark: SparkSession, location: str, least_share: float = 0.01, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Find, exactly, the code locations that make up at least a given share of all stack frames."""
+    """Find, exactly, the code locations that make up at least a given share of all stack frames.
+
+    Frames are counted before they are shuffled, so a dominant one costs no more than a rare one. The result has at
+    most ``1 / least_share`` rows.
+    """
     lines = open_logs(spark, location, CONTAINER_LOGS).lines(scope)
     frames = lines.select(after_prefix(F.col("line"), FRAME_PREFIX).alias("frame")).dropna()
     counts = frames.groupBy("frame").agg(F.count("*").alias("occurrences"))

@@ -8,6 +8,9 @@ from logmill.sources.home import EVENT_LOGS, LogKind, kind_named, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.table import LogTable
 
+# A reader unpacks much of a row group at once, and logs expand more than tenfold. One row may be a whole file.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
 
 def archive_logs(
     spark: SparkSession, location: str, home: str, kind: str = EVENT_LOGS.folder, scope: Scope = ALL_FILES
@@ -19,7 +22,7 @@ def archive_logs(
         raise ValueError(f"{logs.store.location} is a snapshot already")
     home = logs.output_path(home, "archive")
     for name, rows in _snapshot_tables(logs, log_kind, scope).items():
-        rows.write.parquet(f"{home}/{name}")
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(f"{home}/{name}")
     return open_logs(spark, home, log_kind).files()
 
 

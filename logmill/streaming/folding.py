@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from logmill.storage.filesystem import FileSystem
 from logmill.storage.partitioning import Partitioning
 from logmill.storage.tables import StoredTable
 
@@ -30,6 +31,8 @@ def fold_into_table(
     A batch's number is committed with its rows, so a batch that Spark replays after a stop is skipped.
     """
     spark, path = changes.sparkSession, f"{output}/table"
+    if StoredTable(spark, path).progress and not FileSystem(spark, output).exists("checkpoint"):
+        raise FileNotFoundError(f"{output} has lost its checkpoint, so it is unknown which logs its table holds")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(batch.sparkSession, path, partitioning)

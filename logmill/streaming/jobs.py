@@ -47,7 +47,11 @@ def stream_task_windows(
     slide_ms: int = 15 * MINUTE_MS,
     **options: Any,
 ) -> DataFrame:
-    """Keep the cluster's task volume, failures and run time current in sliding windows of finish time."""
+    """Keep the cluster's task volume, failures and run time current in sliding windows of finish time.
+
+    A task counts in every window that holds its finish, and however late its log lands, the old windows are
+    updated.
+    """
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "task_windows")
     tasks = read_events(spark, location, [TASK_END], ["finish_ms", "failed", "run_ms"], streaming=True, **options)
     windowed = tasks.select(
@@ -104,7 +108,11 @@ def stream_error_bursts(
 def stream_partition_inventory(
     spark: SparkSession, location: str, output: str | None = None, **options: Any
 ) -> DataFrame:
-    """Keep files, bytes and last change per partition current, so that nobody has to list the folder for them."""
+    """Keep files, bytes and last change per partition current, so that nobody has to list the folder for them.
+
+    A file that is seen late is added to the partition of its modification time. Files that are deleted later stay
+    counted.
+    """
     logs = open_logs(spark, location, EVENT_LOGS, streaming=True, **options)
     files = logs.files().selectExpr(
         *PARTITION_COLUMNS, "1 AS files", "size_bytes AS bytes", "modified_at AS last_modified"

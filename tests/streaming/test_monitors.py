@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from logmill import StoredTable
 from logmill.catalog import JOBS
 from logmill.plans.statements import statements
 from logmill.sources.events import JOB_END
@@ -71,6 +72,12 @@ def test_a_log_alerts_when_it_is_complete_and_its_copies_never_do(spark, tmp_pat
     assert deliver("a.gz", "b.lz4") == ["a", "b"]
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, frame, tmp_path):
+    StoredTable(spark, str(tmp_path / "out" / "table")).replace(frame([], "dt STRING, n INT"), progress={"batch_id": 0})
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        stream_job_status(spark, write_home(tmp_path / "home"), str(tmp_path / "out"))
+
+
 def test_the_status_catches_up_after_a_stop_between_its_two_tables(spark, tmp_path):
     home, output = write_home(tmp_path / "home", {"app": [event(JOB_END, job_id=1)]}), str(tmp_path / "out")
     with stopped_at_commit(table="status"):
