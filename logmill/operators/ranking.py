@@ -1,5 +1,6 @@
 """Top rows and exact percentiles of groups of any size."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,11 +49,13 @@ def exact_percentile(
     groups = materialize(groups.where(is_large) if choose is None else choose(groups))
     if choose is not None:
         values = lookup(values, groups, keys, "left_semi")
-    large = groups.where(is_large).drop("maximum")
-    if large.isEmpty():
+    large = groups.where(is_large)
+    fewest, most = large.agg(F.min("count"), F.max("count")).first()
+    if most is None:
         return _by_sorting(values, keys, fraction)
     of_small_groups = _by_sorting(lookup(values, large, keys, "left_anti"), keys, fraction)
-    return of_small_groups.unionByName(_by_bands(lookup(values, large, keys), keys, fraction))
+    of_large_groups = _by_clamping(lookup(values, large, keys, "left_semi"), keys, fraction, fewest, most)
+    return of_small_groups.unionByName(of_large_groups)
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
@@ -65,23 +68,24 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], fraction: float) -> Data
     )
 
 
-def _by_bands(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
-    """Count the values in bands to find the one or two that hold the wanted rank, and clamp all values to these.
+def _by_clamping(values: DataFrame, keys: Sequence[str], fraction: float, fewest: int, most: int) -> DataFrame:
+    """Let a sketch find two values just below and above the wanted rank, and clamp all values to these.
 
-    Clamping leaves the percentile as it is, but few distinct values to gather. A value's band is its square
-    root, so neither step sees more of a group than a few times the root of its largest value: thousands of
-    rows for run times, a few million for terabytes.
+    Clamping leaves the percentile as it is, but few distinct values to gather. For groups of ``fewest`` to ``most``
+    rows, both their number and the sketch's size are of the order of the square root of ``most``.
     """
-    value = F.col("_value")
-    band = F.floor(F.signum(value) * F.sqrt(F.abs(value.cast("double"))))
-    bands = values.groupBy(*keys, "count", band).agg(
-        F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    value, low, high = F.col("_value").cast("double"), F.col("_bounds")[0], F.col("_bounds")[1]
+    accuracy = 4 * math.isqrt(most)
+    margin = 2 / accuracy + 2 / fewest
+    around = F.percentile_approx(value, [max(fraction - margin, 0.0), min(fraction + margin, 1.0)], accuracy)
+    bounds = materialize(values.groupBy(*keys).agg(around.alias("_bounds")))
+
+    position = (F.count("*") - 1) * fraction
+    is_enclosed = (F.count_if(value < low) <= F.floor(position)) & (F.count_if(value <= high) > F.ceil(position))
+    percentile = F.when(is_enclosed, F.percentile(F.least(F.greatest(value, low), high), fraction))
+    groups = lookup(values, bounds, keys).groupBy(*keys)
+    return groups.agg(
+        F.count("*").alias("count"),
+        F.max("_value").alias("maximum"),
+        percentile.otherwise(F.raise_error("The quantile sketch exceeded its error bound")).alias("percentile"),
     )
-    placed = bands.withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_low")))
-    position = (F.col("count") - 1) * fraction
-    holds_rank = (F.col("_through") - F.col("_size") <= F.ceil(position)) & (F.floor(position) < F.col("_through"))
-    ranges = placed.where(holds_rank).groupBy(*keys).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-
-    clamped = F.least(F.greatest(value, "_low"), "_high")
-    groups = lookup(values, materialize(ranges), keys).groupBy(*keys, "count")
-    return groups.agg(F.max(value).alias("maximum"), F.percentile(clamped, fraction).alias("percentile"))

@@ -16,7 +16,7 @@ from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.textlogs import read_head_lines
 from logmill.storage.scratch import materialize
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 8_192
 
 
 def assemble_error_records(

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -35,8 +35,8 @@ def decode_files(files: DataFrame, options: Options, root: str | None = None) ->
 
     Later filters on the files' columns take effect before the decoding, and so before the files are opened.
     """
-    lines = _per_file(_Decoder.of(options, root).lines_per_file, "ARRAY<BINARY>")
-    return explode_lines(files, lines.cast("array<string>"), F.lit(0), options).drop("content")
+    decoded = _replace_content(files, "lines", "ARRAY<BINARY>", _Decoder.of(options, root).lines_per_file)
+    return explode_lines(decoded, F.col("lines").cast("array<string>"), F.lit(0), options).drop("lines")
 
 
 def stream_files(files: DataFrame, options: Options, root: str | None = None, share_out: bool = False) -> DataFrame:
@@ -54,13 +54,18 @@ def stream_files(files: DataFrame, options: Options, root: str | None = None, sh
     return explode_lines(runs, lines, F.col("lines_before"), options).drop("lines", "lines_before")
 
 
-def damage(options: Options) -> Column:
-    """Why a file cannot be decoded to its end, or null if it can."""
-    return _per_file(_Decoder.of(options, None).damage_per_file, "STRING")
+def find_damage(files: DataFrame, options: Options) -> DataFrame:
+    """The files that cannot be decoded to their end, with the ``reason`` in place of their ``content``."""
+    checked = _replace_content(files, "reason", "STRING", _Decoder.of(options, None).damage_per_file)
+    # Behind a generator, a file is not decoded once for the filter and again for the reason.
+    return checked.withColumn("reason", F.explode(F.array("reason"))).dropna(subset="reason")
 
 
-def _per_file(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
-    return F.arrow_udf(function, result_type)(F.struct(*_File._fields))
+def _replace_content(
+    files: DataFrame, column: str, data_type: str, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
+) -> DataFrame:
+    """The result gets a column of its own, as Spark prunes the wrong columns around Python inside a generator."""
+    return files.withColumn(column, F.arrow_udf(function, data_type)(F.struct(*_File._fields))).drop("content")
 
 
 class _File(NamedTuple):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from logmill.functions.paths import skip_reason
 from logmill.session import settings_under
-from logmill.sources.decoding import damage
+from logmill.sources.decoding import find_damage
 from logmill.sources.folder import LogFolder
 from logmill.sources.options import DEFAULT_TABLE_NAME, STRUCTURED_FORMATS, Options
 from logmill.sources.parsing import quoted
@@ -137,9 +137,7 @@ class LogTable:
     def damaged_files(self, scope: Scope = ALL_FILES) -> DataFrame:
         """The log files that cannot be decoded to their end, each with the ``reason``."""
         files = self.store.contents(self.options, scope).withColumn("content", F.col("content").cast("binary"))
-        # Behind a generator, a file is not decoded once for the filter and again for the reason.
-        checked = files.withColumn("reason", F.explode(F.array(damage(self.options))))
-        return checked.select("path", *PARTITION_COLUMNS, "size_bytes", "reason").dropna(subset="reason")
+        return find_damage(files, self.options).select("path", *PARTITION_COLUMNS, "size_bytes", "reason")
 
     def partitions(self, scope: Scope = ALL_FILES, ordered: bool = True, **read_options: Any) -> DataFrame:
         """The partitions that have files, empty ones included. See :meth:`Scope.of_spec` for a partial match."""

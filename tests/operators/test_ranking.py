@@ -36,6 +36,12 @@ def test_percentiles_are_exact_for_small_and_large_groups(values, fraction, smal
     assert rows_of(found) == expected(GROUPS, fraction)
 
 
+def test_a_group_of_a_third_of_a_million_rows_is_exact_with_the_usual_limit(spark):
+    rows = spark.range(0, 1_000_000, 1, 24).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "xxhash64(id) AS value")
+    found = exact_percentile(rows, ["key"], "value", 0.75)
+    assert rows_of(found) == rows_of(rows.groupBy("key").agg(F.count("*"), F.max("value"), F.percentile("value", 0.75)))
+
+
 def test_only_the_chosen_groups_get_a_percentile(values):
     found = exact_percentile(values, ["key"], "value", 0.5, lambda groups: groups.where("maximum < 9"), 50)
     assert rows_of(found) == expected(["constant", "single", None], 0.5)

@@ -3,6 +3,7 @@
 import json
 import re
 import zlib
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from logmill.catalog import JOBS
 from tests.support.files import compress, decompress, json_lines, tfile_bytes, tfile_values
 from tests.support.homes import write_home
 from tests.support.results import multiset, rows_of, select
+from tests.support.settings import dealt_out_snapshots
 
 ODD_TEXT = [
     "\N{ZERO WIDTH NO-BREAK SPACE}" + json_lines({"Event": "naïve \N{GRINNING FACE}"}) + ' \r\n{"Event":"spans flu',
@@ -21,11 +23,13 @@ ODD_TEXT = [
 ODD_ENTRIES = ["", " ", "TIMED OUT", "a\r\n\ntimed out, timed out\rb\n", "timed\nout", "tımed out", "x\nTimed out"] * 2
 
 
-@pytest.fixture(scope="module", params=["cluster", "odd"])
+@pytest.fixture(scope="module", params=["cluster", "odd", "odd and dealt out"])
 def home(request, spark, small_home, tmp_path_factory):
-    if request.param == "cluster":
-        return small_home
-    root = tmp_path_factory.mktemp("packed")
+    with dealt_out_snapshots() if "dealt out" in request.param else nullcontext():
+        yield small_home if request.param == "cluster" else write_odd_files(spark, tmp_path_factory.mktemp("packed"))
+
+
+def write_odd_files(spark, root):
     packed = {}
     for suffix in ("", ".gz", ".bz2", ".zstd", ".lz4", ".snappy", ".lzf"):
         whole = compress(spark, f"log{suffix}", *ODD_TEXT)

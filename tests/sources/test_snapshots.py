@@ -11,7 +11,7 @@ from tests.support.events import task
 from tests.support.files import compress, json_lines, utc, write_folder
 from tests.support.homes import write_home
 from tests.support.results import column_of, executed_nodes, file_scans, node_names, rows_of, rows_per_task
-from tests.support.settings import NO_BROADCAST
+from tests.support.settings import NO_BROADCAST, dealt_out_snapshots, large_listings
 
 EVENTS = {
     "early": ([task(1), "torn {"], utc("2025-01-01")),
@@ -45,10 +45,10 @@ def test_an_archive_never_lands_in_the_logs_or_on_another_archive(spark, tmp_pat
 
 
 @pytest.fixture
-def large_listing(configure, monkeypatch):
+def large_listing(configure):
     configure(NO_BROADCAST)
-    monkeypatch.setattr(snapshots, "BROADCAST_LISTING_BYTES", 0)
-    monkeypatch.setattr(snapshots, "BROADCAST_LISTING_FILES", 0)
+    with large_listings():
+        yield
 
 
 def test_a_bloom_filter_stands_in_for_a_large_listing_and_spares_the_parser(spark, tmp_path, large_listing):
@@ -80,10 +80,9 @@ def test_named_applications_and_files_are_looked_up_in_parquets_statistics(spark
 
 
 @pytest.fixture
-def tiny_runs(monkeypatch):
-    monkeypatch.setattr(snapshots, "BYTES_PER_TASK", 1)
-    monkeypatch.setattr(snapshots, "LONG_TEXT_BYTES", 50)
-    monkeypatch.setattr(snapshots, "LINES_PER_RUN", 7)
+def tiny_runs():
+    with dealt_out_snapshots():
+        yield
 
 
 def test_a_long_text_is_dealt_out_and_keeps_its_line_numbers(spark, tmp_path, tiny_runs):

@@ -1,4 +1,8 @@
-"""Session settings that make Spark treat small inputs as it would treat large ones."""
+"""Settings that make Spark and the library treat small inputs as they would treat larger ones."""
+
+from unittest.mock import patch
+
+from logmill.sources import snapshots
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SHUFFLES = {
@@ -7,3 +11,13 @@ TINY_SHUFFLES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+
+
+def dealt_out_snapshots():
+    """Within the block, every snapshot is worth many tasks, and texts of a few lines count as long."""
+    return patch.multiple(snapshots, BYTES_PER_TASK=1, LONG_TEXT_BYTES=200, LINES_PER_RUN=7)
+
+
+def large_listings():
+    """Within the block, no listing is small enough to be broadcast."""
+    return patch.multiple(snapshots, BROADCAST_LISTING_BYTES=0, BROADCAST_LISTING_FILES=0)

@@ -12,6 +12,7 @@ from logmill.plans.statements import statements
 from logmill.session import session_with
 from tests.support.homes import restore_home, write_home
 from tests.support.results import assert_matches_sql
+from tests.support.settings import NO_BROADCAST, dealt_out_snapshots, large_listings
 
 STATEMENTS = statements()
 
@@ -64,15 +65,26 @@ def pacific(spark):
     return session_with(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
 
 
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    return session_with(spark, NO_BROADCAST)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_cluster_logs(spark, small_home, check):
+    check(lambda name: assert_matches_sql(JOBS[name](spark, small_home), small_home, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_with_the_plans_of_larger_inputs(without_broadcasts, odd_home, check):
     def is_right_and_well_planned(name):
-        result = JOBS[name](spark, small_home)
-        assert_matches_sql(result, small_home, STATEMENTS[name])
+        result = JOBS[name](without_broadcasts, odd_home)
+        assert_matches_sql(result, odd_home, STATEMENTS[name])
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert [operator for operator in DO_NOT_SCALE if operator in plan] == []
 
-    check(is_right_and_well_planned)
+    with dealt_out_snapshots(), large_listings():
+        check(is_right_and_well_planned)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
