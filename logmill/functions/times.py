@@ -4,6 +4,8 @@ Formatting a timestamp renders it in the session's zone, which shifts the hour a
 changes. Everything here therefore works on epoch numbers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def local_hour(instant: Column, zone: str) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def is_around_days(instant: Column, days: Sequence[str]) -> Column:
+    """A plain range, such as Parquet can skip row groups by, that covers the ``yyyy-MM-dd`` days in every zone."""
+    numbers = F.array(*(F.unix_date(F.lit(day).try_cast("date")).cast("bigint") for day in days))
+    earliest, latest = (F.array_min(numbers) - 1) * DAY_MS, (F.array_max(numbers) + 2) * DAY_MS
+    return instant.between(F.timestamp_millis(earliest), F.timestamp_millis(latest))
+
+
 def window_starts(epoch_ms: Column, length_ms: int, slide_ms: int) -> Column:
     """The starts of the sliding windows that hold an instant, even one too far off to be a timestamp."""
     if not 0 < slide_ms <= length_ms:

@@ -80,16 +80,18 @@ def merge_new_files(spark: SparkSession, location: str, table: StoredTable, unti
     The totals and the instant up to which they reach are committed together, so a run that is repeated or
     restarted counts no file twice. A file is taken to be complete, and final, at its modification time.
     """
-    modified_us = F.unix_micros("modified_at")
+    modified_at = F.col("modified_at")
     if until is None:
-        (until_us,) = open_logs(spark, location, EVENT_LOGS).files().agg(F.max(modified_us) + 1).first()
+        (until_us,) = open_logs(spark, location, EVENT_LOGS).files().agg(F.unix_micros(F.max(modified_at)) + 1).first()
     else:
         until_us = round(until.timestamp() * 1_000_000)
     since_us = table.progress.get("read_until_us")
     if until_us is None or (since_us is not None and until_us <= since_us):
         return
 
-    is_new = modified_us < until_us if since_us is None else modified_us.between(since_us, until_us - 1)
+    is_new = modified_at < F.timestamp_micros(F.lit(until_us))
+    if since_us is not None:
+        is_new &= modified_at >= F.timestamp_micros(F.lit(since_us))
     run = table.progress.get("runs", 0) + 1
     tasks = read_events(spark, location, [TASK_END], ["failed", "run_ms"], Scope(where=is_new)).select(
         "app_id",

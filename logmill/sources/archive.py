@@ -22,7 +22,9 @@ def archive_logs(
         raise ValueError(f"{logs.store.location} is a snapshot already")
     home = logs.output_path(home, "archive")
     for name, rows in _snapshot_tables(logs, log_kind, scope).items():
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(f"{home}/{name}")
+        # In this order, Parquet's statistics let a read of some applications skip the others.
+        order = [column for column in ("path", "line_no") if column in rows.columns]
+        rows.orderBy(*order).write.options(**_SMALL_ROW_GROUPS).parquet(f"{home}/{name}")
     return open_logs(spark, home, log_kind).files()
 
 

@@ -1,6 +1,6 @@
 """Lets tasks reach a log folder through Arrow's file systems, as Hadoop's are closed to Python workers."""
 
-from urllib.parse import urlencode
+from urllib.parse import quote, urlencode
 
 from logmill.sources.options import Options
 
@@ -25,5 +25,5 @@ def arrow_uri(hadoop_uri: str, options: Options) -> str | None:
         return None
     uri, settings = f"{_ARROW_SCHEMES[scheme]}:{rest}", options.hadoop_options
     if scheme in _TAKE_HADOOP_SETTINGS:
-        return f"{uri}?{urlencode(settings)}" if settings else uri
+        return f"{uri}?{urlencode(settings, quote_via=quote)}" if settings else uri
     return None if any(key.startswith("fs.") for key in settings) else uri

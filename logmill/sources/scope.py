@@ -59,6 +59,11 @@ class Scope:
         """Whether no part is given."""
         return all(part is None for part in vars(self).values())
 
+    @property
+    def days(self) -> list[str] | None:
+        """The days that are named, if any are."""
+        return _as_list(self.dt)
+
     def narrowed(self, condition: Column) -> Scope:
         """The files of this scope that also meet the condition."""
         return replace(self, where=condition if self.where is None else self._where() & condition)
@@ -69,7 +74,7 @@ class Scope:
 
     def condition(self) -> Column:
         """The whole selection as a condition on a file's columns."""
-        wanted = {"dt": _as_list(self.dt), "hour": _as_list(self.hour)}
+        wanted = {"dt": self.days, "hour": _as_list(self.hour)}
         parts = [F.col(name).isin(values) for name, values in wanted.items() if values is not None]
         if self.where is not None:
             parts.append(self._where())

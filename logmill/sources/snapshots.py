@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions.text import runs_of_lines, split_lines, without_byte_order_mark
+from logmill.functions.times import is_around_days
 from logmill.operators.joins import BLOOM_FILTER_KEYS, lookup, probably_among
 from logmill.session import SPLIT_SIZE, size_setting
 from logmill.sources.decoding import decode_files, stream_files
@@ -43,12 +44,14 @@ _PUSHED_STEMS = 200
 @dataclass(frozen=True)
 class _Snapshot(LogStore):
     def _table(self, path: str, schema: str, options: Options, scope: Scope) -> DataFrame:
-        """One Parquet table, without the row groups that hold only other applications or other files."""
+        """One Parquet table, without the row groups that hold nothing of the scope."""
         folder, name = os.path.split(path.rstrip("/"))
         # A stream accepts a single file only as a pattern. The switches are about log files, not the archive.
         pattern = os.path.join(escape_glob(folder), f"{{{escape_glob(name)}}}" if self.streaming else escape_glob(name))
         strict = Options(options, {"ignoreCorruptFiles": False, "ignoreMissingFiles": False})
         rows = strict.reader(self.spark, self.streaming).schema(schema).parquet(pattern)
+        if scope.days:
+            rows = rows.where(is_around_days(F.col("modified_at"), scope.days))
         if scope.path is not None:
             return rows.where(scope.includes_path(F.col("path")))
         stems = scope.entry_stems()

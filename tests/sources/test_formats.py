@@ -7,7 +7,7 @@ from logmill import LogTable
 from logmill.sources.events import TASK_END, read_events
 from tests.support.events import task
 from tests.support.files import compress, json_lines, tfile_bytes, write_folder
-from tests.support.results import column_of, rows_of
+from tests.support.results import column_of, executed_nodes, rows_of
 
 CODECS = ["", ".gz", ".bz2", ".zstd", ".lz4", ".snappy"]
 EVENT_SCHEMA = "`Event` STRING, `Job ID` LONG"
@@ -87,6 +87,13 @@ def test_tfile_values_come_back_exactly(spark, table_of, tmp_path, codec):
     assert [row.value for row in table.load().collect()] == TFILE_VALUES
 
 
+@pytest.mark.parametrize("read", [LogTable.load, LogTable.damaged_files])
+def test_each_file_is_decoded_once(spark, table_of, tmp_path, read):
+    rows = read(table_of({"app": tfile_bytes(spark, tmp_path, ["entry"])}, fileFormat="tfile"))
+    decoders = [node for node in executed_nodes(rows) if node.nodeName() == "ArrowEvalPython"]
+    assert sum(node.metrics().apply("pythonNumRowsReceived").value() for node in decoders) == 1
+
+
 def test_a_huge_tfile_is_shared_among_tasks_and_never_loaded_whole(spark, table_of, tmp_path, configure):
     values = [f"entry {number} " * 20 for number in range(150)]
     table = table_of({"a b/node+1": tfile_bytes(spark, tmp_path, values)}, fileFormat="tfile")
@@ -143,6 +150,7 @@ def test_a_cut_off_tfile_fails_the_read_unless_it_may_be_skipped(spark, table_of
     whole = tfile_bytes(spark, tmp_path, ["entry"])
     table = table_of({"good": whole, "cut": whole[:-5], "tiny": b"1234", "empty": b""}, fileFormat="tfile")
     assert column_of(table.load(ignoreCorruptFiles=True), "app_id") == ["good"]
+    assert column_of(table.damaged_files(), "path") == ["cut", "tiny"]
     with pytest.raises(Exception, match="not a TFile, or cut off"):
         table.load().collect()
 

@@ -36,6 +36,18 @@ def test_csv_columns_are_inferred_from_header_and_cells(table_of):
     assert column_of(table.load(), "age") == [25, 30]
 
 
+@pytest.mark.parametrize(
+    ("content", "options", "name"),
+    [
+        ('name,age\n"A\nda",30\n', {"multiLine": True}, "A\nda"),
+        (b"name,age\n\xe9,30\n", {"encoding": "iso-8859-1"}, "é"),
+    ],
+)
+def test_csv_is_inferred_with_line_breaks_in_cells_and_in_other_encodings(table_of, content, options, name):
+    rows = table_of({"app": content}, fileFormat="csv", header=True, inferSchema=True, **options).load()
+    assert rows.select("name", "age").collect() == [(name, 30)]
+
+
 @pytest.mark.parametrize("suffix", [".gz", ".zstd", ".lz4", ".snappy"])
 def test_inference_looks_into_compressed_files(spark, table_of, suffix):
     content = compress(spark, f"app{suffix}", json_lines({"Event": "start"}), json_lines({"Job ID": 1}))
@@ -71,6 +83,7 @@ def test_data_columns_may_share_the_names_of_file_facts(table_of):
         ({"inferSchema": True}, "reserved partition columns: App_Id"),
         ({"fileFormat": "text", "schema": "value STRING"}, "only supported for json and csv"),
         ({"fileFormat": "tfile", "schema": "value STRING"}, "only supported for json and csv"),
+        ({"mode": "lenient"}, "Unsupported mode 'lenient'"),
         ({"fileFormat": "xml"}, "Unsupported fileFormat 'xml'. Supported formats: csv, json, text, tfile"),
     ],
 )

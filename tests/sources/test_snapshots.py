@@ -79,6 +79,15 @@ def test_named_applications_and_files_are_looked_up_in_parquets_statistics(spark
     assert all(pushed in scan.metadata().apply("PushedFilters") for scan in file_scans(lines))
 
 
+@pytest.mark.parametrize(("zone", "app_id"), [("+18:00", "early"), ("UTC", "noon"), ("-18:00", "late")])
+def test_days_are_looked_up_in_parquets_statistics_in_any_zone(spark, tmp_path, zone, app_id):
+    times = {"early": "2025-01-01 06:00", "noon": "2025-01-02 12:00", "late": "2025-01-03 17:59"}
+    home = write_home(tmp_path, container_logs={name: ("line", utc(time)) for name, time in times.items()})
+    lines = open_logs(spark, home, CONTAINER_LOGS).load(Scope(dt=["2025-01-02", "no day"]), partitionTimeZone=zone)
+    assert column_of(lines, "app_id") == [app_id]
+    assert "GreaterThanOrEqual(modified_at" in file_scans(lines)[0].metadata().apply("PushedFilters")
+
+
 @pytest.fixture
 def tiny_runs():
     with dealt_out_snapshots():
