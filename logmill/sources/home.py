@@ -99,7 +99,7 @@ def _session_options(spark: SparkSession, kind: LogKind) -> Options:
 def _find_store(spark: SparkSession, options: Options, kind: LogKind, streaming: bool) -> LogStore:
     location = options.log_dir
     home = FileSystem(spark, location, options.hadoop_options)
-    if home.exists(kind.snapshot):
+    if home.exists(kind.snapshot) or (kind.listing and home.exists(kind.listing)):
         snapshot = f"{location}/{kind.snapshot}"
         if kind.listing:
             return LineSnapshot(spark, snapshot, f"{location}/{kind.listing}", streaming=streaming)

@@ -50,7 +50,7 @@ class _Snapshot(LogStore):
         pattern = os.path.join(escape_glob(folder), f"{{{escape_glob(name)}}}" if self.streaming else escape_glob(name))
         strict = Options(options, {"ignoreCorruptFiles": False, "ignoreMissingFiles": False})
         rows = strict.reader(self.spark, self.streaming).schema(schema).parquet(pattern)
-        if scope.days:
+        if scope.days and "modified_at" in rows.columns:
             rows = rows.where(is_around_days(F.col("modified_at"), scope.days))
         if scope.path is not None:
             return rows.where(scope.includes_path(F.col("path")))

@@ -44,6 +44,12 @@ def test_an_archive_never_lands_in_the_logs_or_on_another_archive(spark, tmp_pat
         archive_logs(spark, folder, home, "diaries")
 
 
+def test_half_a_snapshot_is_an_error_and_not_an_empty_folder(spark, frame, tmp_path):
+    frame([("app",)], "path STRING").write.parquet(str(tmp_path / EVENT_LOGS.listing))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        open_logs(spark, str(tmp_path), EVENT_LOGS).load()
+
+
 @pytest.fixture
 def large_listing(configure):
     configure(NO_BROADCAST)
