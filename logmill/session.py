@@ -58,7 +58,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose keys start with the prefix, without it."""
-    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+    # Every read asks for these, and spark.conf.getAll would call the JVM twice for each setting there is.
+    keys = getattr(spark._jvm, "java.lang.String").join("\n", spark.conf._jconf.getAllAsJava().keySet()).split("\n")
+    return {key.removeprefix(prefix): spark.conf.get(key) for key in keys if key.startswith(prefix)}
 
 
 def size_setting(spark: SparkSession, key: str) -> int:
