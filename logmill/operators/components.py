@@ -60,13 +60,13 @@ def _collapse(batches: Iterator[pd.DataFrame], links_per_chunk: int) -> Iterator
         chunk.append(batch)
         size += len(batch)
         if size >= links_per_chunk:
-            yield _as_stars(pd.concat(chunk))
+            yield as_stars(pd.concat(chunk))
             chunk, size = [], 0
     if chunk:
-        yield _as_stars(pd.concat(chunk))
+        yield as_stars(pd.concat(chunk))
 
 
-def _as_stars(links: pd.DataFrame) -> pd.DataFrame:
+def as_stars(links: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the same nodes, each pointing at the smallest one within reach."""
     codes, nodes = pd.factorize(pd.concat([links["node"], links["other"]]), sort=True)
     ends = codes.reshape(2, -1)

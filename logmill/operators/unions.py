@@ -1,13 +1,17 @@
-"""Unions that remember where each row came from."""
+"""Unions of many parts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, of which there is at least one. Columns go by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each led by its part's name in the given column."""
-    labelled = (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
