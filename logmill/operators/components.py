@@ -25,13 +25,14 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
     Those smallest nodes themselves have no row.
     """
-    links = links.toDF("node", "other")
+    links, stored = links.toDF("node", "other"), None
     while True:
         unique = links.where(F.col("node") != F.col("other")).distinct()
-        links = materialize(unique.mapInPandas(lambda batches: _collapse(batches, links_per_chunk), unique.schema))
-        if _are_stars(links):
-            return links.toDF("node", "component")
-        links = _small_star(_large_star(links))
+        collapsed = unique.mapInPandas(lambda batches: _collapse(batches, links_per_chunk), unique.schema)
+        stored = materialize(collapsed, replacing=stored)
+        if _are_stars(stored):
+            return stored.toDF("node", "component")
+        links = _small_star(_large_star(stored))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,14 +1,14 @@
 """Longest paths in many acyclic graphs whose nodes are numbered so that parents come first.
 
 Joining once per level would take as many passes as the deepest chain has links. Instead each graph is cut into
-blocks of consecutive node numbers, and a task walks a block in order, which settles any depth at once. A node
-waits for another pass only if a parent in an earlier block is not settled yet.
+blocks of consecutive node numbers, and a task settles whole blocks, whatever their depth: level by level, with array
+operations over many graphs at once. A node waits for another pass only if a parent in an earlier block is unsettled.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby, islice
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from logmill.functions.numbers import floor_to
 from logmill.operators.joins import lookup
 from logmill.session import ship_with_tasks
-from logmill.storage.scratch import materialize
+from logmill.storage.scratch import GrowingTable, materialize, release
 
 ship_with_tasks(__name__)
 
 NODES_PER_BLOCK = 131_072
 
 _RESULT = "graph STRING, node BIGINT, weight BIGINT, length BIGINT, depth BIGINT, best_parent BIGINT"
-_ROWS_PER_BATCH = 10_000
+_AS_PARENT = ("graph", "node AS parent", "length AS parent_length", "depth AS parent_depth")
+_LINKS_AT_ONCE = 200_000
+_NONE = np.iinfo(np.int64).max
 
 
 def longest_paths(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -42,18 +44,24 @@ def longest_paths(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NOD
     block = floor_to(F.col("node"), nodes_per_block)
     blocks = waiting.withColumns({"block": block, "parent_length": unknown, "parent_depth": unknown})
 
-    passes = []
-    while True:
-        in_order = blocks.repartition("graph", "block").sortWithinPartitions("graph", "node")
-        walked = materialize(in_order.mapInArrow(_walk_batches, _RESULT))
-        passes.append(walked.where(F.col("length").isNotNull()))
-        settled = reduce(DataFrame.union, passes)
-        unsettled = walked.where(F.col("length").isNull())
-        if unsettled.isEmpty():
-            return settled
-        waiting = materialize(waiting.join(unsettled, ["graph", "node"], "left_semi"))
-        parents = settled.selectExpr("graph", "node AS parent", "length AS parent_length", "depth AS parent_depth")
+    walked = _walk(blocks)
+    if (unsettled := walked.where(F.col("length").isNull())).isEmpty():
+        return walked
+    settled = GrowingTable(walked.dropna(subset="length"))
+    while not unsettled.isEmpty():
+        waiting = materialize(waiting.join(unsettled, ["graph", "node"], "left_semi"), replacing=waiting)
+        parents = settled.read().selectExpr(*_AS_PARENT)
         blocks = lookup(_in_full_blocks(waiting, unsettled, nodes_per_block), parents, ["graph", "parent"], "left")
+        walked = _walk(blocks, replacing=walked)
+        settled.append(walked.dropna(subset="length"))
+        unsettled = walked.where(F.col("length").isNull())
+    release(waiting, walked)
+    return settled.read()
+
+
+def _walk(blocks: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    in_order = blocks.repartition("graph", "block").sortWithinPartitions("graph", "node")
+    return materialize(in_order.mapInArrow(_walk_batches, _RESULT), replacing)
 
 
 def _in_full_blocks(links: DataFrame, nodes: DataFrame, nodes_per_block: int) -> DataFrame:
@@ -65,26 +73,53 @@ def _in_full_blocks(links: DataFrame, nodes: DataFrame, nodes_per_block: int) ->
 
 
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ("graph", "block", "node", "weight", "parent", "parent_length", "parent_depth")
-    links = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
-    results = (
-        (graph, *result) for (graph, _), block in groupby(links, lambda row: row[:2]) for result in _walk_block(block)
-    )
-    names = [field.split()[0] for field in _RESULT.split(", ")]
-    while rows := list(islice(results, _ROWS_PER_BATCH)):
-        graphs, *numbers = zip(*rows)
-        yield pa.record_batch([pa.array(graphs, pa.string()), *(pa.array(each, pa.int64()) for each in numbers)], names)
-
-
-def _walk_block(links: Iterator[tuple]) -> Iterator[tuple]:
-    settled: dict[int, tuple[int, int]] = {}
-    for (node, weight), rows in groupby(links, lambda row: row[2:4]):
-        parents = {parent: settled.get(parent, (length, depth)) for *_, parent, length, depth in rows}
-        parents.pop(None, None)
-        if (None, None) in parents.values():
-            yield node, weight, None, None, None
-            continue
-        best = min(parents, key=lambda parent: (-parents[parent][0], parent), default=None)
-        length = weight + (parents[best][0] if parents else 0)
-        settled[node] = length, 1 + max((depth for _, depth in parents.values()), default=0)
-        yield node, weight, *settled[node], best
+    """Gather the sorted links into portions of whole blocks."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        if len(held) >= _LINKS_AT_ONCE and (last_block := np.flatnonzero(_changes(held, "graph", "block"))[-1]):
+            yield _settle(held[:last_block])
+            held = held[last_block:]
+    if held:
+        yield _settle(held)
+
+
+def _changes(rows: pa.RecordBatch, *names: str) -> np.ndarray:
+    """Mark the rows that differ from the one before them in any of the columns."""
+    codes = (rows[name].dictionary_encode().indices.to_numpy() for name in names)
+    return np.any([np.diff(each, prepend=-1) != 0 for each in codes], axis=0)
+
+
+def _settle(links: pa.RecordBatch) -> pa.RecordBatch:
+    def numbers(name: str, missing: int = 0) -> np.ndarray:
+        return links[name].fill_null(missing).to_numpy()
+
+    opens_node, graphs = _changes(links, "graph", "node"), np.cumsum(_changes(links, "graph"))
+    children, parent_ids, weights = np.cumsum(opens_node) - 1, numbers("parent", _NONE), numbers("weight")[opens_node]
+    nodes = pd.MultiIndex.from_arrays([graphs[opens_node], numbers("node")[opens_node]])
+    parents = nodes.get_indexer(pd.MultiIndex.from_arrays([graphs, parent_ids]))
+    by_parent = np.argsort(parents)
+    outgoing = parents[by_parent].searchsorted(np.arange(len(nodes) + 1))
+
+    # What each link brings is known from the start if its parent was settled before, or if it has none.
+    link_lengths, link_depths = numbers("parent_length").copy(), numbers("parent_depth").copy()
+    arriving = np.flatnonzero((link_depths > 0) | (parent_ids == _NONE))
+    awaited = np.bincount(children)
+    longest, deepest = np.full(len(nodes), -_NONE), np.zeros(len(nodes), np.int64)
+    while len(arriving):
+        reached = children[arriving]
+        np.maximum.at(longest, reached, link_lengths[arriving])
+        np.maximum.at(deepest, reached, link_depths[arriving])
+        np.subtract.at(awaited, reached, 1)
+        ready = np.unique(reached[awaited[reached] == 0])
+        counts = outgoing[ready + 1] - outgoing[ready]
+        arriving = by_parent[np.repeat(outgoing[ready + 1] - counts.cumsum(), counts) + np.arange(counts.sum())]
+        sources = parents[arriving]
+        link_lengths[arriving], link_depths[arriving] = longest[sources] + weights[sources], deepest[sources] + 1
+
+    on_longest_chain = np.where(link_lengths == longest[children], parent_ids, _NONE)
+    best_parents, waits = np.minimum.reduceat(on_longest_chain, np.flatnonzero(opens_node)), awaited > 0
+    settled = links.select(["graph", "node", "weight"]).filter(opens_node)
+    for name, values in (("length", longest + weights), ("depth", deepest + 1), ("best_parent", best_parents)):
+        settled = settled.append_column(name, pa.array(values, mask=waits | (values == _NONE)))
+    return settled

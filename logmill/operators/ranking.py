@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.numbers import percentile_of_sorted
 from logmill.operators.joins import lookup
-from logmill.storage.scratch import materialize
+from logmill.storage.scratch import materialize_few
 
 SMALL_GROUP_ROWS = 100_000
 
@@ -46,7 +46,7 @@ def exact_percentile(
     values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
     groups = values.groupBy(*keys).agg(F.count("*").alias("count"), F.max("_value").alias("maximum"))
     is_large = F.col("count") > small_group_rows
-    groups = materialize(groups.where(is_large) if choose is None else choose(groups))
+    groups = materialize_few(groups.where(is_large) if choose is None else choose(groups))
     if choose is not None:
         values = lookup(values, groups, keys, "left_semi")
     large = groups.where(is_large)
@@ -78,7 +78,7 @@ def _by_clamping(values: DataFrame, keys: Sequence[str], fraction: float, fewest
     accuracy = 4 * math.isqrt(most)
     margin = 2 / accuracy + 2 / fewest
     around = F.percentile_approx(value, [max(fraction - margin, 0.0), min(fraction + margin, 1.0)], accuracy)
-    bounds = materialize(values.groupBy(*keys).agg(around.alias("_bounds")))
+    bounds = materialize_few(values.groupBy(*keys).agg(around.alias("_bounds")))
 
     position = (F.count("*") - 1) * fraction
     is_enclosed = (F.count_if(value < low) <= F.floor(position)) & (F.count_if(value <= high) > F.ceil(position))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators.joins import ROWS_PER_SHARD, fan_out
-from logmill.storage.scratch import materialize
+from logmill.storage.scratch import GrowingTable
 
 # A pass may always try this many candidate paths, which takes less time than starting another pass.
 CHEAP_CANDIDATES = 2_000_000
@@ -16,12 +16,13 @@ def shortest_hops(links: DataFrame, cheap_candidates: int = CHEAP_CANDIDATES) ->
     Once all distances up to d are known, any longer shortest path starts with one of exactly d links, so only
     those are extended. Extending them by all known paths doubles d, which finishes a long chain in a few
     passes. In a dense graph that would try far more paths than it finds, so there they grow by one link.
+    Each pass stores only the pairs that are new.
     """
     different = F.col("source") != F.col("target")
-    known = materialize(links.toDF("source", "target").where(different).distinct().withColumn("hops", F.lit(1)))
+    paths = GrowingTable(links.toDF("source", "target").where(different).distinct().withColumn("hops", F.lit(1)))
     reached = 1
     while True:
-        is_longest = F.col("hops") == reached
+        known, is_longest = paths.read(), F.col("hops") == reached
         pairs, longest, sources = known.agg(
             F.count("*"), F.count_if(is_longest), F.approx_count_distinct("source")
         ).first()
@@ -32,6 +33,6 @@ def shortest_hops(links: DataFrame, cheap_candidates: int = CHEAP_CANDIDATES) ->
         heads = known.where(is_longest).select("source", F.col("target").alias("via"))
         tails = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         joined = fan_out(heads, tails, "via") if longest > ROWS_PER_SHARD else heads.join(tails, "via")
-        extended = joined.where(different).select("source", "target", F.col("hops") + reached)
-        known = materialize(known.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        extended = joined.where(different).groupBy("source", "target").agg((F.min("hops") + reached).alias("hops"))
+        paths.append(extended.join(paths.read(), ["source", "target"], "left_anti"))
         reached += stride

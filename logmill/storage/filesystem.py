@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+from py4j.java_gateway import get_java_class
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CHECKSUM_LAYER = "org.apache.hadoop.fs.ChecksumFileSystem"
 _PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
@@ -47,6 +50,10 @@ class FileSystem:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._path(name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether the folder holds anything whose name fits the pattern."""
+        return bool(self._fs.globStatus(self._new_path(f"{escape_glob(self.qualified)}/{pattern}")))
+
     def size(self, name: str = ".") -> int:
         """The stored bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
@@ -65,6 +72,34 @@ class FileSystem:
         """The names directly inside a folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(name))]
 
+    def entries(self, name: str) -> Iterator[tuple[str, bool, int, int]]:
+        """Path, whether it is a folder, size and modification time in ms of all that a folder holds, if it exists."""
+        # The local file system hides the checksum files that it writes, unless it is asked without that layer.
+        has_checksums = get_java_class(getattr(self._jvm, _CHECKSUM_LAYER)).isInstance(self._fs)
+        system = self._fs.getRawFileSystem() if has_checksums else self._fs
+        try:
+            statuses = system.listStatusIterator(self._path(name or "."))
+            while statuses.hasNext():
+                status = statuses.next()
+                path = "/".join(filter(None, [name, status.getPath().getName()]))
+                yield path, status.isDirectory(), status.getLen(), status.getModificationTime()
+        except Py4JJavaError as error:
+            if not _is_missing(error):
+                raise
+
+    def copy(self, name: str, target: FileSystem) -> None:
+        """Copy a file to the same name in another folder. One that has vanished is missing there too."""
+        try:
+            copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(self._fs, self._path(name), target._fs, target._path(name), False, self._settings)
+        except Py4JJavaError as error:
+            if not _is_missing(error):
+                raise
+
+    def delete(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._fs.delete(self._folder, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))
@@ -92,4 +127,8 @@ class FileSystem:
         return folder.toString()
 
     def _path(self, name: str):
-        return self._new_path(self._folder, name) if name != "." else self._folder
+        return self._new_path(f"{self.qualified}/{name}") if name != "." else self._folder
+
+
+def _is_missing(error: Py4JJavaError) -> bool:
+    return error.java_exception.getClass().getName() == "java.io.FileNotFoundException"

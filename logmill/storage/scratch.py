@@ -2,43 +2,79 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.session import is_local
 from logmill.storage.filesystem import FileSystem, escape_glob
 
-# The folder that this process has made for itself in each shared folder.
-_own_folders: dict[str, str] = {}
+FEW_ROWS = 1_000
 
+# The folder that this process has made for itself in each shared folder. None stands for its machine's own disk.
+_own_folders: dict[str | None, str] = {}
+# Where each table that this process has materialized lies.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str | None:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_local(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logmill-"))
-    return context.getCheckpointDir()
+    return configured
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application exits."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = FileSystem(spark, shared).make_temporary_folder("logmill")
+        parent = FileSystem(spark, shared or f"file:{tempfile.gettempdir()}")
+        _own_folders[shared] = parent.make_temporary_folder("logmill")
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and read that instead.
 
     Compared with a checkpoint, later steps read only the columns they need, and Spark plans them from the
-    table's true size.
+    table's true size. A loop names the table of its previous pass as ``replacing``, to :func:`release` it.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    table = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    _own_tables[table] = path
+    if replacing is not None:
+        release(replacing)
+    return table
+
+
+def materialize_few(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that are usually no more than :data:`FEW_ROWS` and then need no table."""
+    first_rows = rows.limit(FEW_ROWS + 1).toArrow()
+    return materialize(rows) if len(first_rows) > FEW_ROWS else rows.sparkSession.createDataFrame(first_rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            FileSystem(table.sparkSession, path).delete()
+
+
+class GrowingTable:
+    """A scratch table to which each pass of a loop adds only its own rows."""
+
+    def __init__(self, first_rows: DataFrame):
+        self._spark, self._schema = first_rows.sparkSession, first_rows.schema
+        self._path = scratch_path(self._spark, "rows")
+        self.append(first_rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store more rows."""
+        rows.select(*self._schema.names).write.mode("append").parquet(self._path)
+
+    def read(self) -> DataFrame:
+        """The rows stored so far."""
+        return self._spark.read.schema(self._schema).parquet(escape_glob(self._path))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,10 +11,13 @@ from logmill import LogTable, build_session
 from tests.support.files import write_folder
 from tests.support.odd_logs import write_odd_home
 
+_outcomes = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -26,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,3 +87,21 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def check(request, name):
+    """Report this case's outcome of a check of a job's name.
+
+    Small jobs leave most cores idle, so all selected cases of the test run side by side as soon as the first is due.
+    """
+
+    def run(assertion):
+        test = request.function
+        if test not in _outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(6) as pool:
+                _outcomes[test] = {each: pool.submit(assertion, each) for each in names}
+        _outcomes[test][name].result()
+
+    return run

@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from logmill.operators.components import connected_components
 from logmill.operators.longest_paths import longest_paths
 from logmill.operators.reachability import shortest_hops
+from logmill.storage.scratch import scratch_path
 from tests.support.results import multiset, rows_of
 
 
@@ -67,3 +69,12 @@ def test_longest_paths_within_and_across_blocks(frame, nodes_per_block, spacing)
     nodes = frame([(*key, weight) for key, weight in weights.items()], "graph STRING, node INT, weight BIGINT")
     found = longest_paths(nodes, frame([*links, ("a", 0, None)], "graph STRING, node INT, parent INT"), nodes_per_block)
     assert rows_of(found) == multiset((*key, weight, *best[key]) for key, weight in weights.items())
+
+
+@pytest.mark.parametrize("search", [shortest_hops, lambda links: connected_components(links, links_per_chunk=1)])
+def test_a_search_of_many_passes_leaves_one_scratch_table(spark, frame, configure, search):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    search(frame(list(pairwise(range(9))), "a INT, b INT"))
+    assert len(set(scratch.iterdir()) - before) == 1

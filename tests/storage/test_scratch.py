@@ -1,11 +1,12 @@
 """Intermediate results go to the folder that the cluster shares."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from logmill.storage.scratch import materialize, shared_folder
+from logmill.storage.scratch import FEW_ROWS, materialize, materialize_few, release, shared_folder
 
 
 def cluster_session(settings):
@@ -22,3 +23,19 @@ def test_materialized_rows_are_read_from_the_shared_folder_and_never_computed_ag
     rows = materialize(spark.range(3).select(F.current_timestamp().alias("computed_at")))
     assert rows.collect() == rows.collect()
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = materialize(given, replacing=given)
+    second = materialize(first, replacing=first)
+    release(given, first, second.select("id"))
+    assert not any(Path(file.removeprefix("file://")).exists() for file in first.inputFiles())
+    assert given.count() == second.count() == 3
+
+
+def test_few_rows_need_no_table_and_more_are_kept_whole(spark):
+    few, more = (materialize_few(spark.range(count)) for count in (FEW_ROWS, FEW_ROWS + 2))
+    assert (few.count(), few.inputFiles()) == (FEW_ROWS, [])
+    assert more.count() == FEW_ROWS + 2

@@ -1,9 +1,4 @@
-"""Every job that has SQL beside it returns what that SQL returns, and every job copes with having no logs.
-
-Small jobs leave most cores idle, so the selected cases of each test run side by side as soon as the first is due.
-"""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every job that has SQL beside it returns what that SQL returns, and every job copes with having no logs."""
 
 import pytest
 
@@ -32,23 +27,6 @@ READ_LIVE_FOLDERS = [
 # Spark's operators for all pairs of rows, and for Python called row by row.
 DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-_outcomes = {}
-
-
-@pytest.fixture
-def check(request, name):
-    """Apply a check of a job's name to all selected cases of the test at once, and report this case's outcome."""
-
-    def run(assertion):
-        test = request.function
-        if test not in _outcomes:
-            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-            with ThreadPoolExecutor(6) as pool:
-                _outcomes[test] = {each: pool.submit(assertion, each) for each in names}
-        _outcomes[test][name].result()
-
-    return run
-
 
 @pytest.fixture(scope="module")
 def odd_folders(spark, odd_home, tmp_path_factory):
