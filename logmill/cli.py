@@ -15,7 +15,6 @@ from logmill.sources.archive import archive_logs
 from logmill.sources.home import OPTIONS_PREFIX
 from logmill.sources.options import DEFAULT_TABLE_NAME
 from logmill.sources.scope import ALL_FILES, Scope
-from logmill.sources.sql import run_sql
 from logmill.sources.table import LogTable
 
 _SCOPE_FLAGS = {
@@ -23,6 +22,7 @@ _SCOPE_FLAGS = {
     "hour": {"nargs": "+", "help": "hours of the day, as HH"},
     "app_id": {"nargs": "+", "help": "applications, named literally"},
     "app_prefix": {"help": "the beginning of the application ids"},
+    "app_where": {"help": "a SQL condition on app_id alone; other applications are not even listed"},
     "path": {"nargs": "+", "help": "files, by their paths below the folder"},
     "where": {"help": "a SQL condition on dt, hour, app_id, path, size_bytes and modified_at"},
 }
@@ -63,7 +63,7 @@ def sql(
 ) -> DataFrame:
     """Run SQL statements over a log folder, one after another, and give the result of the last."""
     table = LogTable(spark, settings_under(spark, OPTIONS_PREFIX), catalog=catalog, logDir=location)
-    return [run_sql(table, statement, scope) for statement in statements][-1]
+    return [table.sql(statement, scope) for statement in statements][-1]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

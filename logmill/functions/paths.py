@@ -28,12 +28,17 @@ def in_rolling_folder(path: Column) -> Column:
     return path.startswith(ROLLING_PREFIX) & path.contains("/")
 
 
+def is_in_progress(path: Column) -> Column:
+    """Whether the file, or a folder above it, is still being written."""
+    return F.concat(path, F.lit("/")).contains(f"{IN_PROGRESS_SUFFIX}/")
+
+
 def skip_reason(path: Column) -> Column:
     """Why the file is never read, or null if it is a completed log file."""
-    components = F.concat(F.lit("/"), path, F.lit("/"))
+    components = F.concat(F.lit("/"), path)
     return (
         F.when(components.contains("/.") | components.contains("/_"), "hidden")
-        .when(components.contains(f"{IN_PROGRESS_SUFFIX}/"), "in_progress")
+        .when(is_in_progress(path), "in_progress")
         .when(in_rolling_folder(path) & ~file_name(path).startswith(SEGMENT_PREFIX), "not_a_segment")
     )
 

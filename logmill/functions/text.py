@@ -14,7 +14,8 @@ CAUSE_PREFIX = "Caused by: "
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The time in front of a head line: ``yy/MM/dd HH:mm:ss``.
-_CLOCK_PATTERN = "[0-9]{2}/[0-9]{2}/[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_CLOCK_PATTERN = f"[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}} {_TIME_PATTERN}"
 
 
 def has_content(text: Column, blanks: str = " \t") -> Column:
@@ -70,10 +71,14 @@ def head_time_ms(line: Column, levels: Sequence[str] = LEVELS) -> Column:
     It is null for every other line, including those of other levels and those with an impossible time, so
     it also serves as the test for a head line.
     """
-    day = F.concat(F.lit("20"), F.replace(F.substring(line, 1, 8), F.lit("/"), F.lit("-"))).try_cast("date")
-    hour, minute, second = (F.substring(line, start, 2).try_cast("int") for start in (10, 13, 16))
-    instant = F.unix_date(day).cast("bigint") * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + second * SECOND_MS
-    return F.when(line.rlike(f"^{_CLOCK_PATTERN} (?:{'|'.join(levels)}) [^ :]+: "), instant)
+    day = F.concat(F.lit("20"), F.replace(F.substring(line, 1, 8), F.lit("/"), F.lit("-")))
+    return F.when(line.rlike(f"^{_CLOCK_PATTERN} (?:{'|'.join(levels)}) [^ :]+: "), _instant_ms(day, line, 10))
+
+
+def iso_time_ms(text: Column) -> Column:
+    """The time written exactly like ``2025-01-02T03:04:05.678Z`` in epoch milliseconds, or else null."""
+    instant = _instant_ms(F.substring(text, 1, 10), text, 12) + F.substring(text, 21, 3).try_cast("int")
+    return F.when(text.rlike(rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_TIME_PATTERN}\.[0-9]{{3}}Z\z"), instant)
 
 
 def head_level(line: Column) -> Column:
@@ -89,3 +94,10 @@ def head_logger(line: Column) -> Column:
 def head_message(line: Column) -> Column:
     """The message of a head line: all that follows its logger."""
     return F.substr(line, F.instr(line, ": ") + 2)
+
+
+def _instant_ms(day: Column, text: Column, clock_at: int) -> Column:
+    """The time ``HH:mm:ss`` at a position of the text, on a UTC day ``yyyy-MM-dd``. An impossible day gives null."""
+    hour, minute, second = (F.substring(text, clock_at + skipped, 2).try_cast("int") for skipped in (0, 3, 6))
+    days = F.unix_date(day.try_cast("date")).cast("bigint")
+    return days * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + second * SECOND_MS

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 2_000
 
-# A Bloom filter has a 64-bit word for every eight keys, which lets about four percent of other keys pass.
-BLOOM_FILTER_KEYS = 16_000_000
-_KEYS_PER_WORD = 8
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, which may be skewed, to a table that has few rows per key. Null keys match each other.
@@ -26,19 +22,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
-def probably_among(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
-    """The rows whose key the table has, and a few others, without shuffling the rows.
-
-    Only a Bloom filter of the table's keys is broadcast. It stops growing at :data:`BLOOM_FILTER_KEYS`.
-    """
-    words = min(table_rows, BLOOM_FILTER_KEYS) // _KEYS_PER_WORD + 1
-    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(words))
-    bits = F.expr(" | ".join(f"(1L << int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom_filter = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom_filter), all_set, "left_semi")
-
-
 def fan_out(left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """An inner join in which one key may have many rows on both sides.
 

@@ -8,14 +8,14 @@ from logmill.functions.times import utc_date
 from logmill.operators.joins import lookup
 from logmill.operators.unions import labelled_union
 from logmill.sources.events import TASK_END, read_events
-from logmill.sources.home import EVENT_LOGS, LOG_KINDS, open_logs
+from logmill.sources.home import EVENT_LOGS, LOG_KINDS, USUAL_KINDS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
 
 
 def log_coverage(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Count each application's files of every kind in a log home. A zero shows where collection broke down."""
-    listings = {kind.folder: open_logs(spark, location, kind).files(scope).select("app_id") for kind in LOG_KINDS}
+    listings = {kind.folder: open_logs(spark, location, kind).files(scope).select("app_id") for kind in USUAL_KINDS}
     counts = (F.count_if(F.col("kind") == name).alias(name) for name in listings)
     return labelled_union("kind", listings).groupBy("app_id").agg(*counts)
 

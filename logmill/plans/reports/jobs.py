@@ -9,7 +9,6 @@ from logmill.plans.reports.standard import LARGE_STAGE_MIB, STAGE_LIMIT, TAG_PAT
 from logmill.sources.events import TASK_END, event_schema, flatten_events, parse_events_once, read_events
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
-from logmill.sources.sql import run_sql
 from logmill.storage.scratch import materialize
 
 
@@ -101,7 +100,7 @@ def skewed_stages_of_hour(
     table = open_logs(spark, location, EVENT_LOGS, catalog=name, tableName=name)
     fields = standard.SKEWED_STAGES.fields
     with table.session_schema(event_schema(fields)):
-        rows = run_sql(table, f"SELECT * FROM {name} WHERE Event = '{TASK_END}'", Scope(dt=dt, hour=hour))
+        rows = table.sql(f"SELECT * FROM {name} WHERE Event = '{TASK_END}'", Scope(dt=dt, hour=hour))
     spark.catalog.dropTempView(name)
     return standard.skewed_stages(materialize(flatten_events(rows, fields)), limit)
 

@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Logs compress more than tenfold, so a task is worth starting for far fewer stored bytes than usual.
     OPEN_COST: "512k",
-    # A nested JSON value that is read as a string looks the same whichever reader produced it.
-    "spark.sql.json.enableExactStringParsing": "false",
     # Noting the Python line behind every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,38 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.numbers import floor_to
+from logmill.functions.times import HOUR_MS, local_day
+from logmill.session import session_with
 from logmill.sources.folder import LogFolder
 from logmill.sources.home import EVENT_LOGS, LogKind, kind_named, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.snapshots import DAY_FOLDER
 from logmill.sources.table import LogTable
 
 # A reader unpacks much of a row group at once, and logs expand more than tenfold. One row may be a whole file.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Spark's default type for timestamps has no statistics.
+_COMPARABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def archive_logs(
     spark: SparkSession, location: str, home: str, kind: str = EVENT_LOGS.folder, scope: Scope = ALL_FILES
 ) -> DataFrame:
-    """Write one kind of log as a Parquet snapshot into a log home that has none yet, and list what it holds."""
+    """Write one kind of log as a Parquet snapshot into a log home that has none yet, and list what it holds.
+
+    Rows are stored by the hour of their file and then by path, and lines also in a folder per day, so that reads of
+    some hours or some applications skip the others.
+    """
     log_kind = kind_named(kind)
-    logs = open_logs(spark, location, log_kind)
+    logs = open_logs(session_with(spark, _COMPARABLE_TIMES), location, log_kind)
     if not isinstance(logs.store, LogFolder):
         raise ValueError(f"{logs.store.location} is a snapshot already")
     home = logs.output_path(home, "archive")
+    hour = floor_to(F.unix_millis("modified_at"), HOUR_MS)
     for name, rows in _snapshot_tables(logs, log_kind, scope).items():
-        # In this order, Parquet's statistics let a read of some applications skip the others.
-        order = [column for column in ("path", "line_no") if column in rows.columns]
-        rows.orderBy(*order).write.options(**_SMALL_ROW_GROUPS).parquet(f"{home}/{name}")
+        folders, within_file = ([column] * (column in rows.columns) for column in (DAY_FOLDER, "line_no"))
+        writer = rows.orderBy(*folders, hour, "path", *within_file).write.partitionBy(*folders)
+        sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+        writer.options(**sizes).parquet(f"{home}/{name}")
     return open_logs(spark, home, log_kind).files()
 
 
 def _snapshot_tables(logs: LogTable, kind: LogKind, scope: Scope) -> dict[str, DataFrame]:
     if kind.listing:
+        day = local_day(F.col("modified_at"), "UTC").alias(DAY_FOLDER)
         return {
             kind.listing: logs.files(scope).select("path", "modified_at", "size_bytes"),
-            kind.snapshot: logs.lines(scope, numbered=True).select("path", "line_no", "line"),
+            kind.snapshot: logs.lines(scope, numbered=True).select("path", "line_no", "line", "modified_at", day),
         }
-    filled = logs.store.contents(logs.options, scope).select("path", "modified_at", "content")
-    empty = logs.files(scope).where(F.col("size_bytes") == 0).select("path", "modified_at", F.lit(b""))
-    content = F.col("content").cast("binary" if kind.binary else "string")
-    return {kind.snapshot: filled.union(empty).withColumn("content", content)}
+    if kind.binary:
+        filled = logs.store.whole_files(logs.options, scope).select("path", "modified_at", "content")
+    else:
+        filled = logs.lines(scope, wholetext=True, multiLine=True, header=False).select("path", "modified_at", "line")
+    content_type = "binary" if kind.binary else "string"
+    empty = logs.files(scope).where("size_bytes = 0").select("path", "modified_at", F.lit("").cast(content_type))
+    return {kind.snapshot: filled.union(empty).toDF("path", "modified_at", "content")}

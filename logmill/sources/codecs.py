@@ -1,35 +1,72 @@
-"""Streams the text out of one compressed log file. Arrow does the decompression; this is only the framing."""
+"""Streams the text out of one compressed log file. Arrow does the decompression; this is only the framing.
 
+A large file can also be read in *pieces*, each given by where it starts and ends. For LZ4 and Snappy these are the
+offsets of stored blocks, and for all other files offsets in the text.
+"""
+
+import re
 import struct
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import xxhash
+
+DAMAGE = (OSError, pa.ArrowInvalid)
 
 _CHUNK_BYTES = 4 * 1024 * 1024
 _STANDARD_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zstd": "zstd"}
+# Each piece of such a file has to decompress all before it again, so these pieces are so many times larger.
+_STREAM_PIECE_FACTOR = 64
 
 # lz4-java's block header: magic, method and level, stored size, original size, checksum.
 _LZ4_HEADER = "<8sBIII"
 _LZ4_MAGIC = b"LZ4Block"
 _LZ4_STORED = 0x10
 _LZ4_LARGEST_BLOCK = 32 * 1024 * 1024
+# Its checksum is the low 28 bits of the original bytes' XXH32 with this seed.
+_LZ4_SEED, _LZ4_CHECKSUM_BITS = 0x9747B28C, 0x0FFFFFFF
 # snappy-java's stream header: magic, then two version numbers.
 _SNAPPY_MAGIC = b"\x82SNAPPY\x00"
 _SNAPPY_HEADER_BYTES = 16
 
 
 def decompress(name: str, file: pa.NativeFile) -> Iterator[bytes]:
-    """The content of a file in chunks, decoded as its name says. Damage raises ``OSError``."""
-    suffix = name[name.rfind(".") :]
-    if suffix == ".lzf":
-        raise OSError("the lzf codec is not supported; use zstd, lz4, snappy, gzip or bzip2")
-    stream = pa.input_stream(file, _STANDARD_CODECS.get(suffix), buffer_size=min(file.size(), _CHUNK_BYTES))
-    if suffix == ".lz4":
-        return _lz4_blocks(stream)
-    if suffix == ".snappy":
-        return _snappy_blocks(stream)
-    return iter(lambda: stream.read(_CHUNK_BYTES), b"")
+    """The content of a file in chunks, decoded as its name says. Damage raises one of :data:`DAMAGE`."""
+    return (decode() for _, decode in _blocks(name, file, 0))
+
+
+def piece_starts(name: str, file: pa.NativeFile, piece_bytes: int) -> Iterator[int]:
+    """Where the pieces after the first one start."""
+    if _suffix(name) not in (*_STANDARD_CODECS, ".lz4", ".snappy", ".lzf"):
+        yield from range(piece_bytes, file.size(), piece_bytes)
+        return
+    start, step = 0, piece_bytes * (_STREAM_PIECE_FACTOR if _suffix(name) in _STANDARD_CODECS else 1)
+    for offset, _ in _blocks(name, file, 0):
+        if offset >= start + step:
+            yield (start := offset)
+
+
+def lines_of_piece(name: str, file: pa.NativeFile, start: int, end: int | None, separator: bytes | None) -> list[bytes]:
+    """The lines from the first ending in a piece up to the first ending after it, so that each is in one piece."""
+    ending = re.compile(re.escape(separator) if separator else rb"\r\n|\r|\n")
+    counts_text = _suffix(name) not in (".lz4", ".snappy")
+    text, own = bytearray(), None
+    for offset, decode in _blocks(name, file, start):
+        if own is None and end is not None and offset >= end:
+            own = end - start if counts_text else len(text)
+        if own is not None and ending.search(text, own, len(text) - 1):
+            break
+        text += decode()
+    if own is None:
+        own = end - start if counts_text and end is not None else len(text)
+
+    def after_ending(position: int) -> int:
+        return match.end() if (match := ending.search(text, position)) else len(text)
+
+    first = after_ending(0) if start else len(BOM_UTF8) * text.startswith(BOM_UTF8)
+    return _all_lines(bytes(text[first : after_ending(own)]), separator)
 
 
 def split_chunks(chunks: Iterable[bytes], separator: bytes | None) -> Iterator[list[bytes]]:
@@ -41,8 +78,12 @@ def split_chunks(chunks: Iterable[bytes], separator: bytes | None) -> Iterator[l
             lines, rest = _whole_lines(bytes(pending).removeprefix(BOM_UTF8 if at_start else b""), separator)
             pending, at_start = bytearray(rest), False
             yield lines
-    lines, rest = _whole_lines(bytes(pending).removeprefix(BOM_UTF8 if at_start else b""), separator)
-    yield lines + (rest.splitlines() if separator is None or not rest else [rest])
+    yield _all_lines(bytes(pending).removeprefix(BOM_UTF8 if at_start else b""), separator)
+
+
+def _all_lines(text: bytes, separator: bytes | None) -> list[bytes]:
+    lines, rest = _whole_lines(text, separator)
+    return lines + (rest.splitlines() if separator is None or not rest else [rest])
 
 
 def _whole_lines(text: bytes, separator: bytes | None) -> tuple[list[bytes], bytes]:
@@ -54,28 +95,59 @@ def _whole_lines(text: bytes, separator: bytes | None) -> tuple[list[bytes], byt
     return text[:end].splitlines(), text[end:]
 
 
-def _lz4_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
+def _suffix(name: str) -> str:
+    return name[name.rfind(".") :]
+
+
+def _blocks(name: str, file: pa.NativeFile, start: int) -> Iterator[tuple[int, Callable[[], bytes]]]:
+    """From the start of a piece on, the offset of each block and a function that gives its text."""
+    suffix = _suffix(name)
+    if suffix == ".lzf":
+        raise OSError("the lzf codec is not supported; use zstd, lz4, snappy, gzip or bzip2")
+    position = 0 if suffix in _STANDARD_CODECS else start
+    file.seek(position)
+    stream = pa.input_stream(file, _STANDARD_CODECS.get(suffix), buffer_size=min(file.size(), _CHUNK_BYTES))
+    blocks = {".lz4": _lz4_blocks, ".snappy": _snappy_blocks}.get(suffix, _text_blocks)(stream, position)
+    return (block for block in blocks if block[0] >= start)
+
+
+def _text_blocks(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, Callable[[], bytes]]]:
+    while chunk := stream.read(_CHUNK_BYTES):
+        yield offset, partial(bytes, chunk)
+        offset += len(chunk)
+
+
+def _lz4_blocks(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, Callable[[], bytes]]]:
     codec, header_bytes = pa.Codec("lz4_raw"), struct.calcsize(_LZ4_HEADER)
+
+    def decode(block: bytes, token: int, size: int, checksum: int) -> bytes:
+        text = block if token & 0xF0 == _LZ4_STORED else codec.decompress(block, size, asbytes=True)
+        found = xxhash.xxh32_intdigest(text, _LZ4_SEED) & _LZ4_CHECKSUM_BITS if text else 0
+        if (len(text), found) != (size, checksum):
+            raise OSError("an LZ4 block does not match its checksum")
+        return text
+
     while first := stream.read(1):
-        magic, token, stored_size, size, _ = struct.unpack(_LZ4_HEADER, first + _take(stream, header_bytes - 1))
+        magic, token, stored_size, size, checksum = struct.unpack(_LZ4_HEADER, first + _take(stream, header_bytes - 1))
         if magic != _LZ4_MAGIC or max(size, stored_size) > _LZ4_LARGEST_BLOCK:
             raise OSError("not an LZ4 block stream")
-        block = _take(stream, stored_size)
-        yield block if token & 0xF0 == _LZ4_STORED else codec.decompress(block, size, asbytes=True)
+        yield offset, partial(decode, _take(stream, stored_size), token, size, checksum)
+        offset += header_bytes + stored_size
 
 
-def _snappy_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
-    if not _take(stream, _SNAPPY_HEADER_BYTES).startswith(_SNAPPY_MAGIC):
-        raise OSError("not a Snappy stream")
+def _snappy_blocks(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, Callable[[], bytes]]]:
     codec = pa.Codec("snappy")
     while first := stream.read(1):
         length = first + _take(stream, 3)
-        # Where streams were concatenated, another header stands in place of a block's length.
-        if _SNAPPY_MAGIC.startswith(length):
-            _take(stream, _SNAPPY_HEADER_BYTES - len(length))
+        # A header stands at the start, and in place of a block's length wherever streams were concatenated.
+        if offset == 0 or _SNAPPY_MAGIC.startswith(length):
+            if not (length + _take(stream, _SNAPPY_HEADER_BYTES - len(length))).startswith(_SNAPPY_MAGIC):
+                raise OSError("not a Snappy stream")
+            offset += _SNAPPY_HEADER_BYTES
             continue
         block = _take(stream, int.from_bytes(length, "big"))
-        yield codec.decompress(block, _snappy_size(block), asbytes=True)
+        yield offset, partial(codec.decompress, block, _snappy_size(block), asbytes=True)
+        offset += len(length) + len(block)
 
 
 def _snappy_size(block: bytes) -> int:

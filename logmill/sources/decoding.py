@@ -1,86 +1,122 @@
 """Decodes the files that Spark has no reader for, inside tasks and a batch at a time.
 
-Each function takes rows with a file's ``path``, its binary ``content`` and the byte range to read, ``block_start``
-and ``block_length``. A file whose content is null is opened at its path below the Arrow URI ``root``, so it may
-have any size. A *line* here is what a record is made from: a line of text, a TFile entry or, on request, the
-whole text.
+Each function takes rows with a file's ``path``, ``size_bytes`` and binary ``content``. A file whose content is null is
+opened at its path below the Arrow URI ``root``, so it may have any size. A *line* here is what a record is made
+from: a line of text, a TFile entry or, on request, the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import groupby, zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from logmill.session import ship_with_tasks
+from logmill.session import SPLIT_SIZE, ship_with_tasks, size_setting
 from logmill.sources import codecs, tfile
 from logmill.sources.options import Options
 from logmill.sources.parsing import explode_lines
 
 ship_with_tasks(__name__, codecs.__name__, tfile.__name__)
 
+# The text of this many stored bytes fits into one row, even if it expands a hundredfold.
+PIECE_BYTES = 4 * 1024 * 1024
+
 _BATCH_BYTES = 16 * 1024 * 1024
-_DAMAGE = (OSError, pa.ArrowInvalid)
 _LINES = pa.list_(pa.binary())
+_TFILE_BLOCK = pa.struct(zip(tfile.Block._fields, [pa.binary(), pa.int64(), pa.int64(), pa.int64()]))
+_PIECES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "blocks": pa.list_(_TFILE_BLOCK)}))
+_PIECE_DDL = (
+    "STRUCT<start: BIGINT, end: BIGINT,"
+    " blocks: ARRAY<STRUCT<codec: BINARY, offset: BIGINT, stored_size: BIGINT, size: BIGINT>>>"
+)
+
+
+def piece_bytes(spark: SparkSession) -> int:
+    """The stored bytes beyond which a file is read in pieces."""
+    return min(PIECE_BYTES, size_setting(spark, SPLIT_SIZE))
+
+
+def in_pieces(files: DataFrame, options: Options, root: str) -> DataFrame:
+    """Deal the files out to all tasks, a large one as a row for each ``piece`` that can be decoded by itself.
+
+    A TFile's index is read here, once, and each piece is handed its blocks.
+    """
+    spark = files.sparkSession
+    size, decoder = piece_bytes(spark), _Decoder.of(options, root)
+
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([decoder.pieces(file, size) for file in _files_of(batch)], _PIECES) for batch in batches)
+
+    planned = files.withColumn("pieces", _per_file(files, cut, f"ARRAY<{_PIECE_DDL}>"))
+    pieces = planned.withColumn("piece", F.explode_outer("pieces")).drop("pieces")
+    start = F.coalesce("piece.start", F.lit(0))
+    length = F.greatest(F.coalesce("piece.end", "size_bytes") - start, F.lit(0))
+    placed = pieces.withColumns({"block_start": start, "block_length": length})
+    return placed.repartition(spark.sparkContext.defaultParallelism, "path", "block_start")
 
 
 def decode_files(files: DataFrame, options: Options, root: str | None = None) -> DataFrame:
-    """Replace ``content`` by one row per ``line`` and its ``line_no``. The text of a byte range must fit into a row.
+    """Replace ``content`` by one row per ``line`` and its ``line_no``. The text of a file or piece must fit into a row.
 
     Later filters on the files' columns take effect before the decoding, and so before the files are opened.
     """
-    decoded = _replace_content(files, "lines", "ARRAY<BINARY>", _Decoder.of(options, root).lines_per_file)
-    return explode_lines(decoded, F.col("lines").cast("array<string>"), F.lit(0), options).drop("lines")
+    lines = _per_file(files, _Decoder.of(options, root).lines_per_file, "ARRAY<BINARY>")
+    decoded = files.withColumn("lines", lines).drop("content", "piece")
+    return explode_lines(decoded, F.col("lines").cast("array<string>"), F.col("block_start"), options).drop("lines")
 
 
 def stream_files(files: DataFrame, options: Options, root: str | None = None, share_out: bool = False) -> DataFrame:
     """Like :func:`decode_files`, but a task holds only a few MiB of text, however far a file expands.
 
-    In return, Spark cannot move later filters in front of the decoding. One task decodes each file; with
-    ``share_out``, its text is then shuffled, so that many tasks do the costlier work on its lines.
+    In return, Spark cannot move later filters in front of the decoding. So damage travels on as a row, and fails the
+    read only if it passes those filters. One task decodes each file; with ``share_out``, its text is then shuffled,
+    so that many tasks do the costlier work on its lines.
     """
-    kept = [field for field in files.schema.fields if field.name != "content"]
-    added = [StructField("lines_before", LongType()), StructField("lines", ArrayType(BinaryType()))]
-    runs = files.mapInArrow(_Decoder.of(options, root).runs_of_lines, StructType(kept + added))
+    added = StructType.fromDDL("lines_before BIGINT, lines ARRAY<BINARY>, complaint STRING")
+    schema = StructType([*files.drop("content").schema, *added])
+    runs = files.mapInArrow(_Decoder.of(options, root).runs_of_lines, schema)
     if share_out:
         runs = runs.hint("rebalance", "path", "lines_before")
-    lines = F.col("lines").cast("array<string>")
-    return explode_lines(runs, lines, F.col("lines_before"), options).drop("lines", "lines_before")
+    lines = F.coalesce(F.col("lines").cast("array<string>"), F.raise_error(F.col("complaint")))
+    return explode_lines(runs, lines, F.col("lines_before"), options).drop(*added.names)
 
 
-def find_damage(files: DataFrame, options: Options) -> DataFrame:
+def find_damage(files: DataFrame, options: Options, root: str | None) -> DataFrame:
     """The files that cannot be decoded to their end, with the ``reason`` in place of their ``content``."""
-    checked = _replace_content(files, "reason", "STRING", _Decoder.of(options, None).damage_per_file)
+    reason = _per_file(files, _Decoder.of(options, root).damage_per_file, "STRING")
+    checked = files.withColumn("reason", reason).drop("content")
     # Behind a generator, a file is not decoded once for the filter and again for the reason.
     return checked.withColumn("reason", F.explode(F.array("reason"))).dropna(subset="reason")
 
 
-def _replace_content(
-    files: DataFrame, column: str, data_type: str, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
-) -> DataFrame:
-    """The result gets a column of its own, as Spark prunes the wrong columns around Python inside a generator."""
-    return files.withColumn(column, F.arrow_udf(function, data_type)(F.struct(*_File._fields))).drop("content")
+def _per_file(files: DataFrame, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], data_type: str) -> Column:
+    """The result needs a column of its own, as Spark prunes the wrong columns around Python inside a generator."""
+    piece = F.col("piece") if "piece" in files.columns else F.lit(None).cast(_PIECE_DDL)
+    return F.arrow_udf(function, data_type)(F.struct("content", "path", "size_bytes", piece.alias("piece")))
 
 
 class _File(NamedTuple):
     content: pa.Buffer | None
     path: str
-    block_start: int
-    block_length: int
+    size_bytes: int
+    piece: dict | None = None
 
 
 class _Run(NamedTuple):
-    """Consecutive lines of the file in one row of a batch."""
+    """Consecutive lines of the file in one row of a batch, or what kept them from being read."""
 
     row: int
     lines_before: int
-    lines: list[bytes]
+    lines: list[bytes] | None
+    complaint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -103,8 +139,23 @@ class _Decoder:
             skip_missing=options.is_on("ignoreMissingFiles"),
         )
 
+    def pieces(self, file: _File, size: int) -> list[tuple]:
+        """Start, end and TFile blocks of each piece. A file without pieces is read whole."""
+        if file.size_bytes <= size or (self.whole_text and not self.is_tfile):
+            return []
+        starts, blocks = [0], []
+        # Whatever damage ends the cutting is met again when the last piece is read.
+        with self._open(file) as stored, suppress(*codecs.DAMAGE):
+            if self.is_tfile:
+                by_range = groupby(tfile.data_blocks(stored), lambda block: block.offset // size)
+                blocks = [list(neighbours) for _, neighbours in by_range]
+                starts += [neighbours[0].offset for neighbours in blocks[1:]]
+            else:
+                starts.extend(codecs.piece_starts(file.path, stored, size))
+        return list(zip_longest(starts, starts[1:], blocks))
+
     def lines_per_file(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files = (file for batch in batches for file in _files_in(pa.RecordBatch.from_struct_array(batch)))
+        files = (file for batch in batches for file in _files_of(batch))
         whole = (_Run(0, 0, [line for lines in self._readable_lines(file) for line in lines]) for file in files)
         for runs in _in_batches(whole):
             yield pa.array([run.lines for run in runs], _LINES)
@@ -112,39 +163,43 @@ class _Decoder:
     def runs_of_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for runs in _in_batches(self._runs(batch)):
-                rows, lines_before, lines = zip(*runs)
+                rows, lines_before, lines, complaints = zip(*runs)
                 yield (
                     batch.drop_columns("content")
                     .take(pa.array(rows))
                     .append_column("lines_before", pa.array(lines_before, pa.int64()))
                     .append_column("lines", pa.array(lines, _LINES))
+                    .append_column("complaint", pa.array(complaints, pa.string()))
                 )
 
     def damage_per_file(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(map(self._damage, _files_in(pa.RecordBatch.from_struct_array(batch))), pa.string())
+        return (pa.array(map(self._damage, _files_of(batch)), pa.string()) for batch in batches)
 
     def _damage(self, file: _File) -> str | None:
-        try:
-            for _ in self._lines(file, self._open(file)):
-                pass
-        except _DAMAGE as error:
-            return str(error)
+        with self._open(file) as stored:
+            try:
+                for _ in self._lines(file, stored):
+                    pass
+            except codecs.DAMAGE as error:
+                return str(error)
         return None
 
     def _runs(self, batch: pa.RecordBatch) -> Iterator[_Run]:
-        for row, file in enumerate(_files_in(batch)):
+        for row, file in enumerate(_files_of(batch.select(["content", "path", "size_bytes"]).to_struct_array())):
             lines_before = 0
-            for lines in self._readable_lines(file):
-                yield _Run(row, lines_before, lines)
-                lines_before += len(lines)
+            try:
+                for lines in self._readable_lines(file):
+                    yield _Run(row, lines_before, lines)
+                    lines_before += len(lines)
+            except OSError as error:
+                yield _Run(row, lines_before, None, str(error))
 
     def _readable_lines(self, file: _File) -> Iterator[list[bytes]]:
         # Opening stays outside the tolerance for corrupt files, so that a refused access is never passed over.
         with self._open(file) as stored:
             try:
                 yield from self._lines(file, stored)
-            except _DAMAGE as error:
+            except codecs.DAMAGE as error:
                 if not self.skip_corrupt:
                     advice = "Set ignoreCorruptFiles to skip it"
                     raise OSError(f"Cannot read log file {file.path}: {error}. {advice}") from error
@@ -163,24 +218,28 @@ class _Decoder:
     def _lines(self, file: _File, stored: pa.NativeFile) -> Iterator[list[bytes]]:
         if not stored.size():
             return
+        start, end, blocks = file.piece.values() if file.piece else (0, None, None)
         if self.is_tfile:
-            yield from tfile.read_values(stored, range(file.block_start, file.block_start + file.block_length))
+            blocks = [tfile.Block(**block) for block in blocks] if blocks else tfile.data_blocks(stored)
+            yield from tfile.read_values(stored, blocks)
+        elif start or end:
+            yield codecs.lines_of_piece(file.path, stored, start, end, self.separator)
         elif not self.whole_text:
             yield from codecs.split_chunks(codecs.decompress(file.path, stored), self.separator)
         elif text := b"".join(codecs.decompress(file.path, stored)):
             yield [text]
 
 
-def _files_in(batch: pa.RecordBatch) -> Iterator[_File]:
-    contents = (content.as_buffer() for content in batch["content"])
-    return map(_File, contents, *(batch[name].to_pylist() for name in _File._fields[1:]))
+def _files_of(files: pa.StructArray) -> Iterator[_File]:
+    contents, *others = files.flatten()
+    return map(_File, (content.as_buffer() for content in contents), *(other.to_pylist() for other in others))
 
 
 def _in_batches(runs: Iterable[_Run]) -> Iterator[list[_Run]]:
     batch, size = [], 0
     for run in runs:
         batch.append(run)
-        size += 1 + len(run.lines) + sum(map(len, run.lines))
+        size += 1 + len(run.lines or ()) + sum(map(len, run.lines or ()))
         if size >= _BATCH_BYTES:
             yield batch
             batch, size = [], 0

@@ -4,18 +4,17 @@ from urllib.parse import quote, urlencode
 
 from logmill.sources.options import Options
 
-# Hadoop's URI schemes that Arrow has a file system for, with Arrow's names for them.
+# Hadoop's URI schemes that Arrow has a file system for: Arrow's name for each, and the beginning of the settings
+# that Hadoop would apply to it but Arrow cannot. For HDFS, Arrow hands all settings on.
 _ARROW_SCHEMES = {
-    "file": "file",
-    "hdfs": "hdfs",
-    "viewfs": "viewfs",
-    "s3": "s3",
-    "s3a": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
+    "file": ("file", "fs.file."),
+    "s3": ("s3", "fs.s3"),
+    "s3a": ("s3", "fs.s3a."),
+    "gs": ("gs", "fs.gs."),
+    "abfs": ("abfs", "fs.azure."),
+    "abfss": ("abfss", "fs.azure."),
+    "hdfs": ("hdfs", None),
 }
-_TAKE_HADOOP_SETTINGS = ("hdfs", "viewfs")
 
 
 def arrow_uri(hadoop_uri: str, options: Options) -> str | None:
@@ -23,7 +22,7 @@ def arrow_uri(hadoop_uri: str, options: Options) -> str | None:
     scheme, _, rest = hadoop_uri.partition(":")
     if scheme not in _ARROW_SCHEMES or not options.is_on("directAccess", default=True):
         return None
-    uri, settings = f"{_ARROW_SCHEMES[scheme]}:{rest}", options.hadoop_options
-    if scheme in _TAKE_HADOOP_SETTINGS:
-        return f"{uri}?{urlencode(settings, quote_via=quote)}" if settings else uri
-    return None if any(key.startswith("fs.") for key in settings) else uri
+    (name, own_settings), settings = _ARROW_SCHEMES[scheme], options.hadoop_options
+    if own_settings is None:
+        return f"{name}:{rest}?{urlencode(settings, quote_via=quote)}" if settings else f"{name}:{rest}"
+    return None if any(key.startswith(own_settings) for key in settings) else f"{name}:{rest}"

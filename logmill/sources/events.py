@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from logmill.sources.home import EVENT_LOGS, open_logs
+from logmill.sources.home import EVENT_LOGS, LogKind, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 from logmill.storage.scratch import materialize
 
@@ -23,6 +24,7 @@ SQL_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
 SQL_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
 JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
+STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
@@ -31,6 +33,8 @@ JOB_FAILED = "JobFailed"
 JOB_SUCCEEDED = "JobSucceeded"
 TASK_SUCCESS = "Success"
 FETCH_FAILED = "FetchFailed"
+# True-or-false fields of a task, each with the reason for its end that makes it true.
+OUTCOMES = {"succeeded": TASK_SUCCESS, "fetch_failed": FETCH_FAILED}
 
 # Column name: its type, then its path in the JSON that Spark writes.
 FIELDS = {
@@ -54,6 +58,7 @@ FIELDS = {
     "job_result": ("STRING", "Job Result", "Result"),
     "job_error": ("STRING", "Job Result", "Exception", "Message"),
     "stage": ("INT", "Stage Info", "Stage ID"),
+    "stage_attempt": ("INT", "Stage Info", "Stage Attempt ID"),
     "stage_parents": ("ARRAY<INT>", "Stage Info", "Parent IDs"),
     "stage_submitted_ms": ("BIGINT", "Stage Info", "Submission Time"),
     "stage_completed_ms": ("BIGINT", "Stage Info", "Completion Time"),
@@ -61,8 +66,10 @@ FIELDS = {
     "stage_attempt_id": ("INT", "Stage Attempt ID"),
     "task_type": ("STRING", "Task Type"),
     "reason": ("STRING", "Task End Reason", "Reason"),
+    "exception_class": ("STRING", "Task End Reason", "Class Name"),
     "blamed_host": ("STRING", "Task End Reason", "Block Manager Address", "Host"),
     "task_id": ("BIGINT", "Task Info", "Task ID"),
+    "task_index": ("BIGINT", "Task Info", "Index"),
     "attempt": ("INT", "Task Info", "Attempt"),
     "launch_ms": ("BIGINT", "Task Info", "Launch Time"),
     "finish_ms": ("BIGINT", "Task Info", "Finish Time"),
@@ -107,10 +114,10 @@ def event_schema(fields: Sequence[str]) -> str:
     return ddl(tree)
 
 
-def flatten_events(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Rows of a table with :func:`event_schema` as the partition columns, ``event`` and the fields."""
+def flatten_events(rows: DataFrame, fields: Sequence[str], origin: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Rows of a table with :func:`event_schema` as the ``origin`` columns, ``event`` and the fields."""
     columns = (f"`{'`.`'.join(FIELDS[field][1:])}` AS {field}" for field in dict.fromkeys(("event", *fields)))
-    return rows.selectExpr(*PARTITION_COLUMNS, *columns)
+    return rows.selectExpr(*origin, *columns)
 
 
 def read_events(
@@ -119,12 +126,18 @@ def read_events(
     kinds: Sequence[str] | None,
     fields: Sequence[str],
     scope: Scope = ALL_FILES,
+    *,
+    logs: LogKind = EVENT_LOGS,
+    origin: Sequence[str] = PARTITION_COLUMNS,
     **options: Any,
 ) -> DataFrame:
-    """The events of the given kinds, repeats included; with ``None``, all records, malformed ones too."""
-    logs = open_logs(spark, location, EVENT_LOGS, schema=event_schema(fields), **options)
-    records = logs.records(scope, line_filter=None if kinds is None else _may_be_one_of(kinds))
-    events = flatten_events(records.select("record.*", *PARTITION_COLUMNS), fields)
+    """The events of the given kinds, repeats included; with ``None``, all records, malformed ones too.
+
+    ``origin`` names the columns of their files that they keep.
+    """
+    table = open_logs(spark, location, logs, schema=event_schema(fields), rewriteNumbers=True, **options)
+    records = table.records(scope, line_filter=None if kinds is None else _may_be_one_of(kinds))
+    events = flatten_events(records.select("record.*", *origin), fields, origin)
     return events if kinds is None else only(events, *kinds)
 
 
@@ -153,17 +166,29 @@ def task_wall_ms() -> Column:
 def distinct_tasks(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ended task once, although logs get copied and events repeated.
 
-    Of copies that differ, the smallest by the given fields stands, so a retried stage picks the same one.
+    Of copies that differ, always the same one stands, also when a stage is retried. Spark has to sort the tasks if a
+    field is text, and otherwise only hashes them.
     """
     copies = only(events, TASK_END).groupBy(*TASK_KEY)
+    if all(isinstance(events.schema[name].dataType, NumericType | BooleanType) for name in fields):
+        # A hash passes over nulls, so it also has to be told which fields they are in.
+        version = F.xxhash64(*fields, *map(F.isnull, fields))
+        return copies.agg(*(F.min_by(name, version).alias(name) for name in fields))
     return copies.agg(F.min(F.struct(*fields)).alias("task")).select(*TASK_KEY, "task.*")
 
 
 def read_distinct_tasks(
-    spark: SparkSession, location: str, fields: Sequence[str], scope: Scope = ALL_FILES
+    spark: SparkSession, location: str, fields: Sequence[str], scope: Scope = ALL_FILES, only_if: str | None = None
 ) -> DataFrame:
-    """The :func:`distinct_tasks` of a location, with their key and the given fields."""
-    return distinct_tasks(read_events(spark, location, [TASK_END], ["task_id", "launch_ms", *fields], scope), fields)
+    """The :func:`distinct_tasks` of a location, with their key and the given fields or :data:`OUTCOMES`.
+
+    ``only_if`` names a true-or-false one that tasks must have. It is tested before anything is shuffled.
+    """
+    wanted = [*fields, *filter(None, [only_if])]
+    parsed = ["task_id", "launch_ms", *("reason" if name in OUTCOMES else name for name in wanted)]
+    outcomes = {name: F.col("reason") == OUTCOMES[name] for name in wanted if name in OUTCOMES}
+    tasks = read_events(spark, location, [TASK_END], parsed, scope).withColumns(outcomes)
+    return distinct_tasks(tasks.where(only_if) if only_if else tasks, fields)
 
 
 def _may_be_one_of(kinds: Sequence[str]) -> Column:

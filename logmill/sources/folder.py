@@ -4,33 +4,32 @@ Every further kind of read lists the folder again, and every filter on files is
 So a read is given only the branches and the filters that the files in its listing call for.
 """
 
-import warnings
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions import paths
-from logmill.operators.joins import lookup
 from logmill.session import OPEN_COST, SPLIT_SIZE, size_setting
-from logmill.sources.decoding import decode_files, stream_files
+from logmill.sources.decoding import decode_files, in_pieces, piece_bytes, stream_files
 from logmill.sources.direct import arrow_uri
 from logmill.sources.options import STRUCTURED_FORMATS, Options
 from logmill.sources.parsing import clean_record, quoted, with_raw_text
 from logmill.sources.scan import BINARY_FILES, TEXT_FILES, FileSource, may_open
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.store import LogStore, is_log_file
-from logmill.sources.walk import walk
-from logmill.storage.filesystem import escape_glob
-from logmill.storage.scratch import materialize
+from logmill.sources.walk import HadoopWalk, TaskWalk
+from logmill.storage.filesystem import FileSystem, escape_glob
+from logmill.storage.scratch import scratch_path
 
-# The text of this many stored bytes fits into one row, even if it expands a hundredfold.
-PIECE_BYTES = 4 * 1024 * 1024
+_LARGEST_ROW = "spark.sql.sources.binaryFile.maxLength"
+_PARALLEL_COPIES = 8
 
 # Spark writes event logs with these suffixes in a framing that Hadoop's codecs of the same name misread.
 _FRAMED_SUFFIXES = (".lz4", ".snappy", ".lzf")
-# Spark decodes files with this suffix, but it also tries to split them, which fails.
+# Spark decodes files with this suffix, but it also tries to split them, which fails. Only a batch can prevent that.
 _ZSTD_SUFFIX = ".zstd"
 _UNSPLITTABLE_SUFFIXES = (_ZSTD_SUFFIX, ".gz")
 
@@ -40,16 +39,15 @@ class LogFolder(LogStore):
     """A folder of log files on any file system that Spark can read. A missing folder is an empty one."""
 
     def listing(self, options: Options, scope: Scope) -> DataFrame:
-        root = self._direct_root(options)
-        if self.streaming or root is None:
-            warnings.warn(f"This listing of {self.location} leaves out empty and hidden files", stacklevel=2)
-            files = BINARY_FILES.scan(self.spark, options, scope.entry_glob(), self.streaming)
-            return files.select("path", "size_bytes", "modified_at")
-        # The slash keeps a folder from losing a codec suffix, as it would if it were a flat file.
-        app_id = paths.app_id(F.concat("path", F.when(F.col("is_folder"), "/").otherwise("")))
-        return walk(self.spark, root, scope.includes_app(app_id))
-
-    def contents(self, options: Options, scope: Scope) -> DataFrame:
+        """Always a batch, since Spark's file streams pass over empty files."""
+        return self._walk(options).files(scope.app_condition())
+
+    def contents(self, options: Options, scope: Scope) -> tuple[DataFrame, str | None]:
+        small, large, root = self._stored_files(options, scope)
+        return small.unionByName(large), root
+
+    def whole_files(self, options: Options, scope: Scope) -> DataFrame:
+        """The scope's non-empty log files with their ``content``. One that is too large for a row fails the read."""
         return self._log_rows(BINARY_FILES, options, scope)
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
@@ -60,15 +58,6 @@ class LogFolder(LogStore):
             return lines
         return lines.unionByName(self._decoded_lines(options, left_over).drop("line_no"))
 
-    def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
-        """Number the lines of each byte range on its own, then shift them by the ranges before it."""
-        lines = materialize(self.lines(options, scope).withColumn("line_no", F.monotonically_increasing_id()))
-        ranges = lines.groupBy("path", "block_start").agg(F.count("*").alias("size"), F.min("line_no").alias("first"))
-        through_range = F.sum("size").over(Window.partitionBy("path").orderBy("block_start"))
-        shift = through_range - F.col("size") + 1 - F.col("first")
-        shifted = lookup(lines, ranges.select("path", "block_start", shift.alias("shift")), ["path", "block_start"])
-        return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).drop("shift")
-
     def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
         if options.file_format not in STRUCTURED_FORMATS:
             return super().records(options, scope, schema, line_filter)
@@ -87,7 +76,7 @@ class LogFolder(LogStore):
         rows, left_over = self._log_rows(source, options, scope), None
         smallest_split = min(size_setting(self.spark, SPLIT_SIZE), size_setting(self.spark, OPEN_COST))
         breaks_if_split = _is_larger_than(smallest_split) & _has_suffix(_ZSTD_SUFFIX)
-        needs_decoder = _has_suffix(*_FRAMED_SUFFIXES) | (breaks_if_split if self.streaming else False)
+        needs_decoder = _has_suffix(*_FRAMED_SUFFIXES, *([_ZSTD_SUFFIX] if self.streaming else []))
         if may_open(rows, needs_decoder, options):
             rows, left_over = rows.where(~needs_decoder), scope.narrowed(needs_decoder)
         if not self.streaming and may_open(rows, breaks_if_split, options):
@@ -103,20 +92,34 @@ class LogFolder(LogStore):
         return lines.where(~is_huge).unionByName(lines.where(is_huge).hint("rebalance", "line"))
 
     def _decoded_lines(self, options: Options, scope: Scope, share_out: bool = False) -> DataFrame:
-        """Spark loads the small files. Tasks stream the large ones themselves, and share a TFile by byte ranges."""
-        files, root = self.contents(options, scope), self._direct_root(options)
-        piece_bytes = min(PIECE_BYTES, size_setting(self.spark, SPLIT_SIZE))
-        small, large = files.where(~_is_larger_than(piece_bytes)), files.where(_is_larger_than(piece_bytes))
+        """Where tasks can open a large file themselves, they share it in pieces. Otherwise one of them streams it."""
+        small, large, root = self._stored_files(options, scope)
+        if self.streaming or self._direct_root(options) is None:
+            return decode_files(small, options).unionByName(stream_files(large, options, root, share_out))
+        return decode_files(small, options).unionByName(decode_files(in_pieces(large, options, root), options, root))
+
+    def _stored_files(self, options: Options, scope: Scope) -> tuple[DataFrame, DataFrame, str | None]:
+        """The small files, which Spark loads, the large ones, and where tasks find those that have no content."""
+        files, root = self.whole_files(options, scope), self._direct_root(options)
+        is_large = _is_larger_than(min(piece_bytes(self.spark), size_setting(self.spark, _LARGEST_ROW)))
+        small, large = files.where(~is_large), files.where(is_large)
         if root is not None:
-            large = large.withColumn("content", F.lit(None).cast("binary"))
-        if root is not None and options.file_format == "tfile":
-            tasks = self.spark.sparkContext.defaultParallelism
-            ranges = _in_byte_ranges(large, piece_bytes).repartition(tasks, "path", "block_start")
-            return decode_files(small.unionByName(ranges), options, root)
-        return decode_files(small, options).unionByName(stream_files(large, options, root, share_out))
+            return small, _unloaded(large), root
+        is_huge = _is_larger_than(size_setting(self.spark, _LARGEST_ROW))
+        if self.streaming or not may_open(large, is_huge, options):
+            return small, large, None
+        huge = _unloaded(large.where(is_huge))
+        return small, large.where(~is_huge).unionByName(huge), self._copied_for_tasks(huge, options)
+
+    def _copied_for_tasks(self, files: DataFrame, options: Options) -> str | None:
+        """Files that neither fit into a row nor can be reached by tasks are copied to the shared folder."""
+        source, target = self._root(options), FileSystem(self.spark, scratch_path(self.spark, "large-files"))
+        with ThreadPoolExecutor(_PARALLEL_COPIES) as pool:
+            list(pool.map(lambda file: source.copy(file.path, target), files.select("path").collect()))
+        return arrow_uri(target.uri, Options())
 
     def _sample_candidates(self, options: Options) -> DataFrame:
-        return self.contents(options, ALL_FILES)
+        return self.whole_files(options, ALL_FILES)
 
     def _infer_from(self, sample: list[str], options: Options) -> StructType:
         """Only Spark's own reader finds the records in other encodings and in CSV with line breaks in its cells."""
@@ -128,9 +131,21 @@ class LogFolder(LogStore):
         return reader.load([escape_glob(f"{root}/{path}") for path in sample]).schema
 
     def _log_rows(self, source: FileSource, options: Options, scope: Scope) -> DataFrame:
-        rows = self._in_scope(source.scan(self.spark, options, scope.entry_glob(), self.streaming), options, scope)
+        entries = self._entry_glob(options, scope)
+        rows = self._in_scope(source.scan(self.spark, options, entries, self.streaming), options, scope)
         return rows.where(is_log_file()) if may_open(rows, ~is_log_file(), options) else rows
 
+    def _entry_glob(self, options: Options, scope: Scope) -> str | None:
+        """Names and prefixes make a pattern. Any other condition is tested on a listing of the first level."""
+        if scope.app_where is None or scope.path is not None or self.streaming:
+            return scope.entry_glob()
+        entries = self._walk(options).first_level().where(scope.app_condition())
+        return Scope(path=[path for (path,) in entries.select("path").collect()]).entry_glob()
+
+    def _walk(self, options: Options) -> TaskWalk | HadoopWalk:
+        root = self._direct_root(options)
+        return HadoopWalk(self.spark, self._root(options)) if root is None else TaskWalk(self.spark, root)
+
     def _direct_root(self, options: Options) -> str | None:
         return arrow_uri(self._root(options).uri, options)
 
@@ -159,7 +174,5 @@ def _has_suffix(*suffixes: str) -> Column:
     return paths.has_suffix(F.col("path"), *suffixes)
 
 
-def _in_byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    size, step = F.col("size_bytes"), F.lit(range_bytes)
-    started = files.withColumn("block_start", F.explode(F.sequence(F.lit(0), size - 1, step)))
-    return started.withColumn("block_length", F.least(step, size - F.col("block_start")))
+def _unloaded(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.lit(None).cast("binary"))

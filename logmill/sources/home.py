@@ -9,7 +9,7 @@ The session settings ``spark.logmill.<option>`` give options to all logs that jo
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +20,7 @@ from logmill.sources.options import Options
 from logmill.sources.snapshots import FileSnapshot, LineSnapshot
 from logmill.sources.store import LogStore
 from logmill.sources.table import LogTable
+from logmill.sources.watched import WatchedFolder
 from logmill.storage.filesystem import FileSystem
 
 OPTIONS_PREFIX = "spark.logmill."
@@ -56,8 +57,15 @@ METRIC_LOGS = LogKind(
 )
 SERVICE_LOGS = LogKind("service_logs", "service_logs.parquet", {})
 RUN_REPORTS = LogKind("run_reports", "run_reports.parquet", {"multiLine": True})
+TENANT_EVENT_LOGS = LogKind("tenant_event_logs", "tenant_event_logs.parquet", _ANY_LENGTH)
+RESTORED_EVENT_LOGS = replace(PACKED_EVENT_LOGS, folder="restored_event_logs", snapshot="restored_event_logs.parquet")
+RESTORED_AGGREGATED_LOGS = replace(
+    AGGREGATED_LOGS, folder="restored_aggregated_logs", snapshot="restored_aggregated_logs.parquet"
+)
 
-LOG_KINDS = (EVENT_LOGS, PACKED_EVENT_LOGS, CONTAINER_LOGS, AGGREGATED_LOGS, METRIC_LOGS, SERVICE_LOGS, RUN_REPORTS)
+# What every application of the cluster should leave behind, and then the folders that hold applications of their own.
+USUAL_KINDS = (EVENT_LOGS, PACKED_EVENT_LOGS, CONTAINER_LOGS, AGGREGATED_LOGS, METRIC_LOGS, SERVICE_LOGS, RUN_REPORTS)
+LOG_KINDS = (*USUAL_KINDS, TENANT_EVENT_LOGS, RESTORED_EVENT_LOGS, RESTORED_AGGREGATED_LOGS)
 
 # Jobs report in UTC wherever they run, and they outlive the cleaners that delete old logs meanwhile.
 _JOB_OPTIONS = {"partitionTimeZone": "UTC", "ignoreMissingFiles": True}
@@ -85,6 +93,16 @@ def open_logs(
     return LogTable(spark, merged, store=_find_store(spark, merged, kind, streaming), catalog=catalog)
 
 
+def kinds_at(spark: SparkSession, location: str, *kinds: LogKind) -> tuple[LogKind, ...]:
+    """All the kinds if the location is a log home, and otherwise the first, which the single folder is taken for."""
+    home = FileSystem(spark, location, _session_options(spark, kinds[0]).hadoop_options)
+    return kinds if _is_home(home) else kinds[:1]
+
+
+def _is_home(folder: FileSystem) -> bool:
+    return any(folder.exists(kind.folder) or folder.exists(kind.snapshot) for kind in LOG_KINDS)
+
+
 def _session_options(spark: SparkSession, kind: LogKind) -> Options:
     for_all, for_kind = {}, {other.folder: {} for other in LOG_KINDS}
     for name, value in settings_under(spark, OPTIONS_PREFIX).items():
@@ -104,5 +122,5 @@ def _find_store(spark: SparkSession, options: Options, kind: LogKind, streaming:
         if kind.listing:
             return LineSnapshot(spark, snapshot, f"{location}/{kind.listing}", streaming=streaming)
         return FileSnapshot(spark, snapshot, kind.binary, streaming=streaming)
-    is_home = any(home.exists(other.folder) or home.exists(other.snapshot) for other in LOG_KINDS)
-    return LogFolder(spark, f"{location}/{kind.folder}" if is_home else location, streaming=streaming)
+    store = WatchedFolder if options.is_on("watch") and not streaming else LogFolder
+    return store(spark, f"{location}/{kind.folder}" if _is_home(home) else location, streaming=streaming)

@@ -26,7 +26,10 @@ _TABLE_OPTIONS = {
     "partitiontimezone",
     "directaccess",
     "keeptornfields",
+    "rewritenumbers",
     "refreshable",
+    "watch",
+    "withfilepath",
 }
 
 # Spark's file streams ignore files that look a week older than the newest one. Logs do land that late.

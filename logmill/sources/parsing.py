@@ -1,7 +1,8 @@
 """Turns a ``line`` column into a typed ``record`` column with Spark's JSON and CSV expressions."""
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logmill.functions.text import has_content, without_byte_order_mark
 from logmill.sources.options import Options
 
+# A JSON string, and an array or object of up to twelve levels.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_CONTAINER = rf'[\[{{](?:[^\[\]{{}}"]++|{_JSON_STRING}|' * 12 + "(?!)" + r")*+[\]}]" * 12
+
 
 def explode_lines(runs: DataFrame, lines: Column, lines_before: Column, options: Options) -> DataFrame:
     """One row with ``line_no`` and ``line`` per element of a run of a file's lines, without a CSV header."""
@@ -95,7 +100,27 @@ def _json_records(text: Column, options: Options, schema: StructType) -> Column:
     record, settings = with_raw_text(schema, options), _lenient(options)
     is_array = ~text.startswith("{") & F.json_array_length(text).isNotNull()
     elements = F.from_json(text, f"ARRAY<STRUCT<{record.toDDL()}>>", settings)
-    return F.coalesce(F.when(is_array, elements), F.array(F.from_json(text, record, settings)))
+    objects = F.array(F.from_json(text, record, settings))
+    text_fields = sorted({field.name for field in schema if field.dataType == StringType()} - {_raw_field(options)})
+    if text_fields and not options.is_on("rewriteNumbers"):
+        objects = F.transform(objects, lambda parsed: _with_numbers_as_written(parsed, text, text_fields))
+    return F.coalesce(F.when(is_array, elements), objects)
+
+
+def _with_numbers_as_written(record: Column, text: Column, names: Sequence[str]) -> Column:
+    """Unlike Spark's file reader, ``from_json`` turns a number into a double before it gives it as a string.
+
+    So a top-level field that looks as if that happened is taken from the text again, without the spaces.
+    """
+    restored = record
+    for name in names:
+        value, key = record[name], rf"{re.escape(json.dumps(name, ensure_ascii=False))}\s*+:\s*+"
+        before = rf'\A\s*+\{{(?:[^\[\]{{}}"]++|(?!{key}){_JSON_STRING}|{_JSON_CONTAINER})*+'
+        written = F.regexp_extract(text, rf"{before}{key}({_JSON_CONTAINER}|-?\d[\d.eE+-]*+)", 1)
+        compact = F.nullif(F.regexp_replace(written, rf"({_JSON_STRING})|\s++", "$1"), F.lit(""))
+        may_differ = value.rlike(r'\A(?:-?\d+\.|0\z|"-?Infinity"|[\[{])')
+        restored = restored.withField(quoted(name), F.coalesce(F.when(may_differ, compact), value))
+    return restored
 
 
 def _apply_mode(records: DataFrame, options: Options) -> DataFrame:

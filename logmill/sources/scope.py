@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.paths import CODEC_SUFFIXES, ROLLING_PREFIX
@@ -15,6 +15,9 @@ from logmill.storage.filesystem import escape_glob
 
 PARTITION_COLUMNS = ("dt", "hour", "app_id")
 
+# So many files are still named one by one.
+NAMED_FILES = 1_000
+
 Values = str | Sequence[str] | None
 
 
@@ -22,8 +25,8 @@ Values = str | Sequence[str] | None
 class Scope:
     """A selection of log files. A file must meet every part that is given; the others stay unopened.
 
-    An ordinary filter on the partition columns also keeps Spark from opening files. A scope does more:
-    with ``app_id``, ``app_prefix`` or ``path``, the folders of other applications are not even listed.
+    An ordinary filter on the partition columns also keeps Spark from opening files. A scope does more: with
+    ``app_id``, ``app_prefix``, ``app_where`` or ``path``, the folders of other applications are not even listed.
 
     Attributes:
         dt: One day, or several, as ``yyyy-MM-dd``.
@@ -33,6 +36,7 @@ class Scope:
         path: One file, or several, by the path below the folder.
         where: Any condition on ``dt``, ``hour``, ``app_id``, ``path``, ``size_bytes`` and ``modified_at``,
             as a column or as SQL.
+        app_where: Any such condition on ``app_id`` alone, for example a range.
     """
 
     dt: Values = None
@@ -41,6 +45,7 @@ class Scope:
     app_prefix: str | None = None
     path: Values = None
     where: Column | str | None = None
+    app_where: Column | str | None = None
 
     @classmethod
     def of_spec(cls, spec: Mapping[str, str | None] | Iterable[tuple[str, str | None]]) -> Scope:
@@ -54,11 +59,25 @@ class Scope:
             chosen[name.lower()] = [] if value is None else [value]
         return cls(**chosen)
 
+    @classmethod
+    def around(cls, files: DataFrame) -> Scope:
+        """A scope of bounded size that has some rows of a listing: by their paths, or else by their days and times."""
+        if len(few := files.select("path").limit(NAMED_FILES + 1).collect()) <= NAMED_FILES:
+            return cls(path=[row.path for row in few])
+        modified_us = F.unix_micros("modified_at")
+        days, first, last = files.agg(F.collect_set("dt"), F.min(modified_us), F.max(modified_us)).first()
+        return cls(dt=days, where=modified_us.between(first, last))
+
     @property
     def is_everything(self) -> bool:
         """Whether no part is given."""
         return all(part is None for part in vars(self).values())
 
+    @property
+    def depends_on_listing(self) -> bool:
+        """Whether a file's path may not be enough to tell if it is selected."""
+        return any(part is not None for part in (self.dt, self.hour, self.where))
+
     @property
     def days(self) -> list[str] | None:
         """The days that are named, if any are."""
@@ -66,24 +85,26 @@ class Scope:
 
     def narrowed(self, condition: Column) -> Scope:
         """The files of this scope that also meet the condition."""
-        return replace(self, where=condition if self.where is None else self._where() & condition)
+        return replace(self, where=condition if self.where is None else _as_column(self.where) & condition)
 
     def applications(self) -> Scope:
         """The same applications at any time, for their other logs, whose files have times of their own."""
-        return Scope(app_id=self.app_id, app_prefix=self.app_prefix)
+        return Scope(app_id=self.app_id, app_prefix=self.app_prefix, app_where=self.app_where)
 
     def condition(self) -> Column:
         """The whole selection as a condition on a file's columns."""
         wanted = {"dt": self.days, "hour": _as_list(self.hour)}
         parts = [F.col(name).isin(values) for name, values in wanted.items() if values is not None]
         if self.where is not None:
-            parts.append(self._where())
-        return reduce(and_, parts, self.includes_app(F.col("app_id")) & self.includes_path(F.col("path")))
+            parts.append(_as_column(self.where))
+        return reduce(and_, parts, self.app_condition() & self.includes_path(F.col("path")))
 
-    def includes_app(self, app_id: Column) -> Column:
-        """The part of the selection that an application's id alone decides."""
-        listed = F.lit(True) if self.app_id is None else app_id.isin(_as_list(self.app_id))
-        return listed & app_id.startswith(self.app_prefix) if self.app_prefix else listed
+    def app_condition(self) -> Column:
+        """The part of the selection that ``app_id`` alone decides."""
+        wanted = F.lit(True) if self.app_id is None else F.col("app_id").isin(_as_list(self.app_id))
+        if self.app_prefix:
+            wanted &= F.col("app_id").startswith(self.app_prefix)
+        return wanted if self.app_where is None else wanted & _as_column(self.app_where)
 
     def includes_path(self, path: Column) -> Column:
         """The part of the selection that names files."""
@@ -104,13 +125,14 @@ class Scope:
         endings = ("*",) if self.app_id is None else ("", *CODEC_SUFFIXES)
         return _any_of(escape_glob(stem) for stem in stems if "/" not in stem) + _any_of(endings)
 
-    def _where(self) -> Column:
-        return F.expr(self.where) if isinstance(self.where, str) else self.where
-
 
 ALL_FILES = Scope()
 
 
+def _as_column(condition: Column | str) -> Column:
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
 def _any_of(patterns: Iterable[str]) -> str:
     return "{" + ",".join(patterns) + "}"
 

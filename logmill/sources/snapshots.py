@@ -7,7 +7,7 @@ enough to fill the cluster by itself never is.
 
 import os.path
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logmill.functions import paths
 from logmill.functions.text import runs_of_lines, split_lines, without_byte_order_mark
-from logmill.functions.times import is_around_days
-from logmill.operators.joins import BLOOM_FILTER_KEYS, lookup, probably_among
+from logmill.functions.times import is_around_days, local_day
+from logmill.operators.joins import lookup
 from logmill.session import SPLIT_SIZE, size_setting
-from logmill.sources.decoding import decode_files, stream_files
+from logmill.sources.decoding import stream_files
 from logmill.sources.options import Options
 from logmill.sources.parsing import explode_lines, from_first_csv_row
-from logmill.sources.scope import Scope
-from logmill.sources.store import LogStore, is_log_file
+from logmill.sources.scope import ALL_FILES, Scope
+from logmill.sources.store import LogStore, in_one_block, is_log_file
 from logmill.storage.filesystem import FileSystem, escape_glob
 
 # A listing is broadcast if it takes this few bytes on disk, or if this few of its files are in scope.
@@ -39,6 +40,13 @@ _LEAST_GAIN = 4
 
 # Parquet tests each alternative of a filter on its own, so long lists of applications are not pushed down.
 _PUSHED_STEMS = 200
+# The scan of the lines is told the paths of a scope's files, or, if they are more, so many ranges that cover them.
+PUSHED_PATHS = 1_000
+PUSHED_RANGES = 64
+
+# An archive of lines has a folder for each UTC day, named by this column, and its lines have their file's time.
+DAY_FOLDER = "utc_day"
+_LINES = "path STRING, line_no BIGINT, line STRING"
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,8 @@ class _Snapshot(LogStore):
         # A stream accepts a single file only as a pattern. The switches are about log files, not the archive.
         pattern = os.path.join(escape_glob(folder), f"{{{escape_glob(name)}}}" if self.streaming else escape_glob(name))
         strict = Options(options, {"ignoreCorruptFiles": False, "ignoreMissingFiles": False})
-        rows = strict.reader(self.spark, self.streaming).schema(schema).parquet(pattern)
+        reader = strict.reader(self.spark, self.streaming).option("recursiveFileLookup", self.streaming)
+        rows = reader.schema(schema).parquet(pattern)
         if scope.days and "modified_at" in rows.columns:
             rows = rows.where(is_around_days(F.col("modified_at"), scope.days))
         if scope.path is not None:
@@ -59,6 +68,12 @@ class _Snapshot(LogStore):
             return rows
         return rows.where(reduce(or_, (F.col("path").startswith(stem) for stem in stems)))
 
+    def ordered_lines(self, options: Options, scope: Scope) -> DataFrame:
+        return self.lines(options, scope)
+
+    def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
+        return self.lines(options, scope)
+
     def _tasks_to_share_among(self, options: Options) -> int:
         """How many tasks the snapshot is worth if it is a small one, and otherwise 0."""
         stored_bytes, cores = self._root(options).size(), self.spark.sparkContext.defaultParallelism
@@ -79,9 +94,8 @@ class FileSnapshot(_Snapshot):
     def listing(self, options: Options, scope: Scope) -> DataFrame:
         return self._rows(options, scope).drop("content")
 
-    def contents(self, options: Options, scope: Scope) -> DataFrame:
-        files, tasks = self._present_files(options, scope), self._tasks_to_share_among(options)
-        return files.repartition(tasks, "path") if tasks > 1 else files
+    def contents(self, options: Options, scope: Scope) -> tuple[DataFrame, None]:
+        return self._dealt_out_files(options, scope), None
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         if options.file_format == "csv" and options.reads_whole_files:
@@ -92,16 +106,20 @@ class FileSnapshot(_Snapshot):
             return self._whole_texts(options, scope)
         return self._split_texts(options, scope)
 
+    def _dealt_out_files(self, options: Options, scope: Scope) -> DataFrame:
+        files, tasks = self._present_files(options, scope), self._tasks_to_share_among(options)
+        return files.repartition(tasks, "path") if tasks > 1 else files
+
     def _decoded_lines(self, options: Options, scope: Scope) -> DataFrame:
         files, tasks = self._present_files(options, scope), self._tasks_to_share_among(options)
         if tasks <= 1:
             return stream_files(files, options)
-        short = decode_files(files.where(~_is_long()).repartition(tasks, "path"), options)
+        short = stream_files(files.where(~_is_long()).repartition(tasks, "path"), options)
         return short.unionByName(stream_files(files.where(_is_long()), options, share_out=True))
 
     def _whole_texts(self, options: Options, scope: Scope) -> DataFrame:
         is_parsed = options.file_format == "json"
-        files = self.contents(options, scope) if is_parsed else self._present_files(options, scope)
+        files = self._dealt_out_files(options, scope) if is_parsed else self._present_files(options, scope)
         return explode_lines(files, F.array_remove(F.array("content"), ""), F.lit(0), options).drop("content")
 
     def _split_texts(self, options: Options, scope: Scope) -> DataFrame:
@@ -114,7 +132,7 @@ class FileSnapshot(_Snapshot):
         return explode_lines(runs, lines, F.col("run") * LINES_PER_RUN, options).drop("run", "content")
 
     def _present_files(self, options: Options, scope: Scope) -> DataFrame:
-        files = _in_one_block(self._in_scope(self._rows(options, scope).where(is_log_file()), options, scope))
+        files = in_one_block(self._in_scope(self._rows(options, scope).where(is_log_file()), options, scope))
         if options.is_on("ignoreMissingFiles"):
             return files.where(F.col("content").isNotNull())
         complaint = F.format_string("Log file %s does not exist any more. Set ignoreMissingFiles to skip it", "path")
@@ -132,6 +150,9 @@ class LineSnapshot(_Snapshot):
 
     The table at ``location`` has ``path``, ``line_no`` and ``line``. The one at ``listing_location`` has each
     file's ``path``, ``modified_at`` and ``size_bytes``; lines of files that it does not list are ignored.
+
+    A stream cannot wait for the listing, so its rows have only the ``path`` and ``app_id`` of their file, listed or
+    not. :mod:`logmill.streaming.feeds` holds them back until it is.
     """
 
     listing_location: str
@@ -140,7 +161,7 @@ class LineSnapshot(_Snapshot):
         schema = "path STRING, modified_at TIMESTAMP, size_bytes BIGINT"
         return self._table(self.listing_location, schema, options, scope)
 
-    def contents(self, options: Options, scope: Scope) -> DataFrame:
+    def contents(self, options: Options, scope: Scope) -> tuple[DataFrame, None]:
         raise ValueError("A snapshot of lines does not keep its files as they were stored")
 
     def lines(self, options: Options, scope: Scope) -> DataFrame:
@@ -156,30 +177,56 @@ class LineSnapshot(_Snapshot):
         """Parsed lines with the columns of their files.
 
         A small listing is broadcast first, so that lines out of scope are not parsed. A large one is joined
-        last, so that only the parsed fields are shuffled and never the raw text; a Bloom filter of the scope's
-        files then spares the parser most other lines.
+        last, so that only the parsed fields are shuffled and never the raw text.
         """
         if options.file_format not in ("json", "text") or options.reads_whole_files or "lineSep" in options:
             raise ValueError("A snapshot of lines can only be read line by line, as json or text")
-        lines = self._table(self.location, "path STRING, line_no BIGINT, line STRING", options, scope)
-        files = _in_one_block(replace(self, streaming=False).files(options, scope))
+        if self.streaming:
+            lines = self._table(self.location, _LINES, options, scope).where(is_log_file())
+            return parse(lines.withColumn("app_id", paths.app_id(F.col("path"))).where(scope.condition()))
+        files = in_one_block(self.files(options, scope))
+        lines = self._lines_around(files, options, scope)
         listing_bytes = FileSystem(self.spark, self.listing_location, options.hadoop_options).size()
-        if listing_bytes <= BROADCAST_LISTING_BYTES or (file_count := files.count()) <= BROADCAST_LISTING_FILES:
+        if listing_bytes <= BROADCAST_LISTING_BYTES or files.count() <= BROADCAST_LISTING_FILES:
             # From a plain equality, Spark would infer the listing's filters for the lines and test each again.
             listed = F.broadcast(files.withColumnRenamed("path", "listed_path"))
             return parse(lines.join(listed, F.col("path").eqNullSafe(F.col("listed_path"))).drop("listed_path"))
-        if not scope.is_everything and file_count <= BLOOM_FILTER_KEYS:
-            lines = probably_among(lines, files, "path", file_count)
         return lookup(parse(lines), files, ["path"])
 
+    def _lines_around(self, files: DataFrame, options: Options, scope: Scope) -> DataFrame:
+        """At least the lines of the files, by a condition of bounded size that lets the scan skip most others."""
+        if not scope.depends_on_listing:
+            return self._table(self.location, _LINES, options, scope).drop(DAY_FOLDER)
+        if self._root(options).matches(f"{DAY_FOLDER}=*"):
+            lines = self._table(self.location, f"{_LINES}, modified_at TIMESTAMP, {DAY_FOLDER} STRING", options, scope)
+            return lines.where(_at_times_of(files)).drop("modified_at", DAY_FOLDER)
+        lines = self._table(self.location, _LINES, options, scope)
+        return lines.where(_around_paths_of(files, self.listing(options, ALL_FILES)))
+
     def _dealt_out(self, lines: DataFrame, options: Options) -> DataFrame:
         tasks = self._tasks_to_share_among(options)
         few = tasks // _LEAST_GAIN
         return lines.repartition(tasks) if few and self._root(options).row_groups(up_to=few + 1) <= few else lines
 
 
-def _in_one_block(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "0L AS block_start", "size_bytes AS block_length")
+def _at_times_of(files: DataFrame) -> Column:
+    """Per UTC day that has any of the files, the span of their times."""
+    day = local_day(F.col("modified_at"), "UTC")
+    spans = files.groupBy(day).agg(F.unix_micros(F.min("modified_at")), F.unix_micros(F.max("modified_at"))).collect()
+    if len(spans) > PUSHED_RANGES:
+        return F.col(DAY_FOLDER).isin([day for day, _, _ in spans])
+    times = (f"modified_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for _, first, last in spans)
+    return F.col(DAY_FOLDER).isin([day for day, _, _ in spans]) & F.expr(" OR ".join(times) or "false")
+
+
+def _around_paths_of(files: DataFrame, listing: DataFrame) -> Column:
+    """The files' paths or, for many, their first and last path in each of some equal parts of the whole listing."""
+    path = F.col("path")
+    if len(few := files.select("path").limit(PUSHED_PATHS + 1).collect()) <= PUSHED_PATHS:
+        return path.isin([row.path for row in few])
+    parts = listing.select("path").repartitionByRange(PUSHED_RANGES, "path").withColumn("part", F.spark_partition_id())
+    ranges = parts.join(files, "path", "left_semi").groupBy("part").agg(F.min(path), F.max(path)).collect()
+    return reduce(or_, (path.between(first, last) for _, first, last in ranges))
 
 
 def _is_long() -> Column:

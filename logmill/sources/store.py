@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.functions import paths, times
+from logmill.operators.numbering import number_from_one
 from logmill.sources.options import Options
 from logmill.sources.parsing import infer_from_lines, parse_lines
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 from logmill.storage.filesystem import FileSystem
+from logmill.storage.scratch import materialize
 
 INFERENCE_FILES = 100
 
@@ -35,16 +37,26 @@ class LogStore(ABC):
         """``path``, ``size_bytes`` and ``modified_at`` of at least the scope's files, log files or not."""
 
     @abstractmethod
-    def contents(self, options: Options, scope: Scope) -> DataFrame:
-        """The scope's log files with their ``content`` as it is stored. Empty ones may be left out."""
+    def contents(self, options: Options, scope: Scope) -> tuple[DataFrame, str | None]:
+        """The scope's log files with their ``content`` as it is stored. Empty ones may be left out.
+
+        A file that is too large for a row has a null content. Tasks find it below the Arrow URI that is given too.
+        """
 
     @abstractmethod
     def lines(self, options: Options, scope: Scope) -> DataFrame:
         """One row per ``line`` of the scope's log files, or per TFile entry or whole text."""
 
+    def ordered_lines(self, options: Options, scope: Scope) -> DataFrame:
+        """The :meth:`lines` with a ``line_no`` that counts up by one within each byte range, from anywhere.
+
+        That takes no extra pass. :mod:`logmill.operators.numbering` turns such numbers into positions in the file.
+        """
+        return self.lines(options, scope).withColumn("line_no", F.monotonically_increasing_id())
+
     def numbered_lines(self, options: Options, scope: Scope) -> DataFrame:
         """The :meth:`lines` with ``line_no``, their position in the file from 1."""
-        return self.lines(options, scope)
+        return number_from_one(materialize(self.ordered_lines(options, scope)))
 
     def files(self, options: Options, scope: Scope) -> DataFrame:
         """The scope's log files with their partition columns."""
@@ -72,7 +84,9 @@ class LogStore(ABC):
 
     def _in_scope(self, rows: DataFrame, options: Options, scope: Scope) -> DataFrame:
         """Derive the partition columns from ``path`` and ``modified_at``, and keep the rows of the scope's files."""
-        return rows.select("*", *_partition_columns(options.time_zone(self.spark))).where(scope.condition())
+        dt, hour, app_id = _partition_columns(options.time_zone(self.spark))
+        derived = rows.select("*", dt, hour) if "app_id" in rows.columns else rows.select("*", dt, hour, app_id)
+        return derived.where(scope.condition())
 
     @staticmethod
     def _parse(lines: DataFrame, options: Options, schema: StructType, line_filter: Column | None) -> DataFrame:
@@ -80,6 +94,11 @@ class LogStore(ABC):
         return parse_lines(wanted.drop("line_no"), options, schema)
 
 
+def in_one_block(files: DataFrame) -> DataFrame:
+    """The files, each as one byte range."""
+    return files.selectExpr("*", "0L AS block_start", "size_bytes AS block_length")
+
+
 # Every read needs these expressions, and building them takes hundreds of calls into the JVM.
 @cache
 def _partition_columns(zone: str) -> tuple[Column, ...]:

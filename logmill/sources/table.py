@@ -18,6 +18,7 @@ from logmill.sources.options import DEFAULT_TABLE_NAME, STRUCTURED_FORMATS, Opti
 from logmill.sources.parsing import quoted
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
 from logmill.sources.store import LogStore
+from logmill.sources.watched import WatchedFolder
 from logmill.storage.filesystem import FileSystem
 from logmill.storage.scratch import scratch_path
 
@@ -48,9 +49,17 @@ class LogTable:
     ``keepTornFields``
         Whether a JSON line that was cut off keeps what Spark's parser could make of it, which now and then is
         some of its fields. Filters on data columns then reach the parser. By default all its fields are null.
+    ``rewriteNumbers``
+        Whether a JSON number in a string column may come in another spelling, such as ``1.1`` for ``1.10``, which
+        saves a little time. By default a top-level field keeps its digits.
     ``refreshable``
         Whether a read is prepared for any kind of file that ``REFRESH TABLE`` may bring in later, which costs
         time. Only :meth:`register` does that by default.
+    ``watch``
+        Whether the folder is listed each time a query runs, so that a view never needs a refresh. See
+        :class:`~logmill.sources.watched.WatchedFolder`.
+    ``withFilePath``
+        Whether each row ends with ``file_path``, the path of its file below the folder.
 
     All other options go to Spark's reader. Every method that reads takes options for that one read too.
 
@@ -70,7 +79,7 @@ class LogTable:
         self.spark = spark
         self.catalog = catalog
         self.options = Options(options or {}, named_options, {"logDir": store and store.location})
-        self.store = store or LogFolder(spark, self.options.log_dir)
+        self.store = store or (WatchedFolder if self.options.is_on("watch") else LogFolder)(spark, self.options.log_dir)
         self.file_format = self.options.file_format
         self.name = self.options.get("tableName", DEFAULT_TABLE_NAME)
 
@@ -106,7 +115,8 @@ class LogTable:
 
     def load(self, scope: Scope = ALL_FILES, **read_options: Any) -> DataFrame:
         """The table's rows: the data columns, then ``dt``, ``hour`` and ``app_id``."""
-        return self.records(scope, **read_options).select("record.*", *PARTITION_COLUMNS)
+        origin = ["path AS file_path"] if self.options.for_read(read_options).is_on("withFilePath") else []
+        return self.records(scope, **read_options).selectExpr("record.*", *PARTITION_COLUMNS, *origin)
 
     def records(self, scope: Scope = ALL_FILES, line_filter: Column | None = None, **read_options: Any) -> DataFrame:
         """The data columns as a struct ``record``, beside the file and byte range that each row came from.
@@ -123,6 +133,14 @@ class LogTable:
             return self.store.numbered_lines(options, scope)
         return self.store.lines(options, scope).drop("line_no")
 
+    def ordered_lines(self, scope: Scope = ALL_FILES) -> DataFrame:
+        """The lines with a ``line_no`` that only counts within each byte range, which needs no extra pass."""
+        return self.store.ordered_lines(self.options, scope)
+
+    def all_files(self) -> DataFrame:
+        """``path``, ``size_bytes`` and ``modified_at`` of every file in the folder, be it a log file or not."""
+        return self.store.listing(self.options, ALL_FILES).select("path", "size_bytes", "modified_at")
+
     def files(self, scope: Scope = ALL_FILES, **read_options: Any) -> DataFrame:
         """The log files, empty ones included, from the listing alone."""
         files = self.store.files(self.options.for_read(read_options), scope)
@@ -130,14 +148,14 @@ class LogTable:
 
     def skipped_files(self) -> DataFrame:
         """The files that are no log files, each with the ``reason``."""
-        listing = self.store.listing(self.options, ALL_FILES)
-        reasons = listing.select("path", skip_reason(F.col("path")).alias("reason"), "size_bytes", "modified_at")
-        return reasons.where(F.col("reason").isNotNull())
+        reason = skip_reason(F.col("path")).alias("reason")
+        return self.all_files().select("path", reason, "size_bytes", "modified_at").dropna(subset="reason")
 
     def damaged_files(self, scope: Scope = ALL_FILES) -> DataFrame:
         """The log files that cannot be decoded to their end, each with the ``reason``."""
-        files = self.store.contents(self.options, scope).withColumn("content", F.col("content").cast("binary"))
-        return find_damage(files, self.options).select("path", *PARTITION_COLUMNS, "size_bytes", "reason")
+        files, root = self.store.contents(self.options, scope)
+        damaged = find_damage(files.withColumn("content", F.col("content").cast("binary")), self.options, root)
+        return damaged.select("path", *PARTITION_COLUMNS, "size_bytes", "reason")
 
     def partitions(self, scope: Scope = ALL_FILES, ordered: bool = True, **read_options: Any) -> DataFrame:
         """The partitions that have files, empty ones included. See :meth:`Scope.of_spec` for a partial match."""
@@ -151,6 +169,11 @@ class LogTable:
         self.load(scope, refreshable=refreshable, **read_options).createOrReplaceTempView(quoted(self.name))
         return self.spark.table(quoted(self.name))
 
+    def sql(self, statement: str, scope: Scope = ALL_FILES) -> DataFrame:
+        """Run a statement in which the table goes by its name, with the files and the schema that it has now."""
+        self.register(scope, refreshable=False)
+        return self.spark.sql(statement)
+
     def output_path(self, output: str | None, purpose: str) -> str:
         """Where a job on this table may write: ``output``, if that lies outside the logs, or scratch space."""
         if output is None:

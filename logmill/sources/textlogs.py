@@ -19,7 +19,12 @@ def read_head_lines(
     **options: Any,
 ) -> DataFrame:
     """The lines that start a log record of the given levels: ``logged_ms``, ``level``, ``logger``, ``message``."""
-    lines, line = open_logs(spark, location, CONTAINER_LOGS, **options).lines(scope), F.col("line")
+    return parse_head_lines(open_logs(spark, location, CONTAINER_LOGS, **options).lines(scope), levels)
+
+
+def parse_head_lines(lines: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+    """The same for any rows of ``line``, ``path``, ``dt`` and ``app_id``."""
+    line = F.col("line")
     # The generator keeps Spark from matching and parsing each line once for the filter and again for the value.
     timed = lines.withColumn("logged_ms", F.explode(F.array(head_time_ms(line, levels))))
     return timed.where(F.col("logged_ms").isNotNull()).select(

@@ -5,7 +5,8 @@ reading starts from the trailer, a file that was cut off is refused before it gi
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -15,6 +16,15 @@ _TRAILER_BYTES = 8 + 4 + len(_MAGIC)
 _DATA_INDEX = b"data:BCFile.index"
 
 
+class Block(NamedTuple):
+    """Where a block lies, and how it is compressed."""
+
+    codec: bytes
+    offset: int
+    stored_size: int
+    size: int
+
+
 class _Cursor:
     """Reads the format's primitives from a buffer, front to back."""
 
@@ -43,10 +53,8 @@ class _Cursor:
     def string(self) -> bytes:
         return self.take(self.number())
 
-    def region(self) -> tuple[int, int]:
-        """The offset and stored size of a block. Its original size, which follows, is not needed."""
-        offset, stored_size, _ = self.number(), self.number(), self.number()
-        return offset, stored_size
+    def block(self, codec: bytes) -> Block:
+        return Block(codec, self.number(), self.number(), self.number())
 
     def value(self) -> bytes:
         """A value, which comes in chunks: all but the last have their length negated."""
@@ -56,17 +64,16 @@ class _Cursor:
         return b"".join([*chunks, self.take(length)])
 
 
-def read_values(file: pa.NativeFile, offsets: range) -> Iterator[list[bytes]]:
-    """The entries' values in each block that starts at one of the byte offsets. Damage raises ``OSError``.
-
-    Blocks are compressed one by one, so several tasks can share a file.
-    """
+def data_blocks(file: pa.NativeFile) -> list[Block]:
+    """The blocks that hold the entries, from the file's index. Damage raises ``OSError``."""
     index = _data_index(file)
     codec = index.string()
-    for _ in range(index.number()):
-        offset, stored_size = index.region()
-        if offset in offsets:
-            yield list(_values(_open_block(file, codec, offset, stored_size)))
+    return [index.block(codec) for _ in range(index.number())]
+
+
+def read_values(file: pa.NativeFile, blocks: Iterable[Block]) -> Iterator[list[bytes]]:
+    """The entries' values in each of the blocks. These are compressed one by one, so tasks can share a file."""
+    return (list(_values(_open_block(file, block))) for block in blocks)
 
 
 def _values(block: _Cursor) -> Iterator[bytes]:
@@ -81,23 +88,24 @@ def _data_index(file: pa.NativeFile) -> _Cursor:
     if not trailer.endswith(_MAGIC):
         raise OSError("not a TFile, or cut off")
     start = int.from_bytes(trailer[:8], "big")
-    indexes = _open_block(file, b"none", start, end - start)
+    indexes = _open_block(file, Block(b"none", start, end - start, end - start))
     for _ in range(indexes.number()):
-        name, codec, region = indexes.string(), indexes.string(), indexes.region()
+        name, block = indexes.string(), indexes.block(indexes.string())
         if name == _DATA_INDEX:
-            return _open_block(file, codec, *region)
+            return _open_block(file, block)
     raise OSError("damaged TFile: it has no index of its data blocks")
 
 
-def _open_block(file: pa.NativeFile, codec: bytes, offset: int, stored_size: int) -> _Cursor:
-    if not 0 <= offset <= offset + stored_size <= file.size():
+def _open_block(file: pa.NativeFile, block: Block) -> _Cursor:
+    if block.codec not in (b"none", b"gz"):
+        raise OSError(f"TFile compression {block.codec.decode(errors='replace')!r} is not supported")
+    if not 0 <= block.offset <= block.offset + block.stored_size <= file.size():
         raise OSError("damaged TFile: a block lies outside the file")
-    stored = file.read_at(stored_size, offset)
-    if codec == b"none":
-        return _Cursor(stored)
-    if codec != b"gz":
-        raise OSError(f"TFile compression {codec.decode(errors='replace')!r} is not supported")
+    stored = file.read_at(block.stored_size, block.offset)
     try:
-        return _Cursor(zlib.decompress(stored))
+        content = zlib.decompress(stored) if block.codec == b"gz" else stored
     except zlib.error as error:
         raise OSError(f"damaged TFile: {error}") from error
+    if len(content) != block.size:
+        raise OSError("damaged TFile: a block has another size than the index says")
+    return _Cursor(content)

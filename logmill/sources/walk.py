@@ -1,63 +1,116 @@
-"""Lists a folder tree on the executors.
+"""Lists a folder tree completely, which Spark's own file index does not: it leaves out empty and hidden files.
 
-Spark's own file index leaves out empty and hidden files, which an inventory has to show, and it gathers the
-whole listing in one process. This walk shuffles the folders between levels, so no task lists much.
+Both ways give every file's ``path``, ``size_bytes``, ``modified_at`` and ``app_id``, and nothing for a missing folder.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions import paths
 from logmill.session import ship_with_tasks
+from logmill.storage.filesystem import FileSystem
+from logmill.storage.scratch import GrowingTable
 
 ship_with_tasks(__name__)
 
-_ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_ms BIGINT"
-_ROWS_PER_BATCH = 10_000
+ENTRIES_AT_ONCE = 100_000
 
+_ENTRY = pa.struct({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
+_ENTRIES = "ARRAY<STRUCT<path: STRING, is_folder: BOOLEAN, size_bytes: BIGINT, modified_ms: BIGINT>>"
 
-def walk(spark: SparkSession, root: str, wanted_entry: Column) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of every file below an Arrow URI, which may be missing.
 
-    Only the first-level entries whose ``path`` and ``is_folder`` meet ``wanted_entry`` are kept and entered.
+class TaskWalk:
+    """Lists below an Arrow URI on the executors, anew each time that a query runs.
+
+    Folders are shuffled between levels. Entering one is a column expression, so Spark applies any filter on ``app_id``
+    before it, and never lists the folders of other applications.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def first_level(self) -> DataFrame:
+        """The files and folders directly in the root."""
+        top = self._spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size_bytes, 0L AS modified_ms")
+        return _with_app_id(self._descend(top, recursive=False))
+
+    def files(self, wanted_app: Column) -> DataFrame:
+        """The files of the applications that meet a condition on ``app_id``."""
+        entries, tasks = self.first_level().where(wanted_app), self._spark.sparkContext.defaultParallelism
+        for recursive in (False, True):
+            entries = self._descend(entries.repartition(tasks, "path"), recursive)
+        return _as_files(entries)
+
+    def _descend(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Pass files through and replace each folder by what it holds."""
+        root = self._root
+
+        def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            system, base = fs.FileSystem.from_uri(root)
+            for folders in batches:
+                listed = (_list(system, f"{base.rstrip('/')}/", folder, recursive) for folder in folders.to_pylist())
+                yield pa.array(listed, pa.list_(_ENTRY))
+
+        inside = F.arrow_udf(contents, _ENTRIES)(F.when(F.col("is_folder"), F.col("path")))
+        opened = entries.withColumn("inside", inside).withColumn("own", F.array(F.struct(*_ENTRY.names)))
+        return opened.drop(*_ENTRY.names).select("*", F.inline(F.coalesce("inside", "own"))).drop("inside", "own")
+
+
+class HadoopWalk:
+    """Lists through Hadoop, in the session's own process, where tasks cannot reach the folder.
+
+    This is much slower, but as complete. The entries go to a scratch table in portions, so there may be any number.
     """
 
-    def descend(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
-        return entries.mapInArrow(partial(_open_folders, root=root, recursive=to_the_bottom), _ENTRIES)
-
-    tasks = spark.sparkContext.defaultParallelism
-    top = spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size_bytes, 0L AS modified_ms")
-    first_level = descend(top, to_the_bottom=False).where(wanted_entry)
-    second_level = descend(first_level.repartition(tasks, "path"), to_the_bottom=False)
-    files = descend(second_level.repartition(tasks, "path"), to_the_bottom=True).where(~F.col("is_folder"))
-    return files.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
-
-
-def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files through and replace each folder by what it holds."""
-    system, base = fs.FileSystem.from_uri(root)
-    base = base.rstrip("/") + "/"
-
-    def opened(entry: dict) -> Iterator[dict]:
-        if not entry["is_folder"]:
-            yield entry
-            return
-        inside = fs.FileSelector(base + entry["path"], allow_not_found=True, recursive=recursive)
-        for info in system.get_file_info(inside):
-            if info.type in (fs.FileType.File, fs.FileType.Directory):
-                yield {
-                    "path": info.path[len(base) :],
-                    "is_folder": not info.is_file,
-                    "size_bytes": info.size or 0,
-                    "modified_ms": (info.mtime_ns or 0) // 1_000_000,
-                }
-
-    for batch in batches:
-        entries = chain.from_iterable(map(opened, batch.to_pylist()))
-        while rows := list(islice(entries, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+    def __init__(self, spark: SparkSession, root: FileSystem):
+        self._spark, self._root = spark, root
+
+    def first_level(self) -> DataFrame:
+        """The files and folders directly in the root."""
+        return _with_app_id(self._stored(self._root.entries("")))
+
+    def files(self, wanted_app: Column) -> DataFrame:
+        """The files of the applications that meet a condition on ``app_id``."""
+        wanted = self.first_level().where(wanted_app).select(*_ENTRY.names).toLocalIterator()
+        return _as_files(_with_app_id(self._stored(self._below(map(tuple, wanted)))))
+
+    def _below(self, entries: Iterator[tuple]) -> Iterator[tuple]:
+        for entry in entries:
+            path, is_folder, *_ = entry
+            yield from self._below(self._root.entries(path)) if is_folder else [entry]
+
+    def _stored(self, entries: Iterator[tuple]) -> DataFrame:
+        def frame(portion: list[tuple]) -> DataFrame:
+            return self._spark.createDataFrame(pa.Table.from_struct_array(pa.array(portion, _ENTRY)))
+
+        portions = iter(lambda: list(islice(entries, ENTRIES_AT_ONCE)), [])
+        table = GrowingTable(frame(next(portions, [])))
+        for portion in portions:
+            table.append(frame(portion))
+        return table.read()
+
+
+def _list(system: fs.FileSystem, base: str, folder: str | None, recursive: bool) -> list[tuple] | None:
+    if folder is None:
+        return None
+    return [
+        (info.path[len(base) :], not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1_000_000)
+        for info in system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True, recursive=recursive))
+        if info.type in (fs.FileType.File, fs.FileType.Directory)
+    ]
+
+
+def _with_app_id(entries: DataFrame) -> DataFrame:
+    # The slash keeps a folder from losing a codec suffix, as it would if it were a flat file.
+    app_id = paths.app_id(F.concat("path", F.when(F.col("is_folder"), "/").otherwise("")))
+    return entries.withColumn("app_id", F.coalesce(app_id, F.lit("")))
+
+
+def _as_files(entries: DataFrame) -> DataFrame:
+    files = entries.where(~F.col("is_folder"))
+    return files.select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"), "app_id")

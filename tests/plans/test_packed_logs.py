@@ -118,7 +118,8 @@ def test_a_search_shows_each_hit_between_the_lines_of_its_own_entry(spark, home,
 def test_the_audit_names_exactly_the_files_that_cannot_be_read(spark, home, packed_files, tfiles):
     folders = {"packed_event_logs": packed_files, "aggregated_logs": tfiles}
     expected = [(kind, path) for kind, files in folders.items() for path, _, read in files if read is None]
-    assert rows_of(JOBS["damaged_files_audit"](spark, home).select("kind", "path")) == multiset(expected)
+    audit = JOBS["damaged_files_audit"](spark, home).select("kind", "path")
+    assert rows_of(audit.where(audit.kind.isin(*folders))) == multiset(expected)
 
 
 @pytest.mark.parametrize("name", ["read_skipping_corrupt_files", "read_tfile_logs"])

@@ -3,6 +3,7 @@
 import random
 from codecs import BOM_UTF8
 from contextlib import suppress
+from itertools import zip_longest
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -26,6 +27,35 @@ def test_lines_do_not_depend_on_where_chunks_end(chunks, separator):
     assert lines == (pieces if pieces[-1] else pieces[:-1])
 
 
+@pytest.mark.parametrize("separator", [None, b"|"])
+@pytest.mark.parametrize("name", ["log", "log.gz", "log.lz4", "log.snappy"])
+def test_the_pieces_of_a_file_have_each_line_once(spark, name, separator):
+    rng = random.Random(3)
+    flushes = [
+        "\N{ZERO WIDTH NO-BREAK SPACE}",
+        *("".join(rng.choices("ab\r\n|", k=rng.randint(1, 4))) for _ in range(60)),
+    ]
+    content = b"".join(compress(spark, name, text) for text in (*flushes, "a long line" * 30, "x"))
+    whole = [
+        line
+        for run in codecs.split_chunks(codecs.decompress(name, pa.BufferReader(content)), separator)
+        for line in run
+    ]
+    with patch.object(codecs, "_CHUNK_BYTES", 5):
+        for size in (1, 3):
+            starts = [0, *codecs.piece_starts(name, pa.BufferReader(content), size)]
+            pieces = zip_longest(starts, starts[1:])
+            found = [codecs.lines_of_piece(name, pa.BufferReader(content), *piece, separator) for piece in pieces]
+            assert len(found) > 2 and sum(found, []) == whole
+
+
+def test_no_change_to_an_lz4_block_passes_as_data(spark):
+    text = "Job ID 1234567\n"
+    for content in damaged_copies(compress(spark, "log.lz4", text, text * 9)):
+        with suppress(*codecs.DAMAGE):
+            assert (text * 10).encode().startswith(b"".join(codecs.decompress("log.lz4", pa.BufferReader(content))))
+
+
 def damaged_copies(content):
     rng = random.Random(7)
     for _ in range(300):
@@ -45,4 +75,4 @@ def test_damage_to_a_compressed_file_raises_only_what_a_read_can_skip(spark, nam
 def test_damage_to_a_tfile_raises_only_what_a_read_can_skip(spark, tmp_path, codec):
     for content in damaged_copies(tfile_bytes(spark, tmp_path, ["entry", "x" * 200], codec)):
         with suppress(OSError):
-            list(tfile.read_values(pa.BufferReader(content), range(len(content))))
+            list(tfile.read_values(file := pa.BufferReader(content), tfile.data_blocks(file)))

@@ -13,6 +13,8 @@ from logmill.sources.options import Options
         ("s3a://bucket/logs", {"hadoop.io.file.buffer.size": 1}, "s3://bucket/logs"),
         ("hdfs://nn.example/logs", {"hadoop.dfs.client.Tag": "a b"}, "hdfs://nn.example/logs?dfs.client.Tag=a%20b"),
         ("s3a://bucket/logs", {"hadoop.fs.s3a.endpoint": "store.example"}, None),
+        ("file:///logs", {"hadoop.fs.s3a.connection.maximum": 9}, "file:///logs"),
+        ("gs://bucket/logs", {"hadoop.fs.s3a.endpoint": "store.example"}, "gs://bucket/logs"),
         ("webhdfs://nn.example/logs", {}, None),
         ("file:///logs", {"directAccess": False}, None),
     ],

@@ -1,13 +1,15 @@
 """Which files of a folder are logs, and which partition each belongs to."""
 
 from datetime import timedelta
+from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from logmill import LogTable, Scope
+from logmill.sources import walk
 from tests.support.files import compress, utc, write_folder
-from tests.support.results import column_of
+from tests.support.results import column_of, rows_of
 
 APP_OF_PATH = {
     "flat": "flat",
@@ -52,10 +54,24 @@ def test_the_listing_splits_into_log_files_and_skipped_files(mixed):
     assert dict(mixed.skipped_files().select("path", "reason").collect()) == REASON_OF_PATH
 
 
-def test_without_direct_access_the_listing_comes_from_spark_and_says_what_it_lacks(mixed):
-    with pytest.warns(UserWarning, match="leaves out empty and hidden files"):
-        files = mixed.files(directAccess=False)
-    assert dict(files.select("path", "app_id").collect()) == APP_OF_PATH
+@pytest.mark.parametrize("way", ["foreign option", "no direct access", "mounted"])
+def test_the_listing_is_complete_however_the_folder_is_reached(spark, mixed, tmp_path, way):
+    folder = write_folder(tmp_path / "logs", {"empty/log": "", ".log.crc": "x"})
+    mount = {
+        "hadoop.fs.viewfs.mounttable.all.link./logs": f"file://{folder}",
+        "hadoop.fs.viewfs.impl.disable.cache": True,
+    }
+    options = {
+        "foreign option": {"logDir": folder, "hadoop.fs.s3a.connection.maximum": 9},
+        "no direct access": {"logDir": folder, "directAccess": False},
+        "mounted": {"logDir": "viewfs://all/logs", **mount},
+    }
+    with patch.object(walk, "ENTRIES_AT_ONCE", 16):
+        listed = rows_of(LogTable(spark, options[way]).all_files())
+    expected = mixed.all_files()
+    # Behind a mount, checksum files belong to the file system and not to the folder.
+    assert listed == rows_of(expected.where("path != '.log.crc'") if way == "mounted" else expected)
+    assert {"empty/log", ".hidden", "plain/_k=1/log"} <= {path for path, _, _ in listed}
 
 
 def test_partition_columns_follow_the_data_and_are_never_null(table_of):

@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logmill import LogTable
+from logmill import LogTable, Scope
+from logmill.catalog import JOBS
+from logmill.sources.decoding import decode_files, in_pieces
 from logmill.sources.events import TASK_END, read_events
+from logmill.storage.scratch import materialize
 from tests.support.events import task
 from tests.support.files import compress, json_lines, tfile_bytes, write_folder
+from tests.support.homes import write_home
 from tests.support.results import column_of, executed_nodes, rows_of
 
 CODECS = ["", ".gz", ".bz2", ".zstd", ".lz4", ".snappy"]
@@ -16,10 +20,22 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.open
 
 
 def test_json_without_a_schema_gives_the_field_named_value(table_of):
-    lines = ['{"value": "a", "other": 1}', '{"value": {"n": 1}}', "", " \t", '{"other": 2}', '{"value": "cut', "text"]
+    lines = ['{"value": "a", "other": 1}', '{"value": {"n":1}}', "", " \t", '{"other": 2}', '{"value": "cut', "text"]
     assert column_of(table_of({"app": "\n".join(lines)}).load(), "value") == [None, None, None, "a", '{"n":1}']
 
 
+@pytest.mark.parametrize("kept_as", ["app", "app.lz4", "snapshot"])
+def test_numbers_that_are_read_as_text_keep_their_digits(spark, tmp_path, kept_as):
+    values = ["1.10", "1234567890123456789.25", "1e999", "-0", "2E3", '{"a":[1.50,"x y"]}', "7"]
+    text = "".join(f'{{"in": {{"value": 9.0}}, "say": "\\"value\\": 8.0", "value" : {value} }}\n' for value in values)
+    text += '{"value": "3.10"}\n'
+    if kept_as == "snapshot":
+        location = write_home(tmp_path, service_logs={"app": text})
+    else:
+        location = write_folder(tmp_path, {kept_as: compress(spark, kept_as, text)})
+    assert column_of(JOBS["read_json_logs"](spark, location), "value") == sorted([*values, "3.10"])
+
+
 def test_a_torn_line_is_empty_but_a_mistyped_field_harms_no_other(table_of):
     lines = ['{"Event": "torn", "Job ID": 1, "More": {"a":', '{"Event": "mistyped", "Job ID": "7"}']
     rows = table_of({"app": "\n".join(lines)}, schema=f"{EVENT_SCHEMA}, More STRUCT<a: INT>").load()
@@ -102,6 +118,30 @@ def test_a_huge_tfile_is_shared_among_tasks_and_never_loaded_whole(spark, table_
     assert sorted(table.lines(numbered=True).select("line_no", "line").collect()) == list(enumerate(values, start=1))
 
 
+def test_the_index_of_a_huge_tfile_is_read_only_once(spark, table_of, tmp_path, configure):
+    values = [f"entry {number} " * 20 for number in range(50)]
+    content = tfile_bytes(spark, tmp_path, values)
+    table = table_of({"app": content}, fileFormat="tfile", watch=True)
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    files, root = table.store.contents(table.options, Scope())
+    pieces = materialize(in_pieces(files, table.options, root))
+    # The trailer is cut off on purpose. Without it, the index cannot be found again.
+    write_folder(tmp_path / "logs", {"app": content[:-30]})
+    assert pieces.count() > 1 and column_of(decode_files(pieces, table.options, root), "line") == sorted(values)
+
+
+@pytest.mark.parametrize("options", [{"hadoop.fs.s3a.connection.maximum": 9}, {"directAccess": False}])
+def test_files_too_large_for_a_row_are_read_and_audited_under_any_options(
+    spark, table_of, tmp_path, configure, options
+):
+    values = [f"entry {number} " * 20 for number in range(50)]
+    whole = tfile_bytes(spark, tmp_path, values)
+    table = table_of({"a/whole": whole, "cut": whole[:-1]}, fileFormat="tfile", ignoreCorruptFiles=True, **options)
+    configure({"spark.sql.sources.binaryFile.maxLength": "3000"})
+    assert column_of(table.load(), "value") == sorted(values)
+    assert column_of(table.damaged_files(), "path") == ["cut"]
+
+
 @pytest.mark.parametrize("suffix", ["", ".zstd", ".lz4", ".snappy"])
 def test_a_huge_text_keeps_its_line_numbers(spark, table_of, configure, suffix):
     lines = [f"line {number}" for number in range(700)]
@@ -141,6 +181,14 @@ def test_a_corrupt_file_fails_the_read_unless_it_may_be_skipped(table_of, file_f
         table.load().collect()
 
 
+def test_one_altered_byte_of_an_lz4_file_fails_the_read_and_shows_in_the_audit(spark, table_of):
+    altered = compress(spark, "app.lz4", json_lines({"value": 1234567})).replace(b"1234567", b"7234567")
+    table = table_of({"app.lz4": altered})
+    assert column_of(table.damaged_files(), "reason") == ["an LZ4 block does not match its checksum"]
+    with pytest.raises(Exception, match="does not match its checksum"):
+        table.load().collect()
+
+
 def test_lzf_is_refused_by_name(spark, table_of):
     with pytest.raises(Exception, match="lzf codec is not supported"):
         table_of({"app.lzf": compress(spark, "app.lzf", "{}")}).load().collect()

@@ -68,6 +68,16 @@ def test_a_broken_file_outside_the_selection_is_never_decoded(table_of, file_for
     assert table.load().where("dt = '2025-01-02'").collect() == []
 
 
+@pytest.mark.parametrize("options", [{}, {"directAccess": False}, {"watch": True}])
+def test_a_large_broken_file_outside_the_filter_fails_nothing(spark, table_of, options):
+    # The large file is made up and corrupt on purpose.
+    files = {"old.lz4": (b"?" * (5 << 20), utc("2025-01-01")), "new.lz4": compress(spark, "new.lz4", "line")}
+    rows = table_of(files, fileFormat="text", **options).load()
+    assert column_of(rows.where("dt = '2025-01-02'"), "value") == ["line"]
+    with pytest.raises(Exception, match="Cannot read log file old.lz4"):
+        rows.collect()
+
+
 @pytest.fixture
 def applications(spark, table_of):
     paths = ["a", "a.gz", "eventlog_v2_a/events_1", "ab/log", "t[1]/log", "t1/log", "x,y", "x", "s*", "so"]
@@ -84,6 +94,9 @@ def applications(spark, table_of):
         (Scope(path=["t[1]/log", "a.gz", "absent"]), ["a.gz", "t[1]/log"]),
         (Scope(app_id=["ab/log", "", "..", "no:such"]), []),
         (Scope(app_id=[]), []),
+        (Scope(app_where="app_id > 'ab' AND app_id <= 't[1]'"), ["s*", "so", "t1/log", "t[1]/log"]),
+        (Scope(app_where="app_id < 'ab'", app_prefix="a"), ["a", "a.gz", "eventlog_v2_a/events_1"]),
+        (Scope(app_where="app_id > 'z'"), []),
     ],
 )
 def test_other_applications_are_not_even_listed(applications, scope, paths):

@@ -3,14 +3,23 @@
 import pytest
 
 from logmill import Scope
-from logmill.sources import snapshots
+from logmill.catalog import JOBS
+from logmill.sources import archive, snapshots
 from logmill.sources.archive import archive_logs
 from logmill.sources.events import TASK_END, read_events
 from logmill.sources.home import CONTAINER_LOGS, EVENT_LOGS, METRIC_LOGS, PACKED_EVENT_LOGS, open_logs
 from tests.support.events import task
 from tests.support.files import compress, json_lines, utc, write_folder
 from tests.support.homes import write_home
-from tests.support.results import column_of, executed_nodes, file_scans, node_names, rows_of, rows_per_task
+from tests.support.results import (
+    column_of,
+    executed_nodes,
+    file_scans,
+    lines_scanned,
+    node_names,
+    rows_of,
+    rows_per_task,
+)
 from tests.support.settings import NO_BROADCAST, dealt_out_snapshots, large_listings
 
 EVENTS = {
@@ -57,17 +66,7 @@ def large_listing(configure):
         yield
 
 
-def test_a_bloom_filter_stands_in_for_a_large_listing_and_spares_the_parser(spark, tmp_path, large_listing):
-    tasks = read_events(spark, write_home(tmp_path, EVENTS), [TASK_END], ["task_id"], Scope(dt="2025-01-03"))
-    assert column_of(tasks, "task_id") == [2, 2]
-    nodes = executed_nodes(tasks)
-    broadcasts = [list(node.schema().fieldNames()) for node in nodes if node.nodeName() == "BroadcastExchange"]
-    parsed = [node.metrics().apply("numOutputRows").value() for node in nodes if node.nodeName() == "Generate"]
-    assert (broadcasts, parsed) == ([["_word", "_bits"]], [2])
-
-
-def test_a_huge_listing_is_not_broadcast_and_raw_lines_are_not_shuffled(spark, tmp_path, large_listing, monkeypatch):
-    monkeypatch.setattr(snapshots, "BLOOM_FILTER_KEYS", 0)
+def test_a_huge_listing_is_not_broadcast_and_raw_lines_are_not_shuffled(spark, tmp_path, large_listing):
     tasks = read_events(spark, write_home(tmp_path, EVENTS), [TASK_END], ["task_id"], Scope(dt="2025-01-03"))
     assert column_of(tasks, "task_id") == [2, 2]
     assert "BroadcastExchange" not in node_names(tasks)
@@ -94,6 +93,29 @@ def test_days_are_looked_up_in_parquets_statistics_in_any_zone(spark, tmp_path,
     assert "GreaterThanOrEqual(modified_at" in file_scans(lines)[0].metadata().apply("PushedFilters")
 
 
+def test_time_scopes_scan_only_their_part_of_an_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "ROW_GROUP_BYTES", 4096)
+    text = json_lines(*map(task, range(300)))
+    files = {f"{hour}-{day}": (text, utc(f"2025-01-0{day} {hour}:30")) for day in (1, 2, 3) for hour in (10, 11, 12)}
+    home = str(tmp_path / "home")
+    archive_logs(spark, write_folder(tmp_path / "logs", files), home)
+
+    one_hour = read_events(spark, home, [TASK_END], [], Scope(dt="2025-01-02", hour="11"))
+    assert column_of(one_hour, "app_id") == ["11-2"] * 300 and lines_scanned(one_hour) < 600
+    later_days = read_events(spark, home, [TASK_END], [], Scope(where="dt > '2025-01-01'"))
+    assert later_days.count() == lines_scanned(later_days) == 1800
+    assert JOBS["stream_job_status"](spark, home).collect() == []
+
+
+@pytest.mark.parametrize("pushed_paths", [1000, 1])
+def test_lines_without_times_are_skipped_by_the_paths_of_the_scope(spark, tmp_path, monkeypatch, pushed_paths):
+    monkeypatch.setattr(snapshots, "PUSHED_PATHS", pushed_paths)
+    for app, day in zip("abcd", (1, 2, 2, 1)):
+        write_home(tmp_path, {app: ([task(1)] * 10, utc(f"2025-01-0{day}"))})
+    tasks = read_events(spark, str(tmp_path), [TASK_END], [], Scope(dt="2025-01-01"))
+    assert set(column_of(tasks, "app_id")) == {"a", "d"} and lines_scanned(tasks) == 20
+
+
 @pytest.fixture
 def tiny_runs():
     with dealt_out_snapshots():

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from logmill import run_sql
+from logmill import LogTable
 from logmill.sources.events import JOB_END
 from tests.support.events import event, task
-from tests.support.files import compress, json_lines, utc, write_file
-from tests.support.results import column_of, files_opened
+from tests.support.files import compress, json_lines, tfile_bytes, utc, write_file
+from tests.support.results import column_of, executed_nodes, files_opened
 
 FAILURE = event(JOB_END, job_id=3, job_result="JobFailed", job_error="out of paper\n\tat Printer.run")
 
@@ -19,45 +19,29 @@ def table(table_of, configure):
     return table_of(files, catalog="logs")
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["SPARK_LOG_FILE", "logs.spark_log_file", "logs.Default.Spark_Log_File", "`logs`.`default`.`spark_log_file`"],
-)
-def test_the_table_goes_by_plain_and_qualified_names(table, name):
-    assert column_of(run_sql(table, f"SELECT app_id FROM {name};"), "app_id") == ["a", "b,c"]
-
-
-@pytest.mark.parametrize("name", ["logs.other.spark_log_file", "logs.default.spark_log_files", "xlogs.spark_log_file"])
-def test_other_names_are_unknown(table, name):
-    with pytest.raises(AnalysisException):
-        run_sql(table, f"SELECT * FROM {name}")
-
-
-def test_literals_and_comments_are_left_alone(table):
-    statement = "-- it's a test\nSELECT 'logs.spark_log_file' FROM logs.spark_log_file WHERE app_id = 'a'"
-    assert run_sql(table, statement).collect() == [("logs.spark_log_file",)]
+def test_the_table_goes_by_its_configured_name_in_any_case(table, table_of):
+    assert column_of(table.sql("SELECT app_id FROM SPARK_LOG_FILE"), "app_id") == ["a", "b,c"]
+    assert table_of({}, tableName="History").sql("SELECT * FROM history").count() == 2
 
 
 def test_set_gives_the_next_query_its_schema(table):
-    run_sql(
-        table,
+    table.sql(
         """SET spark.sql.catalog.logs.schema=
           `Event` STRING, `Job ID` LONG,
-          `Job Result` STRUCT<`Result`: STRING, `Exception`: STRUCT<`Message`: STRING>>;""",
+          `Job Result` STRUCT<`Result`: STRING, `Exception`: STRUCT<`Message`: STRING>>;"""
     )
-    failures = run_sql(
-        table,
+    failures = table.sql(
         r"""SELECT app_id, `Job ID`, split_part(`Job Result`.Exception.Message, '\n', 1)
-        FROM logs.default.spark_log_file WHERE dt = '2025-01-02' AND `Job Result`.Result = 'JobFailed'""",
+        FROM spark_log_file WHERE dt = '2025-01-02' AND `Job Result`.Result = 'JobFailed'"""
     )
     assert files_opened(failures) == 1
     assert failures.collect() == [("a", 3, "out of paper")]
 
 
 def test_each_statement_sees_the_files_that_have_landed_since(table, tmp_path):
-    assert run_sql(table, "SELECT * FROM spark_log_file").count() == 2
+    assert table.sql("SELECT * FROM spark_log_file").count() == 2
     write_file(tmp_path / "logs", "new", "{}")
-    assert run_sql(table, "SELECT * FROM spark_log_file").count() == 3
+    assert table.sql("SELECT * FROM spark_log_file").count() == 3
 
 
 def test_a_refreshed_view_applies_all_rules_to_the_files_that_have_landed_since(spark, table, tmp_path):
@@ -68,26 +52,37 @@ def test_a_refreshed_view_applies_all_rules_to_the_files_that_have_landed_since(
     assert column_of(spark.table("spark_log_file"), "app_id") == ["a", "b,c", "framed"]
 
 
-@pytest.mark.parametrize(
-    ("spec", "partitions"),
-    [
-        ("", ["dt=2025-01-02/hour=03/app_id=a", "dt=2025-01-03/hour=04/app_id=b,c"]),
-        ("PARTITION (APP_ID = 'b,c', hour='04')", ["dt=2025-01-03/hour=04/app_id=b,c"]),
-        ("partition(dt = NULL)", []),
-    ],
-)
-def test_show_partitions(table, spec, partitions):
-    shown = run_sql(table, f"SHOW PARTITIONS logs.default.spark_log_file {spec};")
-    assert [row.partition for row in shown.collect()] == partitions
+def test_a_watched_view_follows_a_folder_that_appears_grows_and_is_cleaned(spark, tmp_path):
+    def values():
+        return column_of(spark.sql("SELECT value FROM watched"), "value")
 
+    LogTable(spark, logDir=str(tmp_path / "logs"), tableName="watched", watch=True).register()
+    assert values() == []
+    names = ["a", "b/deep/log.gz", "c.lz4", "eventlog_v2_d/events_1.zstd"]
+    for name in (*names, "running.inprogress"):
+        write_file(tmp_path / "logs", name, compress(spark, name, json_lines({"value": name})))
+    assert values() == names
+    (tmp_path / "logs" / "a").unlink()
+    assert values() == names[1:]
 
-def test_show_tables_gives_the_configured_name(table_of):
-    table = table_of({"app": "{}"}, catalog="logs", tableName="History")
-    assert run_sql(table, "SHOW TABLES IN logs").collect() == [("", "History", False)]
-    assert run_sql(table, "show tables from logs.default").collect() == [("default", "History", False)]
-    assert run_sql(table, "SELECT * FROM logs.history").count() == 1
+
+def test_a_range_of_applications_enters_no_other_folder_of_a_watched_view(spark, table_of):
+    table_of({f"{app}/{log}": "{}" for app in "abcd" for log in "123"}, watch=True).register()
+    rows = spark.sql("SELECT app_id FROM spark_log_file WHERE app_id > 'a' AND app_id <= 'b'")
+    listed = [
+        node.metrics().apply("numOutputRows").value() for node in executed_nodes(rows) if node.nodeName() == "Generate"
+    ]
+    assert column_of(rows, "app_id") == ["b"] * 3 and max(listed) == 4
+
+
+def test_each_tfile_shows_its_own_path_through_the_view(spark, table_of, tmp_path):
+    names = [f"app/node{number}" for number in range(12)]
+    table = table_of(
+        {name: tfile_bytes(spark, tmp_path, [name]) for name in names}, fileFormat="tfile", withFilePath=True
+    )
+    assert dict(table.sql("SELECT value, file_path FROM spark_log_file").collect()) == dict(zip(names, names))
 
 
 def test_the_table_cannot_be_written(table):
     with pytest.raises(AnalysisException):
-        run_sql(table, "INSERT INTO logs.default.spark_log_file VALUES ('x', '2025-01-01', '00', 'app')")
+        table.sql("INSERT INTO spark_log_file VALUES ('x', '2025-01-01', '00', 'app')")

@@ -202,7 +202,9 @@ def _samples(rng):
 def _service_log(rng):
     values = ["x", "", " é\n", 404, -1, 0.5, True, None, {"lot": 7}, [1, "a"], {}, []]
     records = ({name: rng.choice(values) for name in rng.sample(["ts", "level", "value", "a.b"], 3)} for _ in range(12))
-    return _joined(rng, [*(_as_line(rng, record) for record in records), " ", "plain text"])
+    text = _joined(rng, [*(_as_line(rng, record) for record in records), " ", "plain text"])
+    # Readers are free to keep or drop the spaces inside a nested value that they give as text.
+    return text.replace('{"lot": 7}', '{"lot":7}').replace('[1, "a"]', '[1,"a"]')
 
 
 def _report(rng):

@@ -80,6 +80,16 @@ def files_opened(frame):
     return sum(scan.metrics().apply("numFiles").value() for scan in file_scans(frame))
 
 
+def lines_scanned(frame):
+    scans = (scan for scan in file_scans(frame) if "line" in scan.schema().fieldNames())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_shuffled(frame):
+    shuffles = (node for node in executed_nodes(frame) if node.nodeName() == "Exchange")
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")

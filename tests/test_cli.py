@@ -27,7 +27,7 @@ def test_options_reach_any_job_and_those_for_its_kind_of_log_win(spark, folder,
 
 
 def test_sql_statements_run_in_turn_and_the_last_is_shown(folder, capsys):
-    statements = ["SET spark.sql.catalog.logs.schema=`Job ID` INT", "SELECT sum(`Job ID`) * 111 FROM logs.history"]
+    statements = ["SET spark.sql.catalog.logs.schema=`Job ID` INT", "SELECT sum(`Job ID`) * 111 FROM history"]
     main(["sql", folder, "--options", "tableName=history", "--statements", *statements])
     assert "666" in capsys.readouterr().out
 
