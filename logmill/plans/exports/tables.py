@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import has_content
-from logmill.sources.events import TASK_END, distinct_tasks, read_events
+from logmill.operators.joins import lookup
+from logmill.sources.events import TASK_END, TASK_KEY, distinct_tasks, read_events
 from logmill.sources.home import EVENT_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, PARTITION_COLUMNS, Scope
-from logmill.storage.partitioning import APP_BUCKETS, by_application
+from logmill.storage.partitioning import APP_BUCKETS, BY_DAY, Partitioning, by_application
+from logmill.storage.scratch import materialize, release
 from logmill.storage.tables import StoredTable
 
 TASK_COLUMNS = (
@@ -27,6 +29,8 @@ TASK_COLUMNS = (
     "shuffle_write_bytes",
 )
 
+_FILE_VERSION = ("path", "size_bytes", "modified_at")
+
 
 def quarantine_malformed_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store the event-log lines that are no whole JSON object, which every report passes over in silence.
@@ -45,12 +49,19 @@ def export_task_table(
 ) -> DataFrame:
     """Store each task once, typed and under the day of its earliest copy, so that analyses need not parse JSON.
 
-    The table is partitioned by ``dt``, and each run replaces all of it.
+    The table is partitioned by ``dt``. A run over all files replaces it. A run with a scope adds its tasks to those
+    that are stored, and rewrites only the days concerned.
     """
     table = StoredTable(spark, open_logs(spark, location, EVENT_LOGS).output_path(output, "tasks"))
     events = read_events(spark, location, [TASK_END], ["task_id", "launch_ms", *TASK_COLUMNS], scope)
-    tasks = distinct_tasks(events, ["dt", *TASK_COLUMNS])
-    table.replace(tasks.select("app_id", "task_id", "launch_ms", *TASK_COLUMNS, "dt"))
+    if scope.is_everything or not table.exists:
+        table.replace(_earliest_copies(events))
+        return table.read()
+    tasks = materialize(_earliest_copies(events))
+    stored_copies = lookup(table.read(), tasks.select(*TASK_KEY), TASK_KEY, "left_semi")
+    days = BY_DAY.values_in(tasks.unionByName(stored_copies))
+    table.replace(_earliest_copies(table.read(days).unionByName(tasks).withColumn("event", F.lit(TASK_END))), days)
+    release(tasks)
     return table.read()
 
 
@@ -61,51 +72,56 @@ def refresh_app_totals(
     first_load_until: datetime = datetime(2022, 11, 6, 10, tzinfo=UTC),
     buckets: int = APP_BUCKETS,
 ) -> DataFrame:
-    """Keep task totals per application current: load the history once, then merge in only the newer files.
-
-    The first run reads the files modified before ``first_load_until``; a second one follows at once, and one more
-    with each later call that finds newer files. ``first_run`` and ``last_run`` number the runs that brought an
-    application tasks. Repeated events count again.
-    """
-    path = open_logs(spark, location, EVENT_LOGS).output_path(output, "app_totals")
-    table = StoredTable(spark, path, by_application(buckets))
-    merge_new_files(spark, location, table, first_load_until)
-    merge_new_files(spark, location, table)
-    return table.read()
-
+    """Keep task totals per application current, reading only the files that are new or have changed.
 
-def merge_new_files(spark: SparkSession, location: str, table: StoredTable, until: datetime | None = None) -> None:
-    """Make one run: add the tasks of the files modified since the last run, and before ``until`` if given.
+    The table ``<output>/files`` has every file that was read, with its size, its time and its share of the totals. A
+    file that differs from it is read, however old it looks, and replaces its share. An application keeps its totals
+    when a cleaner removes its logs; but once it has a new file, only the files that exist count, so that a renamed or
+    compacted log is not counted twice.
 
-    The totals and the instant up to which they reach are committed together, so a run that is repeated or
-    restarted counts no file twice. A file is taken to be complete, and final, at its modification time.
+    The first run reads the files modified before ``first_load_until``; a second one follows at once, and one more
+    with each later call that finds something. ``first_run`` and ``last_run`` number the runs that brought an
+    application its tasks. Repeated events count again.
     """
-    modified_at = F.col("modified_at")
-    if until is None:
-        (until_us,) = open_logs(spark, location, EVENT_LOGS).files().agg(F.unix_micros(F.max(modified_at)) + 1).first()
-    else:
-        until_us = round(until.timestamp() * 1_000_000)
-    since_us = table.progress.get("read_until_us")
-    if until_us is None or (since_us is not None and until_us <= since_us):
-        return
-
-    is_new = modified_at < F.timestamp_micros(F.lit(until_us))
-    if since_us is not None:
-        is_new &= modified_at >= F.timestamp_micros(F.lit(since_us))
-    run = table.progress.get("runs", 0) + 1
-    tasks = read_events(spark, location, [TASK_END], ["failed", "run_ms"], Scope(where=is_new)).select(
-        "app_id",
-        F.lit(1).alias("tasks"),
-        F.when(F.col("failed"), 1).otherwise(0).alias("failed_tasks"),
-        F.coalesce("run_ms", F.lit(0)).alias("run_ms"),
-        F.lit(run).alias("first_run"),
-        F.lit(run).alias("last_run"),
+    logs, series = open_logs(spark, location, EVENT_LOGS), by_application(buckets)
+    path = logs.output_path(output, "app_totals")
+    shares, listing = StoredTable(spark, f"{path}/files", series), materialize(logs.files())
+    if not shares.exists:
+        history = listing.where(F.col("modified_at") < first_load_until)
+        shares.replace(_shares_of(location, history, run=1), progress={"runs": 1})
+    _take_in_changes(location, listing, shares, series)
+    release(listing)
+    totals = StoredTable(spark, path, series)
+    totals.derive_from(shares, _sum_per_app)
+    return totals.read()
+
+
+def _earliest_copies(events: DataFrame) -> DataFrame:
+    return distinct_tasks(events, ["dt", *TASK_COLUMNS]).select("app_id", "task_id", "launch_ms", *TASK_COLUMNS, "dt")
+
+
+def _take_in_changes(location: str, listing: DataFrame, shares: StoredTable, series: Partitioning) -> None:
+    """Make one run. The files' shares are committed in one step, so a repeated or restarted run counts none twice."""
+    changed = materialize(listing.join(shares.read(), list(_FILE_VERSION), "left_anti"))
+    if touched := series.values_in(changed):
+        run, stored = shares.progress["runs"] + 1, shares.read(touched)
+        changed_apps = changed.select("app_id").distinct()
+        outdated = lookup(stored.join(listing, list(_FILE_VERSION), "left_anti"), changed_apps, ["app_id"], "left_semi")
+        kept = stored.join(outdated.select("path"), "path", "left_anti")
+        shares.replace(kept.unionByName(_shares_of(location, changed, run)), touched, {"runs": run})
+    release(changed)
+
+
+def _shares_of(location: str, files: DataFrame, run: int) -> DataFrame:
+    scope = Scope.around(files)
+    tasks = read_events(files.sparkSession, location, [TASK_END], ["failed", "run_ms"], scope, origin=["path"])
+    sums = tasks.groupBy("path").agg(
+        F.count("*").alias("tasks"), F.count_if("failed").alias("failed_tasks"), F.sum("run_ms").alias("run_ms")
     )
-    table.merge(tasks, _sum_per_app, {"read_until_us": until_us, "runs": run})
+    return files.select(*_FILE_VERSION, "app_id", F.lit(run).alias("run")).join(sums, "path", "left").fillna(0)
 
 
-def _sum_per_app(totals: DataFrame) -> DataFrame:
+def _sum_per_app(shares: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("tasks", "failed_tasks", "run_ms"))
-    return totals.groupBy("app_id").agg(
-        *sums, F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-    )
+    apps = shares.where(F.col("tasks") > 0).groupBy("app_id")
+    return apps.agg(*sums, F.min("run").alias("first_run"), F.max("run").alias("last_run"))

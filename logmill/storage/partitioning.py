@@ -32,10 +32,11 @@ BY_DAY = Partitioning("dt")
 
 
 def by_application(buckets: int = APP_BUCKETS) -> Partitioning:
-    """Buckets of applications. The more there are, the less of a large table is rewritten for recent logs.
+    """Series of applications that ran at about the same time, so that a change costs the same however long the history.
 
-    Cluster managers number their applications, so ids that differ only in their last three characters share a
-    bucket. The applications that are active at one time then touch few partitions.
+    A series is a thousand of YARN's numbered ids, or a day of a standalone cluster's. Ids of any other form show no
+    order, and are hashed into ``buckets``.
     """
-    series = F.left("app_id", F.length("app_id") - 3)
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(series), F.lit(buckets)))
+    named = F.regexp_extract("app_id", r"\A(application_[0-9]{13}_[0-9]{1,9}(?=[0-9]{3})|app-[0-9]{8}(?=[0-9]{6}-))", 1)
+    bucket = F.concat(F.lit("other_"), F.pmod(F.xxhash64("app_id"), F.lit(buckets)).cast("string"))
+    return Partitioning(f"series_of_{buckets}", F.when(named != "", named).otherwise(bucket))

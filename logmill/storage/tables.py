@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.partitioning import BY_DAY, Partitioning
-from logmill.storage.scratch import materialize
+from logmill.storage.scratch import materialize, release
 
 _log = logging.getLogger(__name__)
 
@@ -123,6 +123,7 @@ class StoredTable:
         changes = materialize(changes)
         touched = self._partitioning.values_in(changes)
         self.replace(combine(self.read(touched).unionByName(changes)), touched, progress)
+        release(changes)
 
     def derive_from(self, source: StoredTable, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Recompute the partitions that have changed in a source table with the same partitioning."""

@@ -9,28 +9,23 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from logmill.storage.filesystem import FileSystem
 from logmill.storage.partitioning import Partitioning
 from logmill.storage.tables import StoredTable
+from logmill.streaming.feeds import Feed
 
 _log = logging.getLogger(__name__)
 
 
-def catch_up(writer: DataStreamWriter, output: str) -> None:
-    """Process all that has arrived since the stream under ``output`` last ran, then stop."""
-    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-
-
 def fold_into_table(
-    changes: DataFrame, combine: Callable[[DataFrame], DataFrame], output: str, partitioning: Partitioning
+    changes: Feed, combine: Callable[[DataFrame], DataFrame], output: str, partitioning: Partitioning
 ) -> StoredTable:
     """Merge what has arrived into the table ``<output>/table``; see :meth:`StoredTable.merge` for ``combine``.
 
     A batch's number is committed with its rows, so a batch that Spark replays after a stop is skipped.
     """
-    spark, path = changes.sparkSession, f"{output}/table"
+    spark, path = changes.stream.sparkSession, f"{output}/table"
     if StoredTable(spark, path).progress and not FileSystem(spark, output).exists("checkpoint"):
         raise FileNotFoundError(f"{output} has lost its checkpoint, so it is unknown which logs its table holds")
 
@@ -41,8 +36,8 @@ def fold_into_table(
         else:
             _log.info("Skipping batch %d, which %s already holds", batch_id, path)
 
-    catch_up(changes.writeStream.foreachBatch(merge), output)
+    changes.catch_up(merge, output)
     table = StoredTable(spark, path, partitioning)
     if not table.exists:
-        table.merge(spark.createDataFrame([], changes.schema), combine)
+        table.merge(changes.no_rows(), combine)
     return table

@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 from logmill.functions.numbers import floor_to
 from logmill.functions.text import first_line
 from logmill.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_starts
-from logmill.sources.events import JOB_END, JOB_FAILED, JOB_START, TASK_END, field_of, read_events
+from logmill.operators.joins import lookup
+from logmill.sources.events import JOB_END, JOB_FAILED, JOB_START, TASK_END, field_of
 from logmill.sources.home import CONTAINER_LOGS, EVENT_LOGS, open_logs
 from logmill.sources.scope import PARTITION_COLUMNS
 from logmill.sources.textlogs import read_head_lines
-from logmill.storage.filesystem import escape_glob
+from logmill.storage.filesystem import FileSystem, escape_glob
 from logmill.storage.partitioning import APP_BUCKETS, BY_DAY, Partitioning, by_application
 from logmill.storage.tables import StoredTable
-from logmill.streaming.copies import first_sightings
-from logmill.streaming.folding import catch_up, fold_into_table
+from logmill.streaming.feeds import Feed, event_feed
+from logmill.streaming.folding import fold_into_table
 
 
 def stream_failed_jobs(spark: SparkSession, location: str, output: str | None = None, **options: Any) -> DataFrame:
     """Append one alert per failed job to ``<output>/alerts``, however late a copy of its log is delivered.
 
-    The stream's state is one small row per failure, spread over all partitions by the whole row.
+    Each batch appends only the alerts that the table lacks, so one that is replayed after a stop doubles none.
     """
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "failed_jobs")
     fields = ["job_id", "completed_ms", "job_result", "job_error"]
-    ends = read_events(spark, location, [JOB_END], fields, streaming=True, **options)
-    failures = ends.where(F.col("job_result") == JOB_FAILED).withColumn("error_message", first_line(F.col("job_error")))
-    alerts = first_sightings(failures.select("app_id", "job_id", "completed_ms", "error_message"))
-    catch_up(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output)
-    return spark.read.schema(alerts.schema).parquet(escape_glob(f"{output}/alerts"))
+    alerts = event_feed(spark, location, [JOB_END], fields, output, **options).shaped(_as_alerts)
+    path, no_alerts = f"{output}/alerts", alerts.no_rows()
+
+    def raised(session: SparkSession) -> DataFrame:
+        return session.read.schema(no_alerts.schema).parquet(*[escape_glob(path)] * FileSystem(spark, path).exists())
+
+    def append(batch: DataFrame, _: int) -> None:
+        lookup(batch.distinct(), raised(batch.sparkSession), batch.columns, "left_anti").write.parquet(path, "append")
+
+    alerts.catch_up(append, output)
+    return raised(spark)
 
 
 def stream_task_windows(
@@ -53,14 +60,15 @@ def stream_task_windows(
     updated.
     """
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "task_windows")
-    tasks = read_events(spark, location, [TASK_END], ["finish_ms", "failed", "run_ms"], streaming=True, **options)
-    windowed = tasks.select(
+    tasks = event_feed(spark, location, [TASK_END], ["finish_ms", "failed", "run_ms"], output, **options)
+    columns = (
         F.explode(window_starts(F.col("finish_ms"), length_ms, slide_ms)).alias("window_start_ms"),
         F.lit(1).alias("tasks"),
         F.when(F.col("failed"), 1).otherwise(0).alias("failed_tasks"),
         "run_ms",
         F.col("run_ms").alias("max_runtime"),
     )
+    windowed = tasks.shaped(lambda batch: batch.select(*columns))
     by_day = Partitioning("day_start_ms", floor_to(F.col("window_start_ms"), DAY_MS))
     return fold_into_table(windowed, _sum_windows, output, by_day).read()
 
@@ -74,14 +82,7 @@ def stream_job_status(
     """
     output = open_logs(spark, location, EVENT_LOGS).output_path(output, "job_status")
     fields = ["job_id", "submitted_ms", "job_result"]
-    events = read_events(spark, location, [JOB_START, JOB_END], fields, streaming=True, **options)
-    news = events.dropna(subset="job_id").select(
-        "app_id",
-        "job_id",
-        field_of(JOB_START, "submitted_ms").alias("submitted_ms"),
-        (F.col("event") == JOB_END).alias("ended"),
-        field_of(JOB_END, "job_result").eqNullSafe(JOB_FAILED).alias("failed"),
-    )
+    news = event_feed(spark, location, [JOB_START, JOB_END], fields, output, **options).shaped(_as_job_news)
     status = StoredTable(spark, f"{output}/status", by_application(buckets))
     status.derive_from(fold_into_table(news, _merge_jobs, output, by_application(buckets)), _count_jobs)
     return status.read()
@@ -102,7 +103,7 @@ def stream_error_bursts(
     output = open_logs(spark, location, CONTAINER_LOGS).output_path(output, "error_bursts")
     errors = read_head_lines(spark, location, ["ERROR"], streaming=True, **options)
     spans = errors.selectExpr("app_id", "logged_ms AS first_ms", "logged_ms AS last_ms", "1 AS error_lines")
-    return fold_into_table(spans, partial(_merge_bursts, gap_ms=gap_ms), output, by_application(buckets)).read()
+    return fold_into_table(Feed(spans), partial(_merge_bursts, gap_ms=gap_ms), output, by_application(buckets)).read()
 
 
 def stream_partition_inventory(
@@ -111,13 +112,36 @@ def stream_partition_inventory(
     """Keep files, bytes and last change per partition current, so that nobody has to list the folder for them.
 
     A file that is seen late is added to the partition of its modification time. Files that are deleted later stay
-    counted.
+    counted. Spark's file streams pass over empty files, so a live folder is listed in full instead, and compared with
+    the files seen before, which are kept in ``<output>/files``.
     """
     logs = open_logs(spark, location, EVENT_LOGS, streaming=True, **options)
-    files = logs.files().selectExpr(
-        *PARTITION_COLUMNS, "1 AS files", "size_bytes AS bytes", "modified_at AS last_modified"
+    files, output = logs.files(), logs.output_path(output, "partition_inventory")
+    if files.isStreaming:
+        return fold_into_table(Feed(_as_partitions(files)), _sum_partitions, output, BY_DAY).read()
+    seen, inventory = StoredTable(spark, f"{output}/files"), StoredTable(spark, f"{output}/table")
+    seen.merge(files.join(seen.read(), "path", "left_anti") if seen.exists else files, lambda rows: rows)
+    inventory.derive_from(seen, lambda rows: _sum_partitions(_as_partitions(rows)))
+    return inventory.read()
+
+
+def _as_alerts(ends: DataFrame) -> DataFrame:
+    failures = ends.where(F.col("job_result") == JOB_FAILED)
+    return failures.select("app_id", "job_id", "completed_ms", first_line(F.col("job_error")).alias("error_message"))
+
+
+def _as_job_news(events: DataFrame) -> DataFrame:
+    return events.dropna(subset="job_id").select(
+        "app_id",
+        "job_id",
+        field_of(JOB_START, "submitted_ms").alias("submitted_ms"),
+        (F.col("event") == JOB_END).alias("ended"),
+        field_of(JOB_END, "job_result").eqNullSafe(JOB_FAILED).alias("failed"),
     )
-    return fold_into_table(files, _sum_partitions, logs.output_path(output, "partition_inventory"), BY_DAY).read()
+
+
+def _as_partitions(files: DataFrame) -> DataFrame:
+    return files.selectExpr(*PARTITION_COLUMNS, "1 AS files", "size_bytes AS bytes", "modified_at AS last_modified")
 
 
 def _sum_windows(windows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logmill import StoredTable
+from logmill import Scope, StoredTable
 from logmill.plans.exports.backfill import backfill_daily_reports
 from logmill.plans.exports.tables import export_task_table, quarantine_malformed_lines, refresh_app_totals
 from logmill.sources.events import JOB_END
@@ -33,22 +33,47 @@ def test_nothing_is_written_into_the_log_folder(spark, tmp_path, job):
     assert [file.name for file in tmp_path.iterdir()] == ["app"]
 
 
-def test_totals_take_in_each_file_once(spark, tmp_path):
+def test_a_scoped_export_keeps_the_other_days_and_moves_a_task_to_its_earliest_copy(spark, tmp_path):
+    days = {"a/2": ([task(1), task(2)], utc("2025-01-02")), "b": ([task(1)], utc("2025-01-03"))}
+    home, output = write_home(tmp_path / "home", days), str(tmp_path / "tasks")
+    export_task_table(spark, home, output)
+    write_home(home, {"a/1": ([task(1), task(3)], utc("2025-01-01"))})
+    tasks = export_task_table(spark, home, output, Scope(dt="2025-01-01")).selectExpr("app_id", "task_id", "day(dt)")
+    assert sorted(tasks.collect()) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 1), ("b", 1, 3)]
+
+
+def test_totals_equal_one_full_run_however_files_appear(spark, tmp_path):
     logs, output = tmp_path / "logs", str(tmp_path / "totals")
 
     def refresh():
         return sorted(refresh_app_totals(spark, str(logs), output, first_load_until=utc("2025-01-02")).collect())
 
-    write_file(logs, "a/1", json_lines(task(1, run_ms=5), task(2, failed=True)), utc("2025-01-01"))
-    write_file(logs, "b", json_lines(task(1, run_ms=7)), utc("2025-01-02"))
-    assert refresh() == refresh() == [("a", 2, 1, 5, 1, 1), ("b", 1, 0, 7, 2, 2)]
-
-    # Opening this old file, which is corrupt on purpose, would fail the job.
-    write_file(logs, "old.gz", "not gzip", utc("2025-01-01"))
-    write_file(logs, "a/2", json_lines(task(3, run_ms=1)), utc("2025-01-03"))
-    with stopped_at_commit():
+    def log(path, day, *tasks):
+        return write_file(logs, path, json_lines(*tasks), utc(day))
+
+    unchanged = log("a/1", "2025-01-01", task(1, run_ms=5), task(2, failed=True))
+    log("b", "2025-01-02", task(1, run_ms=7))
+    log("c/log", "2099-01-01", task(1))
+    log("d.inprogress", "2025-01-01", task(1))
+    assert refresh() == refresh() == [("a", 2, 1, 5, 1, 1), ("b", 1, 0, 7, 2, 2), ("c", 1, 0, 0, 2, 2)]
+
+    # This file keeps its size and time, so reading it again, which would lose its tasks, must not happen.
+    write_file(logs, "a/1", " " * unchanged.stat().st_size, utc("2025-01-01"))
+    log("a/2", "2025-01-03", task(3, run_ms=1))
+    log("b", "2025-01-04", task(1, run_ms=7))
+    (logs / "c/log").rename(logs / "c/renamed")
+    (logs / "d.inprogress").rename(logs / "d")
+    with stopped_at_commit(table="totals"):
         refresh()
-    assert refresh() == [("a", 3, 1, 6, 1, 3), ("b", 1, 0, 7, 2, 2)]
+    assert refresh() == [("a", 3, 1, 6, 1, 3), ("b", 1, 0, 7, 3, 3), ("c", 1, 0, 0, 3, 3), ("d", 1, 0, 0, 3, 3)]
+
+
+def test_totals_stay_exact_when_the_new_files_are_too_many_to_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logmill.sources.scope.NAMED_FILES", 1)
+    home, output = write_home(tmp_path / "home", {"old": [task(1)]}), str(tmp_path / "totals")
+    refresh_app_totals(spark, home, output)
+    write_home(home, {"new": [task(1)], "newer": [task(1)]})
+    assert [row.tasks for row in refresh_app_totals(spark, home, output).collect()] == [1, 1, 1]
 
 
 def test_a_backfill_resumes_after_a_stop_and_redoes_only_days_that_changed(spark, tmp_path):

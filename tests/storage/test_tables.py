@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logmill import StoredTable
+from logmill.storage.filesystem import escape_glob
 from logmill.storage.partitioning import by_application
 from tests.support.results import rows_of
 
@@ -63,10 +64,20 @@ def test_buckets_are_hidden_from_readers_and_fixed_for_writers(spark, frame, pat
     StoredTable(spark, path, by_application(4)).replace(rows)
     assert rows_of(StoredTable(spark, path).read()) == rows_of(rows)
     assert len(StoredTable(spark, path).folders()) == 4
-    with pytest.raises(ValueError, match="partitioned by bucket_of_4, not bucket_of_8"):
+    with pytest.raises(ValueError, match="partitioned by series_of_4, not series_of_8"):
         StoredTable(spark, path, by_application(8)).merge(rows, add_up)
 
 
+def test_a_new_application_rewrites_only_its_own_series_however_long_the_history(spark, frame, path):
+    history = spark.range(40_000).selectExpr("format_string('application_1700000000000_%04d', id) AS app_id", "1L AS n")
+    table = StoredTable(spark, path, by_application())
+    table.replace(history)
+    before = set(table.folders())
+    news = [("application_1700000000000_39999_2", 1), ("app-20250102030405-0007", 1)]
+    table.merge(frame(news, "app_id STRING, n BIGINT"), add_up)
+    assert spark.read.parquet(*map(escape_glob, set(table.folders()) - before)).count() == 1002
+
+
 def test_an_empty_table_has_columns_and_an_unwritten_one_is_an_error(spark, frame, path):
     table = StoredTable(spark, path)
     with pytest.raises(FileNotFoundError):

@@ -18,13 +18,7 @@ from tests.support.files import compress, json_lines, utc, write_file
 from tests.support.homes import write_home
 from tests.support.results import assert_matches_sql, column_of
 
-STREAMED_TABLE = {
-    "stream_failed_jobs": EVENT_LOGS.snapshot,
-    "stream_task_windows": EVENT_LOGS.snapshot,
-    "stream_job_status": EVENT_LOGS.snapshot,
-    "stream_error_bursts": CONTAINER_LOGS.snapshot,
-    "stream_partition_inventory": EVENT_LOGS.listing,
-}
+MONITORS = [name for name in JOBS if name.startswith("stream_")]
 
 
 def forget_last_batch(output):
@@ -35,19 +29,32 @@ def forget_last_batch(output):
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_shuffled_deliveries_and_a_replayed_batch_give_the_result_of_one_pass(spark, odd_home, tmp_path, name):
-    home, output, streamed = write_home(tmp_path / "home"), str(tmp_path / "out"), STREAMED_TABLE[name]
-    if streamed != EVENT_LOGS.listing:
-        pq.write_table(pq.read_table(Path(odd_home, EVENT_LOGS.listing)), Path(home, EVENT_LOGS.listing, "all.parquet"))
-    rows = pq.read_table(Path(odd_home, streamed))
-    order = random.Random(12).sample(range(len(rows)), len(rows))
+@pytest.mark.parametrize("name", MONITORS)
+def test_deliveries_in_any_order_and_replayed_batches_give_the_result_of_one_pass(spark, odd_home, tmp_path, name):
+    home, output = write_home(tmp_path / "home"), str(tmp_path / "out")
 
-    pq.write_table(rows.take(order[::2]), Path(home, streamed, "first.parquet"))
-    JOBS[name](spark, home, output)
+    def deliver(half, *tables):
+        for table in tables:
+            rows = pq.read_table(Path(odd_home, table))
+            order = random.Random(12).sample(range(len(rows)), len(rows))
+            pq.write_table(rows.take(order[half::2]), Path(home, table, f"half{half}.parquet"))
+        return JOBS[name](spark, home, output)
+
+    # Half of the files are listed only after all of their lines have come.
+    deliver(0, EVENT_LOGS.snapshot, EVENT_LOGS.listing, CONTAINER_LOGS.snapshot)
+    deliver(1, EVENT_LOGS.snapshot)
     forget_last_batch(output)
-    pq.write_table(rows.take(order[1::2]), Path(home, streamed, "second.parquet"))
-    assert_matches_sql(JOBS[name](spark, home, output), odd_home, statements()[name])
+    assert_matches_sql(deliver(1, EVENT_LOGS.listing, CONTAINER_LOGS.snapshot), odd_home, statements()[name])
+
+
+def test_the_inventory_of_a_live_folder_counts_empty_and_late_files_once(spark, tmp_path):
+    def deliver(path, content):
+        write_file(tmp_path / "logs", path, content)
+        inventory = JOBS["stream_partition_inventory"](spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+        return inventory.select("app_id", "files", "bytes").collect()
+
+    assert deliver("app/empty", "") == [("app", 1, 0)]
+    assert deliver("app/late", "{}") == deliver("app/late", "{}") == [("app", 2, 2)]
 
 
 def test_a_very_late_line_joins_two_bursts(spark, tmp_path):
