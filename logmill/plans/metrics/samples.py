@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.numbers import floor_to
 from logmill.functions.times import HOUR_MS
+from logmill.operators.joins import lookup
 from logmill.operators.ordered import as_of_join
 from logmill.sources.events import read_distinct_tasks
 from logmill.sources.home import METRIC_LOGS, open_logs
@@ -35,8 +36,10 @@ def heap_before_task_failure(
 
     ``metric_logs`` names the samples' folder if it lies elsewhere.
     """
-    tasks = read_distinct_tasks(spark, location, ["executor_id", "finish_ms", "failed"], scope).where("failed")
+    tasks = read_distinct_tasks(spark, location, ["executor_id", "finish_ms"], scope, only_if="failed")
     failures = materialize(tasks.select("app_id", "task_id", "launch_ms", "executor_id", "finish_ms"))
     samples = open_logs(spark, metric_logs or location, METRIC_LOGS).load(scope.applications())
     heaps = samples.select("app_id", "executor_id", "sampled_ms", "heap_mb").dropna(subset="heap_mb")
-    return as_of_join(failures, heaps, ["app_id", "executor_id"], "finish_ms", "sampled_ms", block_width=HOUR_MS)
+    executor = ["app_id", "executor_id"]
+    heaps = lookup(heaps, materialize(failures.select(*executor).distinct()), executor, "left_semi")
+    return as_of_join(failures, heaps, executor, "finish_ms", "sampled_ms", block_width=HOUR_MS)

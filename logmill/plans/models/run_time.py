@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.numbers import MIB
-from logmill.sources.events import TASK_SUCCESS, read_distinct_tasks
+from logmill.sources.events import read_distinct_tasks
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
 
@@ -19,8 +19,8 @@ def fit_task_run_time(spark: SparkSession, location: str, scope: Scope = ALL_FIL
     The fit is least squares of log run time on log MiB read and log MiB written. Both the fit and a stage's mean
     residual need only sums of products, so the tasks are read once and reduced to a dozen sums per stage.
     """
-    tasks = read_distinct_tasks(spark, location, ["stage_id", "run_ms", "reason", *_READ, *_WRITTEN], scope)
-    tasks = tasks.where((F.col("reason") == TASK_SUCCESS) & (F.col("run_ms") >= 0))
+    tasks = read_distinct_tasks(spark, location, ["stage_id", "run_ms", *_READ, *_WRITTEN], scope, only_if="succeeded")
+    tasks = tasks.where(F.col("run_ms") >= 0)
     terms = {"one": F.lit(1.0), "read": _log_mib(_READ), "written": _log_mib(_WRITTEN), "time": F.log1p("run_ms")}
     inputs = list(terms)[:-1]
     products = {f"{left}_{right}": F.col(left) * F.col(right) for left in inputs for right in terms}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.sources.events import FETCH_FAILED, TASK_SUCCESS, read_distinct_tasks, task_wall_ms
+from logmill.sources.events import read_distinct_tasks, task_wall_ms
 from logmill.sources.scope import ALL_FILES, Scope
 
 
@@ -13,13 +13,13 @@ def stage_retries(spark: SparkSession, location: str, scope: Scope = ALL_FILES)
     ``retries`` is the highest attempt number among the stage's tasks. ``retry_ms`` is the wall time of the tasks of
     all attempts but the first, and ``share`` its part of the stage's whole.
     """
-    fields = ["stage_id", "stage_attempt_id", "finish_ms", "reason"]
+    fields = ["stage_id", "stage_attempt_id", "finish_ms", "fetch_failed"]
     tasks = read_distinct_tasks(spark, location, fields, scope).dropna(subset="stage_id")
     is_retry = F.col("stage_attempt_id") > 0
     retry_ms = F.sum(F.when(is_retry, task_wall_ms()))
     stages = tasks.groupBy("app_id", "stage_id").agg(
         F.max("stage_attempt_id").alias("retries"),
-        F.count_if(F.col("reason") == FETCH_FAILED).alias("fetch_failures"),
+        F.count_if("fetch_failed").alias("fetch_failures"),
         F.count_if(is_retry).alias("retry_tasks"),
         retry_ms.alias("retry_ms"),
         F.try_divide(retry_ms, F.sum(task_wall_ms())).alias("share"),
@@ -33,12 +33,12 @@ def speculation_outcomes(spark: SparkSession, location: str, scope: Scope = ALL_
     A copy won if it ended in success. ``copy_ms`` is the wall time of all copies, and ``share`` its part of the
     application's task time. Applications without copies are left out.
     """
-    tasks = read_distinct_tasks(spark, location, ["speculative", "finish_ms", "reason"], scope)
+    tasks = read_distinct_tasks(spark, location, ["speculative", "finish_ms", "succeeded"], scope)
     is_copy = F.col("speculative")
     copy_ms = F.sum(F.when(is_copy, task_wall_ms()))
     apps = tasks.groupBy("app_id").agg(
         F.count_if(is_copy).alias("copies"),
-        F.count_if(is_copy & (F.col("reason") == TASK_SUCCESS)).alias("copies_won"),
+        F.count_if(is_copy & F.col("succeeded")).alias("copies_won"),
         copy_ms.alias("copy_ms"),
         F.try_divide(copy_ms, F.sum(task_wall_ms())).alias("share"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logmill.operators.joins import lookup
 from logmill.operators.ranking import exact_percentile
-from logmill.sources.events import TASK_SUCCESS, read_distinct_tasks
+from logmill.sources.events import read_distinct_tasks
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
 
@@ -18,8 +18,8 @@ def straggler_tasks(spark: SparkSession, location: str, factor: float = 2.0, sco
     If the same hosts keep coming up, the machines are slow; if not, the data is skewed. Only stages whose slowest
     task passes the bar are joined back to their tasks.
     """
-    tasks = read_distinct_tasks(spark, location, ["stage_id", "host", "run_ms", "reason"], scope)
-    tasks = materialize(tasks.where(F.col("reason") == TASK_SUCCESS).drop("reason").dropna(subset="stage_id"))
+    tasks = read_distinct_tasks(spark, location, ["stage_id", "host", "run_ms"], scope, only_if="succeeded")
+    tasks = materialize(tasks.dropna(subset="stage_id"))
     stages = exact_percentile(tasks, _STAGE, "run_ms", 0.75).withColumnRenamed("percentile", "p75")
     skewed = stages.where(F.col("maximum") > factor * F.col("p75"))
     stragglers = lookup(tasks, skewed, _STAGE).where(F.col("run_ms") > factor * F.col("p75"))
@@ -32,8 +32,8 @@ def shuffle_read_skew(spark: SparkSession, location: str, scope: Scope = ALL_FIL
     ``skew`` is the ratio of the two among the successful tasks, and null if the median is 0. Stages that read no
     shuffle are left out.
     """
-    fields = ["stage_id", "remote_read_bytes", "local_read_bytes", "reason"]
-    tasks = read_distinct_tasks(spark, location, fields, scope).where(F.col("reason") == TASK_SUCCESS)
+    fields = ["stage_id", "remote_read_bytes", "local_read_bytes"]
+    tasks = read_distinct_tasks(spark, location, fields, scope, only_if="succeeded")
     reads = tasks.select(*_STAGE, (F.col("remote_read_bytes") + F.col("local_read_bytes")).alias("bytes"))
     stages = exact_percentile(materialize(reads), _STAGE, "bytes", 0.5).where(F.col("maximum") > 0)
     return stages.select(

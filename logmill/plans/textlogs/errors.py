@@ -9,48 +9,32 @@ from logmill.functions import text
 from logmill.functions.numbers import floor_to
 from logmill.functions.times import MINUTE_MS, SECOND_MS
 from logmill.operators.joins import lookup
-from logmill.operators.ordered import running
+from logmill.operators.records import assemble_records
 from logmill.sources.events import JOB_END, JOB_FAILED, read_events
 from logmill.sources.home import AGGREGATED_LOGS, CONTAINER_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
 from logmill.sources.textlogs import read_head_lines
 from logmill.storage.scratch import materialize
 
-LINES_PER_BLOCK = 8_192
 
-
-def assemble_error_records(
-    spark: SparkSession, location: str, lines_per_block: int = LINES_PER_BLOCK, scope: Scope = ALL_FILES
-) -> DataFrame:
+def assemble_error_records(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
     """Join each error with the lines that follow it up to the next record, and pick out its root cause.
 
-    Every line learns its record from a running maximum over blocks of its file, so a huge file is shared among
-    tasks. Only lines that belong to an error are then gathered, one record to a group.
+    Records are put together by the task that reads them, so the text of other records is neither stored nor shuffled.
     """
-    lines, line = open_logs(spark, location, CONTAINER_LOGS).lines(scope, numbered=True), F.col("line")
-    timed = lines.withColumn("logged_ms", text.head_time_ms(line))
-    is_head, is_error = F.col("logged_ms").isNotNull(), text.head_level(line) == "ERROR"
-    marked = timed.select(
-        "path",
-        "app_id",
-        "line_no",
-        F.when(is_head, F.struct("line_no", "logged_ms", is_error.alias("is_error"))).alias("head"),
-        # Other head lines only end a record, so their text need not travel.
-        F.when(~is_head | is_error, line).alias("line"),
-    )
-    block = floor_to(F.col("line_no"), lines_per_block)
-    owned = running(materialize(marked), F.max, "head", "owner", keys=["path"], order=["line_no"], block=block)
-    records = (
-        owned.where("owner.is_error")
-        .groupBy("path", "app_id", "owner")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"))
-    )
+    lines, line = open_logs(spark, location, CONTAINER_LOGS).ordered_lines(scope), F.col("line")
+    timed = lines.select("path", "app_id", "block_start", "line_no", "line", text.head_time_ms(line).alias("logged_ms"))
+    is_head = F.col("logged_ms").isNotNull()
+    is_error = is_head & (text.head_level(line) == "ERROR")
+    # Other head lines only end a record, so their text need not leave the JVM.
+    marked = timed.withColumns({"is_head": is_head, "is_wanted": is_error, "line": F.when(~is_head | is_error, line)})
+    records = assemble_records(marked)
     causes = F.array_compact(F.transform("lines", lambda each: text.after_prefix(each, text.CAUSE_PREFIX)))
     return records.select(
         "path",
-        "owner.line_no",
+        "line_no",
         "app_id",
-        "owner.logged_ms",
+        "logged_ms",
         text.head_message(F.get("lines", 0)).alias("message"),
         F.array_join("lines", "\n").alias("record"),
         F.size(F.filter("lines", lambda each: each.startswith(text.FRAME_PREFIX))).cast("bigint").alias("frames"),
