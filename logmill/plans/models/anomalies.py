@@ -17,8 +17,12 @@ from logmill.storage.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
-# The least spread that is assumed on the log scale, so that a signal which never moved tolerates small changes.
-_LEAST_SPREAD = 0.5
+# The least spread that is assumed on the log scale. At the usual threshold, a signal that never moved may change by
+# four fifths unflagged.
+_LEAST_SPREAD = 0.15
+# These signals count rare events, so chance alone moves them more, the smaller they are.
+RARE_EVENT_SIGNALS = ("warnings", "errors", "failed_task_percent", "gc_percent", "spill_gib")
+_LEAST_SPREAD_OF_NO_EVENTS = 0.8
 # Spark orders infinity and NaN above this, and neither is a measurement.
 _LARGEST = sys.float_info.max
 
@@ -75,7 +79,8 @@ def score_runs(runs: DataFrame, threshold: float = 4.0, least_runs: int = 5) ->
 
     A signal's norm is the median of its logarithm, and its spread comes from the quartiles; unlike a mean, the
     outliers being looked for hardly move either. Both come from sketches, so a name may have any number of runs.
-    A signal counts once ``least_runs`` runs have it, and runs without such a signal give no row.
+    A signal counts once ``least_runs`` runs have it. A run without such a signal has a null score, and the reason why
+    in ``unscored``.
 
     ``score`` is the largest distance from the norm, in spreads. ``signal``, ``observed`` and ``typical`` explain
     it, and ``odd_signals`` counts all signals at or beyond the threshold.
@@ -84,19 +89,26 @@ def score_runs(runs: DataFrame, threshold: float = 4.0, least_runs: int = 5) ->
     signals = runs.unpivot(["app_id", "app_name"], None, "signal", "observed").where(observed.between(0, _LARGEST))
     values = signals.withColumns({"observed": observed.cast("double"), "level": F.log1p(observed)})
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    by_chance = F.when(F.col("signal").isin(*RARE_EVENT_SIGNALS), _LEAST_SPREAD_OF_NO_EVENTS / F.exp(quartiles[1] / 2))
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD), by_chance)
     norms = values.groupBy("app_name", "signal").agg(
         F.count("*").alias("runs"), quartiles[1].alias("norm"), spread.alias("spread")
     )
 
-    compared = lookup(values, norms.where(F.col("runs") >= least_runs), ["app_name", "signal"])
-    score = F.abs(F.col("level") - F.col("norm")) / F.col("spread")
+    has_norm = F.col("runs") >= least_runs
+    score = F.when(has_norm, F.abs(F.col("level") - F.col("norm")) / F.col("spread"))
     evidence = F.struct(score.alias("score"), "signal", "observed", F.expm1("norm").alias("typical"))
-    scored = compared.groupBy("app_id", "app_name").agg(
-        F.max("runs").alias("runs"),
-        F.count_if(score >= threshold).alias("odd_signals"),
-        F.max(evidence).alias("oddest"),
+    scored = (
+        lookup(values, norms, ["app_name", "signal"])
+        .groupBy("app_id", "app_name")
+        .agg(
+            F.max("runs").alias("runs"),
+            F.count_if(score >= threshold).alias("odd_signals"),
+            F.max(F.when(has_norm, evidence)).alias("oddest"),
+        )
     )
-    return scored.select(
-        "app_id", "app_name", "runs", (F.col("odd_signals") > 0).alias("anomalous"), "odd_signals", "oddest.*"
+    every_run = lookup(runs.select("app_id", "app_name"), scored, ["app_id", "app_name"], "left")
+    unscored = F.when(F.col("runs") == 0, "no signals").when(~has_norm, "too few runs").alias("unscored")
+    return every_run.fillna(0, ["runs", "odd_signals"]).select(
+        "app_id", "app_name", "runs", (F.col("odd_signals") > 0).alias("anomalous"), "odd_signals", "oddest.*", unscored
     )

@@ -1,5 +1,6 @@
 """A model of which task attempts will fail, from what is known when they are launched."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,9 @@ APP_FEATURES = ("app_name", "user_name")
 
 _FEATURES = [*TASK_FEATURES, *APP_FEATURES]
 _HASHED_WEIGHTS = 2**16
+_MAX_ITERATIONS = 300
+
+_log = logging.getLogger(__name__)
 
 
 def predict_task_failure(
@@ -58,6 +62,10 @@ def _with_risk(past: DataFrame, scored: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         numFeatures=_HASHED_WEIGHTS, inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features"
     )
-    learner = LogisticRegression(weightCol="weight", regParam=1 / tasks, standardization=False, maxIter=20, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=1 / tasks, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+    )
     model = learner.fit(hasher.transform(cases.withColumn("label", F.col("failed").cast("double"))))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        _log.warning("The failure model did not converge in %d iterations", _MAX_ITERATIONS)
     return model.transform(hasher.transform(scored)).withColumn("risk", vector_to_array(F.col("probability"))[1])

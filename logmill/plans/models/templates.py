@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions import text
 from logmill.operators.joins import lookup
+from logmill.operators.numbering import number_from_one
 from logmill.operators.unions import labelled_union
 from logmill.sources.home import AGGREGATED_LOGS, CONTAINER_LOGS, open_logs
 from logmill.sources.scope import ALL_FILES, Scope
@@ -25,7 +26,6 @@ def mine_log_templates(
     spark: SparkSession,
     location: str,
     least_variants: int = 4,
-    passes: int = 2,
     aggregated_logs: str | None = None,
     scope: Scope = ALL_FILES,
 ) -> DataFrame:
@@ -35,14 +35,14 @@ def mine_log_templates(
     counts within the file or, where there is an ``entry_no``, within that entry of the TFile.
     ``aggregated_logs`` names the TFiles' folder if it lies elsewhere.
     """
-    plain = open_logs(spark, location, CONTAINER_LOGS).lines(scope, numbered=True)
-    entries = open_logs(spark, aggregated_logs or location, AGGREGATED_LOGS).lines(scope, numbered=True)
-    packed = entries.select("path", "app_id", "line_no", F.posexplode(text.split_lines(F.col("line"))))
+    origin = ["path", "app_id", "block_start", "line_no"]
+    plain = open_logs(spark, location, CONTAINER_LOGS).ordered_lines(scope)
+    entries = open_logs(spark, aggregated_logs or location, AGGREGATED_LOGS).ordered_lines(scope)
+    # An empty entry has no line, but it keeps a row until the entries are numbered.
+    in_entries = F.posexplode_outer(text.split_lines(F.col("line"))).alias("place", "line")
     sources = {
-        CONTAINER_LOGS.folder: plain.selectExpr("path", "app_id", "bigint(NULL) AS entry_no", "line_no", "line"),
-        AGGREGATED_LOGS.folder: packed.selectExpr(
-            "path", "app_id", "line_no AS entry_no", "pos + 1 AS line_no", "col AS line"
-        ),
+        CONTAINER_LOGS.folder: plain.selectExpr(*origin, "int(NULL) AS place", "line"),
+        AGGREGATED_LOGS.folder: entries.select(*origin, in_entries),
     }
     lines = labelled_union("source", sources)
 
@@ -54,25 +54,35 @@ def mine_log_templates(
             "message": F.when(is_head, text.head_message(line)).otherwise(line),
         }
     )
-    return assign_templates(messages.drop("line", "is_head"), least_variants, passes).drop("message")
+    numbered = number_from_one(materialize(messages.drop("line", "is_head")), ["source", "path"])
+    numbers = "if(place IS NULL, NULL, line_no) AS entry_no", "coalesce(place + 1, line_no) AS line_no"
+    placed = numbered.dropna(subset="message").selectExpr(
+        "source", "path", "app_id", *numbers, "level", "logger", "message"
+    )
+    return assign_templates(placed, least_variants).drop("message")
 
 
-def assign_templates(messages: DataFrame, least_variants: int = 4, passes: int = 2) -> DataFrame:
+def assign_templates(messages: DataFrame, least_variants: int = 4) -> DataFrame:
     """Add ``template_id``, ``template`` and ``variables`` to rows with a ``logger`` and a ``message``.
 
     Putting the variables in place of the wildcards gives the message back exactly. Each pass can open further
-    positions, because it compares the templates that the pass before has merged.
+    positions, because it compares the templates that the pass before has merged; passes go on until one opens none.
+    The rows are read twice, so they should be materialized.
     """
-    shaped = materialize(messages.withColumn("shape", F.regexp_replace("message", _VARIABLE_WORD, WILDCARD)))
-    templates = shaped.select("logger", "shape").distinct().withColumn("template", F.col("shape"))
-    for _ in range(passes):
-        templates = _open_varying_positions(materialize(templates), least_variants)
+    shape = F.regexp_replace("message", _VARIABLE_WORD, WILDCARD)
+    # Lines find their template by 128 bits, and not by a second copy of their text.
+    shape_id = F.unhex(F.md5(F.to_json(F.array("logger", shape)))).alias("shape_id")
+    templates = materialize(messages.select(shape_id, "logger", shape.alias("template")).distinct())
+    while True:
+        templates = materialize(_open_varying_positions(templates, least_variants), replacing=templates)
+        if templates.where("widened").isEmpty():
+            break
 
     at_wildcards = F.zip_with(
         _words("message"), _words("template"), lambda word, pattern: F.when(pattern == WILDCARD, word)
     )
-    known = materialize(templates.select("logger", "shape", _template_id(), "template"))
-    assigned = lookup(shaped, known, ["logger", "shape"]).drop("shape")
+    known = templates.select("shape_id", _template_id(), "template")
+    assigned = lookup(messages.select("*", shape_id), known, ["shape_id"]).drop("shape_id")
     return assigned.withColumn("variables", F.array_compact(at_wildcards))
 
 
@@ -100,7 +110,9 @@ def _open_varying_positions(shapes: DataFrame, least_variants: int) -> DataFrame
     keeps_wording = F.exists(widened, lambda word: (word != WILDCARD) & (word != ""))
     template = F.when(keeps_wording, F.array_join(widened, " ")).otherwise(F.col("template"))
     joined = lookup(shapes.select("*", _template_id()), opened, ["template_id"], "left")
-    return joined.select("logger", "shape", template.alias("template"))
+    return joined.withColumns({"template": template, "widened": template != F.col("template")}).select(
+        "shape_id", "logger", "template", "widened"
+    )
 
 
 def _words(column: str) -> Column:
