@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from logmill.plans.applications import costs, runs, summaries
-from logmill.plans.exports import backfill
+from logmill.plans.exports import backfill, timeline
 from logmill.plans.exports import tables as exports
-from logmill.plans.inventory import files, health, partitions
+from logmill.plans.inventory import files, health, partitions, retention
 from logmill.plans.lineage import tables as lineage
-from logmill.plans.metrics import samples
+from logmill.plans.metrics import memory, samples
 from logmill.plans.models import anomalies, failure_risk, profiles, run_time, templates
 from logmill.plans.reading import faults, formats, pruning, schemas
 from logmill.plans.reports import jobs as reports
-from logmill.plans.tasks import failures, load, retries, skew
+from logmill.plans.tasks import culprits, failures, load, retries, scheduling, skew
 from logmill.plans.textlogs import errors, volumes
 from logmill.streaming import jobs as monitors
 
@@ -66,6 +66,7 @@ _JOBS = (
     health.damaged_files_audit,
     health.copied_log_files,
     health.log_arrival_lag,
+    retention.plan_log_retention,
     # Applications
     summaries.application_summary,
     summaries.job_durations,
@@ -92,6 +93,9 @@ _JOBS = (
     load.peak_concurrent_tasks,
     load.approx_run_time_percentiles,
     load.stage_critical_path,
+    culprits.trace_job_failures,
+    scheduling.stage_launch_delays,
+    scheduling.simulate_core_scaling,
     # Text logs and executor samples
     volumes.log_level_counts,
     volumes.error_signatures,
@@ -102,11 +106,13 @@ _JOBS = (
     errors.errors_before_job_failure,
     samples.executor_metrics_hourly,
     samples.heap_before_task_failure,
+    memory.unused_executor_memory,
     # Stored tables
     exports.quarantine_malformed_lines,
     exports.export_task_table,
     exports.refresh_app_totals,
     backfill.backfill_daily_reports,
+    timeline.merge_application_logs,
     # Monitors
     monitors.stream_failed_jobs,
     monitors.stream_task_windows,

@@ -34,7 +34,23 @@ def running(
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = totals.withColumn(column, aggregate(column).over(earlier_blocks))
     so_far = _seeded_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _scan(blocked, seeds, into, aggregate(column).over(so_far))
+    return _scan(blocked, seeds, {into: aggregate(column).over(so_far)})
+
+
+def positions(
+    rows: DataFrame, into: str, before: str, *, keys: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    """Add each row's position in its key, from 1, and as ``before`` the first ordering column of the row before it."""
+    blocked = rows.withColumns({"_block": block, into: F.lit(1).cast("bigint"), before: F.col(order[0])})
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(into).alias(into), F.max(before).alias(before))
+
+    def inherited(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {into: F.coalesce(F.sum(into).over(earlier), F.lit(0)), before: F.max(before).over(earlier)}
+
+    seeds = totals.withColumns(inherited(Window.partitionBy(*keys).orderBy("_block")))
+    scanned = _scan(blocked, seeds, inherited(_seeded_block(keys, order)))
+    return scanned.withColumn(into, F.col(into) + 1)
 
 
 def preceding(
@@ -61,7 +77,7 @@ def preceding(
     in_order = F.sort_array(F.collect_list(F.struct("_place", column)), asc=False)
     tails = last_rows.groupBy(*keys, "_block").agg(in_order[column].alias("_values"))
     seeds = tails.withColumn("_values", gathered(Window.partitionBy(*keys).orderBy("_block")))
-    return _scan(blocked, seeds, into, gathered(_seeded_block(keys, order))).drop("_values")
+    return _scan(blocked, seeds, {into: gathered(_seeded_block(keys, order))}).drop("_values")
 
 
 def sweep(spans: DataFrame, start: str, end: str, keys: Sequence[str], block_width: int) -> DataFrame:
@@ -112,8 +128,8 @@ def _seeded_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_block", *keys).orderBy(F.desc("_is_seed"), *order)
 
 
-def _scan(blocked: DataFrame, seeds: DataFrame, into: str, result: Column) -> DataFrame:
+def _scan(blocked: DataFrame, seeds: DataFrame, results: dict[str, Column]) -> DataFrame:
     seeded = blocked.withColumn("_is_seed", F.lit(False)).unionByName(
         seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True
     )
-    return seeded.withColumn(into, result).where(~F.col("_is_seed")).drop("_block", "_is_seed")
+    return seeded.withColumns(results).where(~F.col("_is_seed")).drop("_block", "_is_seed")

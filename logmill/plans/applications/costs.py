@@ -31,6 +31,8 @@ from logmill.sources.scope import ALL_FILES, Scope
 from logmill.storage.scratch import materialize
 
 QUEUE_PROPERTY = "spark.yarn.queue"
+EXECUTOR_EVENTS = (EXECUTOR_ADDED, EXECUTOR_REMOVED, APPLICATION_END)
+EXECUTOR_FIELDS = ("timestamp_ms", "executor", "executor_host", "executor_cores")
 
 
 def sql_execution_costs(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
@@ -81,10 +83,18 @@ def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_
     unknown, and it can exceed 1 where clocks disagree or several attempts of an application share executor ids.
     """
     task_fields = ["executor_id", "finish_ms"]
-    fields = ["timestamp_ms", "executor", "executor_host", "executor_cores", "task_id", "launch_ms", *task_fields]
-    kinds = [EXECUTOR_ADDED, EXECUTOR_REMOVED, APPLICATION_END, TASK_END]
-    events = parse_events_once(spark, location, kinds, fields, scope)
+    fields = [*EXECUTOR_FIELDS, "task_id", "launch_ms", *task_fields]
+    events = parse_events_once(spark, location, [*EXECUTOR_EVENTS, TASK_END], fields, scope)
+    tasks = distinct_tasks(events, task_fields)
+    busy = tasks.groupBy("app_id", "executor_id").agg(F.sum(task_wall_ms()).alias("busy_ms"))
+
+    executors = executor_lifetimes(events).join(busy, ["app_id", "executor_id"], "left").fillna(0, "busy_ms")
+    held_ms = F.col("cores").cast("double") * (F.col("ended_ms") - F.col("added_ms"))
+    return executors.withColumn("utilization", F.when(held_ms > 0, F.col("busy_ms") / held_ms))
 
+
+def executor_lifetimes(events: DataFrame) -> DataFrame:
+    """Each added executor's ``host``, ``cores`` and ``added_ms``, and when it or else its application ``ended_ms``."""
     executors = (
         only(events, EXECUTOR_ADDED, EXECUTOR_REMOVED)
         .dropna(subset="executor")
@@ -99,21 +109,8 @@ def executor_utilization(spark: SparkSession, location: str, scope: Scope = ALL_
         .where("added")
     )
     app_ends = only(events, APPLICATION_END).groupBy("app_id").agg(F.max("timestamp_ms").alias("app_end_ms"))
-    tasks = distinct_tasks(events, task_fields)
-    busy = tasks.groupBy("app_id", "executor_id").agg(F.sum(task_wall_ms()).alias("busy_ms"))
-
-    joined = lookup(executors.join(busy, ["app_id", "executor_id"], "left"), app_ends, ["app_id"], "left")
-    ended_ms, busy_ms = F.coalesce("removed_ms", "app_end_ms"), F.coalesce("busy_ms", F.lit(0))
-    held_ms = F.col("cores").cast("double") * (ended_ms - F.col("added_ms"))
-    return joined.select(
-        "app_id",
-        "executor_id",
-        "host",
-        "cores",
-        "added_ms",
-        ended_ms.alias("ended_ms"),
-        busy_ms.alias("busy_ms"),
-        F.when(held_ms > 0, busy_ms / held_ms).alias("utilization"),
+    return lookup(executors, app_ends, ["app_id"], "left").select(
+        "app_id", "executor_id", "host", "cores", "added_ms", F.coalesce("removed_ms", "app_end_ms").alias("ended_ms")
     )
 
 

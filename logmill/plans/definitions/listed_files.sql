@@ -17,4 +17,7 @@ FROM (
     UNION ALL SELECT 'report', path, modified_at FROM run_reports
     UNION ALL SELECT 'packed', path, modified_at FROM packed_event_logs
     UNION ALL SELECT 'aggregated', path, modified_at FROM aggregated_logs
+    UNION ALL SELECT 'tenant', path, modified_at FROM tenant_event_logs
+    UNION ALL SELECT 'restored_packed', path, modified_at FROM restored_event_logs
+    UNION ALL SELECT 'restored_aggregated', path, modified_at FROM restored_aggregated_logs
 )

@@ -19,6 +19,8 @@ FROM (
         doc ->> '/Task Type' AS task_type,
         doc ->> '/Task End Reason/Reason' AS reason,
         doc ->> '/Task End Reason/Block Manager Address/Host' AS blamed_host,
+        doc ->> '/Task End Reason/Class Name' AS exception_class,
+        try_cast(regexp_extract((doc -> '/Task Info/Index')::VARCHAR, '^-?[0-9]+$') AS BIGINT) AS task_index,
         doc ->> '/Task Info/Executor ID' AS executor_id,
         CASE (doc -> '/Task Info/Failed')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS failed,
         (doc -> '/Task Info/Speculative')::VARCHAR = 'true' AS speculative,

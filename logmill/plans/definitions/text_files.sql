@@ -5,5 +5,6 @@ FROM (
     UNION ALL SELECT 'metric', path, content FROM metric_logs
     UNION ALL SELECT 'service', path, content FROM service_logs
     UNION ALL SELECT 'report', path, content FROM run_reports
+    UNION ALL SELECT 'tenant', path, content FROM tenant_event_logs
 ) JOIN log_files USING (kind, path)
 WHERE content IS NOT NULL
