@@ -168,5 +168,5 @@ def _spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     opens[1:] = (firsts[1:] > ends[:-1]) | (texts[1:] != texts[:-1])
     firsts, ends, texts = firsts[opens], ends[np.roll(opens, -1)], texts[opens]
     offsets = words.characters_before(np.stack([words.starts[firsts], words.ends[ends - 1]]), texts)
-    spans = pa.StructArray.from_arrays([firsts, ends, *offsets], _SPAN_FIELDS)
+    spans = pa.StructArray.from_arrays([*(np.stack([firsts, ends]) - words.bounds[texts]), *offsets], _SPAN_FIELDS)
     return pa.ListArray.from_arrays(texts.searchsorted(np.arange(len(words.bounds))).astype(np.int32), spans)

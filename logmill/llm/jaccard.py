@@ -69,7 +69,7 @@ class JaccardJoin:
         self._verify = partial(_verified_links, n=n, threshold=threshold)
 
         texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).toDF("doc_id", "text")
-        texts = texts.withColumn("version", F.xxhash64("text"))
+        texts = texts.dropna(subset="doc_id").withColumn("version", F.xxhash64("text"))
         columns = "struct<fingerprint: binary, size: bigint, buckets: array<bigint>>"
         sketch = map_texts(F.col("text"), partial(_sketch, n=n, banding=self.banding), columns)
         sketches = texts.select("doc_id", "version", sketch.alias("sketch")).select("doc_id", "version", "sketch.*")
