@@ -45,8 +45,9 @@ def range_entries(candidates: DataFrame, most_ranges: int) -> DataFrame:
     links = candidates.select("file", "start", F.inline(F.arrays_zip("offsets", "ends"))).toDF(*_LINK)
     landings = candidates.select("file", F.explode(F.array_union("ends", F.array(F.lit(0)))).alias("entry"))
     nodes = links.join(landings.distinct(), ["file", "entry"], "left_semi").withColumn("reached", F.col("entry") == 0)
+    stored = None
     for _ in range((most_ranges - 1).bit_length()):
-        nodes = materialize(nodes)
+        nodes = stored = materialize(nodes, replacing=stored)
         onward = nodes.select("file", F.col("entry").alias("end"), F.col("end").alias("further"))
         arrivals = nodes.where("reached").select("file", F.col("end").alias("entry"), F.lit(True).alias("arrived"))
         nodes = nodes.join(onward, ["file", "end"], "left").join(arrivals.distinct(), ["file", "entry"], "left")

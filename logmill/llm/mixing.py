@@ -5,8 +5,8 @@ it is expected to add ``r[i] * t[i] * p[i, k]`` tokens to that domain. The rates
 domains' expected totals from their targets by projected gradient descent, from the same rate for all.
 
 Each step is one aggregation that yields a number per domain, and one projection. Distances are measured in the metric
-of the inverse of ``sum(t[i] * p[i] * p[i]')``, in which a whole step is always safe and needs no tuning, however
-different the domains' sizes are and however much they overlap. No Python runs on the executors.
+of the inverse of ``sum(t[i] * p[i] * p[i]')``, in which a step of length one is always safe, however different the
+domains' sizes are and however much they overlap. Longer steps count if they help. No Python runs on the executors.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from logmill.llm.sampling import uniform
 from logmill.storage.scratch import materialize
 
-_STEPS_PER_TABLE = 12
+_STEPS_PER_TABLE = 6
+_LONGEST_STEP = 64
 _RIDGE = 1e-3
 
 
@@ -90,16 +91,24 @@ def fit_mixture(
 
     even_rate = min(max_rate, total_tokens / available.sum() if available.any() else 1.0)
     rates = memberships.select("doc_id", "n_tokens", "posteriors", F.lit(float(even_rate)).alias("rate"))
-    expected = available * even_rate
+    expected, length, stored = available * even_rate, 1.0, None
     for step in range(1, max_steps + 1):
-        if (np.abs(targets - expected) <= slack).all():
+        gap = targets - expected
+        if (np.abs(gap) <= slack).all():
             break
-        descent = sum(share * pull for share, pull in zip(shares, (metric @ (targets - expected)).tolist()))
-        rates = rates.withColumn("rate", F.least(F.greatest(F.col("rate") + descent, F.lit(0.0)), F.lit(max_rate)))
-        rates = rates if step % _STEPS_PER_TABLE else materialize(rates)
-        before, expected = expected, _sums(rates, [F.col("rate") * tokens * share for share in shares])
-        if (np.abs(expected - before) <= slack / 20).all():
+        if step % _STEPS_PER_TABLE == 0:
+            rates = stored = materialize(rates, replacing=stored)
+        descent = sum(share * pull for share, pull in zip(shares, (length * metric @ gap).tolist()))
+        tried = rates.withColumn("rate", F.least(F.greatest(F.col("rate") + descent, F.lit(0.0)), F.lit(max_rate)))
+        moved = _sums(tried, [F.col("rate") * tokens * share for share in shares]) - expected
+        if length > 1 and (gap - moved) @ metric @ (gap - moved) >= gap @ metric @ gap:
+            length = max(length / 4, 1.0)
+            continue
+        rates, expected = tried, expected + moved
+        if (np.abs(moved) <= slack / 100).all():
             break
+        # Rates at their bounds do not follow, so the next step is longer by as much as this one fell short.
+        length = float(np.clip(length * (moved @ metric @ gap) / (moved @ metric @ moved), 1, _LONGEST_STEP))
     converged = bool((np.abs(targets - expected) <= slack).all())
     return Mixture(rates, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())), converged)
 

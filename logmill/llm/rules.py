@@ -151,8 +151,8 @@ def _lasso_logistic(design: np.ndarray, labels: np.ndarray, base: float, penalty
         step = np.zeros_like(weights)
         step[free] = _coordinate_descent(hessian, gradient[free], weights[free], penalties[free]) - weights[free]
         before = objective(weights)
-        better = next((each for each in (weights + step / 2**n for n in range(12)) if objective(each) < before), weights)
-        weights = better
+        ever_shorter = [weights + step / 2**halvings for halvings in range(12)]
+        weights = next((each for each in ever_shorter if objective(each) < before), weights)
         if before - objective(weights) < 1e-7:
             break
     return weights

@@ -46,7 +46,7 @@ def replace_personal_data(
     """
     ways = forms(female_names, male_names)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    is_suspect = F.coalesce(F.col("text").rlike(_bounded(_alternatives(ways))), F.lit(False))
+    is_suspect = F.coalesce(F.regexp_like("text", _pattern(ways)), F.lit(False))
     pieces = materialize(_cut(texts.where(is_suspect), ways))
 
     mentions = pieces.where(F.col("value").isNotNull())
@@ -72,7 +72,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         proposals = materialize(seeded.select("kind", "value", invented.alias("surrogate")))
         claims = proposals.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("owner"))
         granted = claims.join(union_all(taken), "surrogate", "left_anti").select("owner.*", "surrogate")
-        outcome = materialize(pending.join(granted, ["kind", "value"], "left"))
+        outcome = materialize(pending.join(granted, ["kind", "value"], "left"), replacing=proposals)
         settled.append(outcome.where(F.col("surrogate").isNotNull()))
         taken.append(settled[-1].select("surrogate"))
         pending = outcome.where(F.col("surrogate").isNull()).drop("surrogate")
@@ -81,12 +81,10 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"No free surrogate was found for some entities of kind {pending.first().kind}")
 
 
-def _alternatives(ways: Sequence[Form]) -> str:
-    return "|".join("".join(f"({pattern})" for _, pattern in form) for form in ways)
-
-
-def _bounded(alternatives: str) -> str:
-    return rf"(?<![{WORD}])(?:{alternatives})(?![{WORD}])"
+def _pattern(ways: Sequence[Form], *more: Column) -> Column:
+    """Matches any of the forms, with a group for each of its parts, or a further alternative, but no part of a word."""
+    alternatives = "|".join("".join(f"({pattern})" for _, pattern in form) for form in ways)
+    return F.concat(F.lit(f"(?<![{WORD}])(?:{alternatives}"), *more, F.lit(f")(?![{WORD}])"))
 
 
 def _split(text: Column, pattern: Column, groups: int) -> Column:
@@ -99,7 +97,7 @@ def _cut(texts: DataFrame, ways: Sequence[Form]) -> DataFrame:
     """The pieces of each ``row`` by ``place``. Those that mention an entity have its ``kind`` and ``value``."""
     kinds = [None, *(kind for form in ways for kind, _ in form)]
     escaped = texts.withColumn("text", F.replace("text", F.lit(_ESCAPE), F.lit(_OWN_ESCAPE)))
-    first_pass = escaped.withColumn("parts", _split(F.col("text"), F.lit(_bounded(_alternatives(ways))), len(kinds) - 1))
+    first_pass = escaped.withColumn("parts", _split(F.col("text"), _pattern(ways), len(kinds) - 1))
 
     def found_names(kind: str) -> Column:
         places = [place for place, each in enumerate(kinds) if each == kind]
@@ -107,9 +105,7 @@ def _cut(texts: DataFrame, ways: Sequence[Form]) -> DataFrame:
         return F.concat(F.lit("|("), F.array_join(F.array_union(F.array(F.lit("(?!)")), found), "|"), F.lit(")"))
 
     # The second pass also takes the names that the first has found, wherever they stand alone.
-    opening, closing = _bounded(f"{_alternatives(ways)}\0").split("\0")
-    pattern = F.concat(F.lit(opening), *map(found_names, _NAME_KINDS), F.lit(closing))
-    all_kinds = [*kinds, *_NAME_KINDS]
+    pattern, all_kinds = _pattern(ways, *map(found_names, _NAME_KINDS)), [*kinds, *_NAME_KINDS]
     numbered = first_pass.withColumn("row", F.monotonically_increasing_id())
     parts = F.posexplode(_split(F.col("text"), pattern, len(all_kinds) - 1))
     pieces = numbered.select("row", "doc_id", parts.alias("place", "piece")).where(F.col("piece") != "")
