@@ -157,7 +157,8 @@ def _routes(sets: DataFrame, block_documents: int) -> DataFrame:
     block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
     placed = lookup(followers, families, ["leader"]).select("doc_id", block, F.explode("shared").alias("bucket"))
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    return materialize(lookup(placed, present, ["bucket"]).select("doc_id", "block", "other").distinct())
+    routes = lookup(placed, present, ["bucket"]).select("doc_id", "block", "other").distinct()
+    return materialize(routes, replacing=followers)
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[np.ndarray]:

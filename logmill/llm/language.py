@@ -18,7 +18,7 @@ from logmill.llm.gru import PADDING, Network, label_positions, random_network, t
 from logmill.llm.sampling import uniform
 from logmill.operators.joins import lookup
 from logmill.session import ship_with_tasks
-from logmill.storage.scratch import materialize
+from logmill.storage.scratch import materialize_few
 
 ship_with_tasks(__name__)
 
@@ -116,14 +116,14 @@ def _excerpts(docs: DataFrame, text_column: str, language_column: str, max_examp
     """The sample, sorted by language. Scaling each draw by its language's size evens the languages out."""
     named = {"lang": language_column, "text": text_column}
     texts = docs.select(*(F.col(column).cast("string").alias(name) for name, column in named.items()))
-    sizes = materialize(texts.groupBy("lang").count())
+    sizes = materialize_few(texts.groupBy("lang").count())
     slack = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
     excerpt = F.substring("text", (uniform("text", seed=seed + 1) * slack).cast("int") + 1, EXCERPT_CHARACTERS)
     excerpts = texts.dropna().select("lang", excerpt.alias("excerpt"), uniform("text", seed=seed).alias("draw"))
     usable = lookup(excerpts.where(F.col("excerpt").rlike(r"\p{L}")), sizes, ["lang"])
-    # Tasks pass on only about twice the rows that are needed, so that choosing among them takes no wide shuffle.
+    # Tasks pass on only about twice the rows that are needed, and a text that has many copies counts once.
     place = F.col("draw") * F.col("count")
-    near_the_top = usable.where(place < 2 * max_examples / max(sizes.count(), 1))
+    near_the_top = usable.where(place < 2 * max_examples / max(sizes.count(), 1)).distinct()
     return sorted(near_the_top.orderBy(place, "lang").limit(max_examples).select("lang", "excerpt").collect())
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.storage.scratch import materialize
+
 FOLDS = 5
 
 
@@ -30,6 +32,8 @@ def labelled_texts(
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
-    usable = known.join(texts.select("id"), "id", "left_semi").distinct()
-    chosen = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
+    usable = materialize(known.join(texts.select("id"), "id", "left_semi").distinct())
+    # Only about twice as many labels as are needed meet in the task that chooses among them.
+    near_the_top = usable.where(uniform("id") * usable.count() < 2 * max_examples)
+    chosen = near_the_top.orderBy(uniform("id"), "id", "label").limit(max_examples)
     return texts.join(F.broadcast(chosen), "id").select("text", "label")
