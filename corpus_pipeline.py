@@ -53,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, store) = STAGES
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return store(spark, docs, sf_dir, output)
