@@ -68,6 +68,15 @@ def read_time_range(
     )
 
 
+def count_by_day(table: DataFrame) -> DataFrame:
+    """Count records, tasks, files and applications per day, in rows of a table with ``Event`` and ``file_path``."""
+    files = table.groupBy("dt", "app_id", "file_path").agg(
+        F.count("*").alias("records"), F.count_if(F.col("Event") == TASK_END).alias("tasks")
+    )
+    sums = (F.sum(name).alias(name) for name in ("records", "tasks"))
+    return files.groupBy("dt").agg(*sums, F.count("*").alias("files"), F.count_distinct("app_id").alias("apps"))
+
+
 def filter_mixed_predicates(
     spark: SparkSession,
     location: str,
@@ -80,7 +89,7 @@ def filter_mixed_predicates(
     The conditions on ``app_id`` skip files. The one on ``hour`` cannot, as it is only one side of an or.
     """
     app_id = F.col("app_id")
-    scope = Scope(where=(app_id != excluded_app) & ~app_id.endswith(excluded_ending))
+    scope = Scope(app_where=(app_id != excluded_app) & ~app_id.endswith(excluded_ending))
     tasks = read_events(spark, location, [TASK_END], ["task_id", "reason", "disk_spilled"], scope)
     spilled_at_night = (F.col("hour").cast("int") < night_ends_at) & (F.col("disk_spilled") > 0)
     return tasks.where((F.col("reason") != TASK_SUCCESS) | spilled_at_night).select(
