@@ -53,13 +53,15 @@ def store_tokens(docs: DataFrame, output: str | None = None, tokenizer_file: str
 def domain_mixture(
     spark: SparkSession, location: str, domain: str = "lang", weights: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Give each document its posteriors by domain, its sampling ``rate`` and the ``copies`` drawn of it.
+    """Give each document its sampling ``rate``, the ``copies`` drawn of it, and its likeliest ``domain``.
 
-    The mixture is as large as the corpus and takes no document more than four times; see :func:`balance_domains`.
+    The ``posteriors`` are in alphabetical order of the domains. The mixture is as large as the corpus and takes no
+    document more than four times; see :func:`balance_domains`.
     """
     mixture = balance_domains(read_table(spark, location, "documents"), domain, weights)
     names = F.array(*map(F.lit, mixture.targets)).cast("array<string>")
-    return mixture.copies().withColumn("posteriors", F.map_from_arrays(names, "posteriors"))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    return mixture.copies().withColumn("domain", F.get(names, likeliest))
 
 
 def balance_domains(

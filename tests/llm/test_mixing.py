@@ -69,5 +69,6 @@ def test_the_job_gives_the_true_languages_their_weights(spark, medium_home):
     mixed = domain_mixture(spark, medium_home, weights=weights).join(
         read_table(spark, medium_home, "documents"), "doc_id"
     )
+    assert mixed.where("domain = lang").count() > 950
     tokens = dict(mixed.groupBy("lang").agg(F.sum(F.col("copies") * F.col("n_tokens"))).collect())
     assert {lang: count / sum(tokens.values()) for lang, count in tokens.items()} == pytest.approx(weights, abs=0.03)
