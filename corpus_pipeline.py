@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.llm.decontamination import drop_contaminated
@@ -11,6 +13,7 @@ from logmill.llm.jaccard import JaccardJoin
 from logmill.llm.jobs import balance_domains, read_table, store_tokens
 from logmill.llm.language import keep_identified, train_language_model
 from logmill.llm.sampling import is_held_out
+from logmill.session import build_session
 from logmill.storage.scratch import materialize
 
 
@@ -55,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return store(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much was written."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token records")
+    arguments = parser.parse_args()
+    records = run(build_session("corpus pipeline"), arguments.corpus, arguments.output)
+    records.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
