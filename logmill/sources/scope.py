@@ -61,9 +61,9 @@ class Scope:
 
     @classmethod
     def around(cls, files: DataFrame) -> Scope:
-        """A scope of bounded size that has some rows of a listing: by their paths, or else by their days and times."""
-        if len(few := files.select("path").limit(NAMED_FILES + 1).collect()) <= NAMED_FILES:
-            return cls(path=[row.path for row in few])
+        """A scope of bounded size that has some rows of a listing: their days, and their paths or else their times."""
+        if len(few := files.select("path", "dt").limit(NAMED_FILES + 1).collect()) <= NAMED_FILES:
+            return cls(path=[row.path for row in few], dt=sorted({row.dt for row in few}))
         modified_us = F.unix_micros("modified_at")
         days, first, last = files.agg(F.collect_set("dt"), F.min(modified_us), F.max(modified_us)).first()
         return cls(dt=days, where=modified_us.between(first, last))

@@ -127,7 +127,7 @@ class FileSystem:
         return folder.toString()
 
     def _path(self, name: str):
-        return self._new_path(f"{self.qualified}/{name}") if name != "." else self._folder
+        return self._new_path(f"{self.qualified.rstrip('/')}/{name}") if name != "." else self._folder
 
 
 def _is_missing(error: Py4JJavaError) -> bool:

@@ -7,6 +7,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from logmill import LogTable, Scope
+from logmill.catalog import JOBS
 from logmill.sources import walk
 from tests.support.files import compress, utc, write_folder
 from tests.support.results import column_of, rows_of
@@ -74,6 +75,13 @@ def test_the_listing_is_complete_however_the_folder_is_reached(spark, mixed, tmp
     assert {"empty/log", ".hidden", "plain/_k=1/log"} <= {path for path, _, _ in listed}
 
 
+def test_retention_is_planned_from_every_file_of_a_live_folder(spark, tmp_path, configure):
+    configure({"spark.logmill.hadoop.fs.s3a.connection.maximum": "9"})
+    files = {"a/.log.inprogress": "", "a/log": "1", "_b": ("22", utc("2025-01-03")), "c": "333"}
+    plan = JOBS["plan_log_retention"](spark, write_folder(tmp_path, files)).drop("last_modified")
+    assert sorted(plan.collect()) == [("_b", 1, 2, "keep"), ("a", 2, 1, "in_progress"), ("c", 1, 3, "over_budget")]
+
+
 def test_partition_columns_follow_the_data_and_are_never_null(table_of):
     schema = table_of({"app": "{}"}).load().schema
     assert schema.toDDL() == "value STRING,dt STRING NOT NULL,hour STRING NOT NULL,app_id STRING NOT NULL"

@@ -104,6 +104,8 @@ def test_time_scopes_scan_only_their_part_of_an_archive(spark, tmp_path, monkeyp
     assert column_of(one_hour, "app_id") == ["11-2"] * 300 and lines_scanned(one_hour) < 600
     later_days = read_events(spark, home, [TASK_END], [], Scope(where="dt > '2025-01-01'"))
     assert later_days.count() == lines_scanned(later_days) == 1800
+    news = open_logs(spark, home, EVENT_LOGS).files().where("path = '12-3'")
+    assert 300 <= lines_scanned(read_events(spark, home, [TASK_END], [], Scope.around(news))) < 600
     assert JOBS["stream_job_status"](spark, home).collect() == []
 
 

@@ -142,6 +142,7 @@ def _any_event(rng, tasks):
         ),
         event(kinds.TASK_START, task_id=number(*range(150)), launch_ms=moment, stage_id=job, host=maybe(*HOSTS)),
         event("SparkListenerUnknown", job_id=99),
+        event(kinds.STAGE_SUBMITTED, stage=execution, stage_attempt=0, stage_submitted_ms=moment),
     ]
     stage = event(
         kinds.STAGE_COMPLETED,

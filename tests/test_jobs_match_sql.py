@@ -1,6 +1,9 @@
 """Every job that has SQL beside it returns what that SQL returns, and every job copes with having no logs."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logmill.catalog import JOBS
 from logmill.plans.statements import statements
@@ -55,13 +58,22 @@ def test_on_cluster_logs(spark, small_home, check):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_with_the_plans_of_larger_inputs(without_broadcasts, odd_home, check):
+    write_parquet = DataFrameWriter.parquet
+
+    def assert_well_planned(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert [operator for operator in DO_NOT_SCALE if operator in plan] == []
+
+    def write_if_well_planned(writer, *arguments, **options):
+        assert_well_planned(writer._df)
+        write_parquet(writer, *arguments, **options)
+
     def is_right_and_well_planned(name):
         result = JOBS[name](without_broadcasts, odd_home)
         assert_matches_sql(result, odd_home, STATEMENTS[name])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert [operator for operator in DO_NOT_SCALE if operator in plan] == []
+        assert_well_planned(result)
 
-    with dealt_out_snapshots(), large_listings():
+    with dealt_out_snapshots(), large_listings(), patch.object(DataFrameWriter, "parquet", write_if_well_planned):
         check(is_right_and_well_planned)
 
 
@@ -72,8 +84,8 @@ def test_on_odd_logs_in_a_session_with_daylight_saving(pacific, odd_home, check)
 
 @pytest.mark.parametrize("name", READ_LIVE_FOLDERS)
 def test_on_live_folders(spark, odd_home, odd_folders, check):
-    # Restoring a folder compresses its event logs anew, which changes their sizes.
-    sizes = ("size_bytes", "bytes")
+    # Restoring a folder compresses its event logs anew, which changes their sizes and what fits into a budget.
+    sizes = ("size_bytes", "bytes", "verdict")
     check(lambda name: assert_matches_sql(JOBS[name](spark, odd_folders), odd_home, STATEMENTS[name], ignore=sizes))
 
 
