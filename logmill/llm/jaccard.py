@@ -1,50 +1,41 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Documents with the same set of n-grams collapse into one *representative*, however many they are.
-2. The representatives' band hashes are shuffled, without any text. Those that share a *bucket* are candidates.
-3. Candidates are gathered into *blocks* of bounded size, neighbours together. Two blocks that meet in a bucket form
-   a *tile*, which receives the texts of the members concerned. A crowded bucket thus spreads over many tasks, a text
-   is moved once per tile instead of once per band or partner, and each pair belongs to exactly one tile.
+2. The representatives' band hashes are shuffled, without any text. Those that share a *bucket* are candidates, and
+   the smallest document that a candidate shares one with is its *leader*.
+3. A leader's followers are dealt into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*, which
+   receives the texts of the members concerned. A crowded bucket thus spreads over many tasks, a text is moved once per
+   tile instead of once per band or partner, and each pair belongs to exactly one tile.
 4. A tile verifies its candidate pairs on their full n-gram sets. Candidate pairs never become rows.
 
-No bucket and no list of partners is capped. Counting the links among ``m`` different texts that all resemble each
-other takes ``m² / 2`` comparisons by nature; they run as matrix products, in as many tasks as there are tiles.
+The followers of a leader that has many are first compared with it. Those that are close enough form its *core*, whose
+members need not be compared with each other, so a huge group of close copies takes linear work. Nothing is capped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.batches import chunks, grouped, map_texts
-from logmill.llm.minhash import Banding, intersection_sizes, ngram_sets
-from logmill.operators.components import as_stars, connected_components
+from logmill.llm.batches import map_texts
+from logmill.llm.minhash import Banding
+from logmill.llm.tiles import PAIRS, SKETCH, SUMMARY, as_pairs, similarities, sketch, summarize, verified_links
+from logmill.operators.components import connected_components
 from logmill.operators.joins import lookup
-from logmill.session import ship_with_tasks
 from logmill.storage.scratch import materialize
 
-ship_with_tasks(__name__)
-
 # A block has about so many documents. One with more than _GRAMS_PER_DOCUMENT n-grams counts as several.
 BLOCK_DOCUMENTS = 768
 _GRAMS_PER_DOCUMENT = 768
-_LINKS_AT_ONCE = 100_000
-_LINK = np.dtype([("ids", np.int64, 2), ("copies", np.int64, 2), ("jaccard", np.float64)])
 
 
 class JaccardJoin:
     """Links the documents whose sets of ``n``-word runs have a Jaccard similarity of ``threshold`` or more.
 
     Bands and rows are chosen so that a pair right at the threshold is found with probability ``recall``; more
-    similar pairs are found more surely, equal sets always. Every link is verified, so none is false. Words are those
+    similar pairs are found more surely, equal sets always. Every link is proven, so none is false. Words are those
     of :mod:`logmill.llm.words`, and ids are integers. Making the object sketches the corpus and finds the candidates.
 
     A text of fewer than ``n`` words matches only texts of the same words. One without words matches only its exact
@@ -65,45 +56,40 @@ class JaccardJoin:
         block_documents: int = BLOCK_DOCUMENTS,
     ):
         self.banding = Banding.for_recall(threshold, recall, max_hashes)
-        self._docs, self._id_column, self._text_column = docs, id_column, text_column
-        self._verify = partial(_verified_links, n=n, threshold=threshold)
-
-        texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).toDF("doc_id", "text")
-        texts = texts.dropna(subset="doc_id").withColumn("version", F.xxhash64("text"))
-        columns = "struct<fingerprint: binary, size: bigint, buckets: array<bigint>>"
-        sketch = map_texts(F.col("text"), partial(_sketch, n=n, banding=self.banding), columns)
-        sketches = texts.select("doc_id", "version", sketch.alias("sketch")).select("doc_id", "version", "sketch.*")
-        self._members = materialize(_least_of_each(sketches, "doc_id", "rows"))
+        self._docs, self._n, self._threshold, self._block_documents = docs, n, threshold, block_documents
+        text = F.col(text_column).cast("string").alias("text")
+        self._identity = F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("version")
+
+        texts = docs.select(*self._identity, text).dropna(subset="doc_id")
+        sketches = map_texts(F.col("text"), partial(sketch, n=n, banding=self.banding), SKETCH)
+        sketched = texts.withColumn("sketch", sketches).select("doc_id", "version", "sketch.*")
+        self._members = materialize(_least_of_each(sketched, "doc_id", "rows"))
         self._sets = materialize(_least_of_each(self._members.drop("rows"), "fingerprint", "copies"))
-
-        candidates = self._sets.join(_routes(self._sets, block_documents), "doc_id")
-        routed = texts.withColumnRenamed("version", "found").join(candidates, "doc_id").where("found = version")
-        low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        tiles = routed.select(low, high, "block", "doc_id", "copies", "buckets", "text")
-        self._tiles = tiles.repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
+        candidates = materialize(self._sets.drop("fingerprint").join(_followers(self._sets), "doc_id"))
+        with_texts = candidates.join(texts.withColumnRenamed("version", "found"), "doc_id").where("found = version")
+        self._candidates = materialize(with_texts.drop("found", "version"), replacing=candidates)
 
     def classes(self) -> DataFrame:
         """Every ``doc_id`` with ``n_links``, the documents it is linked to, copies included, and its ``class_id``.
 
         A class is all that links connect, directly or not, and its id is its smallest document's.
         """
-        verify = self._verify
-        columns = "doc_id long, other long, links long"
-        summary = materialize(self._tiles.mapInArrow(lambda batches: map(_summarize, verify(batches)), columns))
-        components = connected_components(summary.select("doc_id", "other")).toDF("doc_id", "component")
-        linked = summary.groupBy("doc_id").agg(F.sum("links").alias("links")).join(components, "doc_id", "left")
-        sets = self._sets.join(linked, "doc_id", "left").select(
+        # Jaccard distance is a metric, so all documents within half the threshold's distance of a leader are linked.
+        links, cores = self._summary(core_similarity=(1 + self._threshold) / 2)
+        totals = cores.groupBy("leader").agg(F.sum("copies").alias("total"))
+        in_cores = lookup(cores, totals, ["leader"]).selectExpr("doc_id", "total - copies")
+        counts = links.select("doc_id", "links").union(in_cores).groupBy("doc_id").agg(F.sum("links").alias("links"))
+        sets = self._sets.join(counts, "doc_id", "left").join(_components(links, cores), "doc_id", "left")
+        described = sets.select(
             "fingerprint",
             F.coalesce("component", "doc_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        return lookup(self._members, sets, ["fingerprint"]).select("doc_id", "class_id", "n_links")
+        return lookup(self._members, described, ["fingerprint"]).select("doc_id", "class_id", "n_links")
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives once: ``doc_id``, the larger ``other_id``, and ``jaccard``."""
-        verify = self._verify
-        columns = "doc_id long, other_id long, jaccard double"
-        return self._tiles.mapInArrow(lambda batches: map(_as_pairs, verify(batches)), columns)
+        return self._verify(self._candidates.select("doc_id").limit(0), as_pairs, PAIRS)
 
     def membership(self) -> DataFrame:
         """Every ``doc_id`` with its ``representative``, the smallest document that has the same n-grams."""
@@ -112,29 +98,74 @@ class JaccardJoin:
 
     def one_of_each_class(self) -> DataFrame:
         """The input with all its columns, and of each class only one row of the smallest document."""
-        kept = materialize(self.classes().where("doc_id = class_id").select("doc_id"))
-        doc_id, version = F.col(self._id_column).cast("long"), F.xxhash64(F.col(self._text_column).cast("string"))
-        rows = self._docs.select(doc_id.alias("doc_id"), version.alias("version"), F.struct("*").alias("row"))
+        # Nothing is counted here, so it is enough for a core that its members are linked to their leader.
+        surplus = _components(*self._summary(core_similarity=self._threshold))
+        kept = materialize(self._sets.select("doc_id").join(surplus, "doc_id", "left_anti"))
+        rows = self._docs.select(*self._identity, F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
         place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY version)")
-        return rows.join(kept, "doc_id", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
-
+        return rows.withColumn("place", place).where("place = 1").select("row.*")
+
+    def _summary(self, core_similarity: float) -> tuple[DataFrame, DataFrame]:
+        """The summarized links that lie in no core, and the members of the cores."""
+        cores = self._cores(core_similarity)
+        return materialize(self._verify(cores, summarize, SUMMARY)), cores
+
+    def _cores(self, least_similarity: float) -> DataFrame:
+        """``doc_id``, ``leader`` and ``copies`` of those that are so similar to a leader of more than one block."""
+        n, members = self._n, self._candidates.select("doc_id", "leader", "copies", "size", "text")
+
+        @F.arrow_udf("double")
+        def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+            return similarities(texts, others, n)
+
+        crowded = members.groupBy(F.col("leader").alias("doc_id")).agg(self._blocks_needed()).where("blocks > 1")
+        leaders = members.join(materialize(crowded), "doc_id", "left_semi")
+        leaders = materialize(leaders.selectExpr("doc_id AS leader", "size AS its_size", "text AS its_text").distinct())
+        size_ratio = F.least("size", "its_size") / F.greatest("size", "its_size")
+        followers = lookup(members, leaders, ["leader"]).where(size_ratio >= least_similarity)
+        scored = followers.select("doc_id", "leader", "copies", similarity("text", "its_text").alias("similarity"))
+        return materialize(scored.distinct()).where(F.col("similarity") >= least_similarity)
+
+    def _verify(self, cores: DataFrame, report: Callable, ddl: str) -> DataFrame:
+        """Send the candidates to their tiles, and report the links that these find."""
+        find_links = partial(verified_links, n=self._n, threshold=self._threshold)
+        low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        routed = self._candidates.join(self._routes(cores), "doc_id")
+        tiles = routed.select(low, high, "block", "doc_id", "copies", "buckets", "text").repartition("low", "high")
+        in_order = tiles.sortWithinPartitions("low", "high", "doc_id")
+        return in_order.mapInArrow(lambda batches: map(report, find_links(batches)), ddl)
 
-class _Member(NamedTuple):
-    low: int
-    high: int
-    block: int
-    doc_id: int
-    copies: int
-    buckets: np.ndarray
-    grams: np.ndarray
+    def _routes(self, cores: DataFrame) -> DataFrame:
+        """Each candidate's ``block``, with every ``other`` block, or its own, that it has to meet.
 
+        Candidates meet the *parties* that they share a bucket with. A party is a whole core, or else one block.
+        """
+        members = self._candidates.select("doc_id", "leader", "size", "shared")
+        members = members.join(cores.select("doc_id", F.lit(True).alias("in_core")), "doc_id", "left").fillna(False)
+        family, part = ["leader", "in_core"], F.pmod(F.xxhash64("doc_id"), "blocks")
+
+        def by_kind(in_core: Column, outside: Column) -> Column:
+            return F.when(F.col("in_core"), in_core).otherwise(outside).cast("long")
+
+        party = F.xxhash64("leader", by_kind(F.lit(-1), part))
+        placed = lookup(members, members.groupBy(*family).agg(self._blocks_needed()), family).select(
+            "doc_id",
+            "in_core",
+            party.alias("party"),
+            by_kind(F.col("blocks"), F.lit(1)).alias("parts"),
+            F.xxhash64(party, by_kind(part, F.lit(0))).alias("block"),
+            "shared",
+        )
+        placed = materialize(placed).withColumn("bucket", F.explode("shared"))
+        present = placed.selectExpr("bucket", "party AS met", "parts").distinct()
+        meetings = lookup(placed.drop("parts"), present, ["bucket"]).where("NOT in_core OR met != party")
+        parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        met_blocks = meetings.select("doc_id", "block", "met", "parts").distinct().withColumn("part", parts)
+        return met_blocks.select("doc_id", "block", F.xxhash64("met", "part").alias("other"))
 
-def _sketch(texts: pa.Array, n: int, banding: Banding) -> pa.Array:
-    grams, bounds = ngram_sets(texts, n)
-    fingerprints = pa.array([xxhash.xxh3_128_digest(each) for each in np.split(grams, bounds[1:-1])], pa.binary())
-    offsets = np.arange(len(bounds), dtype=np.int32) * banding.bands
-    buckets = pa.ListArray.from_arrays(offsets, banding.buckets(grams, bounds).ravel())
-    return pa.StructArray.from_arrays([fingerprints, np.diff(bounds), buckets], ["fingerprint", "size", "buckets"])
+    def _blocks_needed(self) -> Column:
+        load = F.sum(F.greatest("size", F.lit(_GRAMS_PER_DOCUMENT)))
+        return F.ceil(load / (_GRAMS_PER_DOCUMENT * self._block_documents)).alias("blocks")
 
 
 def _least_of_each(rows: DataFrame, key: str, count: str) -> DataFrame:
@@ -143,67 +174,15 @@ def _least_of_each(rows: DataFrame, key: str, count: str) -> DataFrame:
     return rows.groupBy(key).agg(least.alias("least"), F.count("*").alias(count)).select(key, "least.*", count)
 
 
-def _routes(sets: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's ``block``, with every ``other`` block, or its own, that it shares a bucket with."""
+def _followers(sets: DataFrame) -> DataFrame:
+    """Each candidate with its ``leader`` and its ``shared`` buckets, of which it has one per band at most."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     shared = lookup(entries, buckets.where("members > 1").drop("members"), ["bucket"])
-    # Similar documents mostly have the same smallest neighbour, which makes it a key that keeps them together.
-    followers = shared.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("shared"))
-    followers = materialize(followers.join(sets.select("doc_id", "size"), "doc_id"))
-
-    weight = F.greatest(F.col("size") / _GRAMS_PER_DOCUMENT, F.lit(1.0)).cast("decimal(20, 2)")
-    families = followers.groupBy("leader").agg(F.ceil(F.sum(weight) / block_documents).cast("long").alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    placed = lookup(followers, families, ["leader"]).select("doc_id", block, F.explode("shared").alias("bucket"))
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    routes = lookup(placed, present, ["bucket"]).select("doc_id", "block", "other").distinct()
-    return materialize(routes, replacing=followers)
-
-
-def _verified_links(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[np.ndarray]:
-    """The links of a partition that is sorted by tile, in arrays of bounded size."""
-    tiles = groupby(_members(batches, n), attrgetter("low", "high"))
-    found = (_tile_links(list({each.doc_id: each for each in tile}.values()), threshold) for _, tile in tiles)
-    return map(np.concatenate, grouped(filter(len, found), len, _LINKS_AT_ONCE))
-
-
-def _members(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[_Member]:
-    for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-        grams, bounds = ngram_sets(part["text"], n)
-        numbers = (part[name].to_numpy().tolist() for name in ("low", "high", "block", "doc_id", "copies"))
-        buckets = part["buckets"].flatten().to_numpy().reshape(len(part), -1)
-        yield from map(_Member, *numbers, buckets, np.split(grams, bounds[1:-1]))
-
-
-def _tile_links(members: list[_Member], threshold: float) -> np.ndarray:
-    """The links between the two blocks of a tile, or within its only one."""
-    lows, highs, blocks, ids, copies, buckets = map(np.array, list(zip(*members))[:-1])
-    left, right, is_one_block = np.flatnonzero(blocks == lows), np.flatnonzero(blocks == highs), lows[0] == highs[0]
-    is_candidate = (buckets[left, None] == buckets[None, right]).any(axis=2)
-    rows, columns = np.nonzero(np.triu(is_candidate, 1) if is_one_block else is_candidate)
-
-    left_sets = [members[each].grams for each in left]
-    right_sets = left_sets if is_one_block else [members[each].grams for each in right]
-    shared = intersection_sizes(left_sets, right_sets)[rows, columns]
-    ends = np.column_stack([left[rows], right[columns]])
-    jaccard = shared / (np.array([len(member.grams) for member in members])[ends].sum(axis=1) - shared)
-    ends, jaccard = ends[jaccard >= threshold], jaccard[jaccard >= threshold]
-    links = np.empty(len(ends), _LINK)
-    links["ids"], links["copies"], links["jaccard"] = ids[ends], copies[ends], jaccard
-    return links
-
-
-def _summarize(links: np.ndarray) -> pa.RecordBatch:
-    """One row per linked document: how many documents its partners stand for, and the smallest one it reaches."""
-    counts = pd.Series(links["copies"][:, ::-1].ravel()).groupby(links["ids"].ravel()).sum()
-    stars = as_stars(pd.DataFrame(links["ids"], columns=["node", "other"]))
-    ids = counts.index.to_numpy()
-    smallest = ids.copy()
-    smallest[ids.searchsorted(stars["node"])] = stars["other"]
-    return pa.record_batch({"doc_id": ids, "other": smallest, "links": counts.to_numpy()})
-
-
-def _as_pairs(links: np.ndarray) -> pa.RecordBatch:
-    ids = links["ids"]
-    return pa.record_batch({"doc_id": ids.min(axis=1), "other_id": ids.max(axis=1), "jaccard": links["jaccard"].copy()})
+    return shared.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("shared"))
+
+
+def _components(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each representative that is not the smallest of its class, with that one as its ``component``."""
+    proven = links.select("doc_id", "other").union(cores.select("doc_id", "leader"))
+    return connected_components(proven).toDF("doc_id", "component")

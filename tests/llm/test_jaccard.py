@@ -11,7 +11,7 @@ from logmill.llm.jaccard import JaccardJoin
 from logmill.llm.jobs import near_duplicates, read_table
 from logmill.llm.minhash import Banding, ngram_sets
 from tests.llm.prose import prose, words_of
-from tests.support.results import multiset
+from tests.support.results import column_of, multiset
 
 
 def grams_of(text):
@@ -63,7 +63,9 @@ def test_crowded_groups_chains_and_odd_texts_across_many_tiles(documents):
     texts += [None, "", "?!", "?!", "...", "One two", "one, TWO!", "two one", "one two three"]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     join = JaccardJoin(documents(rows).repartition(3), block_documents=8)
-    assert sorted(join.classes().collect()) == all_classes(rows)
+    expected = all_classes(rows)
+    assert sorted(join.classes().collect()) == expected
+    assert column_of(join.one_of_each_class(), "doc_id") == sorted({class_id for _, class_id, _ in expected})
 
     representatives = dict(join.membership().collect())
     grams = {key: grams_of(text) for key, text in rows}
@@ -72,6 +74,17 @@ def test_crowded_groups_chains_and_odd_texts_across_many_tiles(documents):
     assert multiset(join.pairs().collect()) == multiset(all_links(distinct))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(documents, monkeypatch):
+    def refuse(batches, **_):
+        assert not any(map(len, batches))
+        return []
+
+    monkeypatch.setattr("logmill.llm.jaccard.verified_links", refuse)
+    text = prose(0, 100)
+    join = JaccardJoin(documents([(key, f"{text} {key // 2}") for key in range(3000)]))
+    assert sorted(join.classes().collect()) == [(key, 0, 2999) for key in range(3000)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(documents):
     text = prose(0, 200)
     docs = documents([(7, text), (7, text), (8, edited(text, 0, 1)), (9, "other"), (9, "text"), (None, "no id")])
