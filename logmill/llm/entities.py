@@ -13,6 +13,8 @@ from logmill.llm.keyed import HEX_ALPHABETS, characters, draw, in_case_of, in_la
 
 # What continues a word in the Latin, Greek and Cyrillic scripts. Text in other scripts may touch an entity.
 WORD = r"\w\u00c0-\u052f"
+# A lower-case word that stands by itself begins no entity. Testing for that first spares most words all the forms.
+PLAIN_WORD = r"[a-z\u00df-\u00ff]*+[,.]?+\s(?![:=])"
 _NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.entities import WORD, Form, by_kind, forms
+from logmill.llm.entities import PLAIN_WORD, WORD, Form, by_kind, forms
 from logmill.llm.keyed import hmac_sha256
 from logmill.llm.names import FEMALE_NAMES, MALE_NAMES
 from logmill.operators.joins import lookup
@@ -84,7 +84,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _pattern(ways: Sequence[Form], *more: Column) -> Column:
     """Matches any of the forms, with a group for each of its parts, or a further alternative, but no part of a word."""
     alternatives = "|".join("".join(f"({pattern})" for _, pattern in form) for form in ways)
-    return F.concat(F.lit(f"(?<![{WORD}])(?:{alternatives}"), *more, F.lit(f")(?![{WORD}])"))
+    return F.concat(F.lit(f"(?<![{WORD}])(?!{PLAIN_WORD})(?:{alternatives}"), *more, F.lit(f")(?![{WORD}])"))
 
 
 def _split(text: Column, pattern: Column, groups: int) -> Column:
