@@ -1,10 +1,13 @@
 """All that an application logged, in whatever format, as one timeline."""
 
+from dataclasses import replace
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.numbers import floor_to
-from logmill.functions.text import iso_time_ms, split_lines, without_byte_order_mark
+from logmill.functions.text import iso_time_ms, split_lines
 from logmill.functions.times import MINUTE_MS
 from logmill.operators.joins import lookup
 from logmill.operators.ordered import positions
@@ -17,7 +20,6 @@ from logmill.storage.scratch import materialize, release
 from logmill.storage.tables import StoredTable
 
 _RECORD = ("app_id", "logged_ms", "path", "level", "logger", "message")
-_LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
 
 def merge_application_logs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -26,17 +28,17 @@ def merge_application_logs(spark: SparkSession, location: str, output: str | Non
     Each record names its ``folder`` and ``path``, and ``gap_ms`` is the silence before it. A damaged TFile gives no
     records at all, not even those before the damage. Each run replaces the whole table.
     """
-    readers = {
-        CONTAINER_LOGS.folder: (CONTAINER_LOGS, lambda logs: parse_head_lines(logs.lines())),
-        AGGREGATED_LOGS.folder: (AGGREGATED_LOGS, _tfile_records),
-        RESTORED_AGGREGATED_LOGS.folder: (RESTORED_AGGREGATED_LOGS, _tfile_records),
-        SERVICE_LOGS.folder: (SERVICE_LOGS, _json_records),
-    }
+    readers = (
+        (CONTAINER_LOGS, lambda logs: parse_head_lines(logs.lines())),
+        (AGGREGATED_LOGS, _tfile_records),
+        (RESTORED_AGGREGATED_LOGS, _tfile_records),
+        (replace(SERVICE_LOGS, options={"schema": "ts STRING, level STRING, value STRING"}), _json_records),
+    )
     sources = {}
-    for folder, (kind, read) in readers.items():
+    for kind, read in readers:
         logs = open_logs(spark, location, kind)
         output = logs.output_path(output, "timeline")
-        sources[folder] = read(logs).select(*_RECORD)
+        sources[kind.folder] = read(logs).select(*_RECORD)
 
     records = materialize(labelled_union("folder", sources))
     order, block = ["logged_ms", "folder", *_RECORD[2:]], floor_to(F.col("logged_ms"), MINUTE_MS)
@@ -48,17 +50,15 @@ def merge_application_logs(spark: SparkSession, location: str, output: str | Non
 
 
 def _tfile_records(logs: LogTable) -> DataFrame:
-    lines = logs.lines().withColumn("line", F.explode(split_lines(without_byte_order_mark(F.col("line")))))
+    lines = logs.lines().withColumn("line", F.explode(split_lines(F.col("line"))))
     return lookup(parse_head_lines(lines), materialize(logs.damaged_files().select("path")), ["path"], "left_anti")
 
 
 def _json_records(logs: LogTable) -> DataFrame:
-    typed = LogTable(logs.spark, logs.options, store=logs.store, schema="ts STRING, level STRING, value STRING")
-    return typed.records().select(
-        "app_id",
-        "path",
-        iso_time_ms(F.col("record.ts")).alias("logged_ms"),
-        F.translate("record.level", _LOWER_CASE, _LOWER_CASE.upper()).alias("level"),
-        F.lit(None).cast("string").alias("logger"),
-        F.col("record.value").alias("message"),
-    ).dropna(subset="logged_ms")
+    fields = {
+        "logged_ms": iso_time_ms(F.col("record.ts")),
+        "level": F.translate("record.level", ascii_lowercase, ascii_uppercase),
+        "logger": F.lit(None).cast("string"),
+        "message": F.col("record.value"),
+    }
+    return logs.records().withColumns(fields).dropna(subset="logged_ms")
