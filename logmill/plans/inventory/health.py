@@ -14,7 +14,10 @@ from logmill.storage.scratch import materialize
 
 
 def log_coverage(spark: SparkSession, location: str, scope: Scope = ALL_FILES) -> DataFrame:
-    """Count each application's files of every kind in a log home. A zero shows where collection broke down."""
+    """Count each application's files of every kind in a log home. A zero shows where collection broke down.
+
+    The tenants' and the restored folders hold applications of their own, and are left out.
+    """
     listings = {kind.folder: open_logs(spark, location, kind).files(scope).select("app_id") for kind in USUAL_KINDS}
     counts = (F.count_if(F.col("kind") == name).alias(name) for name in listings)
     return labelled_union("kind", listings).groupBy("app_id").agg(*counts)

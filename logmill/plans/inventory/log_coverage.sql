@@ -8,4 +8,5 @@ SELECT
     count(*) FILTER (kind = 'service') AS service_logs,
     count(*) FILTER (kind = 'report') AS run_reports
 FROM log_files
+WHERE kind NOT IN ('tenant', 'restored_packed', 'restored_aggregated')
 GROUP BY app_id
