@@ -201,6 +201,8 @@ class LineSnapshot(_Snapshot):
             lines = self._table(self.location, f"{_LINES}, modified_at TIMESTAMP, {DAY_FOLDER} STRING", options, scope)
             return lines.where(_at_times_of(files)).drop("modified_at", DAY_FOLDER)
         lines = self._table(self.location, _LINES, options, scope)
+        if scope.path is not None or isinstance(scope.app_id, str):
+            return lines
         return lines.where(_around_paths_of(files, self.listing(options, ALL_FILES)))
 
     def _dealt_out(self, lines: DataFrame, options: Options) -> DataFrame:
