@@ -4,8 +4,12 @@ This follows de Vries et al., "Efficient k-NN search on vertically decomposed da
 dimension, and scores accumulate a few dimensions at a time. By Cauchy-Schwarz, the dimensions still to come can add
 no more than the product of the two vectors' remaining norms. A pair that cannot reach the query's k-th best score even
 so is dropped, and once few pairs are left they are compacted into lists, so that later dimensions touch only those.
+
+Candidates come in slabs that fit the processor's cache. Each slab starts from the k-th best scores of those before it.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from logmill.session import ship_with_tasks
@@ -17,6 +21,7 @@ _QUERIES_AT_ONCE = 64
 # Below this share of surviving pairs, visiting them one by one is cheaper than a matrix product over all.
 _SPARSE = 0.05
 _LONG = np.iinfo(np.int64)
+_NO_FLOOR = -np.finfo(float).max
 
 
 class VerticalIndex:
@@ -29,19 +34,20 @@ class VerticalIndex:
         self._blocks = [columns[dimensions] for dimensions in self._dimensions]
         self._remaining = _remaining_norms(self._blocks)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool) -> list[np.ndarray]:
-        """Query ids, candidate ids and scores of each query's ``k`` best, with ties going to smaller ids."""
-        found = []
+    def contenders(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool, floor: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Query numbers, candidate ids and scores that include each query's ``k`` best from its ``floor`` upward."""
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            ids, vectors = query_ids[first : first + _QUERIES_AT_ONCE], queries[first : first + _QUERIES_AT_ONCE]
-            rows, columns = self.survivors(vectors, k, (ids[:, None] == self._ids) & exclude_own)
-            scores = self._exact_scores(vectors, rows, columns)
-            order = np.lexsort((self._ids[columns], ~scores, rows))
-            best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-            found.append((ids[rows[best]], self._ids[columns[best]], scores[best]))
-        return [np.concatenate(parts) for parts in zip(*found)]
-
-    def survivors(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            excluded = (query_ids[some, None] == self._ids) & exclude_own
+            rows, columns = self.survivors(queries[some], k, excluded, floor[some])
+            scores = self._exact_scores(queries[some], rows, columns)
+            yield _best(np.stack([first + rows, self._ids[columns], scores]), k)
+
+    def survivors(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray, floor: np.ndarray | float = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of query and candidate, sorted by query, of the pairs that no bound rules out."""
         blocks = [queries.T[dimensions].astype(float) for dimensions in self._dimensions]
         remaining = _remaining_norms(blocks)
@@ -49,10 +55,11 @@ class VerticalIndex:
         margin = 1e-9 * remaining[0] * self._remaining[0].max()
         steps = iter(range(_DIMENSION_BLOCKS))
 
-        partial, floor = np.where(excluded, -np.inf, 0.0), np.full(len(queries), -np.finfo(float).max)
+        partial, floor = np.where(excluded, -np.inf, 0.0), floor - margin
+        has_floor = np.all(floor > _NO_FLOOR)
         for step in steps:
             partial += blocks[step].T @ self._blocks[step]
-            if step % 2:
+            if step == _DIMENSION_BLOCKS - 1 or (step % 2 and not has_floor):
                 floor = np.maximum(floor, self._kth_score_of_leaders(partial, blocks, step, k) - margin)
             alive = partial + np.outer(remaining[step + 1], self._remaining[step + 1]) >= floor[:, None]
             if alive.mean() < _SPARSE:
@@ -85,6 +92,29 @@ class VerticalIndex:
         return np.concatenate(scores).clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
+def search_slabs(
+    query_ids: np.ndarray, queries: np.ndarray, slabs: Iterable[VerticalIndex], k: int, exclude_own: bool
+) -> list[np.ndarray]:
+    """Query ids, candidate ids and scores of each query's ``k`` best in all slabs, with ties going to smaller ids."""
+    best, floor = np.empty((3, 0), np.int64), np.full(len(queries), _NO_FLOOR)
+    for slab in slabs:
+        best = _best(np.hstack([best, *slab.contenders(query_ids, queries, k, exclude_own, floor)]), k)
+        rows, _, scores = best[:, _places(best[0]) == k - 1]
+        floor[rows] = scores
+    return [query_ids[best[0]], *best[1:]]
+
+
+def _best(hits: np.ndarray, k: int) -> np.ndarray:
+    """Of query numbers, candidate ids and scores, the first ``k`` of each query in order."""
+    rows, ids, scores = hits
+    in_order = hits[:, np.lexsort((ids, ~scores, rows))]
+    return in_order[:, _places(in_order[0]) < k]
+
+
+def _places(sorted_rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_rows)) - sorted_rows.searchsorted(sorted_rows)
+
+
 def _remaining_norms(blocks: list[np.ndarray]) -> np.ndarray:
     """Each vector's norm over the dimensions from each block on, and zeros for after the last."""
     masses = np.array([(block**2).sum(axis=0) for block in blocks] + [np.zeros(blocks[0].shape[1])])

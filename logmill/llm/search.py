@@ -2,7 +2,8 @@
 
 Both sides are hashed into blocks of bounded size, and each pair of blocks is searched by one call of
 :mod:`logmill.llm.bounded_scan`. Nothing is broadcast, equal vectors spread evenly, and a pair of blocks passes on
-only ``k`` rows per query.
+only ``k`` rows per query. A vector is shuffled once for each block of the other side, so blocks are as large as
+memory allows, unless that would leave partitions without work.
 """
 
 import math
@@ -13,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.bounded_scan import VerticalIndex
+from logmill.llm.bounded_scan import VerticalIndex, search_slabs
 from logmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The numbers that the vectors of one block hold together.
-BLOCK_COMPONENTS = 1 << 19
+# The most numbers that the vectors of one block hold together, which take 32 MB.
+BLOCK_COMPONENTS = 1 << 22
+_SLABS_PER_BLOCK = 8
 _NARROWEST = 16
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -50,8 +52,14 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    asked, query_blocks = _in_blocks(queries, id_column, vector_column, block_components)
-    stored, candidate_blocks = _in_blocks(candidates, id_column, vector_column, block_components)
+    asked, query_size = _measured(queries, id_column, vector_column)
+    stored, candidate_size = _measured(candidates, id_column, vector_column)
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slab_size = max(block_components // _SLABS_PER_BLOCK, 1)
+    query_blocks, candidate_blocks = _block_counts((query_size, candidate_size), slab_size, partitions)
+
+    def own_block(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
     def every_block(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -61,27 +69,37 @@ def top_k(
             return _HITS.empty_table()
         sides = some_queries, some_candidates
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in sides)
-        index = VerticalIndex(*_as_arrays(some_candidates, width))
-        return pa.table(index.search(*_as_arrays(some_queries, width), k, exclude_own), schema=_HITS)
+        step = max(slab_size // max(width, _NARROWEST), 1)
+        parts = (some_candidates.slice(first, step) for first in range(0, len(some_candidates), step))
+        slabs = (VerticalIndex(*_as_arrays(part, width)) for part in parts)
+        return pa.table(search_slabs(*_as_arrays(some_queries, width), slabs, k, exclude_own), schema=_HITS)
 
     tile = "query_block", "candidate_block"
-    asked = asked.select("id", "vector", "block", every_block(candidate_blocks)).toDF("id", "vector", *tile)
-    stored = stored.select("id", "vector", every_block(query_blocks), "block").toDF("id", "vector", *tile)
+    asked = asked.select("*", own_block(query_blocks), every_block(candidate_blocks)).toDF("id", "vector", *tile)
+    stored = stored.select("*", every_block(query_blocks), own_block(candidate_blocks)).toDF("id", "vector", *tile)
     # A stated number of partitions keeps Spark from merging tiles, which are small in bytes but not in work.
-    tasks = min(query_blocks * candidate_blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(query_blocks * candidate_blocks, partitions)
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, stored))
     hits = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(rows: DataFrame, id_column: str, vector_column: str, block_components: int) -> tuple[DataFrame, int]:
-    """The rows that take part, each with its ``block``, and the number of blocks."""
+def _measured(rows: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int]:
+    """The rows that take part, and how many numbers they fill."""
     vectors = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")).toDF("id", "vector")
     vectors = vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(math.ceil(count * max(width or 0, _NARROWEST) / block_components), 1)
-    return vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
+    return vectors, count * max(width or 0, _NARROWEST)
+
+
+def _block_counts(sizes: tuple[int, int], slab_size: int, partitions: int) -> list[int]:
+    """The fewest blocks of whole slabs on each side that give every partition a tile, as far as there are slabs."""
+    for slabs in range(_SLABS_PER_BLOCK, 0, -1):
+        counts = [max(math.ceil(size / (slabs * slab_size)), 1) for size in sizes]
+        if math.prod(counts) >= partitions:
+            break
+    return counts
 
 
 def _as_arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from logmill.llm.bounded_scan import VerticalIndex
+from logmill.llm.bounded_scan import VerticalIndex, search_slabs
 from logmill.llm.jobs import nearest_vectors
 from logmill.llm.search import quantize, top_k
 from logmill.llm.statements import NEAREST_VECTORS_SQL
@@ -21,10 +21,12 @@ def by_brute_force(queries, candidates, k):
 
 
 @pytest.mark.parametrize("spread", [1, 1000, 2**28])
-def test_one_block_is_exact_with_many_ties_and_beyond_floating_point(spread):
+@pytest.mark.parametrize("slabs", [1, 4, 170])
+def test_one_block_is_exact_with_many_ties_and_beyond_floating_point(spread, slabs):
     vectors = np.random.default_rng(spread).integers(-spread, spread + 1, (500, 20))
     rows = list(enumerate(vectors.tolist()))
-    found = VerticalIndex(np.arange(500), vectors).search(np.arange(70), vectors[:70], 5, exclude_own=True)
+    largest_ids_first = [VerticalIndex(ids, vectors[ids]) for ids in np.array_split(np.arange(500)[::-1], slabs)]
+    found = search_slabs(np.arange(70), vectors[:70], largest_ids_first, 5, exclude_own=True)
     assert list(zip(*found)) == [(query, key, score) for query, _, key, score in by_brute_force(rows[:70], rows, 5)]
 
 
@@ -34,9 +36,17 @@ def test_bounds_rule_out_most_pairs():
     assert 200 <= len(rows) < 400
 
 
+def test_scores_from_earlier_slabs_rule_out_a_whole_weak_one():
+    vectors = np.random.default_rng(0).integers(-9, 10, (300, 16))
+    weak, strong = VerticalIndex(np.arange(300), vectors), VerticalIndex(np.arange(300, 600), vectors * 100)
+    _, ids, scores = search_slabs(np.arange(5), vectors[:5], [strong, weak], 3, exclude_own=False)
+    rows, _ = weak.survivors(vectors[:5], 3, np.zeros((5, 300), bool), floor=scores[2::3])
+    assert len(ids) == 15 and ids.min() >= 300 and len(rows) == 0
+
+
 def test_scores_beyond_64_bits_saturate():
     vectors = np.array([[2**62, 2**62], [-(2**62), 0], [1, -1]])
-    *_, scores = VerticalIndex(np.arange(3), vectors).search(np.array([0]), vectors[:1], 3, exclude_own=False)
+    *_, scores = search_slabs(np.array([0]), vectors[:1], [VerticalIndex(np.arange(3), vectors)], 3, exclude_own=False)
     assert scores.tolist() == [2**63 - 1, 0, -(2**63)]
 
 
