@@ -4,7 +4,7 @@ import hashlib
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that can stand in for each other: digits, and the vowels and consonants of each script, in either case.
@@ -22,10 +22,14 @@ ALPHABETS = (string.digits, *_LOWER_ALPHABETS, *map(str.upper, _LOWER_ALPHABETS)
 HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
 
-def hmac_sha256(key: bytes, message: Column) -> Column:
-    """The HMAC of RFC 2104, as 32 bytes."""
+def hmac_sha256(spark: SparkSession, key: bytes, message: Column) -> Column:
+    """The HMAC of RFC 2104, as 32 bytes.
+
+    The key enters as the row of a subquery. As a literal, it would be printed in every plan and in the event log.
+    """
     block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
+    padded_keys = (bytes(byte ^ pad for byte in block) for pad in (0x36, 0x5C))
+    inner, outer = (spark.sql("SELECT * FROM VALUES (?)", [padded]).scalar() for padded in padded_keys)
     return F.unhex(F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256))
 
 

@@ -39,7 +39,7 @@ def replace_personal_data(
     The kinds are those of :data:`logmill.llm.entities.KINDS`; card and account numbers must pass their checksums.
     A person is recognised by a title, or by one of the given names before a family name, and then also by either name
     alone anywhere in that text. Spans count code points from 0, without the end. The same key and corpus give the
-    same result. Whoever can read the job's query plans can work out the key.
+    same result. The key reaches the executors, but not the query plans that Spark logs.
 
     A text without personal data, a null or empty one included, comes back unchanged and without spans. Every row
     gives one row, whether its id repeats or is null. Other columns are ignored, and an empty table gives no rows.
@@ -64,7 +64,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     others propose again. Few are left after the first round.
     """
     entities = pending = materialize(entities)
-    seed = hmac_sha256(key, F.concat_ws("\n", "kind", "attempt", "value"))
+    seed = hmac_sha256(entities.sparkSession, key, F.concat_ws("\n", "kind", "attempt", "value"))
     invented = by_kind(F.col("kind"), lambda kind: kind.invent(F.col("value"), F.col("seed"), F.col("attempt")))
     taken, settled = [entities.select(F.col("value").alias("surrogate"))], []
     for attempt in range(MAX_ATTEMPTS):

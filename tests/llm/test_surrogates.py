@@ -99,7 +99,18 @@ def test_the_key_decides_and_odd_ids_keep_their_rows(replaced, documents):
 
 @pytest.mark.parametrize("key", [KEY, KEY * 9])
 def test_the_keyed_hash_is_a_true_hmac(spark, key):
-    assert spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256")
+    (digest,) = spark.range(1).select(hmac_sha256(spark, key, F.lit("é"))).first()
+    assert digest == hmac.digest(key, "é".encode(), "sha256")
+
+
+def test_plans_do_not_give_the_key_away(spark, capsys):
+    digests = spark.range(1).select(hmac_sha256(spark, KEY, F.col("id").cast("string")).alias("digest"))
+    digests.collect()
+    for mode in ("formatted", "extended"):
+        digests.explain(mode)
+    printed = capsys.readouterr().out.lower()
+    assert "sha2" in printed
+    assert not any(bytes(byte ^ pad for byte in KEY).hex() in printed for pad in (0, 0x36, 0x5C))
 
 
 def test_the_job_leaves_no_address_or_key_and_runs_no_python(spark, medium_home):
