@@ -33,11 +33,11 @@ KINDS = ("message", "delta", *REWINDS)
 def format_chats(
     events: DataFrame, *, loss_roles: Collection[str] = ("assistant",), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
-    """The final state of each conversation: ``conv_id``, ``segment``, ``n_turns``, ``text`` and ``loss_spans``.
+    """The final state of each conversation: ``conv_id``, ``n_turns``, ``text`` and ``loss_spans``.
 
-    Turns 0 to ``segment_turns - 1`` are one row, so most conversations have just one; the texts of a longer one add
-    up in order of ``segment``. The spans, in code points of the row's text from 0 and without the end, cover exactly
-    the messages of the ``loss_roles``.
+    Each ``segment_turns`` turns are one row, so most conversations have just one. The ``n_segments`` rows of a longer
+    one are numbered from 0 as ``segment``, and their texts add up in that order. The spans, in code points of the row's
+    text from 0 and without the end, cover exactly the messages of the ``loss_roles``.
 
     An event that was delivered twice counts once. Events with the same ``seq`` apply in order of turn, then of kind as
     listed above, role and text; a null ``seq`` comes first. Those without a turn or of an unknown kind are ignored.
@@ -56,25 +56,33 @@ def format_chats(
     )
     rewind = F.when(F.col("kind") >= KINDS.index(REWINDS[0]), F.struct("seq", "turn"))
     segments = events.groupBy("conv_id", "segment").agg(F.max(rewind).alias("rewind"))
-    earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    # Each later segment gets one event without a kind, at the moment of the last rewind in the segments before it.
-    inherited = segments.withColumns({"rewind": F.max("rewind").over(earlier), "before": F.count("*").over(earlier)})
-    inherited = inherited.where("before > 0").select("conv_id", "segment", "rewind.*")
-
-    log = events.unionByName(inherited, allowMissingColumns=True)
+    log = events.unionByName(_context(segments), allowMissingColumns=True)
     in_order = log.repartition("conv_id", "segment").sortWithinPartitions(*log.columns)
     columns = (
-        f"conv_id {events.schema['conv_id'].dataType.simpleString()}, segment long, n_turns long, text string, "
-        "loss_spans array<struct<start: long, end: long>>"
+        f"conv_id {events.schema['conv_id'].dataType.simpleString()}, segment long, n_segments long, n_turns long, "
+        "text string, loss_spans array<struct<start: long, end: long>>"
     )
     return map_rows(in_order, lambda rows: _format_segments(rows, frozenset(loss_roles)), columns)
 
 
+def _context(segments: DataFrame) -> DataFrame:
+    """One event without a kind for each segment of a long conversation, timed like the last rewind before it."""
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    facts = {
+        "rewind": F.max("rewind").over(earlier),
+        "number": F.count("*").over(earlier),
+        "total": F.count("*").over(whole),
+    }
+    return segments.withColumns(facts).where("total > 1").select("conv_id", "segment", "rewind.*", "number", "total")
+
+
 def _format_segments(rows: Iterator[tuple], loss_roles: Collection[str]) -> Iterator[tuple]:
     distinct = (row for row, _ in groupby(rows))
-    for key, events in groupby(distinct, itemgetter(0, 1)):
-        messages, is_first = _fold(events)
-        pieces, spans = [BEGIN if is_first else ""], []
+    for (conv_id, _), events in groupby(distinct, itemgetter(0, 1)):
+        messages, (number, total) = _fold(events)
+        pieces, spans = ["" if number else BEGIN], []
         length = len(pieces[0])
         for role, text in messages:
             opening, body, closing = render_turn(role, text)
@@ -82,16 +90,16 @@ def _format_segments(rows: Iterator[tuple], loss_roles: Collection[str]) -> Iter
                 spans.append((length + len(opening), length + len(opening) + len(body)))
             pieces += [opening, body, closing]
             length += len(opening) + len(body) + len(closing)
-        yield *key, len(messages), "".join(pieces), spans
+        yield conv_id, number, total, len(messages), "".join(pieces), spans
 
 
-def _fold(events: Iterable[tuple]) -> tuple[list[tuple[str, str]], bool]:
-    """Role and text of the messages that remain of a segment, and whether it is its conversation's first."""
+def _fold(events: Iterable[tuple]) -> tuple[list[tuple[str, str]], tuple[int, int]]:
+    """Role and text of the messages that remain of a segment, and which of how many segments it is."""
     messages: dict[int, tuple[str, list[str]]] = {}
-    is_first = True
-    for *_, turn, kind, role, text in events:
+    position = 0, 1
+    for *_, turn, kind, role, text, number, total in events:
         if kind is None:
-            messages, is_first = {}, False
+            messages, position = {}, (number, total)
             continue
         if KINDS[kind] in REWINDS:
             messages = {place: message for place, message in messages.items() if place <= turn}
@@ -99,4 +107,4 @@ def _fold(events: Iterable[tuple]) -> tuple[list[tuple[str, str]], bool]:
         parts = parts if KINDS[kind] == "delta" else []
         parts.append(text or "")
         messages[turn] = known_role if role is None else role, parts
-    return [(role, "".join(parts)) for _, (role, parts) in sorted(messages.items())], is_first
+    return [(role, "".join(parts)) for _, (role, parts) in sorted(messages.items())], position

@@ -72,6 +72,18 @@ def test_nulls_and_ties(frame):
     assert format_chats(frame([], EVENTS)).collect() == []
 
 
+def test_segments_are_numbered_and_counted_whatever_the_turn_numbers(frame):
+    events = [(1, turn, turn, "message", "user", str(turn)) for turn in (-7, 0, 1, 900)]
+    events += [(2, 0, 900, "message", "user", "alone")]
+    formatted = format_chats(frame(events, EVENTS)).select("conv_id", "segment", "n_segments", "text")
+    assert sorted(formatted.collect()) == [
+        (1, 0, 3, "<s>[INST]-7[/INST]"),
+        (1, 1, 3, "[INST]0[/INST][INST]1[/INST]"),
+        (1, 2, 3, "[INST]900[/INST]"),
+        (2, 0, 1, "<s>[INST]alone[/INST]"),
+    ]
+
+
 def test_one_huge_conversation_is_shared_among_tasks(frame, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     events = frame([(1, turn, turn, "message", "user", "hi") for turn in range(10_000)], EVENTS)
