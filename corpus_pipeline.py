@@ -1,7 +1,8 @@
 """Turns raw documents into token records for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, with any further ones, whatever their names. Every stage reads whole texts
+of any length, and makes an empty table of an empty table.
 """
 
 import argparse
@@ -18,27 +19,46 @@ from logmill.storage.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in any of the corpus's languages."""
+    """Drop the documents that have no letter or are not clearly in any of the corpus's languages.
+
+    Null and empty texts go. A document whose ``lang`` is null teaches nothing but is judged like any other; if none
+    teaches anything, none stays. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are one group. Of rows with the same id one stays, and rows without an id go.
+    """
     return JaccardJoin(docs).one_of_each_class()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay, as all do if the benchmark
+    has no words.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until all have their target weights. No document is repeated, so ids stay unique."""
+    """Thin out the large languages until all have their target weights. No document is repeated, so ids stay unique.
+
+    A document is drawn by what its text looks like, also if its ``lang`` is null; a null or empty text looks like the
+    average. Rows with the same id, or without any, stay or go together. If no row names a language, all stay.
+    """
     return balance_domains(docs, "lang", max_rate=1.0).draw(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Store the documents as token records, and return where each begins, its length and its checksum."""
+    """Store the documents as token records, and return where each begins, its length and its checksum.
+
+    Every row gets a record, which holds only the end id for a null or empty text. Rows without an id come first, and
+    those with the same id in order of text.
+    """
     return store_tokens(docs, output)
 
 

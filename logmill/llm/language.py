@@ -106,7 +106,10 @@ def keep_identified(
     languages: Collection[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is clearly in one of the languages: by default, any learned one."""
+    """The rows, with all their columns, whose text is clearly in one of the languages: by default, any learned one.
+
+    Null, empty and letterless texts go. Only the text counts, so repeated rows stay or go together.
+    """
     found = model.identify(F.col(text_column))
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return docs.where(found.lang.isin(wanted) & (found.score >= min_score))

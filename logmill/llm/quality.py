@@ -76,7 +76,8 @@ def score_quality(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, the probability that it is good.
 
-    A null text scores like an empty one. Repeated rows each get a row, and other columns are ignored.
+    All of a text counts, however long, and a null one scores like an empty one. Repeated rows and rows without an id
+    each get a row, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return text_statistics(texts, "doc_id").select("doc_id", rules.probability().alias("score"))

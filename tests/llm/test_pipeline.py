@@ -1,5 +1,7 @@
 """Every stage's decision takes effect, from raw documents to token records."""
 
+from collections import Counter
+
 import pytest
 
 from corpus_pipeline import STAGES, run
@@ -11,6 +13,18 @@ from tests.support.results import column_of
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, score STRING, copies STRING"
 # Two made-up languages.
 COMMON, RARE = "ka lo mi ne ru", "sch ung ver ei tz"
+PLAIN = [(key, prose(key, 100, (COMMON, RARE)[key % 2]), ("aa", "bb")[key % 2]) for key in range(40)]
+NULL, EMPTY, REPEATED, LONG, UNLABELLED = range(100, 105)
+ODD = [
+    (NULL, None, "aa"),
+    (EMPTY, "", None),
+    *[(REPEATED, prose(REPEATED, 100, COMMON), "aa")] * 2,
+    (LONG, prose(LONG, 150_000, COMMON), "aa"),
+    (UNLABELLED, prose(UNLABELLED, 100, RARE), None),
+    (None, prose(-999, 100, RARE), "bb"),
+]
+
+pytestmark = pytest.mark.usefixtures("tokenizer_file")
 
 
 def write_corpus(frame, folder, docs, items):
@@ -38,5 +52,34 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, frame, tmp_path
     assert len(kept[3]) - 40 == pytest.approx(80, abs=15)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("language_id", [NULL, EMPTY]), ("near_duplicates", [EMPTY, REPEATED, None]), ("decontamination", [])],
+)
+def test_each_filter_given_odd_rows(spark, frame, tmp_path, stage, dropped):
+    home = write_corpus(frame, tmp_path, PLAIN + ODD, [(None, None), (1, ""), (1, "?!")])
+    docs = read_table(spark, home, "documents")
+    given, kept = Counter(docs.collect()), Counter(dict(STAGES)[stage](spark, docs, home).collect())
+    assert kept <= given
+    assert Counter(row.doc_id for row in (given - kept).elements()) == Counter(dropped)
+
+
+def test_mixing_given_odd_rows(spark, frame):
+    mix, docs = dict(STAGES)["mixing"], frame(PLAIN + ODD, DOCUMENTS)
+    given, kept = Counter(docs.collect()), Counter(mix(spark, docs, "").collect())
+    assert kept < given and all(count == given[row] for row, count in kept.items())
+    assert {UNLABELLED, None} <= {row.doc_id for row in kept}
+    without_languages = frame([row[:2] for row in ODD], DOCUMENTS)
+    assert Counter(mix(spark, without_languages, "").collect()) == Counter(without_languages.collect())
+
+
+def test_token_records_given_odd_rows(spark, frame):
+    records = dict(STAGES)["token_records"](spark, frame(ODD, DOCUMENTS), "").orderBy("start").collect()
+    assert [row.doc_id for row in records] == [None, NULL, EMPTY, REPEATED, REPEATED, LONG, UNLABELLED]
+    sizes = [row.n_tokens for row in records]
+    assert sizes[1:3] == [1, 1] and sizes[3] == sizes[4] and sizes[5] > 150_000
+    assert [row.start for row in records] == [sum(sizes[:place]) for place in range(len(sizes))]
+
+
 def test_an_empty_corpus(spark, frame, tmp_path):
     assert run(spark, write_corpus(frame, tmp_path, [], [])).collect() == []
