@@ -112,9 +112,11 @@ def _blocks(name: str, file: pa.NativeFile, start: int) -> Iterator[tuple[int, C
 
 
 def _text_blocks(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, Callable[[], bytes]]]:
-    while chunk := stream.read(_CHUNK_BYTES):
-        yield offset, partial(bytes, chunk)
-        offset += len(chunk)
+    # Arrow's ``read`` never frees the bytes that it has set aside if it fails, as it does for each damaged file.
+    buffer = pa.allocate_buffer(_CHUNK_BYTES)
+    while count := stream.readinto(buffer):
+        yield offset, partial(bytes, buffer[:count].to_pybytes())
+        offset += count
 
 
 def _lz4_blocks(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, Callable[[], bytes]]]:

@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby, zip_longest
-from typing import NamedTuple
+from tempfile import TemporaryFile
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +31,7 @@ ship_with_tasks(__name__, codecs.__name__, tfile.__name__)
 PIECE_BYTES = 4 * 1024 * 1024
 
 _BATCH_BYTES = 16 * 1024 * 1024
+_SLICE = ["content", "path", "size_bytes", "is_last"]
 _LINES = pa.list_(pa.binary())
 _TFILE_BLOCK = pa.struct(zip(tfile.Block._fields, [pa.binary(), pa.int64(), pa.int64(), pa.int64()]))
 _PIECES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "blocks": pa.list_(_TFILE_BLOCK)}))
@@ -82,7 +84,7 @@ def stream_files(files: DataFrame, options: Options, root: str | None = None, sh
     """
     added = StructType.fromDDL("lines_before BIGINT, lines ARRAY<BINARY>, complaint STRING")
     schema = StructType([*files.drop("content").schema, *added])
-    runs = files.mapInArrow(_Decoder.of(options, root).runs_of_lines, schema)
+    runs = _in_slices(files).mapInArrow(_Decoder.of(options, root).runs_of_lines, schema)
     if share_out:
         runs = runs.hint("rebalance", "path", "lines_before")
     lines = F.coalesce(F.col("lines").cast("array<string>"), F.raise_error(F.col("complaint")))
@@ -91,12 +93,33 @@ def stream_files(files: DataFrame, options: Options, root: str | None = None, sh
 
 def find_damage(files: DataFrame, options: Options, root: str | None) -> DataFrame:
     """The files that cannot be decoded to their end, with the ``reason`` in place of their ``content``."""
-    reason = _per_file(files, _Decoder.of(options, root).damage_per_file, "STRING")
-    checked = files.withColumn("reason", reason).drop("content")
+    reason = F.arrow_udf(_Decoder.of(options, root).damage_per_file, "STRING")(F.struct(*_SLICE))
+    checked = _in_slices(files).withColumn("reason", reason).drop("content", "is_last")
     # Behind a generator, a file is not decoded once for the filter and again for the reason.
     return checked.withColumn("reason", F.explode(F.array("reason"))).dropna(subset="reason")
 
 
+def _in_slices(files: DataFrame) -> DataFrame:
+    """Cut a large ``content`` into consecutive rows, of which one ``is_last``, so that no batch has to hold all of it.
+
+    A :class:`_Spool` in the same task joins them again, so no shuffle may come in between.
+    """
+    size = piece_bytes(files.sparkSession)
+
+    def cut(content: Column) -> Column:
+        length = F.greatest(F.octet_length(content), F.lit(1))
+        return F.transform(
+            F.sequence(F.lit(1), length, F.lit(size)),
+            lambda start: F.struct(
+                F.substring(content, start, size).alias("content"), (length - start < size).alias("is_last")
+            ),
+        )
+
+    # Passing the content through a lambda makes Spark copy it out of its row once, not once per slice.
+    slices = F.transform(F.array("content"), cut)[0]
+    return files.select(*files.drop("content").columns, F.inline(slices))
+
+
 def _per_file(files: DataFrame, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], data_type: str) -> Column:
     """The result needs a column of its own, as Spark prunes the wrong columns around Python inside a generator."""
     piece = F.col("piece") if "piece" in files.columns else F.lit(None).cast(_PIECE_DDL)
@@ -104,12 +127,36 @@ def _per_file(files: DataFrame, function: Callable[[Iterator[pa.Array]], Iterato
 
 
 class _File(NamedTuple):
-    content: pa.Buffer | None
+    content: pa.Buffer | BinaryIO | None
     path: str
     size_bytes: int
     piece: dict | None = None
 
 
+class _Spool:
+    """Joins the slices of a file on the task's own disk, since a TFile is read from its end."""
+
+    def __init__(self):
+        self._begun: BinaryIO | None = None
+
+    def completed(self, slices: pa.StructArray) -> Iterator[_File | None]:
+        """For each slice, the file that it completes, if any. A file can be read until the next is asked for."""
+        contents, *others = slices.flatten()
+        for content, path, size_bytes, is_last in zip(contents, *(other.to_pylist() for other in others)):
+            if is_last and self._begun is None:
+                yield _File(content.as_buffer(), path, size_bytes)
+                continue
+            self._begun = self._begun or TemporaryFile()
+            self._begun.write(content.as_buffer())
+            if not is_last:
+                yield None
+                continue
+            with self._begun as whole:
+                self._begun = None
+                whole.seek(0)
+                yield _File(whole, path, size_bytes)
+
+
 class _Run(NamedTuple):
     """Consecutive lines of the file in one row of a batch, or what kept them from being read."""
 
@@ -161,11 +208,12 @@ class _Decoder:
             yield pa.array([run.lines for run in runs], _LINES)
 
     def runs_of_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spool = _Spool()
         for batch in batches:
-            for runs in _in_batches(self._runs(batch)):
+            for runs in _in_batches(self._runs(spool.completed(batch.select(_SLICE).to_struct_array()))):
                 rows, lines_before, lines, complaints = zip(*runs)
                 yield (
-                    batch.drop_columns("content")
+                    batch.drop_columns(["content", "is_last"])
                     .take(pa.array(rows))
                     .append_column("lines_before", pa.array(lines_before, pa.int64()))
                     .append_column("lines", pa.array(lines, _LINES))
@@ -173,19 +221,26 @@ class _Decoder:
                 )
 
     def damage_per_file(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(map(self._damage, _files_of(batch)), pa.string()) for batch in batches)
+        spool = _Spool()
+        for batch in batches:
+            yield pa.array([file and self._damage(file) for file in spool.completed(batch)], pa.string())
 
     def _damage(self, file: _File) -> str | None:
         with self._open(file) as stored:
+            if not stored.size():
+                return None
             try:
-                for _ in self._lines(file, stored):
+                # Text is not split into lines, as one of them may be as long as the file.
+                for _ in self._lines(file, stored) if self.is_tfile else codecs.decompress(file.path, stored):
                     pass
             except codecs.DAMAGE as error:
                 return str(error)
         return None
 
-    def _runs(self, batch: pa.RecordBatch) -> Iterator[_Run]:
-        for row, file in enumerate(_files_of(batch.select(["content", "path", "size_bytes"]).to_struct_array())):
+    def _runs(self, files: Iterable[_File | None]) -> Iterator[_Run]:
+        for row, file in enumerate(files):
+            if file is None:
+                continue
             lines_before = 0
             try:
                 for lines in self._readable_lines(file):
@@ -205,8 +260,10 @@ class _Decoder:
                     raise OSError(f"Cannot read log file {file.path}: {error}. {advice}") from error
 
     def _open(self, file: _File) -> pa.NativeFile:
-        if file.content is not None:
+        if isinstance(file.content, pa.Buffer):
             return pa.BufferReader(file.content)
+        if file.content is not None:
+            return pa.PythonFile(file.content, "r")
         system, folder = fs.FileSystem.from_uri(self.root)
         try:
             return system.open_input_file(f"{folder.rstrip('/')}/{file.path}")
