@@ -50,6 +50,11 @@ def piece_starts(name: str, file: pa.NativeFile, piece_bytes: int) -> Iterator[i
 
 def lines_of_piece(name: str, file: pa.NativeFile, start: int, end: int | None, separator: bytes | None) -> list[bytes]:
     """The lines from the first ending in a piece up to the first ending after it, so that each is in one piece."""
+    return _all_lines(text_of_piece(name, file, start, end, separator), separator)
+
+
+def text_of_piece(name: str, file: pa.NativeFile, start: int, end: int | None, separator: bytes | None) -> bytes:
+    """The :func:`lines_of_piece` as one text."""
     ending = re.compile(re.escape(separator) if separator else rb"\r\n|\r|\n")
     counts_text = _suffix(name) not in (".lz4", ".snappy")
     text, own = bytearray(), None
@@ -66,33 +71,39 @@ def lines_of_piece(name: str, file: pa.NativeFile, start: int, end: int | None,
         return match.end() if (match := ending.search(text, position)) else len(text)
 
     first = after_ending(0) if start else len(BOM_UTF8) * text.startswith(BOM_UTF8)
-    return _all_lines(bytes(text[first : after_ending(own)]), separator)
+    return bytes(memoryview(text)[first : after_ending(own)])
 
 
 def split_chunks(chunks: Iterable[bytes], separator: bytes | None) -> Iterator[list[bytes]]:
     """Runs of whole lines out of chunks that may end anywhere, without a leading byte-order mark."""
+    return (_all_lines(text, separator) for text in cut_between_lines(chunks, separator))
+
+
+def cut_between_lines(chunks: Iterable[bytes], separator: bytes | None) -> Iterator[bytes]:
+    """The runs of :func:`split_chunks`, each as one text."""
     pending, at_start = bytearray(), True
     for chunk in chunks:
         pending += chunk
         if len(pending) >= _CHUNK_BYTES:
-            lines, rest = _whole_lines(bytes(pending).removeprefix(BOM_UTF8 if at_start else b""), separator)
-            pending, at_start = bytearray(rest), False
-            yield lines
-    yield _all_lines(bytes(pending).removeprefix(BOM_UTF8 if at_start else b""), separator)
+            text = bytes(pending).removeprefix(BOM_UTF8 if at_start else b"")
+            end = _end_of_whole_lines(text, separator)
+            pending, at_start = bytearray(text[end:]), False
+            yield text[:end]
+    yield bytes(pending).removeprefix(BOM_UTF8 if at_start else b"")
 
 
 def _all_lines(text: bytes, separator: bytes | None) -> list[bytes]:
-    lines, rest = _whole_lines(text, separator)
-    return lines + (rest.splitlines() if separator is None or not rest else [rest])
+    if separator is None:
+        return text.splitlines()
+    lines = text.split(separator)
+    return lines if lines[-1] else lines[:-1]
 
 
-def _whole_lines(text: bytes, separator: bytes | None) -> tuple[list[bytes], bytes]:
-    """The lines that certainly end within the text, and the rest. A final CR may yet become a CRLF."""
+def _end_of_whole_lines(text: bytes, separator: bytes | None) -> int:
+    """The length of the lines that certainly end within the text. A final CR may yet become a CRLF."""
     if separator is not None:
-        *lines, rest = text.split(separator)
-        return lines, rest
-    end = max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1
-    return text[:end].splitlines(), text[end:]
+        return len(text) - len(text.split(separator)[-1])
+    return max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1
 
 
 def _suffix(name: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, zip_longest
 from tempfile import TemporaryFile
 from typing import BinaryIO, NamedTuple
@@ -18,19 +19,23 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from logmill.session import SPLIT_SIZE, ship_with_tasks, size_setting
 from logmill.sources import codecs, tfile
+from logmill.sources.json_lines import parse_texts
 from logmill.sources.options import Options
-from logmill.sources.parsing import explode_lines
+from logmill.sources.parsing import explode_lines, with_raw_text
 
-ship_with_tasks(__name__, codecs.__name__, tfile.__name__)
+ship_with_tasks(__name__, codecs.__name__, tfile.__name__, parse_texts.__module__)
 
 # The text of this many stored bytes fits into one row, even if it expands a hundredfold.
 PIECE_BYTES = 4 * 1024 * 1024
 
 _BATCH_BYTES = 16 * 1024 * 1024
+# Parsing passes over its text several times, which is faster while that stays in the processor's cache.
+_PARSED_BYTES = 2 * 1024 * 1024
 _SLICE = ["content", "path", "size_bytes", "is_last"]
 _LINES = pa.list_(pa.binary())
 _TFILE_BLOCK = pa.struct(zip(tfile.Block._fields, [pa.binary(), pa.int64(), pa.int64(), pa.int64()]))
@@ -75,6 +80,24 @@ def decode_files(files: DataFrame, options: Options, root: str | None = None) ->
     return explode_lines(decoded, F.col("lines").cast("array<string>"), F.col("block_start"), options).drop("lines")
 
 
+def decode_json(files: DataFrame, options: Options, schema: StructType, root: str | None = None) -> DataFrame:
+    """Like :func:`decode_files`, but each row is a run of faultless ``records`` and the unparsed ``lines`` after it.
+
+    The read must be one that :func:`~logmill.sources.json_lines.can_parse` allows.
+    """
+    fields = with_raw_text(schema, options)
+    decoder, record = _Decoder.of(options, root), to_arrow_type(fields)
+
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (parse_texts(texts, record) for texts in decoder.texts_per_file(batches))
+
+    run = f"STRUCT<records: ARRAY<STRUCT<{fields.toDDL()}>>, lines: ARRAY<BINARY>>"
+    decoded = files.withColumn("runs", _per_file(files, parse, f"ARRAY<{run}>")).drop("content", "piece")
+    # For an inner generator, Spark would first test for an empty array, and decode each file once more for that.
+    runs = decoded.select("*", F.inline_outer("runs")).drop("runs")
+    return runs.withColumn("lines", F.col("lines").cast("array<string>"))
+
+
 def stream_files(files: DataFrame, options: Options, root: str | None = None, share_out: bool = False) -> DataFrame:
     """Like :func:`decode_files`, but a task holds only a few MiB of text, however far a file expands.
 
@@ -207,6 +230,17 @@ class _Decoder:
         for runs in _in_batches(whole):
             yield pa.array([run.lines for run in runs], _LINES)
 
+    def texts_per_file(self, batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+        texts, size = [], 0
+        for file in (file for batch in batches for file in _files_of(batch)):
+            texts.append(b"".join(self._readable(file, self._texts)))
+            size += 1 + len(texts[-1])
+            if size >= _PARSED_BYTES:
+                yield texts
+                texts, size = [], 0
+        if texts:
+            yield texts
+
     def runs_of_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spool = _Spool()
         for batch in batches:
@@ -250,21 +284,28 @@ class _Decoder:
                 yield _Run(row, lines_before, None, str(error))
 
     def _readable_lines(self, file: _File) -> Iterator[list[bytes]]:
+        return self._readable(file, self._lines)
+
+    def _readable(self, file: _File, read: Callable[[_File, pa.NativeFile], Iterator]) -> Iterator:
         # Opening stays outside the tolerance for corrupt files, so that a refused access is never passed over.
         with self._open(file) as stored:
             try:
-                yield from self._lines(file, stored)
+                yield from read(file, stored)
             except codecs.DAMAGE as error:
                 if not self.skip_corrupt:
                     advice = "Set ignoreCorruptFiles to skip it"
                     raise OSError(f"Cannot read log file {file.path}: {error}. {advice}") from error
 
+    @cached_property
+    def _folder(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.root)
+
     def _open(self, file: _File) -> pa.NativeFile:
         if isinstance(file.content, pa.Buffer):
             return pa.BufferReader(file.content)
         if file.content is not None:
             return pa.PythonFile(file.content, "r")
-        system, folder = fs.FileSystem.from_uri(self.root)
+        system, folder = self._folder
         try:
             return system.open_input_file(f"{folder.rstrip('/')}/{file.path}")
         except FileNotFoundError:
@@ -286,6 +327,15 @@ class _Decoder:
         elif text := b"".join(codecs.decompress(file.path, stored)):
             yield [text]
 
+    def _texts(self, file: _File, stored: pa.NativeFile) -> Iterator[bytes]:
+        if not stored.size():
+            return
+        start, end, _ = file.piece.values() if file.piece else (0, None, None)
+        if start or end:
+            yield codecs.text_of_piece(file.path, stored, start, end, self.separator)
+        else:
+            yield from codecs.cut_between_lines(codecs.decompress(file.path, stored), self.separator)
+
 
 def _files_of(files: pa.StructArray) -> Iterator[_File]:
     contents, *others = files.flatten()

@@ -41,10 +41,16 @@ def parse_lines(lines: DataFrame, options: Options, schema: StructType) -> DataF
         parsed = F.array(F.from_csv(line, with_raw_text(schema, options).toDDL(), _lenient(options)))
     else:
         return lines.withColumn("record", F.struct(line.alias("value"))).drop("line")
+    return _as_records(candidates, parsed, options, schema)
 
-    # Behind a generator, the parser is not copied into each filter that looks at one of its fields.
-    records = _apply_mode(candidates.withColumn("record", F.explode(parsed)).drop("line"), options)
-    return records.withColumn("record", clean_record(F.col("record").getField, options, schema))
+
+def parse_remaining_json(runs: DataFrame, options: Options, schema: StructType) -> DataFrame:
+    """Like :func:`parse_lines`, for rows that each hold faultless ``records`` and the JSON ``lines`` after them."""
+    lines = F.filter("lines", lambda line: has_content(line, " \t\r\n"))
+    others = F.flatten(F.transform(lines, lambda line: _json_records(line, options, schema)))
+    parsed = runs.withColumn("records", F.concat("records", others)).drop("lines")
+    # Spark compiles a generator that has no lambda. Over a bare column, it would also copy the parser into a filter.
+    return _as_records(parsed, F.coalesce("records", F.array()), options, schema).drop("records")
 
 
 def is_csv_row(line: Column, options: Options) -> Column:
@@ -95,6 +101,12 @@ def infer_from_lines(lines: DataFrame, options: Options) -> StructType:
     return DataFrame(getattr(reader, options.file_format)(text), spark).schema
 
 
+def _as_records(lines: DataFrame, parsed: Column, options: Options, schema: StructType) -> DataFrame:
+    # Behind a generator, the parser is not copied into each filter that looks at one of its fields.
+    records = _apply_mode(lines.withColumn("record", F.explode(parsed)).drop("line"), options)
+    return records.withColumn("record", clean_record(F.col("record").getField, options, schema))
+
+
 def _json_records(text: Column, options: Options, schema: StructType) -> Column:
     """One record for an object or for malformed text, and one per element for an array of objects."""
     record, settings = with_raw_text(schema, options), _lenient(options)

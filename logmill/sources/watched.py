@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logmill.sources.decoding import decode_files, in_pieces
+from logmill.sources import json_lines
+from logmill.sources.decoding import decode_files, decode_json, in_pieces
 from logmill.sources.direct import arrow_uri
 from logmill.sources.options import Options
+from logmill.sources.parsing import parse_remaining_json
 from logmill.sources.scope import Scope
 from logmill.sources.store import LogStore, in_one_block
 from logmill.sources.walk import TaskWalk
@@ -19,6 +22,7 @@ class WatchedFolder(LogStore):
 
     Any filter on ``app_id`` keeps other applications' folders from being listed, and any filter on ``dt`` or ``hour``
     keeps files from being opened. In return all text passes through Python, and the tasks need direct access.
+    Well-formed JSON lines are parsed there too, if :mod:`~logmill.sources.json_lines` can read the schema.
     """
 
     def listing(self, options: Options, scope: Scope) -> DataFrame:
@@ -34,6 +38,13 @@ class WatchedFolder(LogStore):
         files, root = self.contents(options, scope)
         return decode_files(in_pieces(files, options, root), options, root)
 
+    def records(self, options: Options, scope: Scope, schema: StructType, line_filter: Column | None) -> DataFrame:
+        if line_filter is not None or not json_lines.can_parse(options, schema):
+            return super().records(options, scope, schema, line_filter)
+        files, root = self.contents(options, scope)
+        rows = decode_json(in_pieces(files, options, root), options, schema, root)
+        return parse_remaining_json(rows, options, schema)
+
     def _direct_root(self, options: Options) -> str:
         root = arrow_uri(self._root(options).uri, options)
         if root is None:
